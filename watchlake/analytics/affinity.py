@@ -1,9 +1,8 @@
-"""Which titles belong together, going by who plays them and in what order."""
+"""Which titles, and which viewers, belong together, going by who plays what and in what order."""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +10,10 @@ from watchlake.analytics.behaviour import timelines
 from watchlake.functions.events import is_viewing
 from watchlake.functions.numbers import reaches_share
 from watchlake.operators.graph import connected_components, page_rank
+from watchlake.operators.itemsets import frequent_itemsets
+from watchlake.operators.minhash import nearest_sets
 from watchlake.operators.overlap import overlapping_sets
 from watchlake.operators.ranking import top_k
-from watchlake.operators.rows import spread
 from watchlake.operators.sequences import with_previous
 from watchlake.sources.scratch import materialize
 
@@ -51,6 +51,14 @@ def related_titles(events: DataFrame, titles: int = 10, min_shared: int = 3) ->
     )
 
 
+def similar_viewers(events: DataFrame, min_titles: int = 5) -> DataFrame:
+    """For each viewer of enough titles, another who played nearly the same ones."""
+    histories = viewings(events).selectExpr("user_id AS set_id", "content_id AS member")
+    return nearest_sets(histories, min_titles).toDF(
+        "user_id", "similar_user_id", "shared_titles", "jaccard"
+    )
+
+
 def flow_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each title's moves in and out, and its PageRank in the graph of moves."""
     titles, moves = _move_graph(events)
@@ -84,28 +92,15 @@ def clusters(events: DataFrame, min_moves: int = 2, min_share: float = 0.1) -> D
 
 
 def frequent_sets(events: DataFrame, min_viewers: int = 5, min_support: float = 0.02) -> DataFrame:
-    """Every set of titles that enough viewers have all played, mined with FP-growth.
-
-    Baskets hold frequent titles only. There are at most (mean titles per viewer) / `min_support`
-    of those, which bounds the basket of even the busiest account.
-    """
-    seen = materialize(viewings(events))
-    audience = seen.select("user_id").distinct().count()
-    needed = max(min_viewers, math.ceil(audience * Fraction(str(min_support))), 1)
-    frequent = seen.groupBy("content_id").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        seen.join(frequent, "content_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_list("content_id").alias("items"))
-    )
-    # FP-growth turns its share back into a count by rounding up, hence the half.
-    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    found = FPGrowth(minSupport=share).fit(spread(baskets, "user_id")).freqItemsets
-    return found.where(F.col("freq") >= needed).select(
-        F.sort_array("items").alias("titles"),
+    """Every set of titles that enough viewers, by number and by share, have all played."""
+    seen = materialize(viewings(events).toDF("basket", "item"))
+    audience = seen.select("basket").distinct().count()
+    needed = max(min_viewers, math.ceil(audience * Fraction(str(min_support))))
+    return frequent_itemsets(seen, needed).select(
+        F.col("items").alias("titles"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("viewers"),
-        (F.col("freq") / audience).alias("support"),
+        F.col("baskets").alias("viewers"),
+        (F.col("baskets") / audience).alias("support"),
     )
 
 

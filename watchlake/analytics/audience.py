@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.dates import WEEK_DAYS, week_start
 from watchlake.functions.events import has_user, is_play, is_viewing
-from watchlake.functions.numbers import is_finite, sum_if
+from watchlake.functions.numbers import is_finite, sum_if, uniform_hash
 from watchlake.operators.ranking import commonest, with_position
 from watchlake.sources.scratch import checkpoint
 
@@ -185,8 +185,7 @@ def device_overlap(events: DataFrame) -> DataFrame:
 
 def sample_users(events: DataFrame, rate: float = 0.1, seed: int = 0) -> DataFrame:
     """All events of a share of the users. A hash decides, so the panel is the same on every run."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "user_id"), 11) / 2.0**53
-    return events.where(has_user() & (draw < rate))
+    return events.where(has_user() & (uniform_hash(seed, "user_id") < rate))
 
 
 def _active_weeks(events: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What users do from one moment to the next: sessions, funnels, transitions and bursts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchlake.functions.dates import MINUTE_SECONDS, from_epoch_seconds, to_epoch_seconds
@@ -107,8 +107,7 @@ def attribute_plays(events: DataFrame, max_wait: int = VISIT_GAP_SECONDS) -> Dat
         .groupBy("user_id", "second")
         .agg(F.bool_or(is_play()).alias("has_play"), F.bool_or(~is_play()).alias("has_search"))
     )
-    so_far = Window.partitionBy("user_id", "block").orderBy("second")
-    latest_search = F.max(F.when(F.col("has_search"), F.col("second"))).over(so_far)
+    latest_search = F.max(F.when(F.col("has_search"), F.col("second"))).over(_within_block())
     credited = (
         in_overlapping_blocks(moments, look_back=max_wait)
         .withColumn("wait_sec", F.col("second") - latest_search)
@@ -128,7 +127,7 @@ def attribute_plays(events: DataFrame, max_wait: int = VISIT_GAP_SECONDS) -> Dat
 def peak_rates(events: DataFrame, span: int = MINUTE_SECONDS) -> DataFrame:
     """Per user, the most events within `span` seconds, when that first began, and all events."""
     seconds = timelines(events).groupBy("user_id", "second").agg(F.count("*").alias("events"))
-    ahead = Window.partitionBy("user_id", "block").orderBy("second").rangeBetween(0, span - 1)
+    ahead = _within_block().rangeBetween(0, span - 1)
     return (
         in_overlapping_blocks(seconds, look_ahead=span - 1)
         .withColumn("rate", F.sum("events").over(ahead))
@@ -145,3 +144,7 @@ def peak_rates(events: DataFrame, span: int = MINUTE_SECONDS) -> DataFrame:
 def bursts(events: DataFrame, span: int = MINUTE_SECONDS, limit: int = 30) -> DataFrame:
     """The accounts that fired at least `limit` events within `span` seconds."""
     return peak_rates(events, span).where(F.col("peak_events") >= limit)
+
+
+def _within_block() -> WindowSpec:
+    return Window.partitionBy("user_id", "block").orderBy("second")

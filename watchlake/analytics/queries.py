@@ -13,10 +13,8 @@ from watchlake.operators.metrics import (
     WATCH_TIME_PER_CONTENT,
 )
 from watchlake.operators.rows import join_null_safe
-from watchlake.plans.gold import build_gold
-from watchlake.plans.scratch_lakes import old_and_new_records
+from watchlake.plans.scratch_lakes import lake_with_metrics, old_and_new_records
 from watchlake.sources.inputs import read_archive, read_events, read_run_log
-from watchlake.sources.lake import Lake
 from watchlake.sources.scratch import materialize
 
 
@@ -54,9 +52,7 @@ def weekend_vs_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics, register them as SQL views and answer the four panels from those."""
-    lake = Lake.in_scratch(spark)
-    build_gold(lake, read_events(spark, data_dir))
-    lake.register_views()
+    lake_with_metrics(spark, data_dir).register_views()
     return reports.panels(spark)
 
 
@@ -215,3 +211,8 @@ def approx_watch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and titles that hold about half a percent of the archive or more."""
     return sketches.heavy_hitters(read_archive(spark, data_dir))
+
+
+def approx_similar_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each viewer of five titles or more, one with nearly the same history."""
+    return affinity.similar_viewers(read_events(spark, data_dir))

@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DOUBLE_BITS = 53
+
 
 def is_finite(column: str) -> Column:
     """Whether a double is neither infinite nor NaN (Spark orders NaN above infinity)."""
@@ -37,6 +39,12 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, value)))
 
 
+def uniform_hash(seed: int, *values: Column | str) -> Column:
+    """A number in [0, 1) that looks random but depends only on the seed and the values."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *values), 64 - _DOUBLE_BITS)
+    return bits / float(2**_DOUBLE_BITS)
+
+
 def _surplus(count: Column, total: Column, share: float) -> Column:
     """A whole number with the sign of count - share * total, taking 0.1 to mean a tenth."""
     exact = Fraction(str(share))

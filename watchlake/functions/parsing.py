@@ -1,6 +1,6 @@
 """Strict readers for the text fields of a raw record. Unreadable text gives null, never an error.
 
-Each function takes the name of a text column.
+The readers take the name of a text column.
 """
 
 import re
@@ -32,6 +32,14 @@ def parse_timestamp(column: str) -> Column:
     return F.expr(f"try_cast({iso_text} AS timestamp_ntz)")
 
 
+def format_timestamp(moment: Column, format_name: str) -> Column:
+    """The inverse of `parse_timestamp`. `date_format` would move times that the zone skips."""
+    template = _layout(format_name)
+    for group, field in enumerate(("yyyy", "MM", "dd", "HH:mm:ss"), start=1):
+        template = template.replace(field, f"${group}")
+    return F.regexp_replace(moment.cast("string"), r"(\d+)-(\d+)-(\d+) (.+)", template)
+
+
 def timestamp_shape(column: str) -> Column:
     """The name of the format the text is laid out in, whether or not its values are possible."""
     return F.expr(_choose_by_shape(column, lambda name: f"'{name}'"))

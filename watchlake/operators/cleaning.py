@@ -20,12 +20,12 @@ NEGATIVE_WATCH_TIME = "negative_watch_time"
 
 # Two Silver rows agree in these columns exactly if their raw records agreed in all fields.
 EVENT_IDENTITY = (
+    "event_ts",
     "user_id",
     "event_type",
     "device",
     "region",
     "content_id",
-    "event_ts",
     "_spelling",
 )
 

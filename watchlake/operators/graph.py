@@ -1,5 +1,7 @@
 """PageRank and connected components as repeated joins, with reliable checkpoints in between."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,28 +29,25 @@ def page_rank(
         .unionByName(vertices.selectExpr("node", "node AS target", "0D AS share"))
     )
     size, linked = vertices.selectExpr("count(*)", "count(out)").first()
-    scores = vertices.withColumn("score", F.lit(1 / max(size, 1)))
     if not linked:
-        return scores.drop("out")
-
-    stranded = 1 - linked / size
-    moved = 1.0
-    while moved >= tolerance:
-        # The evenly spread part is measured at checkpoints only, which leaves the fixed point as
-        # it is and spares an action per step.
-        spread = (1 - damping + damping * stranded) / size
-        received = (F.expr("sum(share * score)") * damping + spread).alias("score")
-        receiver = F.col("target").alias("node")
-        stepped = scores
+        return vertices.select("node", F.lit(1 / max(size, 1)).alias("score"))
+
+    # Scores are kept in units of what every node receives evenly, so that a step just adds 1.
+    # That unit is measured anew at checkpoints only, which leaves the fixed point as it is.
+    received = (F.expr("sum(share * score)") * damping + 1).alias("score")
+    receiver = F.col("target").alias("node")
+    state = vertices.withColumn("score", F.lit(1.0))
+    total, stranded, moved = size, size - linked, math.inf
+    while moved >= tolerance * total:
+        unit = ((1 - damping) * total + damping * stranded) / size
+        before = stepped = state.select("node", "out", (F.col("score") / unit).alias("score"))
         for _ in range(_STEPS_PER_CHECKPOINT):
             stepped = links.join(stepped, "node").groupBy(receiver).agg(received)
-        state = checkpoint(stepped.join(scores.withColumnRenamed("score", "before"), "node"))
-        total, unlinked, moved = state.selectExpr(
+        state = checkpoint(stepped.join(before.withColumnRenamed("score", "before"), "node"))
+        total, stranded, moved = state.selectExpr(
             "sum(score)", "sum(if(out IS NULL, score, 0))", "sum(abs(score - before))"
         ).first()
-        scores = state.select("node", "out", (F.col("score") / total).alias("score"))
-        stranded = unlinked / total
-    return scores.drop("out")
+    return state.select("node", (F.col("score") / total).alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

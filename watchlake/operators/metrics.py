@@ -100,14 +100,14 @@ DEVICE_DISTRIBUTION = Metric(
 
 METRICS = (DAU, WATCH_TIME_PER_CONTENT, REGION_ENGAGEMENT, DEVICE_DISTRIBUTION)
 
-STACKED = schema_of(
-    dataset=StringType(),
-    activity_date=DateType(),
-    label=StringType(),
-    total_events=LongType(),
-    unique_users=LongType(),
-    total_watch_time=DoubleType(),
-    avg_watch_time=DoubleType(),
+STACKED_COLUMNS = (
+    "dataset",
+    "activity_date",
+    "label",
+    "total_events",
+    "unique_users",
+    "total_watch_time",
+    "avg_watch_time",
 )
 
 _STACKED_NAMES = {
@@ -119,9 +119,9 @@ _STACKED_NAMES = {
 }
 
 
-def stack(datasets: Mapping[Metric, DataFrame]) -> DataFrame:
+def stack(datasets: Mapping[Metric, DataFrame], *more_columns: str) -> DataFrame:
     """Gold datasets as one long table; a measure that a dataset lacks is null."""
     return union_all(
         rows.withColumnsRenamed(_STACKED_NAMES).withColumn("dataset", F.lit(metric.name))
         for metric, rows in datasets.items()
-    ).selectExpr(*STACKED.names)
+    ).selectExpr(*STACKED_COLUMNS, *more_columns)

@@ -63,5 +63,9 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution sizes tasks by the bytes they read and would merge such small inputs into
     one task; an explicit partition count keeps them apart.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session wants after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

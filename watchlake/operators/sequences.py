@@ -20,13 +20,14 @@ def with_previous(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     order = ("second", value)
     in_hour = Window.partitionBy(key, _block(HOUR_SECONDS)).orderBy(*order)
+    across_hours = Window.partitionBy(key).orderBy(*order)
     step_back = F.lag(F.struct(*order))
     linked = rows.withColumns(
         {"previous": step_back.over(in_hour), "closes_hour": F.lead("second").over(in_hour).isNull()}
     ).withColumn("opens_hour", F.isnull("previous"))
     openers = (
         linked.where("opens_hour OR closes_hour")
-        .withColumn("previous", step_back.over(Window.partitionBy(key).orderBy(*order)))
+        .withColumn("previous", step_back.over(across_hours))
         .where("opens_hour")
     )
     return linked.where("NOT opens_hour").unionByName(openers).drop("opens_hour", "closes_hour")

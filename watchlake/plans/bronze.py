@@ -12,17 +12,26 @@ from watchlake.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 
-def ingest_bronze(lake: Lake, ingestion_ts: str | None = None, *, append: bool = False) -> int:
-    """Archive the files in the drop folder as one batch and return the rows written.
-
-    The batch replaces the archive; with `append` it is added for an incremental load to pick up.
-    """
-    batch = as_batch(read_drops(lake.spark, lake.landing), ingestion_ts)
-    written = lake.bronze.append(batch) if append else lake.bronze.overwrite(batch)
+def ingest_bronze(lake: Lake, ingestion_ts: str | None = None) -> int:
+    """Replace the archive by all files in the drop folder and return the rows written."""
+    written = lake.bronze.overwrite(as_batch(read_drops(lake.spark, lake.landing), ingestion_ts))
     log.info("bronze: %d rows written", written)
     return written
 
 
+def ingest_new_files(lake: Lake, ingestion_ts: str | None = None) -> int:
+    """Add the files that the archive lacks as one batch, for an incremental load to pick up."""
+    records = not_archived(read_drops(lake.spark, lake.landing), lake.bronze.read())
+    written = lake.bronze.append(as_batch(records, ingestion_ts))
+    log.info("bronze: %d rows added", written)
+    return written
+
+
+def not_archived(records: DataFrame, archive: DataFrame) -> DataFrame:
+    """The records whose source file is not in the archive."""
+    return records.join(archive.select("_source_file").distinct(), "_source_file", "left_anti")
+
+
 def as_batch(records: DataFrame, ingestion_ts: str | None = None) -> DataFrame:
     """Stamp records with the time of their batch, by default now, as ISO-8601 text."""
     return records.withColumn("_ingestion_ts", F.lit(ingestion_ts or utc_now().isoformat()))

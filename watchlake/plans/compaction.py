@@ -16,8 +16,13 @@ from watchlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+MIN_FILE_ROWS = 500_000
+MAX_FILE_ROWS = 1_000_000
 
-def compact(table: ParquetTable, min_rows: int = 500_000, max_rows: int = 1_000_000) -> list[str]:
+
+def compact(
+    table: ParquetTable, min_rows: int = MIN_FILE_ROWS, max_rows: int = MAX_FILE_ROWS
+) -> list[str]:
     """Rewrite the partitions whose files are too many or too large, and return them.
 
     Afterwards no file has more than `max_rows`, and a partition has at most one file per started

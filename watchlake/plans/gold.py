@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 
 def build_gold(lake: Lake, events: DataFrame | None = None) -> dict[str, int]:
     """Overwrite all datasets from the given events, or from Silver; return their row counts."""
+    if events is None and not lake.silver.is_complete():
+        raise FileNotFoundError(f"there is no complete Silver at {lake.silver.path}")
     source = lake.events() if events is None else events
     written = map_concurrently(lake.spark, lambda one: build_metric(lake, one, source), METRICS)
     return {metric.name: rows for metric, rows in zip(METRICS, written, strict=True)}

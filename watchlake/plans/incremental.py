@@ -60,12 +60,7 @@ def load_increment(lake: Lake) -> LayerRun:
         return LayerRun(None, utc_now(), "increment", rows_processed=0, status=SKIPPED)
 
     with RunLog(lake.run_log).recording("increment") as run:
-        new = _append_once(lake, increment)
-        if lake.silver.is_complete():
-            update_gold(lake, merge_into_silver(lake.silver, new))
-        else:
-            build_silver(lake)
-            build_gold(lake)
+        update_layers(lake, _append_once(lake, increment))
         lake.marks.append_record(
             last_ingestion_ts=increment.newest, updated_at=utc_now().isoformat()
         )
@@ -73,6 +68,18 @@ def load_increment(lake: Lake) -> LayerRun:
     return run
 
 
+def update_layers(lake: Lake, new_records: DataFrame) -> None:
+    """Bring Silver and Gold up to date with records that have just joined Bronze.
+
+    Only their dates are rewritten, unless there is no complete Silver to merge them into.
+    """
+    if lake.silver.is_complete():
+        update_gold(lake, merge_into_silver(lake.silver, new_records))
+    else:
+        build_silver(lake)
+        build_gold(lake)
+
+
 def _append_once(lake: Lake, increment: Increment) -> DataFrame:
     """Add the increment to the increments folder and return it from there.
 

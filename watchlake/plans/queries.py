@@ -21,7 +21,7 @@ from watchlake.operators.metrics import (
 from watchlake.plans.bronze import ingest_bronze
 from watchlake.plans.compaction import compact
 from watchlake.plans.content_totals import ContentTotals, growth
-from watchlake.plans.gold import build_gold, build_metric, upsert_metric
+from watchlake.plans.gold import build_metric, upsert_metric
 from watchlake.plans.incremental import load_increment
 from watchlake.plans.refresh import refresh
 from watchlake.plans.rollback import withdraw_batch
@@ -29,10 +29,11 @@ from watchlake.plans.scratch_lakes import (
     built_lake,
     lake_with_archive,
     lake_with_drops,
+    lake_with_metrics,
     old_and_new_records,
 )
 from watchlake.plans.silver import build_silver, clean_dates, merge_into_silver, touched_dates
-from watchlake.schemas import EVENTS
+from watchlake.schemas import EVENTS, RAW_FIELDS
 from watchlake.sources.csv_files import export_records, read_export, restored_file_name
 from watchlake.sources.deliveries import DELIVERY, number_deliveries
 from watchlake.sources.inputs import archive_path, read_archive, read_events
@@ -61,6 +62,26 @@ def bronze_ingest(
     return lake.bronze.read().withColumn("_source_file", restored_file_name("_source_file"))
 
 
+def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first step of cleaning alone: each distinct raw record, with its number of copies."""
+    return cleaning.distinct_records(read_archive(spark, data_dir))
+
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived record beside the time and the watch time that cleaning reads from it."""
+    return cleaning.read_values(read_archive(spark, data_dir).select(*RAW_FIELDS))
+
+
+def fill_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived record with a missing device or region filled in."""
+    return cleaning.fill_categories(read_archive(spark, data_dir).select(*RAW_FIELDS))
+
+
+def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's clean events, computed on the fly without storing them."""
+    return cleaning.clean(read_archive(spark, data_dir)).select(*EVENTS.names)
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the archive into Silver and return the stored events."""
     lake = Lake.in_scratch(spark, bronze=archive_path(data_dir))
@@ -70,9 +91,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four metrics of the event history and return them as one long table."""
-    lake = Lake.in_scratch(spark)
-    build_gold(lake, read_events(spark, data_dir))
-    return stack(lake.metrics())
+    return stack(lake_with_metrics(spark, data_dir).metrics())
 
 
 def gold_dau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +118,20 @@ def gold_device_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history's metrics into the warehouse, reload them, and return its tables' rows."""
-    lake = Lake.in_scratch(spark)
-    build_gold(lake, read_events(spark, data_dir))
+    lake = lake_with_metrics(spark, data_dir)
     warehouse = session_warehouse(spark)
     load_warehouse(lake, warehouse)
     load_warehouse(lake, warehouse)
     return stack({metric: warehouse.read(table) for metric, table in GOLD_TABLES.items()})
 
 
+def warehouse_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history's metrics and return the rows the warehouse refused, with the reason."""
+    lake = lake_with_metrics(spark, data_dir)
+    load_warehouse(lake, session_warehouse(spark))
+    return stack({metric: table.read() for metric, table in lake.set_aside.items()}, "violation")
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental load twice, as a scheduler would, and return the rows it picked up."""
     lake = lake_with_archive(spark, data_dir)

@@ -5,28 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.plans.gold import build_gold
 from watchlake.plans.incremental import high_water_mark, split_at_mark
 from watchlake.plans.silver import build_silver
+from watchlake.sources import inputs
 from watchlake.sources.csv_files import restore_files
-from watchlake.sources.inputs import archive_path, read_archive, read_landing_lines, read_load_marks
 from watchlake.sources.lake import Lake
 
 
 def lake_with_drops(spark: SparkSession, data_dir: str) -> Lake:
     """An empty lake whose drop folder holds the data folder's landing lines as CSV files."""
     lake = Lake.in_scratch(spark)
-    restore_files(read_landing_lines(spark, data_dir), lake.landing)
+    restore_files(inputs.read_landing_lines(spark, data_dir), lake.landing)
     return lake
 
 
 def lake_with_archive(spark: SparkSession, data_dir: str) -> Lake:
     """A lake with the data folder's archive as Bronze, a copy of its marks, and nothing else."""
-    lake = Lake.in_scratch(spark, bronze=archive_path(data_dir))
-    lake.marks.overwrite(read_load_marks(spark, data_dir))
+    lake = Lake.in_scratch(spark, bronze=inputs.archive_path(data_dir))
+    lake.marks.overwrite(inputs.read_load_marks(spark, data_dir))
+    return lake
+
+
+def lake_with_metrics(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake whose Gold is built from the data folder's history of clean events."""
+    lake = Lake.in_scratch(spark)
+    build_gold(lake, inputs.read_events(spark, data_dir))
     return lake
 
 
 def built_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A lake with Silver and Gold built from the data folder's whole archive."""
-    lake = Lake.in_scratch(spark, bronze=archive_path(data_dir))
+    lake = Lake.in_scratch(spark, bronze=inputs.archive_path(data_dir))
     build_silver(lake)
     build_gold(lake)
     return lake
@@ -34,5 +41,5 @@ def built_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 def old_and_new_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The data folder's archive, split at its saved high-water mark."""
-    mark = high_water_mark(read_load_marks(spark, data_dir))
-    return split_at_mark(read_archive(spark, data_dir), mark)
+    mark = high_water_mark(inputs.read_load_marks(spark, data_dir))
+    return split_at_mark(inputs.read_archive(spark, data_dir), mark)

@@ -15,6 +15,7 @@ DROP_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveF
 EXPORT_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": True,
     "multiLine": True,
     "lineSep": "\n",

@@ -58,13 +58,17 @@ class ParquetTable:
     partition_by: str | None = None
     max_rows_per_file: int = 20_000_000
 
+    def exists(self) -> bool:
+        """Whether anything is stored at the table's path."""
+        return self._files.exists(self.path)
+
     def is_complete(self) -> bool:
         """Whether the table exists and its last overwrite ran to the end."""
         return self._files.exists(f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
-        if not self._files.exists(self.path):
+        if not self.exists():
             return from_records(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema)
         rows = reader.parquet(self.path, recursiveFileLookup=self.partition_by is None)

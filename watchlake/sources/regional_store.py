@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from watchlake.schemas import EVENTS, extended
+from watchlake.sources.files import Files
+from watchlake.sources.parquet_table import read_folders
 
 # Region names that any file system accepts and that Spark reads back unchanged from a path.
 _PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
@@ -34,11 +36,12 @@ def read_slice(
     spark: SparkSession, path: str, first: date, last: date, regions: Sequence[str]
 ) -> DataFrame:
     """The events of some regions from `first` to `last`, opening only their folders."""
-    folders = [_folder_name(F.lit(region)) for region in regions]
+    lowest, highest = (f"activity_date={day.isoformat()}" for day in (first, last))
+    days = [f"{path}/{name}" for name in Files(spark).subfolders(path) if lowest <= name <= highest]
+    wanted = F.col("region").isin([_folder_name(F.lit(region)) for region in regions])
     return (
-        spark.read.schema(_STORED)
-        .parquet(path)
-        .where(F.col("activity_date").between(first, last) & F.col("region").isin(folders))
+        read_folders(spark, path, days, _STORED)
+        .where(wanted)
         .withColumn("region", F.coalesce("_odd_region", "region"))
         .select(*EVENTS.names)
     )

@@ -6,11 +6,21 @@ its statement. `{{package/name}}` inside a file stands for the statement in that
 
 import re
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"\{\{(\w+)/(\w+)\}\}")
 
 
+def has_sql(package: str, name: str) -> bool:
+    """Whether there is a statement `watchlake/<package>/sql/<name>.sql`."""
+    return _file(package, name).is_file()
+
+
 def load_sql(package: str, name: str) -> str:
-    """The statement `watchlake/<package>/sql/<name>.sql`, with what it includes filled in."""
-    text = resources.files(f"watchlake.{package}").joinpath("sql", f"{name}.sql").read_text("utf-8")
+    """That statement, with what it includes filled in."""
+    text = _file(package, name).read_text("utf-8")
     return _INCLUDE.sub(lambda match: load_sql(*match.groups()), text)
+
+
+def _file(package: str, name: str) -> Traversable:
+    return resources.files(f"watchlake.{package}").joinpath("sql", f"{name}.sql")

@@ -9,15 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
 
 from watchlake.functions.parsing import parse_timestamp
-from watchlake.plans.bronze import as_batch
-from watchlake.plans.gold import update_gold
-from watchlake.plans.silver import append_to_silver, merge_into_silver
+from watchlake.plans.bronze import as_batch, not_archived
+from watchlake.plans.incremental import update_layers
+from watchlake.plans.silver import append_to_silver
 from watchlake.schemas import BRONZE, extended
 from watchlake.sources.lake import Lake
 from watchlake.sources.parquet_table import ParquetTable
 from watchlake.streaming.job import StreamJob
 
 _ROUTED = extended(BRONZE, route=StringType())
+_UNREADABLE = "unreadable"
 
 
 class FileRefresh(StreamJob):
@@ -40,9 +41,13 @@ class FileRefresh(StreamJob):
 
     def _refresh(self, records: DataFrame, batch_id: int) -> None:
         lake = self._lake
+        if lake.bronze.is_complete():
+            # Batch ingestion, which writes to the top of Bronze, may have taken these files.
+            ingested = self.spark.read.schema(BRONZE).parquet(f"{lake.bronze.path}/*.parquet")
+            records = not_archived(records, ingested)
         archived = replace(lake.bronze, path=f"{lake.bronze.path}/drop-{batch_id:08d}")
         archived.overwrite(as_batch(records))
-        update_gold(lake, merge_into_silver(lake.silver, archived.read()))
+        update_layers(lake, archived.read())
 
 
 class SilverCleaner(StreamJob):
@@ -86,9 +91,10 @@ class LateEventRouter(StreamJob):
 
     def summary(self) -> DataFrame:
         """Per batch and route, the rows and the range of their event times."""
+        event_ts = F.when(F.col("route") != _UNREADABLE, parse_timestamp("timestamp"))
         return (
             self.read()
-            .withColumn("event_ts", parse_timestamp("timestamp"))
+            .withColumn("event_ts", event_ts)
             .groupBy(F.col("_ingestion_ts").alias("ingestion_ts"), "route")
             .agg(
                 F.count("*").alias("row_count"),
@@ -101,7 +107,7 @@ class LateEventRouter(StreamJob):
         arrived = F.col("_ingestion_ts").try_cast("timestamp_ntz")
         delay = F.col("delay")
         route = (
-            F.when(delay.isNull(), "unreadable")
+            F.when(delay.isNull(), _UNREADABLE)
             .when(delay < _interval(timedelta(0)), "future")
             .when(delay > _interval(self._late_after), "late")
             .otherwise("on_time")

@@ -36,6 +36,12 @@ def settings_from_environment(environment: Mapping[str, str] = os.environ) -> Jd
     )
 
 
+def configured_warehouse(spark: SparkSession) -> Warehouse | None:
+    """The database that the session or else the environment names, if either does."""
+    settings = settings_from_session(spark) or settings_from_environment()
+    return JdbcWarehouse(spark, settings) if settings else None
+
+
 def session_warehouse(spark: SparkSession) -> Warehouse:
     """The database the session names, or else a new one that lasts as long as the application."""
     if settings := settings_from_session(spark):
