@@ -1,7 +1,7 @@
 """Comparing a Spark result with what DuckDB, or plain Python, makes of the same tables."""
 
 import math
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -26,6 +26,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Spark never reuses a name, so equal sets mean untouched."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The frame's rows as plain tuples, in a fixed order."""
     return in_order(tuple(row) for row in frame.collect())
