@@ -11,6 +11,8 @@ from tests import made_up
 from watchlake.session import build_session
 from watchlake.sources.lake import Lake
 
+_JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": _JVM_FOR_SHORT_JOBS,
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -25,7 +25,8 @@ _SCHEMAS = {
 USERS = [None, "", "u1", "u1 ", "U1", "u2", "u3", "u4", "u5", "ｚ", "\U0001f600"]
 TITLES = [None, "", "c1", "c1 ", "C1", "c2", "c3", "c4", "c5", "\U0001f3ac" * 20, "c" * 21]
 DEVICES = ["mobile", "Mobile", "  ", " ", 'tv, "hotel"', "télé", "d" * 280]
-REGIONS = ["NA", "EU", "EU ", " NA", "eu", "a/b=c%2F", "アジア", "__HIVE_DEFAULT_PARTITION__", "r" * 300]
+POOR_FOLDER_NAMES = ["a/b=c%2F", "アジア", "__HIVE_DEFAULT_PARTITION__", "r" * 300]
+REGIONS = ["NA", "EU", "EU ", " NA", "eu", *POOR_FOLDER_NAMES]
 EVENT_TYPES = [*["play"] * 6, *["search", "like", "share"] * 2, "comment", "skip", "PLAY", "", None]
 
 TIMESTAMPS = [
@@ -53,7 +54,8 @@ BAD_TIMESTAMPS = [
     "2025-03-09T02:30:00Z",
     "2025-03-09",
 ]
-WATCH_TIMES = [None, "", " ", "10.5", "10.50", " 10.5 ", "1.05e1", "0", "-0.0", "-1", "abc", "1,5", "NaN"]
+NO_NUMBERS = ["abc", "1,5", "NaN"]
+WATCH_TIMES = [None, "", " ", "10.5", "10.50", " 10.5 ", "1.05e1", "0", "-0.0", "-1", *NO_NUMBERS]
 
 
 def event(user: str | None, at: datetime | str, event_type: str | None = "play", **fields) -> dict:
@@ -76,7 +78,7 @@ def event(user: str | None, at: datetime | str, event_type: str | None = "play",
     }
 
 
-def record(user: str | None, timestamp: str | None, batch: str = "2025-04-01T02:00:00", **fields) -> dict:
+def record(user: str | None, timestamp: str | None, batch: str, **fields) -> dict:
     """An archive row, by default a valid play."""
     return {
         "user_id": user,
@@ -132,11 +134,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _history(draw: random.Random) -> list[dict]:
-    """Visits that run over the ends of hours, days and weeks, with gaps on either side of limits."""
+    """Visits across the ends of hours, days and weeks, with gaps on either side of the limits."""
     sundays = [datetime(2024, 12, 8, 22, 30) + timedelta(weeks=week) for week in range(7)]
-    others = [datetime(1969, 12, 31, 23, 0), datetime(2024, 12, 31, 23, 59), datetime(2025, 3, 9, 1, 45)]
+    others = map(datetime.fromisoformat, ["1969-12-31T23", "2024-12-31T23:59", "2025-03-09T01:45"])
     rows = []
-    for start in sundays + others:
+    for start in [*sundays, *others]:
         for user in [*draw.sample(USERS, 7), *["shared"] * 3]:
             moment = start + timedelta(seconds=draw.choice([0, 1, 1_799]))
             for _ in range(draw.randint(1, 14)):
@@ -176,7 +178,11 @@ def _archive(draw: random.Random) -> list[dict]:
     originals = [_raw_fields(draw) for _ in range(500)] + [dict.fromkeys(schemas.RAW_FIELDS)]
     delivered = originals + draw.choices(originals, k=150) + [originals[0]] * 300
     rows = [
-        {**fields, "_ingestion_ts": draw.choice([*batches, latest]), "_source_file": draw.choice("abé")}
+        {
+            **fields,
+            "_ingestion_ts": draw.choice([*batches, latest]),
+            "_source_file": draw.choice("abé"),
+        }
         for fields in delivered
     ]
     return [
@@ -189,9 +195,12 @@ def _archive(draw: random.Random) -> list[dict]:
 
 
 def _landing_lines(draw: random.Random) -> list[dict]:
+    def field(value: str | None) -> str:
+        text = (value or "").replace('"', "").strip("\n")
+        return f'"{text}"' if "," in text or draw.random() < 0.2 else text
+
     def line() -> str:
-        values = [(value or "").replace('"', "").strip("\n") for value in _raw_fields(draw).values()]
-        return ",".join(f'"{text}"' if "," in text or draw.random() < 0.2 else text for text in values)
+        return ",".join(map(field, _raw_fields(draw).values()))
 
     header = schemas.CSV_HEADER
     repeated = [line() for _ in range(10)]

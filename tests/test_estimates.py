@@ -54,7 +54,8 @@ def test_viewers_before_and_after_the_new_rows(spark, data_dir, exact):
     )
     estimates = queries.approx_content_viewers(spark, data_dir).collect()
     for column in (1, 2):
-        _assert_close_counts(*({row[0]: row[column] for row in rows} for rows in (estimates, truths)))
+        by_title = [{row[0]: row[column] for row in rows} for rows in (estimates, truths)]
+        _assert_close_counts(*by_title)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir, exact):
@@ -78,7 +79,8 @@ def test_heavy_hitters(spark, data_dir, exact):
     counts = dict(
         exact(
             """SELECT (name, value), count(*)
-               FROM activity_bronze UNPIVOT (value FOR name IN (user_id, content_id)) GROUP BY ALL"""
+               FROM activity_bronze UNPIVOT (value FOR name IN (user_id, content_id))
+               GROUP BY ALL"""
         )
     )
     found = {row[:2]: row[2] for row in queries.approx_heavy_hitters(spark, data_dir).collect()}

@@ -18,7 +18,7 @@ from watchlake.operators.metrics import (
 )
 from watchlake.plans.bronze import ingest_new_files
 from watchlake.plans.content_totals import ContentTotals
-from watchlake.plans.drills import FailingTable, PlannedFailure, with_failing_silver
+from watchlake.plans.faults import FailingTable, PlannedFailure, with_failing_silver
 from watchlake.plans.gold import build_gold, build_metric, upsert_metric
 from watchlake.plans.incremental import INITIAL_MARK, load_increment, pending_increment
 from watchlake.plans.refresh import refresh

@@ -47,7 +47,7 @@ def test_overlap_join_finds_exactly_the_pairs_that_share_enough(spark, min_share
         if len(sets[a] & sets[b]) >= min_shared
     ]
     found = overlapping_sets(_memberships(spark, sets), min_shared)
-    assert_same_rows(rows_of(found.select("set_a", "set_b", "size_a", "size_b", "shared")), expected)
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_frequent_itemsets_are_all_subsets_that_are_common_enough(spark):
@@ -140,11 +140,12 @@ def test_values_at_ranks_are_those_of_a_sort(spark):
 
 
 def test_a_huge_repetition_is_complete_and_shared_between_tasks(spark):
-    counts = _frame(spark, [("none", 0), ("one", 1), ("many", 1_000_001)], "name", "times")
+    many = 1_000_001
+    counts = _frame(spark, [("none", 0), ("one", 1), ("many", many)], "name", "times")
     summary = (
         repeat_rows(counts, F.col("times"))
         .withColumn("task", F.spark_partition_id())
         .groupBy("name")
         .agg(F.count("*"), F.sum("position"), F.count_distinct("task") > 1)
     )
-    assert rows_of(summary) == [("many", 1_000_001, 1_000_001 * 500_001, True), ("one", 1, 1, False)]
+    assert rows_of(summary) == [("many", many, sum(range(many + 1)), True), ("one", 1, 1, False)]

@@ -1,6 +1,7 @@
 """The plans read no more than they need and have no step that would not scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from watchlake.operators.cleaning import clean
 from watchlake.operators.metrics import DAU, WATCH_TIME_PER_CONTENT
 from watchlake.plans.incremental import split_at_mark
 from watchlake.plans.silver import clean_dates
-from watchlake.session import default_settings
+from watchlake.session import temporary_settings
 from watchlake.sources.inputs import read_archive, read_events
 from watchlake.sources.parquet_table import in_partitions
 
@@ -47,8 +48,11 @@ def test_date_and_mark_filters_reach_the_scan(spark, sample_dir):
 
 def test_choosing_dates_prunes_silver_folders(spark, awkward_dir, lake):
     lake.silver.overwrite(clean(read_archive(spark, awkward_dir)))
-    one_day = lake.events().where(in_partitions("activity_date", ["2025-03-09"]))
-    assert re.search(r"PartitionFilters: .*2025-03-09", _plan(DAU.compute(one_day)))
+    day = date(2025, 3, 9)
+    listed = lake.events().where(in_partitions("activity_date", [day.isoformat()]))
+    for one_day in (listed, lake.events(day, day)):
+        assert re.search(f"PartitionFilters: .*{day}", _plan(DAU.compute(one_day)))
+        assert [row.activity_date for row in DAU.compute(one_day).collect()] == [day]
 
 
 def test_cleaning_filters_and_folds_copies_ahead_of_its_only_shuffle(spark, sample_dir):
@@ -65,6 +69,6 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, sample_dir):
 
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_result_needs_a_broadcast_a_cross_join_or_python(spark, awkward_dir, name):
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = _steps(ANALYSES[name](spark, awkward_dir))
     assert not [step for step in steps if re.search("Broadcast|Cartesian|Python|Pandas", step)]

@@ -11,15 +11,13 @@ from tests.comparison import assert_same_rows, connect, data_files, rows_of
 from tests.made_up import drop_file
 from watchlake.operators.metrics import DAU, DEVICE_DISTRIBUTION, WATCH_TIME_PER_CONTENT
 from watchlake.plans.bronze import ingest_bronze
-from watchlake.plans.drills import (
-    PlannedFailure,
-    full_refresh_warehouse_outage,
-    with_failing_silver,
-)
+from watchlake.plans.drills import full_refresh_warehouse_outage
+from watchlake.plans.faults import PlannedFailure, with_failing_silver
 from watchlake.plans.refresh import refresh, resume
 from watchlake.plans.silver import CleaningReport, build_silver
 from watchlake.quality.layers import SchemaMismatch, check_constraints, reconcile
 from watchlake.quality.records import count_cleaning
+from watchlake.schemas import LINEAGE_FIELDS
 from watchlake.sql_files import load_sql
 from watchlake.warehouse.definitions import GOLD_TABLES
 from watchlake.warehouse.embedded import EmbeddedWarehouse
@@ -60,7 +58,7 @@ def test_every_layer_holds_what_was_worked_out_by_hand(spark, lake):
     sizes = {"bronze": 16, "silver": 9, "gold": 24, "warehouse": 24}
     assert _outcomes(runs) == [(layer, "success", rows) for layer, rows in sizes.items()]
     assert _outcomes(lake.run_log.read().orderBy("run_id").collect()) == _outcomes(runs)
-    [(batch, source)] = lake.bronze.read().select("_ingestion_ts", "_source_file").distinct().collect()
+    [(batch, source)] = lake.bronze.read().select(*LINEAGE_FIELDS).distinct().collect()
     assert batch == "2025-06-01T02:00:00"
     assert source.endswith(f"{lake.landing}/activity.csv")
     assert rows_of(lake.events().where("user_id = 'u06'").drop("user_id", "event_type")) == [

@@ -15,7 +15,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, connect, data
 from tests.made_up import event, events_frame
 from watchlake.plans.bronze import as_batch
 from watchlake.plans.compaction import compact
-from watchlake.plans.drills import PlannedFailure
+from watchlake.plans.faults import PlannedFailure
 from watchlake.plans.queries import silver_compaction
 from watchlake.schemas import EVENTS, RAW, RAW_FIELDS
 from watchlake.sources import csv_files
@@ -103,12 +103,13 @@ def test_every_region_survives_as_a_folder_and_others_are_not_opened(spark, awkw
 
 
 # The characters that CSV dialects give a meaning to, in made-up combinations.
-tricky_text = st.text('",\\\r\n\t #\x00﻿ é\U0001f600a', max_size=6)
+tricky_text = st.text('",\\\r\n\t #\x00\ufeff\u2028é\U0001f600a', max_size=6)
 
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(rows=st.lists(st.tuples(*[st.none() | tricky_text] * 7), min_size=20, max_size=40))
-@example(rows=[(None,) * 7, ("",) * 7, RAW_FIELDS, ('""', "null", "NA", "\r\n", " ", "\\", "x" * 99_999)])
+@example(rows=[(None,) * 7, ("",) * 7, RAW_FIELDS])
+@example(rows=[('""', "null", "NA", "\r\n", " ", "\\", "x" * 99_999)])
 def test_exported_records_come_back_identical(spark, tmp_path_factory, rows):
     path = str(tmp_path_factory.mktemp("export") / "csv")
     records = [dict(zip(RAW_FIELDS, row, strict=True)) for row in rows]

@@ -25,8 +25,8 @@ def _replay_with_crashes(table, job, monkeypatch):
     """Replay in four batches. Each run stops after its last write but before recording it."""
     catch_up = job.catch_up
 
-    def catch_up_and_forget(stream):
-        catch_up(stream)
+    def catch_up_and_forget(*arguments):
+        catch_up(*arguments)
         commits = Path(job.folder, "progress", "commits")
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for path in [*commits.glob(f"{last}*"), *commits.glob(f".{last}.*")]:

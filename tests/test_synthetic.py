@@ -10,7 +10,7 @@ from watchlake.functions.parsing import timestamp_shape
 from watchlake.operators.cleaning import clean
 from watchlake.quality.records import count_cleaning
 from watchlake.schemas import RAW
-from watchlake.session import default_settings
+from watchlake.session import temporary_settings
 from watchlake.sources.synthetic import EVENT_WEIGHTS, FORMAT_WEIGHTS, Feed
 
 ROWS = 100_000
@@ -24,7 +24,7 @@ def records(spark):
 
 def test_the_seed_alone_decides_the_records(spark):
     feed = Feed(rows=300, seed=1, last_day=LAST_DAY)
-    with default_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
+    with temporary_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
         differently_partitioned = rows_of(feed.records(spark))
     assert rows_of(feed.records(spark)) == differently_partitioned
     assert rows_of(Feed(rows=300, last_day=LAST_DAY).records(spark)) != differently_partitioned
@@ -54,9 +54,14 @@ def test_event_types_and_formats_follow_their_weights(records):
 
 def test_values_fill_their_ranges(records):
     events = clean(records)
-    bounds = [edge(name) for name in ("activity_date", "content_id") for edge in (F.min, F.max)]
+
+    def bounds(column):
+        return events.agg(F.min(column), F.max(column)).first()
+
     assert records.schema.simpleString() == RAW.simpleString()
-    assert events.agg(*bounds).first() == (date(2025, 1, 1), LAST_DAY, "content_0001", "content_0500")
-    mean, longest = events.where("watch_time > 0").agg(F.avg("watch_time"), F.max("watch_time")).first()
+    assert bounds("activity_date") == (date(2025, 1, 1), LAST_DAY)
+    assert bounds("content_id") == ("content_0001", "content_0500")
+    timed = events.where("watch_time > 0")
+    mean, longest = timed.agg(F.avg("watch_time"), F.max("watch_time")).first()
     assert mean == pytest.approx(300, rel=0.02)
     assert longest <= 7_200

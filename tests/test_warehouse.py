@@ -12,7 +12,7 @@ from watchlake.analytics import reports
 from watchlake.operators.metrics import DAU, DEVICE_DISTRIBUTION, REGION_ENGAGEMENT
 from watchlake.plans.gold import build_gold
 from watchlake.plans.run_log import RunLog
-from watchlake.session import default_settings
+from watchlake.session import temporary_settings
 from watchlake.sources.parquet_table import from_records
 from watchlake.warehouse.catalog import CatalogWarehouse
 from watchlake.warehouse.connect import SETTING_PREFIX, session_warehouse, settings_from_environment
@@ -98,7 +98,7 @@ def test_the_run_log_can_be_read_from_the_warehouse(spark, lake):
 
 def test_the_session_can_name_the_database(spark, database):
     named = {"url": database.settings.url, "jdbc_class": database.settings.jdbc_class}
-    with default_settings(spark, {SETTING_PREFIX + key: value for key, value in named.items()}):
+    with temporary_settings(spark, {SETTING_PREFIX + key: value for key, value in named.items()}):
         session_warehouse(spark).replace(GOLD_TABLES[DAU], _dau(spark, 1))
     assert rows_of(database.read(GOLD_TABLES[DAU])) == [(DAY, 1, 9)]
     assert isinstance(session_warehouse(spark), EmbeddedWarehouse)

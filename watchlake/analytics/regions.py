@@ -19,7 +19,7 @@ def activity_anomalies(
     spike_above: float = 2,
     weeks: int = 4,
 ) -> DataFrame:
-    """Judge each region's day against the median of the same weekday in the weeks before.
+    """Rate each region's day against the median of the same weekday in the weeks before.
 
     Every region gets a row for every date that has events anywhere, so silence shows as a drop.
     """

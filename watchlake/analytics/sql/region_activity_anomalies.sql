@@ -1,4 +1,6 @@
-WITH counts AS (SELECT region, activity_date, count(*) AS events FROM activity_history GROUP BY ALL),
+WITH counts AS (
+         SELECT region, activity_date, count(*) AS events FROM activity_history GROUP BY ALL
+     ),
      days AS (
          SELECT region, unnest((SELECT list(DISTINCT activity_date) FROM counts)) AS activity_date
          FROM (SELECT DISTINCT region FROM counts)

@@ -1,8 +1,7 @@
 """The command line: one subcommand for each job on a lake, and one to run any query by name."""
 
-import argparse
-import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -26,7 +25,7 @@ from watchlake.warehouse.connect import configured_warehouse
 from watchlake.warehouse.definitions import RUNS_TABLE
 from watchlake.warehouse.load import publish_run_log
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
+Command = Callable[[SparkSession, Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,13 +36,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(build_session(), args)
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _generate(spark: SparkSession, args: Namespace) -> None:
     """Add invented, deliberately dirty CSV files to the drop folder."""
     feed = Feed(rows=args.rows, seed=args.seed, last_day=args.last_day)
     feed.write(spark, _lake(spark, args).landing)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all layers, or some, and load the warehouse if one is configured."""
     lake, warehouse = _lake(spark, args), configured_warehouse(spark)
     if args.only == "warehouse" and warehouse is None:
@@ -57,7 +56,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         publish_run_log(lake, warehouse)
 
 
-def _increment(spark: SparkSession, args: argparse.Namespace) -> None:
+def _increment(spark: SparkSession, args: Namespace) -> None:
     """Carry the batches above the high-water mark into Silver and Gold."""
     lake = _lake(spark, args)
     if args.ingest:
@@ -65,30 +64,30 @@ def _increment(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_runs([load_increment(lake)])
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+def _follow(spark: SparkSession, args: Namespace) -> None:
     """Follow the drop folder as a stream and carry new files through all layers."""
     lake = _lake(spark, args)
     FileRefresh(lake).start(stream_drops(spark, lake.landing), args.every).awaitTermination()
 
 
-def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+def _rollback(spark: SparkSession, args: Namespace) -> None:
     """Withdraw one ingestion batch from Silver and Gold."""
     print(f"{len(withdraw_batch(_lake(spark, args), args.ingestion_ts))} dates rewritten")
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files in Silver's date folders."""
     dates = compact(_lake(spark, args).silver, args.min_rows, args.max_rows)
     print(f"{len(dates)} dates compacted")
 
 
-def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store the archive rows that cleaning drops, with the reason for each."""
     lake = _lake(spark, args)
     print(f"{lake.quarantine.overwrite(rejected_rows(lake.records()))} rows in quarantine")
 
 
-def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+def _check(spark: SparkSession, args: Namespace) -> None:
     """Show what the warehouse would refuse, and fail if the layers do not add up."""
     lake = _lake(spark, args)
     check_constraints(lake).show()
@@ -98,7 +97,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit("the layers do not add up")
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL on the gold_* views, pipeline_runs and silver_events."""
     lake = _lake(spark, args)
     lake.register_views()
@@ -107,17 +106,17 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
     _deliver(named_queries()[args.name](spark, args.data_dir), args)
 
 
-def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
     places = {name: getattr(args, name) for name in ("landing", "bronze", "silver", "gold")}
     return Lake.at(spark, args.lake, **places)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -130,19 +129,19 @@ def _print_runs(runs: Sequence[LayerRun]) -> None:
         print(f"{run.layer:<10} {run.status:<8} {run.duration_sec or 0:7.1f} s  {detail}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    on_lake = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    on_lake = ArgumentParser(add_help=False)
     on_lake.add_argument("lake", help="the lake's root folder")
     for name in ("landing", "bronze", "silver", "gold"):
         on_lake.add_argument(f"--{name}", metavar="PATH", help=f"instead of LAKE/{name}")
-    with_result = argparse.ArgumentParser(add_help=False)
+    with_result = ArgumentParser(add_help=False)
     with_result.add_argument("--show", type=int, default=24, metavar="ROWS", help="rows to print")
     with_result.add_argument("--output", metavar="PATH", help="write all rows to a new folder")
 
-    parser = argparse.ArgumentParser(prog="watchlake")
+    parser = ArgumentParser(prog="watchlake")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, *shared: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=shared)
         subparser.set_defaults(command=command)
         return subparser

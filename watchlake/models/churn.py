@@ -38,7 +38,7 @@ def predict_churn(events: DataFrame, cutoff: date, horizon_days: int = 14) -> Da
     ]
     snapshots = materialize(_snapshots(events, [cutoff, *earlier], horizon_days))
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(snapshots)
-    training = examples.where(F.col("as_of") < cutoff).withColumn("label", F.expr("double(churned)"))
+    training = examples.where(F.col("as_of") < cutoff).selectExpr("*", "double(churned) AS label")
     current = examples.where(F.col("as_of") == cutoff)
 
     size, leavers = training.selectExpr("count(*)", "count_if(churned)").first()

@@ -35,7 +35,7 @@ def forecast_users(events: DataFrame, cutoff: date, horizon_days: int = 14) -> D
     days = (
         past.groupBy("region")
         .agg(F.greatest(F.min("activity_date"), F.lit(level_start)).alias("first_day"))
-        .select("region", F.explode(F.sequence("first_day", F.lit(last_day))).alias("activity_date"))
+        .withColumn("activity_date", F.explode(F.sequence("first_day", F.lit(last_day))))
         .join(daily, ["region", "activity_date"], "left")
         .join(pattern, F.dayofweek("activity_date") == F.col("weekday"), "left")
         .withColumns({"users": F.zeroifnull("users"), "usual": _usual_or_average(pattern)})

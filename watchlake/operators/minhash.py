@@ -5,14 +5,17 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.operators.rows import shuffle_partitions
+from watchlake.session import task_count
 from watchlake.sources.scratch import checkpoint, materialize
 
 # Order number i sorts by the MinHash values i + offset. All differences between the offsets are
 # distinct, so no two orders have more than one value in common.
 _HASH_OFFSETS = (0, 1, 3, 7, 12)
+_SORT_KEY = ("order_no", *(f"key_{offset}" for offset in _HASH_OFFSETS), "size", "set_id")
 _MIN_ORDERS = 32
 _NEIGHBOURS = 4
+# Sets on either side of the cut between two stretches are not compared in that order.
+_MIN_STRETCH = 10_000
 
 
 def nearest_sets(memberships: DataFrame, min_size: int = 1, max_inline: int = 2_048) -> DataFrame:
@@ -31,8 +34,9 @@ def nearest_sets(memberships: DataFrame, min_size: int = 1, max_inline: int = 2_
     orders = max(_MIN_ORDERS, 2 * math.ceil(math.log2(eligible.count() + 1)))
     signed = materialize(_signatures(eligible, orders, max_inline))
 
+    pairs = _neighbours(_sorted_stretches(signed, orders))
     uncounted = F.when(F.isnull("shared"), F.col("partner"))
-    contenders = checkpoint(_best_partners(_neighbours(signed, orders), uncounted))
+    contenders = checkpoint(_best_partners(pairs, uncounted))
     counted = _count_shared(contenders.where("shared IS NULL"), eligible)
     return _best_partners(contenders.where("shared > 0").unionByName(counted)).select(
         "set_id", "partner", "shared", _jaccard().alias("jaccard")
@@ -53,31 +57,34 @@ def _signatures(eligible: DataFrame, orders: int, max_inline: int) -> DataFrame:
     )
 
 
-def _neighbours(signed: DataFrame, orders: int) -> DataFrame:
-    """Adjacent sets, in both directions. `shared` is null where one of the two is not inline."""
-    keys = [f"key_{offset}" for offset in _HASH_OFFSETS]
-    sort_key = ["order_no", *keys, "size", "set_id"]
-    placed = signed.selectExpr("*", f"explode(sequence(0, {orders - 1})) AS order_no").selectExpr(
-        "* EXCEPT (signature)",
-        *(f"signature[(order_no + {offset}) % {orders}] AS key_{offset}" for offset in _HASH_OFFSETS),
+def _sorted_stretches(signed: DataFrame, orders: int) -> DataFrame:
+    """Every set once per order, in evenly sized stretches of the sorted list, one for each task."""
+    keys = [
+        f"signature[(order_no + {offset}) % {orders}] AS key_{offset}" for offset in _HASH_OFFSETS
+    ]
+    placed = signed.selectExpr("*", f"explode(sequence(0, {orders - 1})) AS order_no")
+    stretches = min(task_count(signed.sparkSession), 1 + signed.count() * orders // _MIN_STRETCH)
+    return (
+        placed.selectExpr("* EXCEPT (signature)", *keys)
+        .repartitionByRange(stretches, *_SORT_KEY)
+        .withColumn("stretch", F.spark_partition_id())
+        .repartitionById(stretches, "stretch")
     )
-    partitions = shuffle_partitions(signed)
-    stretch = Window.partitionBy("stretch").orderBy(*sort_key)
+
+
+def _neighbours(stretches: DataFrame) -> DataFrame:
+    """Adjacent sets, in both directions. `shared` is null where one of the two is not inline."""
+    in_stretch = Window.partitionBy("stretch").orderBy(*_SORT_KEY)
     this = F.struct("set_id", "size", "codes")
-    before = F.array(*(F.lag(this, step + 1).over(stretch) for step in range(_NEIGHBOURS)))
+    before = F.array(*(F.lag(this, step + 1).over(in_stretch) for step in range(_NEIGHBOURS)))
+    both_ways = """stack(2, set_id, size, other.set_id, other.size,
+                            other.set_id, other.size, set_id, size)"""
     return (
-        placed.repartitionByRange(4 * partitions, *sort_key)
-        .withColumn("stretch", F.spark_partition_id())
-        .repartition(partitions, "stretch")
-        .select("set_id", "size", "codes", before.alias("before"))
+        stretches.select("set_id", "size", "codes", before.alias("before"))
         .withColumn("other", F.explode("before"))
         .where("other.set_id != set_id")
         .withColumn("shared", F.expr("bigint(array_size(array_intersect(codes, other.codes)))"))
-        .selectExpr(
-            """stack(2, set_id, size, other.set_id, other.size, other.set_id, other.size, set_id, size)
-               AS (set_id, size, partner, partner_size)""",
-            "shared",
-        )
+        .selectExpr(f"{both_ways} AS (set_id, size, partner, partner_size)", "shared")
     )
 
 

@@ -13,9 +13,7 @@ from watchlake.sources.scratch import checkpoint
 _BANDS_PER_DOUBLING = 1_024
 
 
-def top_k(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in `place`.
 
     Spark applies the limit on the map side too, so a huge group sends `k` rows per task.
@@ -25,7 +23,7 @@ def top_k(
 
 
 def commonest(value: str, count: str) -> Column:
-    """Aggregate over counted values: the non-null one with the greatest count, ties to the least."""
+    """Aggregate over counted values: the commonest non-null one, ties going to the least."""
     return F.expr(f"min(if({value} IS NULL, NULL, struct(-{count}, {value}))).{value}")
 
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.session import task_count
+
 _BLOCK_ROWS = 65_536
 
 
@@ -58,14 +60,9 @@ def repeat_rows(rows: DataFrame, times: Column, position: str = "position") -> D
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that multiplies them.
+    """Hash rows over all cores, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by the bytes they read and would merge such small inputs into
     one task; an explicit partition count keeps them apart.
     """
-    return rows.repartition(shuffle_partitions(rows), *columns)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks the session wants after a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(task_count(rows.sparkSession), *columns)

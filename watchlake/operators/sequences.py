@@ -22,8 +22,10 @@ def with_previous(rows: DataFrame, key: str, value: str) -> DataFrame:
     in_hour = Window.partitionBy(key, _block(HOUR_SECONDS)).orderBy(*order)
     across_hours = Window.partitionBy(key).orderBy(*order)
     step_back = F.lag(F.struct(*order))
-    linked = rows.withColumns(
-        {"previous": step_back.over(in_hour), "closes_hour": F.lead("second").over(in_hour).isNull()}
+    linked = rows.select(
+        "*",
+        step_back.over(in_hour).alias("previous"),
+        F.lead("second").over(in_hour).isNull().alias("closes_hour"),
     ).withColumn("opens_hour", F.isnull("previous"))
     openers = (
         linked.where("opens_hour OR closes_hour")

@@ -4,16 +4,14 @@ They show on a team's own data and cluster that a failure loses nothing and doub
 """
 
 from contextlib import suppress
-from dataclasses import replace
-from typing import NoReturn
 
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from watchlake.operators.cleaning import clean
 from watchlake.operators.metrics import DAU
+from watchlake.plans.faults import PlannedFailure, with_failing_silver
 from watchlake.plans.gold import build_gold
 from watchlake.plans.incremental import load_increment, pending_increment, split_at_mark
 from watchlake.plans.refresh import refresh, resume
@@ -21,8 +19,7 @@ from watchlake.plans.run_log import FAILED
 from watchlake.plans.scratch_lakes import lake_with_archive, lake_with_drops
 from watchlake.schemas import schema_of
 from watchlake.sources.inputs import read_run_log
-from watchlake.sources.lake import Lake
-from watchlake.sources.parquet_table import ParquetTable, from_records
+from watchlake.sources.parquet_table import from_records
 from watchlake.warehouse.connect import session_warehouse
 from watchlake.warehouse.embedded import EmbeddedWarehouse
 
@@ -37,32 +34,6 @@ _RESTART_REPORT = schema_of(
 )
 
 
-class PlannedFailure(RuntimeError):
-    """The failure that a drill causes, as opposed to any that it merely runs into."""
-
-
-class FailingTable(ParquetTable):
-    """A table that can be read, but whose writes fail."""
-
-    def overwrite(self, rows: DataFrame) -> NoReturn:
-        """Start the real write and let its tasks fail, so that Spark has to abort it."""
-        doomed = rows.where(F.assert_true(F.spark_partition_id() < 0).isNull())
-        with suppress(SparkRuntimeException):
-            super().overwrite(doomed)
-        raise PlannedFailure(f"the write to {self.path} was made to fail")
-
-    def rewrite(self, *_: object, **__: object) -> NoReturn:
-        """Fail before anything is staged."""
-        raise PlannedFailure(f"the run was stopped before it wrote to {self.path}")
-
-
-def with_failing_silver(lake: Lake) -> Lake:
-    """The same lake, as seen by a run that will fail when it gets to write Silver."""
-    silver = lake.silver
-    failing = FailingTable(silver.spark, silver.path, silver.schema, silver.partition_by)
-    return replace(lake, silver=failing)
-
-
 def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop an incremental load right after its append, restart it, then run it once more.
 

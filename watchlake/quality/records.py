@@ -15,8 +15,6 @@ from watchlake.operators.ranking import commonest
 from watchlake.operators.rows import repeat_rows, union_all
 from watchlake.schemas import BRONZE, LINEAGE_FIELDS, RAW_FIELDS
 
-_CLEAN_VALUES = ("user_id", "event_type", "device", "region", "watch_time", "content_id", "event_ts")
-
 
 def count_cleaning(archive: DataFrame) -> DataFrame:
     """One row with the records that each stage of cleaning drops or repairs."""
@@ -50,8 +48,8 @@ def rejected_rows(archive: DataFrame) -> DataFrame:
 
 def respelt_events(archive: DataFrame) -> DataFrame:
     """Events that Silver holds more than once because their raw copies were spelt differently."""
-    copies = clean(archive).groupBy(*_CLEAN_VALUES).agg(F.count("*").alias("copies"))
-    return copies.where("copies > 1")
+    values = ("user_id", "event_type", "device", "region", "watch_time", "content_id", "event_ts")
+    return clean(archive).groupBy(*values).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def profile_columns(archive: DataFrame) -> DataFrame:

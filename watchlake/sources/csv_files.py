@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchlake.schemas import CSV_HEADER, RAW, RAW_FIELDS
+from watchlake.session import task_count
 from watchlake.sources.files import Files
 
 # Dropped files hold one record per line, which lets Spark split a large file between tasks.
@@ -23,7 +24,8 @@ EXPORT_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-MAX_LINES_PER_FILE = 1_000_000
+MAX_LINES_PER_FILE = 2_000_000
+_MIN_LINES_PER_PIECE = 20_000
 
 
 def read_drops(spark: SparkSession, path: str) -> DataFrame:
@@ -47,12 +49,16 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW).options(**EXPORT_OPTIONS).csv(path)
 
 
-def restore_files(lines: DataFrame, path: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
+def restore_files(lines: DataFrame, path: str, max_lines: int | None = None) -> None:
     """Turn a table of (file_name, line_no, line_text) back into CSV files in a new folder.
 
-    One task writes one file, so a file of more than `max_lines` is cut into pieces that each
-    start with a header. A piece lies in the subfolder `piece=<number>_<URL-encoded file name>`.
+    One task writes one file, so a file of more than `max_lines`, by default one task's fair share,
+    is cut into pieces that each start with a header. A piece lies in the subfolder
+    `piece=<number>_<URL-encoded file name>`.
     """
+    if max_lines is None:
+        fair_share = lines.count() // task_count(lines.sparkSession)
+        max_lines = min(max(fair_share, _MIN_LINES_PER_PIECE), MAX_LINES_PER_FILE)
     numbered = lines.withColumn("number", F.floor(F.col("line_no") / max_lines))
     piece = F.concat_ws("_", "number", F.url_encode("file_name")).alias("piece")
     (

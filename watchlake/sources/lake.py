@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,9 +82,14 @@ class Lake:
             return archive
         return archive.join(self.withdrawn.read(), "_ingestion_ts", "left_anti")
 
-    def events(self) -> DataFrame:
-        """The clean events in Silver, as analysts see them."""
-        return self.silver.read().drop("_spelling")
+    def events(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The clean events in Silver. With `first` or `last`, other dates' files are not read."""
+        events = self.silver.read().drop("_spelling")
+        if first is not None:
+            events = events.where(events.activity_date >= first)
+        if last is not None:
+            events = events.where(events.activity_date <= last)
+        return events
 
     def metrics(self) -> dict[Metric, DataFrame]:
         """The stored rows of every Gold dataset."""

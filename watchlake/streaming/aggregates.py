@@ -34,6 +34,7 @@ class RunningAggregate(StreamJob):
     A changed row carries the key's whole value, so repeating a batch does no harm.
     """
 
+    uses_state_store = True
     schema: ClassVar[StructType]
     key: ClassVar[tuple[str, ...]]
     partition_by: ClassVar[str | None] = None
@@ -148,6 +149,7 @@ class UserLatestState(RunningAggregate):
 class ContentLeaderboard(StreamJob):
     """The most watched titles. The state holds every title's totals, so any can enter the board."""
 
+    uses_state_store = True
     schema = schema_of(
         place=IntegerType(),
         content_id=StringType(),

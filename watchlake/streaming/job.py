@@ -1,13 +1,15 @@
 """What all streaming jobs share: a folder, saved progress, and a way to start."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from watchlake.session import default_settings
+from watchlake.session import SHUFFLE_PARTITIONS, temporary_settings
 
-# State on executor disks, with a change log in the checkpoint, can outgrow executor memory.
+# Unless the session says otherwise, state lies on executor disks, where it can outgrow their
+# memory, and is backed by a change log in the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,23 +21,32 @@ _STATE_SETTINGS = {
 class StreamJob(ABC):
     """A job that keeps its progress, and the tables that match that progress, in one folder."""
 
+    uses_state_store: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Resume from the saved progress.
 
         The query stops once it has caught up, unless `every` (such as "5 minutes") keeps it going.
+        The first start fixes the number of state partitions, by default at the session's number of
+        shuffle partitions.
         """
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if state_partitions and self.uses_state_store:
+            settings[SHUFFLE_PARTITIONS] = str(state_partitions)
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with temporary_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -4,11 +4,15 @@ import math
 
 from pyspark.sql import DataFrame
 
+from watchlake.session import task_count
 from watchlake.sources.deliveries import DELIVERY, deliver, number_deliveries, split_evenly
 from watchlake.sources.files import Files
 from watchlake.sources.scratch import scratch_folder
 from watchlake.streaming.job import StreamJob
 
+# Every state partition commits files in every batch, so a small table should get few.
+_ROWS_PER_STATE_PARTITION = 100_000
+
 
 def replay(table: DataFrame, job: StreamJob, batches: int = 3, runs: int = 2) -> None:
     """Stream a Parquet table through a job in stored order, in about `batches` micro-batches.
@@ -19,10 +23,11 @@ def replay(table: DataFrame, job: StreamJob, batches: int = 3, runs: int = 2) ->
     folder = scratch_folder(spark, "replay")
     held, feed = f"{folder}/held", f"{folder}/feed"
     number_deliveries(table, batches).write.partitionBy(DELIVERY).parquet(held)
+    state_partitions = min(task_count(spark), 2 + table.count() // _ROWS_PER_STATE_PARTITION)
 
     for deliveries in filter(None, split_evenly(Files(spark).subfolders(held), runs)):
         due = spark.read.schema(table.schema).parquet(*(f"{held}/{name}" for name in deliveries))
         files_per_batch = math.ceil(len(due.inputFiles()) / len(deliveries))
         deliver(spark, held, deliveries, feed)
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-        job.catch_up(reader.parquet(feed, recursiveFileLookup=True))
+        job.catch_up(reader.parquet(feed, recursiveFileLookup=True), state_partitions)
