@@ -20,7 +20,8 @@ from watchlake.plans.bronze import ingest_new_files
 from watchlake.plans.content_totals import ContentTotals
 from watchlake.plans.faults import FailingTable, PlannedFailure, with_failing_silver
 from watchlake.plans.gold import build_gold, build_metric, upsert_metric
-from watchlake.plans.incremental import INITIAL_MARK, load_increment, pending_increment
+from watchlake.plans.incremental import load_increment, pending_increment
+from watchlake.plans.marks import INITIAL_MARK
 from watchlake.plans.refresh import refresh
 from watchlake.plans.rollback import withdraw_batch
 from watchlake.plans.silver import build_silver, clean_dates, merge_into_silver, touched_dates
@@ -166,6 +167,7 @@ def test_new_files_are_archived_once_whichever_job_takes_them(spark, lake):
 
     drop(1)
     refresh(lake, None)
+    assert load_increment(lake).status == "skipped"
     drop(2)
     FileRefresh(lake).catch_up(stream_drops(spark, lake.landing))
     drop(3)

@@ -10,7 +10,7 @@ from watchlake.analytics import queries as analytics
 from watchlake.catalogue import named_queries
 from watchlake.operators.cleaning import clean
 from watchlake.operators.metrics import DAU, WATCH_TIME_PER_CONTENT
-from watchlake.plans.incremental import split_at_mark
+from watchlake.plans.marks import split_at_mark
 from watchlake.plans.silver import clean_dates
 from watchlake.session import temporary_settings
 from watchlake.sources.inputs import read_archive, read_events

@@ -62,14 +62,17 @@ def test_compaction_keeps_to_its_limits_and_changes_no_row(table, min_rows, max_
     assert data_files(f"{table.path}.journal") == set()
 
 
-def test_the_next_write_finishes_a_stopped_compaction(spark, table, monkeypatch):
+def test_a_stopped_compaction_hides_no_row_and_the_next_write_ends_it(spark, table, monkeypatch):
     extra = events_frame(spark, [event("u3", MONDAY)])
-    expected = rows_of(table.read().unionByName(extra))
+    before, after = rows_of(table.read()), rows_of(table.read().unionByName(extra))
     _stop_once_the_old_files_are_gone(table, monkeypatch)
+    assert rows_of(table.read()) == before
+    with pytest.raises(RuntimeError, match="recovered first"):
+        table.rewrite(extra, [MONDAY])
 
     table.append(extra)
     table.recover()
-    assert rows_of(table.read()) == expected
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path)) == after
 
 
 def test_a_stopped_rewrite_does_not_come_back_after_an_overwrite(spark, table, monkeypatch):

@@ -13,9 +13,8 @@ from watchlake.operators.cleaning import read_values, to_events
 # 2^14 registers: at most 8 KB per summary, for a standard error of 0.8%.
 _HLL_PRECISION = 14
 # A quantile's rank is off by at most one in this many values.
-_QUANTILE_ACCURACY = 2_000
-# Counts are off by at most 0.03% of all rows when this many values are tracked.
-_TRACKED_VALUES = 10_000
+_QUANTILE_ACCURACY = 1_000
+_MERGE_GROUPS = 512
 
 
 def daily_user_summaries(events: DataFrame) -> DataFrame:
@@ -81,19 +80,24 @@ def heavy_hitters(
 ) -> DataFrame:
     """The values found in about `min_share` of the rows or more, with estimated row counts.
 
-    One pass fills a frequent-items summary per column; no value is shuffled.
+    One pass fills frequent-items summaries, so only the leading values are ever shuffled. The
+    tasks' summaries are merged in several groups, lest a single task has to merge them all. A
+    count is off by less than a tenth of `min_share` of all rows.
     """
-    most = math.ceil(1 / min_share) + 1
-    tracked = max(_TRACKED_VALUES, 40 * most)
+    tracked = math.ceil(40 / min_share)
     summaries = ", ".join(
-        f"'{column}', approx_top_k(`{column}`, {most}, {tracked})" for column in columns
+        f"'{column}', approx_top_k(`{column}`, {tracked}, {tracked})" for column in columns
     )
+    all_rows = rows.selectExpr("count(*)").scalar()
     return (
-        rows.selectExpr("count(*) AS all_rows", f"map({summaries}) AS leaders")
-        .selectExpr("all_rows", "explode(leaders) AS (column_name, counted)")
-        .selectExpr("all_rows", "column_name", "inline(counted) AS (key_value, approx_rows)")
-        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("all_rows") * min_share))
-        .drop("all_rows")
+        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.expr(f"map({summaries}) AS leaders"))
+        .selectExpr("explode(leaders) AS (column_name, counted)")
+        .selectExpr("column_name", "inline(counted) AS (key_value, estimate)")
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("estimate").alias("approx_rows"))
+        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= all_rows * min_share))
     )
 
 

@@ -25,10 +25,14 @@ EVENT_IDENTITY = (
     "event_type",
     "device",
     "region",
+    "watch_time",
     "content_id",
     "_spelling",
 )
 
+# The usual way to write a watch time. No two texts of this form stand for the same number.
+_PLAIN_SECONDS = r"\A(0|[1-9]\d{0,8})\.\d[1-9]?\z"
+
 
 def clean(records: DataFrame) -> DataFrame:
     """The Silver rows of raw records."""
@@ -71,6 +75,11 @@ def fault() -> Column:
     )
 
 
+def kept_date() -> Column:
+    """The date under which Silver files a row of `read_values`; null for a rejected row."""
+    return F.when(fault().isNull(), F.to_date("event_ts"))
+
+
 def fill_categories(records: DataFrame) -> DataFrame:
     """Put 'unknown' in place of a missing device or region."""
     return records.withColumns({name: or_unknown(name) for name in ("device", "region")})
@@ -78,15 +87,8 @@ def fill_categories(records: DataFrame) -> DataFrame:
 
 def to_events(records: DataFrame) -> DataFrame:
     """Turn the faultless rows of `read_values` into events. Other columns are carried along."""
-    spelling = F.expr(
-        f"""named_struct(
-            'date_text', left(timestamp, {DATE_TEXT_LENGTH}),
-            'device_was_empty', device = '',
-            'region_was_empty', region = '',
-            'watch_time_text', watch_time)"""
-    )
     derived = {
-        "_spelling": spelling,
+        "_spelling": _spelling(),
         "watch_time": F.expr("coalesce(watch_seconds, 0)"),
         **calendar_columns("event_ts"),
     }
@@ -108,3 +110,16 @@ def cleaning_counters() -> list[Column]:
         F.count_if(kept & is_missing("region")).alias("filled_region"),
         F.count_if(kept & F.isnull("watch_seconds")).alias("filled_watch_time"),
     ]
+
+
+def _spelling() -> Column:
+    """How a record wrote its date, which gaps it had, and its watch time if that was unusual.
+
+    A date has only a handful of these, so Parquet stores the column in next to no space.
+    """
+    gaps = ", ".join(
+        f"CASE WHEN {name} IS NULL THEN 'n' WHEN {name} = '' THEN 'e' ELSE '.' END"
+        for name in ("device", "region", "watch_time")
+    )
+    unusual_seconds = f"if(watch_time NOT RLIKE r'{_PLAIN_SECONDS}', watch_time, '')"
+    return F.expr(f"concat(left(timestamp, {DATE_TEXT_LENGTH}), {gaps}, {unusual_seconds})")

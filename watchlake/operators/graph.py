@@ -1,13 +1,13 @@
-"""PageRank and connected components as repeated joins, with reliable checkpoints in between."""
+"""PageRank and connected components as repeated joins, saved to shared tables in between."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.sources.scratch import checkpoint, materialize
+from watchlake.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_SAVE = 8
 
 
 def page_rank(
@@ -16,7 +16,7 @@ def page_rank(
     """The (node, score) fixed point for `nodes` (node) and `edges` (source, target, weight).
 
     A node without edges passes its score to all nodes evenly. Scores add up to 1. Iteration ends
-    when they have moved by less than `tolerance` in total between two checkpoints.
+    when they have moved by less than `tolerance` in total between two saves.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -33,7 +33,7 @@ def page_rank(
         return vertices.select("node", F.lit(1 / max(size, 1)).alias("score"))
 
     # Scores are kept in units of what every node receives evenly, so that a step just adds 1.
-    # That unit is measured anew at checkpoints only, which leaves the fixed point as it is.
+    # That unit is measured anew only at each save, which leaves the fixed point as it is.
     received = (F.expr("sum(share * score)") * damping + 1).alias("score")
     receiver = F.col("target").alias("node")
     state = vertices.withColumn("score", F.lit(1.0))
@@ -41,9 +41,9 @@ def page_rank(
     while moved >= tolerance * total:
         unit = ((1 - damping) * total + damping * stranded) / size
         before = stepped = state.select("node", "out", (F.col("score") / unit).alias("score"))
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        for _ in range(_STEPS_PER_SAVE):
             stepped = links.join(stepped, "node").groupBy(receiver).agg(received)
-        state = checkpoint(stepped.join(before.withColumnRenamed("score", "before"), "node"))
+        state = materialize(stepped.join(before.withColumnRenamed("score", "before"), "node"))
         total, stranded, moved = state.selectExpr(
             "sum(score)", "sum(if(out IS NULL, score, 0))", "sum(abs(score - before))"
         ).first()
@@ -57,13 +57,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014), "Connected Components in MapReduce and Beyond": chains shrink geometrically, the edge
     set never grows, and no node's neighbours are gathered in one place.
     """
-    links = checkpoint(
+    links = materialize(
         edges.where("source != target")
         .selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
         .distinct()
     )
     while not _is_forest_of_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links.selectExpr("high AS node", "low AS component")
 
 

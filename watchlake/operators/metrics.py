@@ -15,6 +15,17 @@ from watchlake.functions.events import is_play
 from watchlake.operators.rows import union_all
 from watchlake.schemas import schema_of
 
+# The columns of an event that any metric reads.
+METRIC_INPUTS = (
+    "activity_date",
+    "user_id",
+    "event_type",
+    "device",
+    "region",
+    "watch_time",
+    "content_id",
+)
+
 # How each measure aggregates a group of events.
 MEASURES = {
     "total_events": "count(*)",

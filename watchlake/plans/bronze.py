@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.dates import utc_now
-from watchlake.sources.csv_files import read_drops
+from watchlake.sources.csv_files import list_drops, read_drops
 from watchlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -20,18 +20,19 @@ def ingest_bronze(lake: Lake, ingestion_ts: str | None = None) -> int:
 
 
 def ingest_new_files(lake: Lake, ingestion_ts: str | None = None) -> int:
-    """Add the files that the archive lacks as one batch, for an incremental load to pick up."""
-    records = not_archived(read_drops(lake.spark, lake.landing), lake.bronze.read())
+    """Add the files that the archive lacks as one batch, for an incremental load to pick up.
+
+    They are chosen by name, so the files that are already archived are not opened.
+    """
+    archived = lake.bronze.read().select("_source_file").distinct()
+    waiting = list_drops(lake.spark, lake.landing).join(archived, "_source_file", "left_anti")
+    is_new = F.col("_source_file").isin([path for (path,) in waiting.collect()])
+    records = read_drops(lake.spark, lake.landing).where(is_new)
     written = lake.bronze.append(as_batch(records, ingestion_ts))
     log.info("bronze: %d rows added", written)
     return written
 
 
-def not_archived(records: DataFrame, archive: DataFrame) -> DataFrame:
-    """The records whose source file is not in the archive."""
-    return records.join(archive.select("_source_file").distinct(), "_source_file", "left_anti")
-
-
 def as_batch(records: DataFrame, ingestion_ts: str | None = None) -> DataFrame:
     """Stamp records with the time of their batch, by default now, as ISO-8601 text."""
     return records.withColumn("_ingestion_ts", F.lit(ingestion_ts or utc_now().isoformat()))

@@ -27,8 +27,8 @@ def compact(
 
     Afterwards no file has more than `max_rows`, and a partition has at most one file per started
     `min_rows`. Each row's new file follows from its position in the old ones, so a huge partition
-    is split evenly between tasks even if all its rows are alike. A stop midway loses no row: the
-    next write to the table finishes the rewrite.
+    is split evenly between tasks even if all its rows are alike. A stop midway loses no row:
+    readers find it in the staged copy until the next write to the table finishes the rewrite.
     """
     if not 0 < min_rows <= max_rows:
         raise ValueError("min_rows must be positive and at most max_rows")

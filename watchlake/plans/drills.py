@@ -13,7 +13,8 @@ from watchlake.operators.cleaning import clean
 from watchlake.operators.metrics import DAU
 from watchlake.plans.faults import PlannedFailure, with_failing_silver
 from watchlake.plans.gold import build_gold
-from watchlake.plans.incremental import load_increment, pending_increment, split_at_mark
+from watchlake.plans.incremental import load_increment, pending_increment
+from watchlake.plans.marks import split_at_mark
 from watchlake.plans.refresh import refresh, resume
 from watchlake.plans.run_log import FAILED
 from watchlake.plans.scratch_lakes import lake_with_archive, lake_with_drops

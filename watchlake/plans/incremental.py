@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.dates import utc_now
 from watchlake.plans.gold import build_gold, update_gold
+from watchlake.plans.marks import high_water_mark, save_mark, split_at_mark
 from watchlake.plans.run_log import SKIPPED, LayerRun, RunLog
 from watchlake.plans.silver import build_silver, merge_into_silver
 from watchlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# The mark of a lake that has never been loaded.
-INITIAL_MARK = "1970-01-01T00:00:00"
-
 
 @dataclass(frozen=True)
 class Increment:
@@ -28,18 +26,6 @@ class Increment:
     rows: int
 
 
-def high_water_mark(marks: DataFrame) -> str:
-    """The ingestion time up to which the archive has been processed."""
-    saved = marks.agg(F.max("last_ingestion_ts")).first()[0]
-    return INITIAL_MARK if saved is None else saved
-
-
-def split_at_mark(archive: DataFrame, mark: str) -> tuple[DataFrame, DataFrame]:
-    """The old and the new rows of an archive. Parquet statistics skip the other side's files."""
-    is_new = F.col("_ingestion_ts") > mark
-    return archive.where(~is_new), archive.where(is_new)
-
-
 def pending_increment(lake: Lake) -> Increment:
     """What the next incremental load will pick up."""
     mark = high_water_mark(lake.marks.read())
@@ -57,13 +43,11 @@ def load_increment(lake: Lake) -> LayerRun:
     increment = pending_increment(lake)
     log.info("increment: %d rows after %s", increment.rows, increment.mark)
     if not increment.rows:
-        return LayerRun(None, utc_now(), "increment", rows_processed=0, status=SKIPPED)
+        return LayerRun(None, utc_now(), "increment", SKIPPED, rows_processed=0)
 
     with RunLog(lake.run_log).recording("increment") as run:
         update_layers(lake, _append_once(lake, increment))
-        lake.marks.append_record(
-            last_ingestion_ts=increment.newest, updated_at=utc_now().isoformat()
-        )
+        save_mark(lake.marks, increment.newest)
         run.rows_processed = increment.rows
     return run
 

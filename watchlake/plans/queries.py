@@ -23,6 +23,7 @@ from watchlake.plans.compaction import compact
 from watchlake.plans.content_totals import ContentTotals, growth
 from watchlake.plans.gold import build_metric, upsert_metric
 from watchlake.plans.incremental import load_increment
+from watchlake.plans.marks import latest_batch
 from watchlake.plans.refresh import refresh
 from watchlake.plans.rollback import withdraw_batch
 from watchlake.plans.scratch_lakes import (
@@ -200,7 +201,7 @@ def batch_rollback(spark: SparkSession, data_dir: str, batch: str | None = None)
 
     before = checkpoint(snapshot("before"))
     if batch is None:
-        batch = lake.bronze.read().agg(F.max("_ingestion_ts")).first()[0]
+        batch = latest_batch(lake.bronze.read())
     withdraw_batch(lake, batch)
     return (
         before.join(snapshot("after"), "activity_date", "left")

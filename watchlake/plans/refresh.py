@@ -1,20 +1,18 @@
 """The full refresh: drop folder to Bronze to Silver to Gold to the warehouse."""
 
-import logging
 from collections.abc import Callable, Collection
 
 from pyspark.sql import functions as F
 
 from watchlake.plans.bronze import ingest_bronze
 from watchlake.plans.gold import build_gold
+from watchlake.plans.marks import latest_batch, save_mark
 from watchlake.plans.run_log import FAILED, LayerRun, RunLog
 from watchlake.plans.silver import build_silver
 from watchlake.sources.lake import Lake
 from watchlake.warehouse.definitions import Warehouse
 from watchlake.warehouse.load import load_warehouse
 
-log = logging.getLogger(__name__)
-
 LAYERS = ("bronze", "silver", "gold", "warehouse")
 
 
@@ -27,8 +25,9 @@ def refresh(
     """Rebuild the named layers in order, each from the stored layer before it, and log each.
 
     A failure stops the run and reaches the caller, except in the warehouse: dashboards can read
-    the Gold files meanwhile, so that failure is only logged. Without a warehouse the run ends
-    at Gold.
+    the Gold files meanwhile, so that failure is only logged. Without a warehouse the run ends at
+    Gold. Rebuilding both Silver and Gold leaves nothing for an incremental load to do, so it also
+    moves the high-water mark.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers: {sorted(unknown)}")
@@ -37,21 +36,17 @@ def refresh(
         "silver": lambda: build_silver(lake).silver_rows,
         "gold": lambda: sum(build_gold(lake).values()),
     }
-    if warehouse is not None:
-        builders["warehouse"] = lambda: sum(load_warehouse(lake, warehouse).values())
-
     run_log = RunLog(lake.run_log)
-    runs = []
-    for layer in (name for name in builders if name in layers):
-        try:
+    for layer, build in builders.items():
+        if layer in layers:
             with run_log.recording(layer) as run:
-                runs.append(run)
-                run.rows_processed = builders[layer]()
-        except Exception:
-            if layer != "warehouse" or runs[-1].status != FAILED:
-                raise
-            log.warning("the warehouse was not loaded; Gold is up to date: %s", runs[-1].notes)
-    return runs
+                run.rows_processed = build()
+    if "silver" in layers and "gold" in layers and (batch := latest_batch(lake.bronze.read())):
+        save_mark(lake.marks, batch)
+    if "warehouse" in layers and warehouse is not None:
+        with run_log.recording("warehouse", fatal=False) as run:
+            run.rows_processed = sum(load_warehouse(lake, warehouse).values())
+    return run_log.runs
 
 
 def layers_from(first: str) -> tuple[str, ...]:

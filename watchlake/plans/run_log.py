@@ -26,8 +26,8 @@ class LayerRun:
     run_id: int | None
     run_timestamp: datetime
     layer: str
+    status: str
     rows_processed: int | None = None
-    status: str = SUCCESS
     duration_sec: float | None = None
     notes: str | None = None
 
@@ -37,22 +37,25 @@ class RunLog:
 
     def __init__(self, table: ParquetTable) -> None:
         self._table = table
-        self.last_run_id = table.read().agg(F.max("run_id")).first()[0] or 0
+        self._first_id = (table.read().agg(F.max("run_id")).first()[0] or 0) + 1
+        self.runs: list[LayerRun] = []
 
     @contextmanager
-    def recording(self, layer: str) -> Iterator[LayerRun]:
-        """Time the block and log its outcome. An error is logged and then passed on."""
-        self.last_run_id += 1
-        run = LayerRun(self.last_run_id, utc_now(), layer)
+    def recording(self, layer: str, *, fatal: bool = True) -> Iterator[LayerRun]:
+        """Time the block and log its outcome. An error is logged and, if `fatal`, passed on."""
+        run = LayerRun(self._first_id + len(self.runs), utc_now(), layer, status=FAILED)
+        self.runs.append(run)
         started = time.monotonic()
         try:
             yield run
-        except BaseException as error:
-            run.status, run.notes = FAILED, _summary(error)
-            raise
+            run.status = SUCCESS
+        except Exception as error:
+            run.notes = _summary(error)
+            log.error("%s failed: %s", layer, run.notes)
+            if fatal:
+                raise
         finally:
             run.duration_sec = time.monotonic() - started
-            log.info("%s: %s after %.1f s", layer, run.status, run.duration_sec)
             self._table.append_record(**asdict(run))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.plans.gold import build_gold
-from watchlake.plans.incremental import high_water_mark, split_at_mark
+from watchlake.plans.marks import high_water_mark, split_at_mark
 from watchlake.plans.silver import build_silver
 from watchlake.sources import inputs
 from watchlake.sources.csv_files import restore_files

@@ -9,6 +9,7 @@ from watchlake.operators.cleaning import (
     clean,
     cleaning_counters,
     distinct_records,
+    kept_date,
     read_values,
     to_events,
     without_known,
@@ -58,7 +59,6 @@ def merge_into_silver(silver: ParquetTable, records: DataFrame) -> list[str]:
     Copies of a record share its date, so no other date and nothing of Bronze is read. Merging
     the same records again leaves the rows as they are.
     """
-    silver.recover()
     dates = touched_dates(records)
     if dates:
         stored = silver.read_partitions(dates)
@@ -72,14 +72,13 @@ def append_to_silver(silver: ParquetTable, records: DataFrame) -> int:
 
     This suits small, frequent batches; compaction tidies up after them.
     """
-    silver.recover()
     stored = silver.read_partitions(touched_dates(records))
     return silver.append(without_known(clean(records), stored))
 
 
 def touched_dates(records: DataFrame) -> list[str]:
     """The dates of the raw records that cleaning does not reject."""
-    return partition_values(to_events(read_values(records)), "activity_date")
+    return partition_values(read_values(records), kept_date())
 
 
 def clean_dates(records: DataFrame, dates: list[str]) -> DataFrame:

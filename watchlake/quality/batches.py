@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.numbers import exceeds_share
 from watchlake.functions.parsing import is_missing, parse_leading_date, timestamp_shape
-from watchlake.operators.cleaning import fault, first_deliveries, read_values, to_events
+from watchlake.operators.cleaning import first_deliveries, kept_date, read_values, to_events
 
 # The greatest share of a batch's rows that may have each fault.
 FAULT_LIMITS: Mapping[str, float] = {
@@ -73,10 +73,9 @@ def audit_timestamps(archive: DataFrame) -> DataFrame:
 def trace_files(archive: DataFrame) -> DataFrame:
     """Per source file: what it was the first to deliver, and how much of that reached Silver."""
     sizes = archive.groupBy("_source_file").agg(F.count("*").alias("row_count"))
-    kept_date = F.when(fault().isNull(), F.to_date("event_ts"))
     contributions = (
         read_values(first_deliveries(archive))
-        .withColumn("kept_date", kept_date)
+        .withColumn("kept_date", kept_date())
         .groupBy("_source_file")
         .agg(
             F.count("*").alias("first_rows"),

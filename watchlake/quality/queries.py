@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.operators.cleaning import clean
+from watchlake.operators.metrics import METRIC_INPUTS
 from watchlake.plans.gold import build_gold
 from watchlake.plans.scratch_lakes import built_lake
 from watchlake.quality import batches, csv_structure, layers, records
@@ -66,7 +67,7 @@ def dau_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's metrics and test them against the warehouse's definitions."""
     lake = Lake.in_scratch(spark)
-    build_gold(lake, materialize(clean(read_archive(spark, data_dir)).drop("_spelling")))
+    build_gold(lake, materialize(clean(read_archive(spark, data_dir)).select(*METRIC_INPUTS)))
     return layers.check_constraints(lake)
 
 

@@ -47,16 +47,9 @@ EVENTS = schema_of(
     activity_date=DateType(),
 )
 
-# What cleaning erases from a raw record. Together with the event's columns it identifies the
-# record exactly, so a repeat delivered months later is recognised without reading Bronze.
-SPELLING = schema_of(
-    date_text=StringType(),
-    device_was_empty=BooleanType(),
-    region_was_empty=BooleanType(),
-    watch_time_text=StringType(),
-)
-
-SILVER = extended(EVENTS, _spelling=SPELLING)
+# `_spelling` is what cleaning erased from the raw record. With the event's columns it identifies
+# that record exactly, so a repeat delivered months later is recognised without reading Bronze.
+SILVER = extended(EVENTS, _spelling=StringType())
 
 QUARANTINE = extended(BRONZE, reason=StringType())
 

@@ -33,6 +33,12 @@ def read_drops(spark: SparkSession, path: str) -> DataFrame:
     return _with_source_file(spark.read.schema(RAW).options(**DROP_OPTIONS).csv(path))
 
 
+def list_drops(spark: SparkSession, path: str) -> DataFrame:
+    """The `_source_file` of each file that `read_drops` would read, without opening any."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return _with_source_file(files).select("_source_file")
+
+
 def stream_drops(spark: SparkSession, path: str) -> DataFrame:
     """`read_drops` as a stream that delivers each file once."""
     return _with_source_file(spark.readStream.schema(RAW).options(**DROP_OPTIONS).csv(path))

@@ -1,6 +1,5 @@
 """A Parquet folder with a declared schema, and the ways the jobs write to one."""
 
-import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -13,16 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from watchlake.sources.files import Files
-from watchlake.sources.scratch import OwnFolder
+from watchlake.sources.journal import Journal, Rewrite
 
 # Rows that carry this extra column are written one file per partition and file number.
 FILE_NUMBER = "_file_number"
 
 
-def partition_values(rows: DataFrame, column: str) -> list[str]:
+def partition_values(rows: DataFrame, column: Column | str) -> list[str]:
     """The distinct values of a partition column, as text: one per folder, however many rows."""
-    values = rows.select(column).distinct().dropna().select(F.col(column).cast("string"))
-    return sorted(row[0] for row in values.collect())
+    values = rows.select(column).toDF("value").distinct().selectExpr("string(value)").collect()
+    return sorted(value for (value,) in values if value is not None)
 
 
 def in_partitions(column: str, values: Collection[str]) -> Column:
@@ -49,7 +48,8 @@ def read_folders(
 class ParquetTable:
     """A snappy Parquet folder, optionally with one subfolder per value of `partition_by`.
 
-    A table has one writer at a time. Every write returns the number of rows written.
+    A table that has not been written yet has no rows. It has one writer at a time, and every write
+    returns the number of rows written.
     """
 
     spark: SparkSession
@@ -67,15 +67,19 @@ class ParquetTable:
         return self._files.exists(f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
-        """All rows; none if the table has not been written yet."""
-        if not self.exists():
-            return from_records(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(self.path, recursiveFileLookup=self.partition_by is None)
-        return rows.selectExpr(*self.schema.names)
+        """All rows, including those of a rewrite that is not in place yet."""
+        pending = self._journal.pending()
+        if pending is None:
+            return self._read_in_place()
+        staged = pending.rows.selectExpr(*self.schema.names)
+        if pending.partitions is None:
+            return staged
+        others = self._read_in_place().where(~in_partitions(self.partition_by, pending.partitions))
+        return others.unionByName(staged)
 
     def read_partitions(self, values: Collection[str]) -> DataFrame:
-        """The rows of some partitions, without listing the folders of the others."""
+        """For the table's writer: the rows of some partitions, without listing the others."""
+        self.recover()
         return read_folders(self.spark, self.path, self.partition_folders(values), self.schema)
 
     def partition_folders(self, values: Collection[str]) -> list[str]:
@@ -85,8 +89,7 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table by rows that do not come from it."""
-        for folder in self._interrupted_rewrites():
-            self._files.move(f"{folder}/READY", f"{folder}/SUPERSEDED")
+        self.recover()
         return self._write(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> int:
@@ -111,34 +114,34 @@ class ParquetTable:
         A named partition that gets no rows ends up empty. A rewrite that must not be applied
         twice takes a `label`, which `has_applied` then knows.
         """
-        staged = OwnFolder(self.spark, self._journal, "rewrite")
-        rows.write.parquet(f"{staged.path}/rows")
-        intent = {
-            "schema": rows.schema.jsonValue(),
-            "partitions": None if partitions is None else sorted(partitions),
-            "label": label,
-        }
-        self._files.create_text(f"{staged.path}/READY", json.dumps(intent))
-        written = self._publish(staged.path)
-        staged.remove()
-        return written
+        if self._journal.pending():
+            raise RuntimeError(f"an interrupted rewrite of {self.path} has to be recovered first")
+        with self._journal.stage(rows, partitions, label) as rewrite:
+            return self._put_in_place(rewrite)
 
     def recover(self) -> None:
         """Finish a rewrite that was staged completely but stopped before it was in place."""
-        for folder in self._interrupted_rewrites():
-            self._publish(folder)
+        if rewrite := self._journal.pending():
+            self._put_in_place(rewrite)
 
     def has_applied(self, label: str) -> bool:
         """Whether the rewrite with this label is in place."""
-        return self._files.exists(f"{self._journal}/applied/{label}")
+        return self._journal.has_closed(label)
 
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark)
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path.rstrip('/')}.journal"
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path.rstrip('/')}.journal")
+
+    def _read_in_place(self) -> DataFrame:
+        if not self.exists():
+            return from_records(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(self.path, recursiveFileLookup=self.partition_by is None)
+        return rows.selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, partition_mode: str = "static") -> int:
         if FILE_NUMBER in rows.columns:
@@ -149,29 +152,25 @@ class ParquetTable:
         # Counted in the writing stage, where Spark counts a retried task only once.
         written = Observation()
         rows = rows.selectExpr(*self.schema.names).observe(written, F.expr("count(*) AS rows"))
-        rows.write.options(
-            partitionOverwriteMode=partition_mode, maxRecordsPerFile=self.max_rows_per_file
-        ).parquet(self.path, mode=mode, partitionBy=self.partition_by, compression="snappy")
+        options = {
+            "compression": "snappy",
+            "maxRecordsPerFile": self.max_rows_per_file,
+            "partitionOverwriteMode": partition_mode,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        }
+        rows.write.options(**options).parquet(self.path, mode, self.partition_by)
         return written.get["rows"]
 
-    def _interrupted_rewrites(self) -> list[str]:
-        folders = (f"{self._journal}/{name}" for name in self._files.subfolders(self._journal))
-        return [folder for folder in folders if self._files.exists(f"{folder}/READY")]
-
-    def _publish(self, folder: str) -> int:
-        """Put a staged rewrite in place. Every step can be repeated."""
-        intent = json.loads(self._files.read_text(f"{folder}/READY"))
-        schema = StructType.fromJson(intent["schema"])
-        rows = self.spark.read.schema(schema).parquet(f"{folder}/rows")
-        if intent["partitions"] is None:
-            written = self._write(rows, "overwrite")
+    def _put_in_place(self, rewrite: Rewrite) -> int:
+        """Overwrite from the staged rows. Every step can be repeated."""
+        if rewrite.partitions is None:
+            written = self._write(rewrite.rows, "overwrite")
         else:
-            written = self._write(rows, "overwrite", partition_mode="dynamic")
-            for value in set(intent["partitions"]) - set(partition_values(rows, self.partition_by)):
+            written = self._write(rewrite.rows, "overwrite", partition_mode="dynamic")
+            filled = partition_values(rewrite.rows, self.partition_by)
+            for value in set(rewrite.partitions) - set(filled):
                 self._overwrite_with_nothing(value)
-        if intent["label"] and not self.has_applied(intent["label"]):
-            self._files.create_text(f"{self._journal}/applied/{intent['label']}")
-        self._files.move(f"{folder}/READY", f"{folder}/PUBLISHED")
+        self._journal.close(rewrite)
         return written
 
     def _overwrite_with_nothing(self, value: str) -> None:
@@ -179,9 +178,8 @@ class ParquetTable:
         if not self.partition_folders([value]):
             return
         view = f"table_{uuid.uuid4().hex}"
-        self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(
-            self.path
-        ).createTempView(view)
+        reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
+        reader.parquet(self.path).createTempView(view)
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE {view} PARTITION ({self.partition_by} = {{value}}) "

@@ -64,6 +64,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint; cheaper than a table inside a loop."""
+    """Cut the lineage with a reliable checkpoint, which keeps the rows' partitions and order.
+
+    It also keeps the planner's size estimate, which a loop of self-joins would square on every
+    pass; such loops use `materialize`.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

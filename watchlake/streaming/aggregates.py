@@ -56,8 +56,8 @@ class RunningAggregate(StreamJob):
 
     def _upsert(self, changes: DataFrame, _batch_id: int) -> None:
         table = self._table
-        table.recover()
         if self.partition_by is None:
+            table.recover()
             table.rewrite(upsert(table.read(), changes, self.key))
             return
         # Cached because a second action on the batch would update the state a second time.

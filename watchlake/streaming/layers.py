@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
 
 from watchlake.functions.parsing import parse_timestamp
-from watchlake.plans.bronze import as_batch, not_archived
+from watchlake.plans.bronze import as_batch
 from watchlake.plans.incremental import update_layers
 from watchlake.plans.silver import append_to_silver
 from watchlake.schemas import BRONZE, extended
 from watchlake.sources.lake import Lake
 from watchlake.sources.parquet_table import ParquetTable
+from watchlake.sources.scratch import materialize
 from watchlake.streaming.job import StreamJob
 
 _ROUTED = extended(BRONZE, route=StringType())
@@ -37,14 +38,16 @@ class FileRefresh(StreamJob):
         return self._lake.overview()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        bronze = self._lake.bronze
+        if bronze.is_complete():
+            # Batch ingestion, which writes to the top of Bronze, has taken some files already.
+            ingested = self.spark.read.schema(BRONZE).parquet(f"{bronze.path}/*.parquet")
+            taken = materialize(ingested.select("_source_file").distinct())
+            stream = stream.join(taken, "_source_file", "left_anti")
         return stream.writeStream.foreachBatch(self._refresh)
 
     def _refresh(self, records: DataFrame, batch_id: int) -> None:
         lake = self._lake
-        if lake.bronze.is_complete():
-            # Batch ingestion, which writes to the top of Bronze, may have taken these files.
-            ingested = self.spark.read.schema(BRONZE).parquet(f"{lake.bronze.path}/*.parquet")
-            records = not_archived(records, ingested)
         archived = replace(lake.bronze, path=f"{lake.bronze.path}/drop-{batch_id:08d}")
         archived.overwrite(as_batch(records))
         update_layers(lake, archived.read())

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
 from watchlake.functions.dates import to_epoch_seconds, week_start, weeks_within
 from watchlake.functions.events import VISIT_GAP_SECONDS, has_title, has_user, is_play, is_reaction
 from watchlake.schemas import schema_of
 from watchlake.sources.ledger import Ledger
-from watchlake.sources.parquet_table import partition_values
+from watchlake.sources.parquet_table import ParquetTable, partition_values
 from watchlake.streaming.job import StreamJob
 
 _SEEN = schema_of(
@@ -18,6 +18,7 @@ _SEEN = schema_of(
     event_type=StringType(),
     event_ts=TimestampNTZType(),
     week=DateType(),
+    batch=LongType(),
 )
 _PAIRS = schema_of(
     user_id=StringType(),
@@ -28,6 +29,29 @@ _PAIRS = schema_of(
 )
 
 
+def match_reactions(with_plays: DataFrame, with_reactions: DataFrame, max_wait: int) -> DataFrame:
+    """Pair the plays among some events with the reactions among others, up to `max_wait` later.
+
+    A range join as an equi-join: a reaction looks in its own slot of time and in the one before.
+    """
+    slot = F.floor(to_epoch_seconds("event_ts") / (max_wait + 1))
+    plays = with_plays.where(is_play()).select(
+        "user_id", "content_id", slot.alias("slot"), F.col("event_ts").alias("play_ts")
+    )
+    reactions = with_reactions.where(is_reaction()).select(
+        "user_id",
+        "content_id",
+        F.explode(F.array(slot - 1, slot)).alias("slot"),
+        F.col("event_type").alias("reaction"),
+        F.col("event_ts").alias("reaction_ts"),
+    )
+    return (
+        plays.join(reactions, ["user_id", "content_id", "slot"])
+        .where(f"reaction_ts BETWEEN play_ts AND play_ts + INTERVAL {max_wait} SECONDS")
+        .drop("slot")
+    )
+
+
 class PlayReactions(StreamJob):
     """Writes each (play, reaction) pair in the batch that brings the later of the two to arrive.
 
@@ -38,7 +62,7 @@ class PlayReactions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_wait: int = VISIT_GAP_SECONDS) -> None:
         super().__init__(spark, folder)
         self._max_wait = max_wait
-        self._seen = Ledger(spark, f"{folder}/seen", _SEEN, "week")
+        self._seen = ParquetTable(spark, f"{folder}/seen", _SEEN, "week")
         self._pairs = Ledger(spark, f"{folder}/pairs", _PAIRS)
 
     def read(self) -> DataFrame:
@@ -48,38 +72,21 @@ class PlayReactions(StreamJob):
     def match_batch(self, events: DataFrame, batch_id: int) -> None:
         """Store a batch's plays and reactions, and the pairs that they complete."""
         relevant = events.where(has_user() & has_title() & (is_play() | is_reaction()))
-        entry = self._seen.entry(batch_id)
-        entry.overwrite(relevant.withColumn("week", week_start(F.to_date("event_ts"))))
-        new = entry.read()
-        nearby = new.select(F.explode(weeks_within("event_ts", self._max_wait)).alias("week"))
-        old = self._seen.read(before=batch_id, partitions=partition_values(nearby, "week"))
-        both = new.withColumn("is_new", F.lit(True)).unionByName(
-            old.withColumn("is_new", F.lit(False))
-        )
-        self._pairs.entry(batch_id).overwrite(self._new_pairs(both))
+        self._file(relevant, batch_id)
+        weeks = partition_values(relevant, F.explode(weeks_within("event_ts", self._max_wait)))
+        nearby = self._seen.read_partitions(weeks)
+        is_new = F.col("batch") == batch_id
+        new, old = nearby.where(is_new), nearby.where(~is_new)
+        of_new_plays = match_reactions(new, nearby, self._max_wait)
+        of_old_plays = match_reactions(old, new, self._max_wait)
+        self._pairs.entry(batch_id).overwrite(of_new_plays.unionByName(of_old_plays))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.match_batch)
 
-    def _new_pairs(self, events: DataFrame) -> DataFrame:
-        """A range join as an equi-join: a reaction looks in its slot of time and the one before."""
-        timed = events.withColumn("second", to_epoch_seconds("event_ts"))
-        slot = f"floor(second / {self._max_wait + 1})"
-        plays = timed.where(is_play()).selectExpr(
-            "user_id", "content_id", f"{slot} AS slot", "struct(event_ts, second, is_new) AS play"
-        )
-        reactions = timed.where(is_reaction()).selectExpr(
-            "*", f"explode(array({slot} - 1, {slot})) AS slot"
-        )
-        return (
-            plays.join(reactions, ["user_id", "content_id", "slot"])
-            .where(F.expr("second - play.second").between(0, self._max_wait))
-            .where("is_new OR play.is_new")
-            .selectExpr(
-                "user_id",
-                "content_id",
-                "play.event_ts AS play_ts",
-                "event_type AS reaction",
-                "event_ts AS reaction_ts",
-            )
-        )
+    def _file(self, events: DataFrame, batch_id: int) -> None:
+        """Give the batch a folder within each of its weeks, which a second attempt overwrites."""
+        filing = {"week": week_start(F.to_date("event_ts")), "batch": F.lit(batch_id)}
+        rows = events.withColumns(filing).select(*_SEEN.names).hint("rebalance", "week")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._seen.path, "overwrite", list(filing))

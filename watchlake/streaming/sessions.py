@@ -46,8 +46,8 @@ class UserSessions(StreamJob):
         self._table.recover()
         if self._table.has_applied(label):
             return
-        nearby = events.select(F.explode(weeks_within("event_ts", self._max_gap)).alias("week"))
-        weeks = [*partition_values(nearby, "week"), _SEVERAL_WEEKS]
+        nearby = partition_values(events, F.explode(weeks_within("event_ts", self._max_gap)))
+        weeks = [*nearby, _SEVERAL_WEEKS]
         stored = self._table.read_partitions(weeks).drop("week")
         merged = self._join_up(stored.unionByName(self._fragments(events)))
         self._table.rewrite(merged.withColumn("week", _filing_week()), weeks, label)
