@@ -9,12 +9,8 @@ from tests.comparison import assert_matches_sql, data_files, rows_of
 from tests.made_up import event, events_frame
 from watchlake.sources.inputs import read_archive, read_events
 from watchlake.sql_files import load_sql
-from watchlake.streaming.aggregates import (
-    ContentLeaderboard,
-    DailyActiveUsers,
-    RegionWindows,
-    UserLatestState,
-)
+from watchlake.streaming.aggregates import ContentLeaderboard, RegionWindows, UserLatestState
+from watchlake.streaming.daily_users import DailyActiveUsers
 from watchlake.streaming.layers import LateEventRouter, SilverCleaner
 from watchlake.streaming.reactions import PlayReactions
 from watchlake.streaming.replay import replay

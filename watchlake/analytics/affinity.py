@@ -14,6 +14,7 @@ from watchlake.operators.itemsets import frequent_itemsets
 from watchlake.operators.minhash import nearest_sets
 from watchlake.operators.overlap import overlapping_sets
 from watchlake.operators.ranking import top_k
+from watchlake.operators.rows import with_group_figures
 from watchlake.operators.sequences import with_previous
 from watchlake.sources.scratch import materialize
 
@@ -78,17 +79,14 @@ def flow_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
 def clusters(events: DataFrame, min_moves: int = 2, min_share: float = 0.1) -> DataFrame:
     """Groups of titles joined by habitual moves: frequent, and a fair share of their source's."""
     titles, moves = _move_graph(events)
-    departures = moves.groupBy("source").agg(F.sum("weight").alias("departures"))
-    habits = (
-        moves.where(F.col("weight") >= min_moves)
-        .join(departures, "source")
-        .where(reaches_share(F.col("weight"), F.col("departures"), min_share))
+    habits = with_group_figures(moves, ["source"], F.sum("weight").alias("departures")).where(
+        (F.col("weight") >= min_moves)
+        & reaches_share(F.col("weight"), F.col("departures"), min_share)
     )
     members = titles.join(connected_components(habits), "node", "left").selectExpr(
         "node AS content_id", "coalesce(component, node) AS cluster_id"
     )
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "cluster_id").select("content_id", "cluster_id", "cluster_size")
+    return with_group_figures(members, ["cluster_id"], F.count("*").alias("cluster_size"))
 
 
 def frequent_sets(events: DataFrame, min_viewers: int = 5, min_support: float = 0.02) -> DataFrame:

@@ -1,17 +1,19 @@
 """What users do from one moment to the next: sessions, funnels, transitions and bursts."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchlake.functions.dates import MINUTE_SECONDS, from_epoch_seconds, to_epoch_seconds
 from watchlake.functions.events import VISIT_GAP_SECONDS, has_user, is_play
 from watchlake.functions.numbers import sum_if
+from watchlake.operators.rows import repeat_rows, union_all
 from watchlake.operators.sequences import (
     gapless_slot,
     in_overlapping_blocks,
     with_previous,
     with_session_no,
 )
+from watchlake.sources.scratch import materialize
 
 
 def timelines(events: DataFrame) -> DataFrame:
@@ -20,23 +22,40 @@ def timelines(events: DataFrame) -> DataFrame:
 
 
 def sessions(events: DataFrame, max_gap: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """One row per visit: a run of a user's events with no pause above `max_gap` seconds."""
+    """One row per visit: a run of a user's events with no pause above `max_gap` seconds.
+
+    Events are folded into slots of time, and sessions are chains of slots. Devices and titles do
+    not add up across slots, so each slot's distinct ones are carried to its session separately.
+    """
     slotted = timelines(events).select("*", gapless_slot(max_gap))
-    slots = slotted.groupBy("user_id", "slot").agg(
-        F.min("second").alias("first_second"), F.max("second").alias("last_second")
+    folded = slotted.groupBy("user_id", "slot").agg(
+        F.min("second").alias("first_second"),
+        F.max("second").alias("last_second"),
+        F.count("*").alias("events"),
+        F.count_if(is_play()).alias("plays"),
+        sum_if(is_play(), "watch_time").alias("play_seconds"),
+    )
+    slots = materialize(with_session_no(folded, "user_id", max_gap))
+    used = (
+        slotted.withColumn("title", _played_title())
+        .unpivot(["user_id", "slot"], ["device", "title"], "kind", "value")
+        .dropna()
+        .distinct()
+        .join(slots, ["user_id", "slot"])
+        .select("user_id", "session_no", "kind", "value")
+        .distinct()
     )
-    numbers = with_session_no(slots, "user_id", max_gap).select("user_id", "slot", "session_no")
     return (
-        slotted.join(numbers, ["user_id", "slot"])
+        union_all([slots, used])
         .groupBy("user_id", "session_no")
         .agg(
-            F.min("event_ts").alias("session_start"),
-            F.max("event_ts").alias("session_end"),
-            F.count("*").alias("events"),
-            F.count_distinct("device").alias("devices"),
-            F.count_if(is_play()).alias("plays"),
-            sum_if(is_play(), "watch_time").alias("play_seconds"),
-            F.count_distinct(F.when(is_play(), F.col("content_id"))).alias("titles"),
+            from_epoch_seconds(F.min("first_second")).alias("session_start"),
+            from_epoch_seconds(F.max("last_second")).alias("session_end"),
+            F.sum("events").alias("events"),
+            F.count_if(F.col("kind") == "device").alias("devices"),
+            F.sum("plays").alias("plays"),
+            F.sum("play_seconds").alias("play_seconds"),
+            F.count_if(F.col("kind") == "title").alias("titles"),
         )
     )
 
@@ -99,28 +118,30 @@ def transitions(events: DataFrame, max_gap: int = VISIT_GAP_SECONDS) -> DataFram
 def attribute_plays(events: DataFrame, max_wait: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Every play, with the user's latest search at most `max_wait` seconds before it.
 
-    An as-of join: it is solved once per second in which a user did either, then joined back.
+    An as-of join by a window: plays and searches share a timeline on which the latest search is
+    carried forward. Equal plays go along it as one row and are repeated at the end.
     """
-    moments = (
-        timelines(events)
-        .where(F.col("event_type").isin("play", "search"))
-        .groupBy("user_id", "second")
-        .agg(F.bool_or(is_play()).alias("has_play"), F.bool_or(~is_play()).alias("has_search"))
+    steps = (
+        events.where(is_play() | (has_user() & (F.col("event_type") == "search")))
+        .withColumns({"second": to_epoch_seconds("event_ts"), "content_id": _played_title()})
+        .groupBy("user_id", "second", "event_type", "content_id")
+        .agg(F.count("*").alias("copies"))
     )
-    latest_search = F.max(F.when(F.col("has_search"), F.col("second"))).over(_within_block())
-    credited = (
-        in_overlapping_blocks(moments, look_back=max_wait)
-        .withColumn("wait_sec", F.col("second") - latest_search)
-        .where(F.expr("is_original AND has_play") & (F.col("wait_sec") <= max_wait))
-        .select("user_id", "second", "wait_sec")
+    latest_search = F.max(F.when(~is_play(), F.col("second"))).over(_within_block())
+    plays = (
+        in_overlapping_blocks(steps, look_back=max_wait)
+        .where(F.col("is_original") | ~is_play())
+        .withColumn("wait", F.col("second") - latest_search)
+        .where(is_play())
+        .select("user_id", "content_id", "second", "wait", "copies")
     )
-    plays = events.where(is_play()).withColumn("second", to_epoch_seconds("event_ts"))
-    return plays.join(credited, ["user_id", "second"], "left").select(
+    wait = F.when(F.col("wait") <= max_wait, F.col("wait"))
+    return repeat_rows(plays, F.col("copies")).select(
         "user_id",
         "content_id",
-        F.col("event_ts").alias("play_ts"),
-        from_epoch_seconds(F.col("second") - F.col("wait_sec")).alias("search_ts"),
-        "wait_sec",
+        from_epoch_seconds(F.col("second")).alias("play_ts"),
+        from_epoch_seconds(F.col("second") - wait).alias("search_ts"),
+        wait.alias("wait_sec"),
     )
 
 
@@ -148,3 +169,7 @@ def bursts(events: DataFrame, span: int = MINUTE_SECONDS, limit: int = 30) -> Da
 
 def _within_block() -> WindowSpec:
     return Window.partitionBy("user_id", "block").orderBy("second")
+
+
+def _played_title() -> Column:
+    return F.when(is_play(), F.col("content_id"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from watchlake.analytics.behaviour import peak_rates
 from watchlake.functions.events import has_user
+from watchlake.operators.rows import with_group_figures
 from watchlake.sources.scratch import materialize
 
 # Evidence from a handful of events counts for little: it is weighed against this many more.
@@ -69,13 +70,13 @@ def _action_oddity(events: DataFrame) -> DataFrame:
     """The divergence of each user's mix of event types from the average user's, in bits."""
     action = F.coalesce("event_type", F.lit("")).alias("action")
     counted = events.groupBy("user_id", action).agg(F.count("*").alias("n"))
-    totals = counted.groupBy("user_id").agg(F.sum("n").alias("total"))
-    mixes = materialize(counted.join(totals, "user_id").withColumn("share", F.expr("n / total")))
+    totalled = with_group_figures(counted, ["user_id"], F.sum("n").alias("total"))
+    mixes = materialize(totalled.withColumn("share", F.expr("n / total")))
     users = mixes.agg(F.sum("share")).scalar()
-    usual = mixes.groupBy("action").agg(F.sum("share").alias("usual"))
     bits = f"sum(n * log2(share / usual)) / (sum(n) + {_PRIOR_EVENTS})"
     return (
-        mixes.join(usual.withColumn("usual", F.col("usual") / users), "action")
+        with_group_figures(mixes, ["action"], F.sum("share").alias("all_shares"))
+        .withColumn("usual", F.col("all_shares") / users)
         .groupBy("user_id")
         .agg(F.expr(f"{bits} AS action_oddity"))
     )

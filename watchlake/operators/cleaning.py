@@ -18,6 +18,9 @@ DUPLICATE = "duplicate"
 BAD_TIMESTAMP = "bad_timestamp"
 NEGATIVE_WATCH_TIME = "negative_watch_time"
 
+# The raw fields, led by the one whose first bytes differ most, which is what Spark sorts fast by.
+RECORD_SORT_KEY = ("watch_time", *(name for name in RAW_FIELDS if name != "watch_time"))
+
 # Two Silver rows agree in these columns exactly if their raw records agreed in all fields.
 EVENT_IDENTITY = (
     "event_ts",
@@ -57,7 +60,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def first_deliveries(archive: DataFrame) -> DataFrame:
     """One row per distinct raw record, with the lineage of the earliest batch and file it is in."""
     first = F.min(F.struct(*LINEAGE_FIELDS)).alias("first")
-    return archive.groupBy(*RAW_FIELDS).agg(first).select(*RAW_FIELDS, "first.*")
+    return archive.groupBy(*RECORD_SORT_KEY).agg(first).select(*RAW_FIELDS, "first.*")
 
 
 def read_values(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.operators.rows import join_null_safe, with_group_figures
 from watchlake.sources.scratch import materialize
 
 _STEPS_PER_SAVE = 8
@@ -63,23 +64,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links)))
     return links.selectExpr("high AS node", "low AS component")
 
 
-def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its least neighbour, if it has a lesser one."""
-    hooked = links.join(_least_neighbours(links, "low"), "low", "left")
+    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    hooked = join_null_safe(links, least, ["low"], "left")
     return hooked.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its lesser neighbours, to the least of those."""
-    hooked = links.join(_least_neighbours(links, "high"), "high")
+    hooked = with_group_figures(links, ["high"], F.min("low").alias("least"))
     return hooked.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

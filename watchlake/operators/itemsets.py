@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.rows import spread, union_all
+from watchlake.operators.rows import join_null_safe, spread, union_all
 from watchlake.sources.scratch import checkpoint, materialize
 
 
@@ -47,7 +47,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
         )
         found.append(extensions.selectExpr("array_append(items, item) AS items", "baskets"))
         useful = extensions.groupBy("items").agg(F.collect_list("item").alias("useful"))
-        remainders = branches.join(useful, "items").selectExpr(
+        remainders = join_null_safe(branches, useful, ["items"]).selectExpr(
             "items", "sort_array(array_intersect(rest, useful)) AS rest", "baskets"
         )
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchlake.operators.rows import with_group_figures
 from watchlake.session import task_count
 from watchlake.sources.scratch import checkpoint, materialize
 
@@ -29,8 +30,8 @@ def nearest_sets(memberships: DataFrame, min_size: int = 1, max_inline: int = 2_
     Memberships must be distinct. Sets of up to `max_inline` members travel with their members.
     Larger ones are never gathered in one row; their overlaps are counted by a join.
     """
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
-    eligible = materialize(memberships.join(sizes.where(F.col("size") >= min_size), "set_id"))
+    sized = with_group_figures(memberships, ["set_id"], F.count("*").alias("size"))
+    eligible = materialize(sized.where(F.col("size") >= min_size))
     orders = max(_MIN_ORDERS, 2 * math.ceil(math.log2(eligible.count() + 1)))
     signed = materialize(_signatures(eligible, orders, max_inline))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.ranking import top_k
-from watchlake.operators.rows import spread
+from watchlake.operators.rows import spread, with_group_figures
 from watchlake.sources.scratch import materialize
 
 _SETS_PER_TILE = 256
@@ -18,8 +18,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     `min_shared` - 1 busiest members, and two sets that share enough members still meet through
     the least busy one. Deferred members are then only looked up for the pairs that have met.
     """
-    loads = memberships.groupBy("member").agg(F.count("*").alias("load"))
-    weighted = materialize(memberships.join(loads, "member"))
+    weighted = materialize(with_group_figures(memberships, ["member"], F.count("*").alias("load")))
     sets = materialize(_sizes_and_deferred_members(weighted, min_shared - 1))
     prefixes = (
         weighted.join(sets, "set_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from watchlake.session import task_count
 
-_BLOCK_ROWS = 65_536
+_MIN_BLOCK_ROWS = 1_024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,13 +19,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on `keys` in which null equals null. The left keys are kept."""
+    """An inner or left join on `keys` in which null equals null. The left keys are kept.
+
+    Unless one side is broadcast, both are shuffled afresh. Only then can adaptive execution split
+    a dominant key, which it cannot when a plain join reuses the partitions of an aggregation.
+    """
     aliases = {key: f"_other_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
 
 
+def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Add aggregates over each row's group, like a window that no group has to fit a task for."""
+    return join_null_safe(rows, rows.groupBy(*keys).agg(*figures), keys)
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows with `changes` inserted, or put in place of the row with the same key.
 
@@ -45,18 +54,15 @@ def repeat_rows(rows: DataFrame, times: Column, position: str = "position") -> D
     The copies are made in blocks that are dealt out to tasks first, so one row with a huge count
     needs neither a huge array nor a single long task.
     """
-    block_starts = F.sequence(F.lit(1).cast("long"), F.col("_times"), F.lit(_BLOCK_ROWS))
     blocks = (
         rows.withColumn("_times", times.cast("long"))
         .where("_times > 0")
-        .withColumn("_start", F.explode(block_starts))
-    )
-    block_end = F.least(F.col("_start") + (_BLOCK_ROWS - 1), F.col("_times"))
-    return (
-        spread(blocks, *blocks.columns)
-        .withColumn(position, F.explode(F.sequence("_start", block_end)))
-        .drop("_times", "_start")
+        .withColumn("_length", F.expr(f"greatest({_MIN_BLOCK_ROWS}, ceil(sqrt(_times)))"))
+        .withColumn("_start", F.expr("explode(sequence(1L, _times, _length))"))
     )
+    positions = F.expr("explode(sequence(_start, least(_start + _length - 1, _times)))")
+    copies = spread(blocks, *rows.columns, "_start").withColumn(position, positions)
+    return copies.drop("_times", "_length", "_start")
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

@@ -41,7 +41,7 @@ def in_overlapping_blocks(rows: DataFrame, *, look_back: int = 0, look_ahead: in
     A window partitioned by key and `block` then finds, for each row with `is_original`, all rows
     from `look_back` seconds before it to `look_ahead` seconds after it.
     """
-    length = max(HOUR_SECONDS, 8 * (look_back + look_ahead))
+    length = max(HOUR_SECONDS, 2 * (look_back + look_ahead))
     blocks = F.sequence(_block(length, -look_ahead), _block(length, look_back))
     return rows.withColumn("block", F.explode(blocks)).withColumn(
         "is_original", F.col("block") == _block(length)

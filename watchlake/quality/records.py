@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from watchlake.operators.cleaning import (
     DUPLICATE,
+    RECORD_SORT_KEY,
     clean,
     cleaning_counters,
     distinct_records,
@@ -28,7 +29,7 @@ def rejected_rows(archive: DataFrame) -> DataFrame:
     Identical rows are counted before deliveries are ranked, so the ranking sees one row per file
     however many copies there are.
     """
-    by_arrival = Window.partitionBy(*RAW_FIELDS).orderBy(*LINEAGE_FIELDS)
+    by_arrival = Window.partitionBy(*RECORD_SORT_KEY).orderBy(*LINEAGE_FIELDS)
     deliveries = (
         archive.groupBy(*BRONZE.names)
         .agg(F.count("*").alias("copies"))

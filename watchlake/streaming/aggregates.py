@@ -21,7 +21,6 @@ from pyspark.sql.types import (
 
 from watchlake.functions.events import has_user, is_play
 from watchlake.functions.numbers import sum_if
-from watchlake.operators.metrics import DAU
 from watchlake.operators.rows import upsert
 from watchlake.schemas import schema_of
 from watchlake.sources.parquet_table import ParquetTable, partition_values
@@ -69,22 +68,6 @@ class RunningAggregate(StreamJob):
             changes.unpersist()
 
 
-class DailyActiveUsers(RunningAggregate):
-    """Exact users and events per day. The state remembers each user once per active day."""
-
-    schema = DAU.schema
-    key = DAU.key
-
-    def _aggregate(self, events: DataFrame) -> DataFrame:
-        first_sightings = events.where(has_user()).select("activity_date", "user_id").distinct()
-        return (
-            first_sightings.selectExpr("activity_date", "1L AS users", "0L AS events")
-            .unionByName(events.selectExpr("activity_date", "0L AS users", "1L AS events"))
-            .groupBy("activity_date")
-            .agg(F.sum("users").alias("unique_users"), F.sum("events").alias("total_events"))
-        )
-
-
 class RegionWindows(RunningAggregate):
     """Events and plays per region in one-hour windows that start every quarter of an hour."""
 

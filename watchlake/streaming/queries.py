@@ -11,12 +11,8 @@ from watchlake.sources.deliveries import deliver, split_evenly
 from watchlake.sources.inputs import read_archive, read_events, read_landing_lines
 from watchlake.sources.lake import Lake
 from watchlake.sources.scratch import scratch_folder
-from watchlake.streaming.aggregates import (
-    ContentLeaderboard,
-    DailyActiveUsers,
-    RegionWindows,
-    UserLatestState,
-)
+from watchlake.streaming.aggregates import ContentLeaderboard, RegionWindows, UserLatestState
+from watchlake.streaming.daily_users import DailyActiveUsers
 from watchlake.streaming.job import StreamJob
 from watchlake.streaming.layers import FileRefresh, LateEventRouter, SilverCleaner
 from watchlake.streaming.reactions import PlayReactions

@@ -10,6 +10,8 @@ from watchlake.sources.files import Files
 from watchlake.sources.scratch import scratch_folder
 from watchlake.streaming.job import StreamJob
 
+# A batch gets a file for each task, as far as that does not make the files tiny.
+_MIN_FILE_ROWS = 30_000
 # Every state partition commits files in every batch, so a small table should get few.
 _ROWS_PER_STATE_PARTITION = 100_000
 
@@ -22,8 +24,10 @@ def replay(table: DataFrame, job: StreamJob, batches: int = 3, runs: int = 2) ->
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
     held, feed = f"{folder}/held", f"{folder}/feed"
-    number_deliveries(table, batches).write.partitionBy(DELIVERY).parquet(held)
-    state_partitions = min(task_count(spark), 2 + table.count() // _ROWS_PER_STATE_PARTITION)
+    rows, tasks = table.count(), task_count(spark)
+    writer = number_deliveries(table, batches).write.partitionBy(DELIVERY)
+    writer.option("maxRecordsPerFile", max(rows // (batches * tasks), _MIN_FILE_ROWS)).parquet(held)
+    state_partitions = min(tasks, 2 + rows // _ROWS_PER_STATE_PARTITION)
 
     for deliveries in filter(None, split_evenly(Files(spark).subfolders(held), runs)):
         due = spark.read.schema(table.schema).parquet(*(f"{held}/{name}" for name in deliveries))
