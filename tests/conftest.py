@@ -11,25 +11,26 @@ from tests import made_up
 from watchlake.session import build_session
 from watchlake.sources.lake import Lake
 
-_JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:ReservedCodeCacheSize=512m"
+# A zone with daylight saving time, which must not show in any result. The rest suits a session
+# that runs thousands of tiny jobs.
+SETTINGS = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m",
+    "spark.buffer.pageSize": "1m",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving time, which must not show in any result."""
-    settings = {
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": _JVM_FOR_SHORT_JOBS,
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.buffer.pageSize": "1m",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    """The session that the tests share."""
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("local[*]", SETTINGS | catalog)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from watchlake.catalogue import named_queries
 from watchlake.cli import main
 from watchlake.operators.metrics import DAU
 
@@ -56,3 +57,8 @@ def test_a_named_query_is_shown_or_saved(run, spark, sample_dir, tmp_path):
 def test_the_warehouse_alone_needs_a_warehouse(run, lake):
     with pytest.raises(SystemExit, match="no warehouse"):
         run("refresh", lake.root, "--only", "warehouse")
+
+
+def test_every_query_says_what_it_does(run):
+    assert len(run("describe").splitlines()) == len(named_queries())
+    assert "half an hour" in run("describe", "user_sessions")

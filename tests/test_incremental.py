@@ -6,8 +6,8 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparison import assert_same_rows, data_files, rows_of
-from tests.made_up import archive_frame, awkward_tables, drop_file, record
+from tests.comparison import assert_matches_sql, assert_same_rows, data_files, rows_of
+from tests.made_up import archive_frame, awkward_tables, drop_file, record, write_data_folder
 from watchlake.operators.cleaning import clean
 from watchlake.operators.metrics import (
     DAU,
@@ -18,6 +18,7 @@ from watchlake.operators.metrics import (
 )
 from watchlake.plans.bronze import ingest_new_files
 from watchlake.plans.content_totals import ContentTotals
+from watchlake.plans.drills import incremental_load_restart
 from watchlake.plans.faults import FailingTable, PlannedFailure, with_failing_silver
 from watchlake.plans.gold import build_gold, build_metric, upsert_metric
 from watchlake.plans.incremental import load_increment, pending_increment
@@ -27,6 +28,7 @@ from watchlake.plans.rollback import withdraw_batch
 from watchlake.plans.silver import build_silver, clean_dates, merge_into_silver, touched_dates
 from watchlake.sources.csv_files import stream_drops
 from watchlake.sources.parquet_table import ParquetTable
+from watchlake.sql_files import load_sql
 from watchlake.streaming.layers import FileRefresh
 
 FIRST, SECOND, THIRD = (f"2025-04-0{day}T02:00:00" for day in (1, 2, 3))
@@ -101,6 +103,12 @@ def test_a_stopped_load_is_completed_by_the_next_even_if_more_has_arrived(lake,
     assert rows_of(lake.increments.read()) == rows_of(lake.bronze.read())
 
 
+def test_the_restart_drill_stops_its_first_run_even_if_no_new_row_is_valid(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, activity_bronze=[record("u1", "never", FIRST)])
+    statement = load_sql("plans", "incremental_load_restart")
+    assert_matches_sql(incremental_load_restart(spark, data_dir), statement, data_dir)
+
+
 def test_a_merge_leaves_other_dates_alone_and_can_be_repeated(spark, lake):
     lake.silver.overwrite(clean(archive_frame(spark, OLD)))
     untouched = data_files(f"{lake.silver.path}/activity_date=2025-03-01")

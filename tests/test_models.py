@@ -145,6 +145,16 @@ def test_odd_rows_and_thin_histories_give_sane_answers(spark, awkward_dir, cutof
     assert len(estimates) and estimates.between(0, np.inf, inclusive="neither").all()
 
 
+def test_every_odd_user_gets_a_segment_and_finite_scores(spark, awkward_dir):
+    users = pd.read_parquet(f"{awkward_dir}/activity_history.parquet").user_id.value_counts()
+    segments = _to_pandas(queries.user_segments(spark, awkward_dir))
+    scores = _to_pandas(queries.account_anomaly_scores(spark, awkward_dir)).set_index("user_id")
+    assert sorted(segments.user_id) == sorted(users.index)
+    assert set(segments.segment) == {0, 1, 2, 3}
+    assert scores.events.to_dict() == users.to_dict()
+    assert np.isfinite(scores.drop(columns="verdict")).all(axis=None)
+
+
 def test_users_who_are_all_alike_share_a_segment(spark):
     events = events_frame(spark, [event(user, "2025-01-01", None) for user in ("a", "b", None)])
     assert [row.segment for row in segment_users(events).collect()] == [0, 0]

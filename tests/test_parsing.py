@@ -36,7 +36,7 @@ def _column(frame, column):
 
 
 @pytest.mark.parametrize("name", PYTHON_FORMATS)
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(drawn=st.lists(moments, min_size=30, max_size=30))
 def test_each_format_is_read_and_written_like_python_does(spark, name, drawn):
     expected = [SKIPPED_BY_DAYLIGHT_SAVING, *drawn]

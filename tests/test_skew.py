@@ -1,20 +1,27 @@
 """No task has to read a dominant key's rows on its own.
 
 A third of the rows here belong to one user, another third are copies of a single row, and the
-rest are about one title. The session's size limits are scaled down to match the tables.
+rest are about one title. The queries run in a Spark application of their own, with size limits
+scaled down to match the tables, and its event log tells what each task read.
 """
 
-import uuid
+import json
+from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
 from datetime import date
+from multiprocessing import get_context
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tests.conftest import SETTINGS
 from watchlake.catalogue import named_queries
 from watchlake.operators.cleaning import read_values, to_events
 from watchlake.operators.rows import with_group_figures
 from watchlake.schemas import BRONZE, EVENTS
-from watchlake.session import temporary_settings
+from watchlake.session import build_session
 from watchlake.sources.synthetic import Feed
 
 THIRD = 40_000
@@ -29,8 +36,31 @@ SCALED_DOWN = {
 }
 
 
-@pytest.fixture(scope="module")
-def skewed_dir(spark, tmp_path_factory):
+def _group_sizes(spark, _data_dir):
+    rows = spark.range(3 * THIRD).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id)")
+    return with_group_figures(rows, ["key"], F.count("*"))
+
+
+QUERIES = {"group_sizes": _group_sizes} | {
+    name: named_queries()[name]
+    for name in (
+        "silver_build",
+        "gold_build",
+        "dau_restatements",
+        "user_sessions",
+        "user_profiles",
+        "engagement_funnel",
+        "event_transitions",
+        "burst_accounts",
+        "play_search_attribution",
+        "peak_concurrent_plays",
+        "content_watch_percentiles",
+        "stream_daily_active_users",
+    )
+}
+
+
+def _write_skewed_tables(spark: SparkSession, folder: Path) -> None:
     def feed(**shape):
         return Feed(rows=THIRD, days=30, last_day=date(2025, 1, 20), **shape).records(spark)
 
@@ -40,58 +70,44 @@ def skewed_dir(spark, tmp_path_factory):
     archive = records.withColumns(
         {"_ingestion_ts": F.lit("2025-01-21T02:00:00"), "_source_file": F.lit("all.csv")}
     ).repartition(8)
-    folder = tmp_path_factory.mktemp("skewed")
     archive.select(*BRONZE.names).write.parquet(str(folder / "activity_bronze.parquet"))
     events = to_events(read_values(archive)).select(*EVENTS.names)
     events.write.parquet(str(folder / "activity_history.parquet"))
-    return str(folder)
-
-
-def _most_shuffled_rows_in_a_task(spark, build):
-    """Compute the DataFrame that `build` returns, and look up what its tasks read."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        with temporary_settings(spark, SCALED_DOWN):
-            build().write.format("noop").mode("append").save()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    greatest = context._gateway.new_array(context._jvm.double, 1)
-    greatest[0] = 1.0
-    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
-    summaries = [store.taskSummary(stage, 0, greatest) for job in jobs for stage in job.stageIds]
-    return max(
-        summary.get().shuffleReadMetrics().readRecords().head()
-        for summary in summaries
-        if summary.isDefined()
-    )
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "silver_build",
-        "gold_build",
-        "dau_restatements",
-        "user_sessions",
-        "user_profiles",
-        "engagement_funnel",
-        "event_transitions",
-        "burst_accounts",
-        "play_search_attribution",
-        "peak_concurrent_plays",
-        "content_watch_percentiles",
-    ],
-)
-def test_a_dominant_key_is_shared_between_tasks(spark, skewed_dir, name):
-    query = named_queries()[name]
-    assert 0 < _most_shuffled_rows_in_a_task(spark, lambda: query(spark, skewed_dir)) < THIRD / 2
+def _run_queries(folder: Path, log_folder: Path) -> None:
+    logging = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(log_folder),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+    }
+    with build_session("local[8]", SETTINGS | SCALED_DOWN | logging) as spark:
+        _write_skewed_tables(spark, folder)
+        for name, query in QUERIES.items():
+            spark.sparkContext.setLocalProperty("query", name)
+            query(spark, str(folder)).write.format("noop").mode("append").save()
 
 
-def test_a_dominant_group_gets_its_figures_in_several_tasks(spark):
-    rows = spark.range(3 * THIRD).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id)")
-    figures = with_group_figures(rows, ["key"], F.count("*"))
-    assert _most_shuffled_rows_in_a_task(spark, lambda: figures) < THIRD / 2
+@pytest.fixture(scope="module")
+def most_shuffled_rows_in_a_task(tmp_path_factory):
+    """By query, the greatest number of rows that one task read from a shuffle."""
+    log_folder = tmp_path_factory.mktemp("events")
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        process.submit(_run_queries, tmp_path_factory.mktemp("skewed"), log_folder).result()
+
+    [log] = log_folder.glob("local-*")
+    query_of_stage, most = {}, Counter()
+    for event in map(json.loads, log.read_text().splitlines()):
+        if event["Event"] == "SparkListenerJobStart":
+            query_of_stage |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("query"))
+        elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+            query = query_of_stage[event["Stage ID"]]
+            rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            most[query] = max(most[query], rows)
+    return most
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_dominant_key_is_shared_between_tasks(most_shuffled_rows_in_a_task, name):
+    assert 0 < most_shuffled_rows_in_a_task[name] < THIRD / 2

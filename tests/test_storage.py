@@ -109,7 +109,7 @@ def test_every_region_survives_as_a_folder_and_others_are_not_opened(spark, awkw
 tricky_text = st.text('",\\\r\n\t #\x00\ufeff\u2028é\U0001f600a', max_size=6)
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(rows=st.lists(st.tuples(*[st.none() | tricky_text] * 7), min_size=20, max_size=40))
 @example(rows=[(None,) * 7, ("",) * 7, RAW_FIELDS])
 @example(rows=[('""', "null", "NA", "\r\n", " ", "\\", "x" * 99_999)])

@@ -11,9 +11,10 @@ from watchlake.sources.inputs import read_archive, read_events
 from watchlake.sql_files import load_sql
 from watchlake.streaming.aggregates import ContentLeaderboard, RegionWindows, UserLatestState
 from watchlake.streaming.daily_users import DailyActiveUsers
-from watchlake.streaming.layers import LateEventRouter, SilverCleaner
+from watchlake.streaming.layers import SilverCleaner
 from watchlake.streaming.reactions import PlayReactions
 from watchlake.streaming.replay import replay
+from watchlake.streaming.routing import LateEventRouter
 from watchlake.streaming.sessions import UserSessions
 
 

@@ -73,6 +73,12 @@ def test_rows_that_a_retried_task_wrote_twice_are_loaded_once(spark, database):
     assert database.replace(GOLD_TABLES[DAU], _dau(spark, 1, 1)) == 1
 
 
+def test_a_case_sensitive_session_can_load_and_read(spark, database):
+    with temporary_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        database.replace(GOLD_TABLES[DAU], _dau(spark, 1))
+        assert rows_of(database.read(GOLD_TABLES[DAU])) == [(DAY, 1, 9)]
+
+
 def test_missing_gold_does_not_empty_the_warehouse(spark, lake, database):
     database.replace(GOLD_TABLES[DAU], _dau(spark, 1))
     with pytest.raises(FileNotFoundError):

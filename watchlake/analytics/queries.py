@@ -21,17 +21,27 @@ from watchlake.sources.scratch import materialize
 def dau_last_30_days(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 31)
 ) -> DataFrame:
-    """The recent trend of daily users, with events per user."""
+    """The recent trend of daily users, with events per user.
+
+    It covers the dates from thirty days before `as_of` on.
+    """
     return reports.recent_dau(DAU.compute(read_events(spark, data_dir)), as_of)
 
 
 def top_content_by_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten titles with the most watch time."""
+    """The ten titles with the most watch time.
+
+    Only plays count. Plays without a title compete as one group.
+    """
     return reports.top_content(WATCH_TIME_PER_CONTENT.compute(read_events(spark, data_dir)))
 
 
 def region_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily regional engagement added up by week."""
+    """Daily regional engagement added up by week.
+
+    Weeks start on Monday. `weekly_users` counts a user once for each active day; see
+    `engagement_cube` for distinct users.
+    """
     return reports.weekly_regions(REGION_ENGAGEMENT.compute(read_events(spark, data_dir)))
 
 
@@ -62,49 +72,79 @@ def run_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_layer_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures, typical duration and throughput of each layer, week by week."""
+    """Failures, typical duration and throughput of each layer, week by week.
+
+    Duration and throughput come from the successful runs that have a usable duration.
+    """
     return reports.layer_health(read_run_log(spark, data_dir))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and monthly active users on each date."""
+    """Exact daily, weekly and monthly active users on each date.
+
+    The windows are the 7 and the 30 calendar days that end on the date. `stickiness` is the share
+    of the month's users who came that day.
+    """
     return audience.rolling_users(read_events(spark, data_dir))
 
 
 def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, retained, returning and lapsed users per week."""
+    """New, retained, returning and lapsed users per week.
+
+    It shows whether a change in weekly users comes from gaining people or from keeping them.
+    """
     return audience.growth_accounting(read_events(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's newcomers are active in each later week."""
+    """How many of each week's newcomers are active in each later week.
+
+    A user's cohort is the week of their earliest event; they count again after any pause.
+    """
     return audience.retention_by_cohort(read_events(spark, data_dir))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row of lifetime figures for each user."""
+    """A row of lifetime figures for each user.
+
+    `longest_streak` counts consecutive active days. The main device and region are those with the
+    most events.
+    """
     return audience.profiles(read_events(spark, data_dir))
 
 
 def user_watch_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of all watch time each tenth of the viewers accounts for."""
+    """How much of all watch time each tenth of the viewers accounts for.
+
+    Decile 1 holds the heaviest viewers. Infinite watch times are left out.
+    """
     return audience.watch_deciles(read_events(spark, data_dir))
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users, events and watch time by week, region and device, with every subtotal."""
+    """Users, events and watch time by week, region and device, with every subtotal.
+
+    A null stands for all values of its column. Users are counted distinctly at each level, because
+    they do not add up.
+    """
     return audience.cube(read_events(spark, data_dir))
 
 
 def device_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users that each two device types share."""
+    """The users that each two device types share.
+
+    `jaccard` is their share of the users who have either device.
+    """
     return audience.device_overlap(read_events(spark, data_dir))
 
 
 def user_panel_sample(
     spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Store the whole histories of a stable sample of users, and describe each stored user."""
+    """Store the whole histories of a stable sample of users, and describe each stored user.
+
+    Sampling users rather than events keeps sessions and retention intact for notebook work.
+    """
     panel = materialize(audience.sample_users(read_events(spark, data_dir), rate, seed))
     return panel.groupBy("user_id").agg(
         F.count("*").alias("events"),
@@ -114,37 +154,62 @@ def user_panel_sample(
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits, cut at pauses of more than half an hour."""
+    """Each user's visits, cut at pauses of more than half an hour.
+
+    A session may cross midnight and change device. `session_no` counts a user's visits from 1.
+    """
     return behaviour.sessions(read_events(spark, data_dir))
 
 
 def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many users get from a search to a play, a like and a share."""
+    """Per day, how many users get from a search to a play, a like and a share.
+
+    The steps must fall on that day in that order, with anything in between.
+    """
     return behaviour.daily_funnel(read_events(spark, data_dir))
 
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which action follows which within a visit."""
+    """Which action follows which within a visit.
+
+    `probability` is among all transitions from the same action. Events of one second are taken in
+    the order of their types.
+    """
     return behaviour.transitions(read_events(spark, data_dir))
 
 
 def play_search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each play with the search that led to it, if any."""
+    """Each play with the search that led to it, if any.
+
+    That is the same user's latest search in the half hour up to the play. It measures how much
+    viewing search brings about.
+    """
     return behaviour.attribute_plays(read_events(spark, data_dir))
 
 
 def burst_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts with thirty or more events in one minute."""
+    """Accounts with thirty or more events in one minute.
+
+    No person is that fast, and such accounts inflate every event count. The minute may start at any
+    event.
+    """
     return behaviour.bursts(read_events(spark, data_dir))
 
 
 def region_activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's days, rated against the same weekday of the four weeks before."""
+    """Each region's days, rated against the same weekday of the four weeks before.
+
+    Under half the median is a drop and over twice is a spike. A day with too little history or too
+    small a baseline is unrated.
+    """
     return regions.activity_anomalies(read_events(spark, data_dir))
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most plays running at once, per region and day."""
+    """The most plays running at once, per region and day.
+
+    A play runs for its watch time, also into the next day. The peaks size delivery capacity.
+    """
     return regions.peak_concurrency(read_events(spark, data_dir))
 
 
@@ -154,43 +219,70 @@ def content_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_content_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten titles rising fastest in each region and week."""
+    """The ten titles rising fastest in each region and week.
+
+    Titles are ranked by the plays gained over the calendar week before.
+    """
     return content.trending(read_events(spark, data_dir))
 
 
 def content_watch_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of each title's watch time."""
+    """Exact percentiles of each title's watch time.
+
+    Zeros stand for missing values and would pull the figures down, so they are only counted.
+    """
     return content.watch_percentiles(read_events(spark, data_dir))
 
 
 def content_coviewing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each title, the ten with the most similar audiences."""
+    """For each title, the ten with the most similar audiences.
+
+    Two titles need at least three viewers in common. This feeds lists of related titles.
+    """
     return affinity.related_titles(read_events(spark, data_dir))
 
 
 def content_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles scored by how strongly viewers flow to them."""
+    """Titles scored by how strongly viewers flow to them.
+
+    A move is a user's play of one title followed by their play of another. `score` is the PageRank
+    over those moves and adds up to 1.
+    """
     return affinity.flow_rank(read_events(spark, data_dir))
 
 
 def content_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of titles that are habitually played one after another."""
+    """Groups of titles that are habitually played one after another.
+
+    Two titles are linked if at least two moves, and a tenth of all moves, out of one lead to the
+    other. A group is named after its least title; series show up this way.
+    """
     return affinity.clusters(read_events(spark, data_dir))
 
 
 def frequent_content_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of titles that many viewers have played: candidates for bundles."""
+    """Sets of titles that many viewers have played: candidates for bundles.
+
+    A set needs five viewers and two percent of all viewers.
+    """
     return affinity.frequent_sets(read_events(spark, data_dir))
 
 
 def approx_active_users_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of users per day and region, and estimate longer periods from those."""
+    """Store a summary of users per day and region, and estimate longer periods from those.
+
+    Distinct users of days do not add up, but their summaries merge. Events are exact.
+    """
     daily = materialize(sketches.daily_user_summaries(read_events(spark, data_dir)))
     return sketches.roll_up_users(daily)
 
 
 def approx_content_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of each title's viewers in the old rows, then update it from the new."""
+    """Store a summary of each title's viewers in the old rows, then update it from the new.
+
+    It is the cheap alternative to `content_totals_merge`, for when about one percent of error will
+    do.
+    """
     old, new = old_and_new_records(spark, data_dir)
     stored = materialize(sketches.viewer_summaries(old))
     updated = materialize(sketches.add_viewers(stored, new))
@@ -204,15 +296,24 @@ def approx_content_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_watch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of watch time per device and region."""
+    """Estimated quantiles of watch time per device and region.
+
+    Only plays with a usable watch time count.
+    """
     return sketches.watch_time_quantiles(read_events(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts and titles that hold about half a percent of the archive or more."""
+    """The accounts and titles that hold about half a percent of the archive or more.
+
+    These are the keys that skew joins and distort averages.
+    """
     return sketches.heavy_hitters(read_archive(spark, data_dir))
 
 
 def approx_similar_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each viewer of five titles or more, one with nearly the same history."""
+    """For each viewer of five titles or more, one with nearly the same history.
+
+    The partner is almost always the best one or close to it; the pair's figures are exact.
+    """
     return affinity.similar_viewers(read_events(spark, data_dir))

@@ -1,11 +1,12 @@
 """The command line: one subcommand for each job on a lake, and one to run any query by name."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from watchlake.catalogue import named_queries
 from watchlake.plans.bronze import ingest_new_files
@@ -25,7 +26,7 @@ from watchlake.warehouse.connect import configured_warehouse
 from watchlake.warehouse.definitions import RUNS_TABLE
 from watchlake.warehouse.load import publish_run_log
 
-Command = Callable[[SparkSession, Namespace], None]
+Command = Callable[[Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,18 +34,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("watchlake").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    args.command(args)
 
 
-def _generate(spark: SparkSession, args: Namespace) -> None:
+def _generate(args: Namespace) -> None:
     """Add invented, deliberately dirty CSV files to the drop folder."""
-    feed = Feed(rows=args.rows, seed=args.seed, last_day=args.last_day)
-    feed.write(spark, _lake(spark, args).landing)
+    lake = _lake(args)
+    Feed(rows=args.rows, seed=args.seed, last_day=args.last_day).write(lake.spark, lake.landing)
 
 
-def _refresh(spark: SparkSession, args: Namespace) -> None:
+def _refresh(args: Namespace) -> None:
     """Rebuild all layers, or some, and load the warehouse if one is configured."""
-    lake, warehouse = _lake(spark, args), configured_warehouse(spark)
+    lake = _lake(args)
+    warehouse = configured_warehouse(lake.spark)
     if args.only == "warehouse" and warehouse is None:
         raise SystemExit("no warehouse is configured")
     if args.resume:
@@ -56,40 +58,40 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         publish_run_log(lake, warehouse)
 
 
-def _increment(spark: SparkSession, args: Namespace) -> None:
+def _increment(args: Namespace) -> None:
     """Carry the batches above the high-water mark into Silver and Gold."""
-    lake = _lake(spark, args)
+    lake = _lake(args)
     if args.ingest:
         ingest_new_files(lake)
     _print_runs([load_increment(lake)])
 
 
-def _follow(spark: SparkSession, args: Namespace) -> None:
+def _follow(args: Namespace) -> None:
     """Follow the drop folder as a stream and carry new files through all layers."""
-    lake = _lake(spark, args)
-    FileRefresh(lake).start(stream_drops(spark, lake.landing), args.every).awaitTermination()
+    lake = _lake(args)
+    FileRefresh(lake).start(stream_drops(lake.spark, lake.landing), args.every).awaitTermination()
 
 
-def _rollback(spark: SparkSession, args: Namespace) -> None:
+def _rollback(args: Namespace) -> None:
     """Withdraw one ingestion batch from Silver and Gold."""
-    print(f"{len(withdraw_batch(_lake(spark, args), args.ingestion_ts))} dates rewritten")
+    print(f"{len(withdraw_batch(_lake(args), args.ingestion_ts))} dates rewritten")
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
+def _compact(args: Namespace) -> None:
     """Merge the small files in Silver's date folders."""
-    dates = compact(_lake(spark, args).silver, args.min_rows, args.max_rows)
+    dates = compact(_lake(args).silver, args.min_rows, args.max_rows)
     print(f"{len(dates)} dates compacted")
 
 
-def _quarantine(spark: SparkSession, args: Namespace) -> None:
+def _quarantine(args: Namespace) -> None:
     """Store the archive rows that cleaning drops, with the reason for each."""
-    lake = _lake(spark, args)
+    lake = _lake(args)
     print(f"{lake.quarantine.overwrite(rejected_rows(lake.records()))} rows in quarantine")
 
 
-def _check(spark: SparkSession, args: Namespace) -> None:
+def _check(args: Namespace) -> None:
     """Show what the warehouse would refuse, and fail if the layers do not add up."""
-    lake = _lake(spark, args)
+    lake = _lake(args)
     check_constraints(lake).show()
     unbalanced = reconcile(lake).where("NOT balanced").cache()
     if not unbalanced.isEmpty():
@@ -97,23 +99,30 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("the layers do not add up")
 
 
-def _sql(spark: SparkSession, args: Namespace) -> None:
+def _sql(args: Namespace) -> None:
     """Run Spark SQL on the gold_* views, pipeline_runs and silver_events."""
-    lake = _lake(spark, args)
+    lake = _lake(args)
     lake.register_views()
     lake.run_log.read().createOrReplaceTempView(RUNS_TABLE.name)
     lake.events().createOrReplaceTempView("silver_events")
-    _deliver(spark.sql(args.statement), args)
+    _deliver(lake.spark.sql(args.statement), args)
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
+def _query(args: Namespace) -> None:
     """Run a named query on a data folder."""
-    _deliver(named_queries()[args.name](spark, args.data_dir), args)
+    _deliver(named_queries()[args.name](build_session(), args.data_dir), args)
 
 
-def _lake(spark: SparkSession, args: Namespace) -> Lake:
+def _describe(args: Namespace) -> None:
+    """Say what a query does, or list all queries."""
+    texts = {name: inspect.getdoc(query) for name, query in named_queries().items()}
+    listing = "\n".join(f"{name}: {text.splitlines()[0]}" for name, text in texts.items())
+    print(texts[args.name] if args.name else listing)
+
+
+def _lake(args: Namespace) -> Lake:
     places = {name: getattr(args, name) for name in ("landing", "bronze", "silver", "gold")}
-    return Lake.at(spark, args.lake, **places)
+    return Lake.at(build_session(), args.lake, **places)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -170,7 +179,9 @@ def _parser() -> ArgumentParser:
     add("check", _check, on_lake)
     add("sql", _sql, on_lake, with_result).add_argument("statement")
 
+    names = sorted(named_queries())
     query = add("query", _query, with_result)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+    query.add_argument("name", choices=names, metavar="NAME")
     query.add_argument("data_dir", help="a folder of <table>.parquet")
+    add("describe", _describe).add_argument("name", nargs="?", choices=names, metavar="NAME")
     return parser

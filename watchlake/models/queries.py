@@ -20,38 +20,58 @@ DEFAULT_CUTOFF = date(2025, 1, 17)
 def churn_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Each user's probability of staying away for the next fourteen days, beside the outcome."""
+    """Each user's probability of staying away for the next fourteen days, beside the outcome.
+
+    The probability uses nothing after `cutoff`, so `churned` shows how well it would have done.
+    """
     return predict_churn(read_events(spark, data_dir), cutoff)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users in four segments by how much they do and what."""
+    """Users in four segments by how much they do and what.
+
+    The segment numbers mean nothing in themselves; the features beside them tell what each stands
+    for.
+    """
     return segment_users(read_events(spark, data_dir))
 
 
 def content_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Ten titles for each viewer that they have not played yet."""
+    """Ten titles for each viewer that they have not played yet.
+
+    They are learned from the plays up to `cutoff`; popular titles fill up a short list.
+    """
     return recommend(read_events(spark, data_dir), cutoff)
 
 
 def region_dau_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Each region's daily users for the next two weeks, beside the actual figures."""
+    """Each region's daily users for the next two weeks, beside the actual figures.
+
+    The forecast uses nothing after `cutoff`.
+    """
     return forecast_users(read_events(spark, data_dir), cutoff)
 
 
 def watch_time_imputation(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """An estimated watch time for plays that lack a usable one, and for all later plays."""
+    """An estimated watch time for plays that lack a usable one, and for all later plays.
+
+    Counting a missing watch time as zero understates the totals. The plays after `cutoff` show how
+    close the estimates come.
+    """
     return impute_watch_time(read_events(spark, data_dir), cutoff)
 
 
 def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How scripted and how shared each account looks."""
+    """How scripted and how shared each account looks.
+
+    One row per account, with its signals, both scores and a verdict.
+    """
     return score_accounts(read_events(spark, data_dir))
 
 

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks that know nothing about where tables are stored."""
+"""DataFrame-to-DataFrame building blocks that know nothing of a lake's layout."""

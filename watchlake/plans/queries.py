@@ -48,7 +48,11 @@ from watchlake.warehouse.load import load_warehouse
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the dropped CSV files through every layer and return the lake's overview."""
+    """Carry the dropped CSV files through every layer and return the lake's overview.
+
+    The result is every Gold row in the long form of `gold_build`, and one row each with the size of
+    Bronze and Silver, so that the layers can be checked against each other at a glance.
+    """
     lake = lake_with_drops(spark, data_dir)
     refresh(lake, session_warehouse(spark))
     return lake.overview()
@@ -57,7 +61,11 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(
     spark: SparkSession, data_dir: str, ingestion_ts: str = "2025-05-17T02:00:00"
 ) -> DataFrame:
-    """Archive the dropped CSV files and return Bronze, with file names in place of paths."""
+    """Archive the dropped CSV files and return Bronze, with file names in place of paths.
+
+    Headers and blank lines are skipped, and empty or absent fields are null. Nothing else is
+    changed, so that any later layer can be rebuilt from the archive.
+    """
     lake = lake_with_drops(spark, data_dir)
     ingest_bronze(lake, ingestion_ts)
     return lake.bronze.read().withColumn("_source_file", restored_file_name("_source_file"))
@@ -84,14 +92,22 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the archive into Silver and return the stored events."""
+    """Clean the archive into Silver and return the stored events.
+
+    Repeats, unreadable timestamps and negative watch times are dropped, gaps are filled, and
+    calendar columns are added. Every metric and analysis starts from these rows.
+    """
     lake = Lake.in_scratch(spark, bronze=archive_path(data_dir))
     build_silver(lake)
     return lake.events()
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all four metrics of the event history and return them as one long table."""
+    """Store all four metrics of the event history and return them as one long table.
+
+    `dataset` names the metric and `label` holds its region, device or title. For titles,
+    `total_events` and `unique_users` are the plays and the viewers.
+    """
     return stack(lake_with_metrics(spark, data_dir).metrics())
 
 
@@ -118,7 +134,11 @@ def gold_device_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history's metrics into the warehouse, reload them, and return its tables' rows."""
+    """Load the history's metrics into the warehouse, reload them, and return its tables' rows.
+
+    Rows with a null or overlong key are missing, since they were set aside. The reload shows that a
+    load replaces rows instead of adding to them.
+    """
     lake = lake_with_metrics(spark, data_dir)
     warehouse = session_warehouse(spark)
     load_warehouse(lake, warehouse)
@@ -134,7 +154,11 @@ def warehouse_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the incremental load twice, as a scheduler would, and return the rows it picked up."""
+    """Run the incremental load twice, as a scheduler would, and return the rows it picked up.
+
+    The first run takes the archive rows stamped after the saved mark, updates Silver and Gold and
+    moves the mark. The second finds nothing to do.
+    """
     lake = lake_with_archive(spark, data_dir)
     load_increment(lake)
     load_increment(lake)
@@ -142,7 +166,11 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_touched_dates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the new archive rows into a Silver of the old ones; report each date's change."""
+    """Merge the new archive rows into a Silver of the old ones; report each date's change.
+
+    A date is `touched`, and rewritten, if a valid new row falls on it, even one that only repeats
+    an old row. The files of all other dates stay as they are.
+    """
     old, new = old_and_new_records(spark, data_dir)
     silver = Lake.in_scratch(spark).silver
     silver.overwrite(cleaning.clean(old))
@@ -163,7 +191,11 @@ def silver_touched_dates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the regional metrics of the old rows to cover the new; tell how each key changed."""
+    """Upsert the regional metrics of the old rows to cover the new; tell how each key changed.
+
+    Late events revise old days, so the dates that new rows touch are recomputed in full.
+    `change_type` is inserted, updated or unchanged.
+    """
     old, new = old_and_new_records(spark, data_dir)
     lake = Lake.in_scratch(spark)
     target = lake.gold[REGION_ENGAGEMENT]
@@ -182,7 +214,10 @@ def region_engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the new plays into the title totals of the old ones; return totals and their growth."""
+    """Fold the new plays into the title totals of the old ones; return totals and their growth.
+
+    A redelivered play and a returning viewer add nothing, so the totals equal a rebuild's.
+    """
     old, new = old_and_new_records(spark, data_dir)
     totals = ContentTotals(spark, scratch_folder(spark, "content-totals"))
     totals.merge(old)
@@ -192,7 +227,11 @@ def content_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_rollback(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
-    """Withdraw a batch, by default the latest, from a built lake; report each date's change."""
+    """Withdraw a batch, by default the latest, from a built lake; report each date's change.
+
+    This undoes a bad delivery without a rebuild. An event stays if another batch also brought it,
+    and a date that is left empty shows zeros.
+    """
     lake = built_lake(spark, data_dir)
 
     def snapshot(moment: str) -> DataFrame:
@@ -211,7 +250,10 @@ def batch_rollback(spark: SparkSession, data_dir: str, batch: str | None = None)
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
-    """Store the history by several appends, compact it, and describe each date's files."""
+    """Store the history by several appends, compact it, and describe each date's files.
+
+    Frequent loads leave many small files, which slow every reader down.
+    """
     table = ParquetTable(spark, Lake.in_scratch(spark).silver.path, EVENTS, "activity_date")
     events = number_deliveries(read_events(spark, data_dir), appends)
     for delivery in range(appends):
@@ -228,14 +270,21 @@ def silver_date_region_slice(
     last: date = date(2025, 1, 5),
     regions: Sequence[str] = ("NA", "EU"),
 ) -> DataFrame:
-    """Store the history by date and region and read some dates and regions back."""
+    """Store the history by date and region and read some dates and regions back.
+
+    Both dates are included and regions match exactly. Only the slice's files are opened.
+    """
     path = f"{scratch_folder(spark, 'regional')}/events"
     write_by_date_and_region(read_events(spark, data_dir), path)
     return read_slice(spark, path, first, last, regions)
 
 
 def raw_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archive's raw records as CSV files and return them as read back."""
+    """Export the archive's raw records as CSV files and return them as read back.
+
+    Every character survives, so the files can be handed on or ingested again. Only empty text comes
+    back as null.
+    """
     path = f"{scratch_folder(spark, 'export')}/csv"
     export_records(read_archive(spark, data_dir), path)
     return read_export(spark, path)

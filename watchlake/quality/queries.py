@@ -13,64 +13,108 @@ from watchlake.sources.scratch import materialize
 
 
 def csv_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header and line structure of each dropped file."""
+    """The header and line structure of each dropped file.
+
+    Lines after the first are counted as blank, a repeated header, short, long or good, going by
+    their number of fields. That catches a cut or misformatted file before it is ingested.
+    """
     return csv_structure.validate_files(read_landing_lines(spark, data_dir))
 
 
 def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning the archive removes and repairs."""
+    """What cleaning the archive removes and repairs.
+
+    One row. Each archive row is counted once: as a duplicate, as unreadable, as negative or as
+    kept. The `filled_` counts are among the kept ones.
+    """
     return records.count_cleaning(read_archive(spark, data_dir))
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive rows that cleaning drops, in one folder per reason, and return them."""
+    """Store the archive rows that cleaning drops, in one folder per reason, and return them.
+
+    With Silver they account for the whole archive, so no row disappears without a trace.
+    """
     quarantine = Lake.in_scratch(spark).quarantine
     quarantine.overwrite(records.rejected_rows(read_archive(spark, data_dir)))
     return quarantine.read()
 
 
 def surviving_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that the metrics count more than once."""
+    """Events that the metrics count more than once.
+
+    Cleaning compares raw text, so one event sent in two time formats stays two rows. `copies` is
+    the number of its spellings.
+    """
     return records.respelt_events(read_archive(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each raw field of the archive."""
+    """A profile of each raw field of the archive.
+
+    Null, empty and padded values, exact cardinality, greatest length and the commonest value show
+    when a source changes what it sends.
+    """
     return records.profile_columns(read_archive(spark, data_dir))
 
 
 def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's faults, and whether it stays within the limits."""
+    """Each batch's faults, and whether it stays within the limits.
+
+    A row counts as a duplicate if the same batch or an earlier one already has its record. A batch
+    that fails is a candidate for a rollback.
+    """
     return batches.gate_batches(read_archive(spark, data_dir))
 
 
 def timestamp_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timestamp formats in each batch."""
+    """The timestamp formats in each batch.
+
+    `ambiguous_rows` have a date that would still be valid, and different, with day and month
+    swapped: a client that mixed them up would go unnoticed.
+    """
     return batches.audit_timestamps(read_archive(spark, data_dir))
 
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each source file contributed, and which files were mere redeliveries."""
+    """What each source file contributed, and which files were mere redeliveries.
+
+    A record is credited to the earliest batch that has it, and there to the first file by name.
+    """
     return batches.trace_files(read_archive(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each region's events take to arrive."""
+    """How many days each region's events take to arrive.
+
+    `cumulative_share` tells after how many days a date's metrics are complete enough to trust.
+    """
     return batches.arrival_lags(read_archive(spark, data_dir))
 
 
 def dau_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How later batches revised each day's users and events."""
+    """How later batches revised each day's users and events.
+
+    One row per date and batch that added to it. It explains why a figure differs from the one
+    reported last week.
+    """
     return batches.restatements(read_archive(spark, data_dir))
 
 
 def gold_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's metrics and test them against the warehouse's definitions."""
+    """Store the archive's metrics and test them against the warehouse's definitions.
+
+    One row per dataset. One that is not `loadable` has rows that a load would set aside or fail on.
+    """
     lake = Lake.in_scratch(spark)
     build_gold(lake, materialize(clean(read_archive(spark, data_dir)).select(*METRIC_INPUTS)))
     return layers.check_constraints(lake)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a lake from the archive and balance its layers date by date."""
+    """Build a lake from the archive and balance its layers date by date.
+
+    A date is `balanced` if its archive rows are all duplicates, rejects or Silver rows, and both
+    daily Gold datasets count exactly those Silver rows.
+    """
     return layers.reconcile(built_lake(spark, data_dir))

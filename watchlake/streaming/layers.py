@@ -1,26 +1,18 @@
 """Streams that fill the lake's layers from raw records."""
 
 from dataclasses import replace
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType
 
-from watchlake.functions.parsing import parse_timestamp
 from watchlake.plans.bronze import as_batch
 from watchlake.plans.incremental import update_layers
 from watchlake.plans.silver import append_to_silver
-from watchlake.schemas import BRONZE, extended
+from watchlake.schemas import BRONZE
 from watchlake.sources.lake import Lake
-from watchlake.sources.parquet_table import ParquetTable
 from watchlake.sources.scratch import materialize
 from watchlake.streaming.job import StreamJob
 
-_ROUTED = extended(BRONZE, route=StringType())
-_UNREADABLE = "unreadable"
-
 
 class FileRefresh(StreamJob):
     """Carries each new file of `stream_drops` through Bronze, Silver and Gold.
@@ -57,7 +49,8 @@ class SilverCleaner(StreamJob):
     """Cleans a stream of raw records into Silver, writing each event once.
 
     Silver itself is the memory of what has been seen, so a repeat is caught however late it comes
-    and no second copy of every record sits in a state store.
+    and no second copy of every record sits in a state store. In return a batch reads the dates it
+    touches, which suits batches that are minutes or hours apart.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -73,56 +66,3 @@ class SilverCleaner(StreamJob):
 
     def _append(self, records: DataFrame, _batch_id: int) -> None:
         append_to_silver(self._lake.silver, records)
-
-
-class LateEventRouter(StreamJob):
-    """Files each archive row, unchanged, under on_time, late, future or unreadable.
-
-    A row's route depends on its own two times alone, and the file sink writes it exactly once.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=72)
-    ) -> None:
-        super().__init__(spark, folder)
-        self._late_after = late_after
-        self._routes = ParquetTable(spark, f"{folder}/routes", _ROUTED, "route")
-
-    def read(self) -> DataFrame:
-        """All routed rows, with their `route`."""
-        return self._routes.read()
-
-    def summary(self) -> DataFrame:
-        """Per batch and route, the rows and the range of their event times."""
-        event_ts = F.when(F.col("route") != _UNREADABLE, parse_timestamp("timestamp"))
-        return (
-            self.read()
-            .withColumn("event_ts", event_ts)
-            .groupBy(F.col("_ingestion_ts").alias("ingestion_ts"), "route")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min("event_ts").alias("oldest_ts"),
-                F.max("event_ts").alias("newest_ts"),
-            )
-        )
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        arrived = F.col("_ingestion_ts").try_cast("timestamp_ntz")
-        delay = F.col("delay")
-        route = (
-            F.when(delay.isNull(), _UNREADABLE)
-            .when(delay < _interval(timedelta(0)), "future")
-            .when(delay > _interval(self._late_after), "late")
-            .otherwise("on_time")
-        )
-        routed = (
-            stream.withColumn("delay", arrived - parse_timestamp("timestamp"))
-            .withColumn("route", route)
-            .select(*_ROUTED.names)
-        )
-        writer = routed.writeStream.format("parquet").partitionBy("route")
-        return writer.option("path", self._routes.path)
-
-
-def _interval(length: timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(length.total_seconds()))

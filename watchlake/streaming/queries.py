@@ -14,14 +14,18 @@ from watchlake.sources.scratch import scratch_folder
 from watchlake.streaming.aggregates import ContentLeaderboard, RegionWindows, UserLatestState
 from watchlake.streaming.daily_users import DailyActiveUsers
 from watchlake.streaming.job import StreamJob
-from watchlake.streaming.layers import FileRefresh, LateEventRouter, SilverCleaner
+from watchlake.streaming.layers import FileRefresh, SilverCleaner
 from watchlake.streaming.reactions import PlayReactions
 from watchlake.streaming.replay import replay
+from watchlake.streaming.routing import LateEventRouter
 from watchlake.streaming.sessions import UserSessions
 
 
 def incremental_file_refresh(spark: SparkSession, data_dir: str, drops: int = 3) -> DataFrame:
-    """Let the CSV files arrive in several drops, refreshing the lake after each and once more."""
+    """Let the CSV files arrive in several drops, refreshing the lake after each and once more.
+
+    Each start takes only the files it has not seen. The result equals that of `full_refresh`.
+    """
     lake = Lake.at(spark, scratch_folder(spark, "lake"), landing=scratch_folder(spark, "landing"))
     held = f"{scratch_folder(spark, 'undelivered')}/files"
     restore_files(read_landing_lines(spark, data_dir), held)
@@ -33,14 +37,20 @@ def incremental_file_refresh(spark: SparkSession, data_dir: str, drops: int = 3)
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver, cleaned from the archive as a stream."""
+    """Silver, cleaned from the archive as a stream.
+
+    The events equal those of `silver_build`, however late a repeat comes.
+    """
     job = SilverCleaner(Lake.in_scratch(spark))
     replay(read_archive(spark, data_dir), job)
     return job.read()
 
 
 def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each batch were timely, late, future-dated or undatable."""
+    """How many rows of each batch were timely, late, future-dated or undatable.
+
+    A row is late if its batch came more than 72 hours after the event.
+    """
     job = LateEventRouter(spark, scratch_folder(spark, "stream"))
     replay(read_archive(spark, data_dir), job)
     return job.summary()
@@ -52,27 +62,42 @@ def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_content_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most watched titles."""
+    """The ten most watched titles.
+
+    The board is replaced after each batch, from totals over the whole stream.
+    """
     return _after_all_events(spark, data_dir, ContentLeaderboard)
 
 
 def stream_region_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional activity in sliding one-hour windows."""
+    """Regional activity in sliding one-hour windows.
+
+    A window starts every quarter of an hour, so each event is in four.
+    """
     return _after_all_events(spark, data_dir, RegionWindows)
 
 
 def stream_user_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When, how and where each user was last seen."""
+    """When, how and where each user was last seen.
+
+    Last means by event time, so a late event never overwrites a newer one.
+    """
     return _after_all_events(spark, data_dir, UserLatestState)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's sessions, with late events merged in."""
+    """Every user's sessions, with late events merged in.
+
+    A late event may lengthen a session or bridge two, which then become one.
+    """
     return _after_all_events(spark, data_dir, UserSessions)
 
 
 def stream_play_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays paired with the reactions that followed them within half an hour."""
+    """Plays paired with the reactions that followed them within half an hour.
+
+    Both must name the same user and title. Each pair is written once, whichever arrived first.
+    """
     return _after_all_events(spark, data_dir, PlayReactions)
 
 

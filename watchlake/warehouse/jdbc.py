@@ -55,7 +55,8 @@ class JdbcWarehouse:
         staging = f"{table.name}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(table.schema.names)
         with self._transaction() as statement:
-            if not self._exists(statement, table):
+            rows = rows.toDF(*(_as_stored(statement, name) for name in rows.columns))
+            if not _has_table(statement, table.name):
                 statement.execute(self.create_statement(table))
             statement.execute(f"CREATE TABLE {staging} ({', '.join(self._columns(table))})")
         try:
@@ -74,7 +75,7 @@ class JdbcWarehouse:
     def read(self, table: TableDefinition) -> DataFrame:
         """The table's rows. Filters and column choices are pushed into the database."""
         stored = self._spark.read.format("jdbc").options(**self._options(table.name)).load()
-        return stored.selectExpr(*(f"{name} AS {name}" for name in table.schema.names))
+        return stored.toDF(*map(str.lower, stored.columns)).select(*table.schema.names)
 
     def create_statement(self, table: TableDefinition) -> str:
         """The SQL that creates a table with its types, lengths and primary key."""
@@ -109,14 +110,6 @@ class JdbcWarehouse:
             **self.settings.credentials(),
         }
 
-    @staticmethod
-    def _exists(statement: JavaObject, table: TableDefinition) -> bool:
-        connection = statement.getConnection()
-        catalog = connection.getMetaData()
-        name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-        with closing(catalog.getTables(None, connection.getSchema(), name, None)) as matches:
-            return matches.next()
-
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         """A JDBC statement whose work is committed if the block ends normally."""
@@ -135,3 +128,16 @@ class JdbcWarehouse:
                 connection.rollback()
                 raise
             connection.commit()
+
+
+def _as_stored(statement: JavaObject, name: str) -> str:
+    """An unquoted lower-case name as the database spells it."""
+    folds_upwards = statement.getConnection().getMetaData().storesUpperCaseIdentifiers()
+    return name.upper() if folds_upwards else name
+
+
+def _has_table(statement: JavaObject, name: str) -> bool:
+    connection = statement.getConnection()
+    catalog, stored_name = connection.getMetaData(), _as_stored(statement, name)
+    with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as matches:
+        return matches.next()
