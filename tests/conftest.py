@@ -20,7 +20,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -155,9 +155,11 @@ def test_every_odd_user_gets_a_segment_and_finite_scores(spark, awkward_dir):
     assert np.isfinite(scores.drop(columns="verdict")).all(axis=None)
 
 
-def test_users_who_are_all_alike_share_a_segment(spark):
-    events = events_frame(spark, [event(user, "2025-01-01", None) for user in ("a", "b", None)])
-    assert [row.segment for row in segment_users(events).collect()] == [0, 0]
+@pytest.mark.parametrize("kinds", [[None], [None, "play"], [None, "play", "like"]])
+def test_users_who_are_alike_share_a_segment(spark, kinds):
+    rows = [event(f"{kind}{twin}", "2025-01-01", kind) for kind in kinds for twin in (1, 2)]
+    sizes = segment_users(events_frame(spark, rows)).groupBy("segment").count()
+    assert [row["count"] for row in sizes.collect()] == [2] * len(kinds)
 
 
 def test_a_planted_script_and_a_shared_account_are_the_only_ones_flagged(spark):

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns exactly what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql, connect
@@ -39,11 +41,26 @@ def _sql_file(name: str) -> tuple[str, str]:
 WITH_SQL = [name for name in QUERIES if has_sql(*_sql_file(name))]
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir", "sample_dir"])
+@pytest.fixture(scope="module", params=["awkward_dir", "empty_dir", "sample_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one data folder, run side by side as each leaves cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    )
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(*_sql_file(name)), data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(*_sql_file(name)), data_dir)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SORTED_BY)

@@ -18,7 +18,8 @@ DUPLICATE = "duplicate"
 BAD_TIMESTAMP = "bad_timestamp"
 NEGATIVE_WATCH_TIME = "negative_watch_time"
 
-# The raw fields, led by the one whose first bytes differ most, which is what Spark sorts fast by.
+# The raw fields in a cheap order to sort by. Spark first compares eight bytes of the first key,
+# and these tell watch times apart but not user ids.
 RECORD_SORT_KEY = ("watch_time", *(name for name in RAW_FIELDS if name != "watch_time"))
 
 # Two Silver rows agree in these columns exactly if their raw records agreed in all fields.

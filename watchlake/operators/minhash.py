@@ -1,4 +1,4 @@
-"""An approximate nearest-neighbour search over sets, whose cost is linear in their number."""
+"""An approximate nearest-neighbour search over sets, at a cost nearly linear in their number."""
 
 import math
 

@@ -31,7 +31,7 @@ def join_null_safe(
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Add aggregates over each row's group, like a window that no group has to fit a task for."""
+    """Add aggregates over each row's group. Unlike a window, this sends no group to one task."""
     return join_null_safe(rows, rows.groupBy(*keys).agg(*figures), keys)
 
 

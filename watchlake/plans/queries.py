@@ -19,7 +19,7 @@ from watchlake.operators.metrics import (
     stack,
 )
 from watchlake.plans.bronze import ingest_bronze
-from watchlake.plans.compaction import compact
+from watchlake.plans.compaction import MAX_FILE_ROWS, MIN_FILE_ROWS, compact
 from watchlake.plans.content_totals import ContentTotals, growth
 from watchlake.plans.gold import build_metric, upsert_metric
 from watchlake.plans.incremental import load_increment
@@ -249,7 +249,13 @@ def batch_rollback(spark: SparkSession, data_dir: str, batch: str | None = None)
     )
 
 
-def silver_compaction(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
+def silver_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    appends: int = 4,
+    min_rows: int = MIN_FILE_ROWS,
+    max_rows: int = MAX_FILE_ROWS,
+) -> DataFrame:
     """Store the history by several appends, compact it, and describe each date's files.
 
     Frequent loads leave many small files, which slow every reader down.
@@ -258,7 +264,7 @@ def silver_compaction(spark: SparkSession, data_dir: str, appends: int = 4) -> D
     events = number_deliveries(read_events(spark, data_dir), appends)
     for delivery in range(appends):
         table.append(events.where(F.col(DELIVERY) == delivery))
-    compact(table)
+    compact(table, min_rows, max_rows)
     stored = table.read().withColumn("opens_file", F.col("_metadata.row_index") == 0)
     return _daily_figures(stored, F.count_if("opens_file").alias("file_count"))
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, saved progress, and a way to start."""
 
+import threading
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -17,6 +18,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so two must not borrow them at once.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its progress, and the tables that match that progress, in one folder."""
@@ -41,7 +45,7 @@ class StreamJob(ABC):
             settings[SHUFFLE_PARTITIONS] = str(state_partitions)
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with temporary_settings(self.spark, settings):
+        with _STARTING, temporary_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
