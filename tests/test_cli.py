@@ -2,9 +2,14 @@
 
 import pytest
 
+from tests.made_up import drop_file
 from watchlake.catalogue import named_queries
 from watchlake.cli import main
 from watchlake.operators.metrics import DAU
+from watchlake.session import temporary_settings
+from watchlake.warehouse.connect import SETTING_PREFIX
+from watchlake.warehouse.definitions import RUNS_TABLE
+from watchlake.warehouse.embedded import EmbeddedWarehouse, memory_url
 
 
 @pytest.fixture
@@ -59,6 +64,21 @@ def test_the_warehouse_alone_needs_a_warehouse(run, lake):
         run("refresh", lake.root, "--only", "warehouse")
 
 
+def test_a_warehouse_failure_counts_only_when_nothing_else_was_asked_for(run, spark, lake):
+    def use(url):
+        return temporary_settings(spark, {f"{SETTING_PREFIX}url": url})
+
+    drop_file(lake.landing, "a.csv", "u1,play,2025-03-01 10:00:00,tv,EU,1,c1")
+    with use(memory_url(create=False)):
+        assert "failed" in run("refresh", lake.root)
+        with pytest.raises(SystemExit, match="could not be loaded"):
+            run("refresh", lake.root, "--resume")
+    restored = EmbeddedWarehouse(spark)
+    with use(restored.settings.url):
+        assert "success" in run("refresh", lake.root, "--resume")
+    assert restored.read(RUNS_TABLE).count() == lake.run_log.read().count() == 6
+
+
 def test_every_query_says_what_it_does(run):
     assert len(run("describe").splitlines()) == len(named_queries())
     assert "half an hour" in run("describe", "user_sessions")

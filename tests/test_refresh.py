@@ -20,7 +20,7 @@ from watchlake.quality.records import count_cleaning
 from watchlake.schemas import LINEAGE_FIELDS
 from watchlake.sql_files import load_sql
 from watchlake.warehouse.definitions import GOLD_TABLES
-from watchlake.warehouse.embedded import EmbeddedWarehouse
+from watchlake.warehouse.embedded import EmbeddedWarehouse, memory_url
 
 # Made up for the test, faults included.
 LINES = [
@@ -130,7 +130,7 @@ def test_a_layer_is_not_built_from_a_missing_one(lake, layer):
 
 
 def test_a_warehouse_outage_is_logged_and_made_up_for_later(spark, lake):
-    outage = refresh(lake, EmbeddedWarehouse(spark, create=False))[-1]
+    outage = refresh(lake, EmbeddedWarehouse(spark, memory_url(create=False)))[-1]
     assert (outage.status, outage.rows_processed) == ("failed", None)
     assert "not found" in outage.notes
 

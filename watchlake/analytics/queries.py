@@ -15,7 +15,7 @@ from watchlake.operators.metrics import (
 from watchlake.operators.rows import join_null_safe
 from watchlake.plans.scratch_lakes import lake_with_metrics, old_and_new_records
 from watchlake.sources.inputs import read_archive, read_events, read_run_log
-from watchlake.sources.scratch import materialize
+from watchlake.sources.scratch import checkpoint, materialize
 
 
 def dau_last_30_days(
@@ -47,7 +47,8 @@ def region_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device type's share of all events."""
-    return reports.device_shares(DEVICE_DISTRIBUTION.compute(read_events(spark, data_dir)))
+    devices = checkpoint(DEVICE_DISTRIBUTION.compute(read_events(spark, data_dir)))
+    return reports.device_shares(devices)
 
 
 def peak_usage_hours(spark: SparkSession, data_dir: str) -> DataFrame:

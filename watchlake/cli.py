@@ -56,6 +56,8 @@ def _refresh(args: Namespace) -> None:
     _print_runs(runs)
     if any(run.layer == "warehouse" and run.status == SUCCESS for run in runs):
         publish_run_log(lake, warehouse)
+    elif [run.layer for run in runs] == ["warehouse"]:
+        raise SystemExit("the warehouse, which was all there was to do, could not be loaded")
 
 
 def _increment(args: Namespace) -> None:

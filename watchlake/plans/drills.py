@@ -22,7 +22,7 @@ from watchlake.schemas import schema_of
 from watchlake.sources.inputs import read_run_log
 from watchlake.sources.parquet_table import from_records
 from watchlake.warehouse.connect import session_warehouse
-from watchlake.warehouse.embedded import EmbeddedWarehouse
+from watchlake.warehouse.embedded import EmbeddedWarehouse, memory_url
 
 _RESTART_REPORT = schema_of(
     run_no=IntegerType(),
@@ -89,6 +89,6 @@ def full_refresh_warehouse_outage(spark: SparkSession, data_dir: str) -> DataFra
     """
     lake = lake_with_drops(spark, data_dir)
     lake.run_log.overwrite(read_run_log(spark, data_dir))
-    runs = refresh(lake, EmbeddedWarehouse(spark, create=False))
+    runs = refresh(lake, EmbeddedWarehouse(spark, memory_url(create=False)))
     added = lake.run_log.read().where(F.col("run_id").isin([run.run_id for run in runs]))
     return added.select("layer", "run_id", "status", "rows_processed", "duration_sec", "notes")

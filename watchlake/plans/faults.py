@@ -30,9 +30,13 @@ class FailingTable(ParquetTable):
                 raise
         raise PlannedFailure(reason)
 
+    def append(self, rows: DataFrame) -> NoReturn:
+        """Fail before anything is written."""
+        raise PlannedFailure(f"the run was stopped before it added to {self.path}")
+
     def rewrite(self, *_: object, **__: object) -> NoReturn:
         """Fail before anything is staged."""
-        raise PlannedFailure("the run was stopped before its write")
+        raise PlannedFailure(f"the run was stopped before it rewrote {self.path}")
 
 
 def with_failing_silver(lake: Lake) -> Lake:

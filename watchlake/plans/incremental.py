@@ -11,7 +11,7 @@ from watchlake.functions.dates import utc_now
 from watchlake.plans.gold import build_gold, update_gold
 from watchlake.plans.marks import high_water_mark, save_mark, split_at_mark
 from watchlake.plans.run_log import SKIPPED, LayerRun, RunLog
-from watchlake.plans.silver import build_silver, merge_into_silver
+from watchlake.plans.silver import append_to_silver, build_silver, merge_into_silver
 from watchlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -52,13 +52,15 @@ def load_increment(lake: Lake) -> LayerRun:
     return run
 
 
-def update_layers(lake: Lake, new_records: DataFrame) -> None:
+def update_layers(lake: Lake, new_records: DataFrame, *, rewrite_dates: bool = False) -> None:
     """Bring Silver and Gold up to date with records that have just joined Bronze.
 
-    Only their dates are rewritten, unless there is no complete Silver to merge them into.
+    Their events are appended to Silver, or with `rewrite_dates` merged into its files. Only a lake
+    without a complete Silver is built from the whole archive.
     """
     if lake.silver.is_complete():
-        update_gold(lake, merge_into_silver(lake.silver, new_records))
+        add_to_silver = merge_into_silver if rewrite_dates else append_to_silver
+        update_gold(lake, add_to_silver(lake.silver, new_records))
     else:
         build_silver(lake)
         build_gold(lake)

@@ -66,13 +66,16 @@ def merge_into_silver(silver: ParquetTable, records: DataFrame) -> list[str]:
     return dates
 
 
-def append_to_silver(silver: ParquetTable, records: DataFrame) -> int:
+def append_to_silver(silver: ParquetTable, records: DataFrame) -> list[str]:
     """Like `merge_into_silver`, but write only the events that Silver lacks, as further files.
 
-    This suits small, frequent batches; compaction tidies up after them.
+    Late events make every batch touch weeks of dates, so this writes far less. Compaction has to
+    tidy up after it now and then.
     """
-    stored = silver.read_partitions(touched_dates(records))
-    return silver.append(without_known(clean(records), stored))
+    dates = touched_dates(records)
+    added = silver.append(without_known(clean(records), silver.read_partitions(dates)))
+    log.info("silver: %d events added to %d dates", added, len(dates))
+    return dates
 
 
 def touched_dates(records: DataFrame) -> list[str]:

@@ -18,7 +18,8 @@ class FileRefresh(StreamJob):
     """Carries each new file of `stream_drops` through Bronze, Silver and Gold.
 
     Spark records a batch as done only after Gold is written. If it has to repeat one, the batch
-    overwrites its own Bronze folder, and the merge finds its events in Silver already.
+    overwrites its own Bronze folder, and the merge finds its events in Silver already. The dates
+    it touches are rewritten, since no compaction can run beside a stream that keeps writing.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -42,7 +43,7 @@ class FileRefresh(StreamJob):
         lake = self._lake
         archived = replace(lake.bronze, path=f"{lake.bronze.path}/drop-{batch_id:08d}")
         archived.overwrite(as_batch(records))
-        update_layers(lake, archived.read())
+        update_layers(lake, archived.read(), rewrite_dates=True)
 
 
 class SilverCleaner(StreamJob):

@@ -10,7 +10,7 @@ from watchlake.session import runs_in_one_process
 from watchlake.sources.scratch import scratch_folder
 from watchlake.warehouse.catalog import CatalogWarehouse
 from watchlake.warehouse.definitions import Warehouse
-from watchlake.warehouse.embedded import EmbeddedWarehouse
+from watchlake.warehouse.embedded import URL_PREFIX, EmbeddedWarehouse
 from watchlake.warehouse.jdbc import JdbcSettings, JdbcWarehouse
 
 SETTING_PREFIX = "spark.watchlake.warehouse."
@@ -36,16 +36,23 @@ def settings_from_environment(environment: Mapping[str, str] = os.environ) -> Jd
     )
 
 
+def open_warehouse(spark: SparkSession, settings: JdbcSettings) -> Warehouse:
+    """The warehouse in the database that the settings name."""
+    if settings.url.startswith(URL_PREFIX):
+        return EmbeddedWarehouse(spark, settings.url)
+    return JdbcWarehouse(spark, settings)
+
+
 def configured_warehouse(spark: SparkSession) -> Warehouse | None:
     """The database that the session or else the environment names, if either does."""
     settings = settings_from_session(spark) or settings_from_environment()
-    return JdbcWarehouse(spark, settings) if settings else None
+    return open_warehouse(spark, settings) if settings else None
 
 
 def session_warehouse(spark: SparkSession) -> Warehouse:
     """The database the session names, or else a new one that lasts as long as the application."""
     if settings := settings_from_session(spark):
-        return JdbcWarehouse(spark, settings)
+        return open_warehouse(spark, settings)
     if runs_in_one_process(spark):
         return EmbeddedWarehouse(spark)
     database = f"watchlake_{uuid.uuid4().hex}"

@@ -1,4 +1,4 @@
-"""An in-memory warehouse for single-process sessions, on the Derby engine that ships with Spark.
+"""A warehouse for single-process sessions, on the Derby engine that ships with Spark.
 
 It opens no port and only this process sees it, so it cannot serve a cluster.
 """
@@ -17,22 +17,27 @@ from pyspark.sql.types import DoubleType
 from watchlake.warehouse.definitions import TEXT_LIMITS, TableDefinition
 from watchlake.warehouse.jdbc import JdbcSettings, JdbcWarehouse
 
+URL_PREFIX = "jdbc:derby:"
+
 # Derby has no infinite doubles, so the largest finite ones stand in for them.
 _STAND_INS = {math.inf: sys.float_info.max, -math.inf: -sys.float_info.max}
 
 
-class EmbeddedWarehouse(JdbcWarehouse):
-    """A new database that treats long, padded and infinite values the way PostgreSQL does.
+def memory_url(*, create: bool = True) -> str:
+    """The URL of a new in-memory database. Without `create`, connecting to it always fails."""
+    return f"{URL_PREFIX}memory:{uuid.uuid4().hex};create={str(create).lower()}"
 
-    With `create=False` the database never comes to exist, and every use fails to connect.
-    """
+
+class EmbeddedWarehouse(JdbcWarehouse):
+    """A Derby database that treats long, padded and infinite values the way PostgreSQL does."""
 
     # No executor can be lost within one process, and DISTINCT would ignore trailing blanks.
     _select_staged = "SELECT"
 
-    def __init__(self, spark: SparkSession, *, create: bool = True) -> None:
-        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create={str(create).lower()}"
-        super().__init__(spark, JdbcSettings(url, "org.apache.derby.jdbc.EmbeddedDriver"))
+    def __init__(self, spark: SparkSession, url: str | None = None) -> None:
+        """Use the database at a Derby URL, or else a new one in memory."""
+        settings = JdbcSettings(url or memory_url(), "org.apache.derby.jdbc.EmbeddedDriver")
+        super().__init__(spark, settings)
         self._catalog_lock = threading.Lock()
         # Without this, Derby writes a log file into the working directory.
         spark._jvm.System.getProperties().putIfAbsent(
