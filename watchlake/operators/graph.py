@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.rows import join_null_safe, with_group_figures
-from watchlake.sources.scratch import materialize
+from watchlake.sources.scratch import Workspace, materialize
 
 _STEPS_PER_SAVE = 8
 
@@ -37,18 +37,20 @@ def page_rank(
     # That unit is measured anew only at each save, which leaves the fixed point as it is.
     received = (F.expr("sum(share * score)") * damping + 1).alias("score")
     receiver = F.col("target").alias("node")
-    state = vertices.withColumn("score", F.lit(1.0))
     total, stranded, moved = size, size - linked, math.inf
-    while moved >= tolerance * total:
-        unit = ((1 - damping) * total + damping * stranded) / size
-        before = stepped = state.select("node", "out", (F.col("score") / unit).alias("score"))
-        for _ in range(_STEPS_PER_SAVE):
-            stepped = links.join(stepped, "node").groupBy(receiver).agg(received)
-        state = materialize(stepped.join(before.withColumnRenamed("score", "before"), "node"))
-        total, stranded, moved = state.selectExpr(
-            "sum(score)", "sum(if(out IS NULL, score, 0))", "sum(abs(score - before))"
-        ).first()
-    return state.select("node", (F.col("score") / total).alias("score"))
+    with Workspace(nodes.sparkSession) as tables:
+        state = tables.save(vertices.withColumn("score", F.lit(1.0)))
+        while moved >= tolerance * total:
+            unit = ((1 - damping) * total + damping * stranded) / size
+            before = stepped = state.select("node", "out", (F.col("score") / unit).alias("score"))
+            for _ in range(_STEPS_PER_SAVE):
+                stepped = links.join(stepped, "node").groupBy(receiver).agg(received)
+            compared = stepped.join(before.withColumnRenamed("score", "before"), "node")
+            state = tables.save(compared, state)
+            total, stranded, moved = state.selectExpr(
+                "sum(score)", "sum(if(out IS NULL, score, 0))", "sum(abs(score - before))"
+            ).first()
+        return tables.result(state).select("node", (F.col("score") / total).alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,14 +60,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014), "Connected Components in MapReduce and Beyond": chains shrink geometrically, the edge
     set never grows, and no node's neighbours are gathered in one place.
     """
-    links = materialize(
-        edges.where("source != target")
-        .selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-        .distinct()
-    )
-    while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.selectExpr("high AS node", "low AS component")
+    with Workspace(edges.sparkSession) as tables:
+        links = tables.save(
+            edges.where("source != target")
+            .selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+            .distinct()
+        )
+        while not _is_forest_of_stars(links):
+            links = tables.save(_small_star(_large_star(links)), links)
+        return tables.result(links).selectExpr("high AS node", "low AS component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -41,9 +41,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a step that adaptive execution cannot size: one or two for each core."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(2 * cores, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    """Partitions for a step that adaptive execution cannot size.
+
+    That is the session's shuffle setting, or one for each core if that is more.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @contextmanager

@@ -5,11 +5,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.session import runs_in_one_process
+from watchlake.session import runs_in_one_process, temporary_settings
 from watchlake.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -63,6 +65,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """The scratch tables of a job with many steps, each removed once it is superseded.
+
+    Leaving the `with` block removes the tables that are left, except those saved by `result`,
+    which last until the application ends. A job's disk use is thus that of its largest step.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def save(self, rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+        """Like `materialize`; then free the step's shuffle files and the superseded tables."""
+        folder = OwnFolder(self._spark, shared_folder(self._spark), "table")
+        folder.remove_at_exit()
+        with temporary_settings(self._spark, _FREE_SHUFFLE_FILES):
+            rows.write.mode("append").parquet(folder.path)
+        table = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[table] = folder
+        self.release(*superseded)
+        return table
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """A table that outlives the workspace; `rows` is saved unless it already is one."""
+        table = rows if rows in self._folders else self.save(rows)
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `save` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint, which keeps the rows' partitions and order.
 
