@@ -6,12 +6,31 @@ from pyspark.sql import functions as F
 from watchlake.llm.columns import word_count
 from watchlake.llm.curriculum import plan_curriculum
 from watchlake.llm.inputs import read_documents
+from watchlake.llm.jaccard_join import jaccard_join
 from watchlake.llm.language import identify_languages, learn_profiles
 from watchlake.llm.packing import pack_sequences
 from watchlake.llm.recipes import tiered_recipe
+from watchlake.llm.repeats import remove_repeats
 from watchlake.sources.scratch import materialize
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every repeated string of 200 bytes is removed."""
+    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed, 0L, (bytes, span) -> bytes + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of near copies: five-word shingles, Jaccard 0.8 or more."""
+    classes = jaccard_join(read_documents(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's words go in training sequences of 512 to 8,192 words."""
     documents = read_documents(spark, data_dir)
