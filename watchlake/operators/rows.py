@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from watchlake.session import task_count
 
+BROADCAST_ROWS = 500_000
+
 _MIN_BLOCK_ROWS = 1_024
 
 
@@ -35,6 +37,11 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -
     return join_null_safe(rows, rows.groupBy(*keys).agg(*figures), keys)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A saved table of narrow rows, marked for broadcast only if it has at most `max_rows`."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows with `changes` inserted, or put in place of the row with the same key.
 
