@@ -1,5 +1,7 @@
 """Column helpers, and a way to carry a caller's row through steps that name their own columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(or_empty(text), 256))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once per row even if the body uses it in a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def enclose(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns as one struct `row`, beside working columns that cannot clash."""
     return rows.select(F.struct("*").alias("row"), *_named(working))

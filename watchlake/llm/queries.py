@@ -9,8 +9,11 @@ from watchlake.llm.inputs import read_documents
 from watchlake.llm.jaccard_join import jaccard_join
 from watchlake.llm.language import identify_languages, learn_profiles
 from watchlake.llm.packing import pack_sequences
+from watchlake.llm.personal_data import IDENTIFIERS, revealing_terms, sanitise
 from watchlake.llm.recipes import tiered_recipe
 from watchlake.llm.repeats import remove_repeats
+from watchlake.llm.secret_scan import CREDENTIALS, scan_secrets
+from watchlake.llm.spans import span_report
 from watchlake.sources.scratch import materialize
 
 
@@ -25,6 +28,19 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds identifiers, or terms that the corpus ties to one."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    sanitised = sanitise(documents, revealing_terms(documents))
+    return sanitised.select("doc_id", *span_report(F.col("spans"), IDENTIFIERS))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials of a known shape, or tokens that test as random."""
+    scanned = scan_secrets(read_documents(spark, data_dir).select("doc_id", "text"))
+    return scanned.select("doc_id", *span_report(F.col("spans"), CREDENTIALS))
+
+
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of near copies: five-word shingles, Jaccard 0.8 or more."""
     classes = jaccard_join(read_documents(spark, data_dir))
