@@ -99,3 +99,21 @@ def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
 def python_texts(texts: pa.Array) -> list[str]:
     """The texts as Python strings; null is empty and a malformed byte is U+FFFD."""
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by `key`, cut anew so that no group is split. Groups must be small."""
+    unfinished = None
+    for batch in batches:
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        last_start = runs(rows[key].to_numpy())[0][-1]
+        unfinished = rows.slice(last_start)
+        if last_start:
+            yield rows.slice(0, last_start)
+    if unfinished is not None:
+        yield unfinished
+
+
+def list_rows(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One Arrow list for each row of flat values with these row lengths."""
+    return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)

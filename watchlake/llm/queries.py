@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from watchlake.llm.columns import word_count
 from watchlake.llm.curriculum import plan_curriculum
-from watchlake.llm.inputs import read_documents
+from watchlake.llm.inputs import read_documents, read_embeddings, read_labels
 from watchlake.llm.jaccard_join import jaccard_join
 from watchlake.llm.language import identify_languages, learn_profiles
+from watchlake.llm.neighbour_graph import build_graph, search
 from watchlake.llm.packing import pack_sequences
 from watchlake.llm.personal_data import IDENTIFIERS, revealing_terms, sanitise
 from watchlake.llm.recipes import tiered_recipe
 from watchlake.llm.repeats import remove_repeats
 from watchlake.llm.secret_scan import CREDENTIALS, scan_secrets
 from watchlake.llm.spans import span_report
+from watchlake.llm.toxicity import fit_toxicity, score_toxicity
+from watchlake.llm.vector_duplicates import link_near_duplicates
 from watchlake.sources.scratch import materialize
 
 
@@ -53,6 +56,11 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(documents.select("doc_id", word_count("text").alias("size")))
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at cosine 0.98 or more within its label, and the component they form."""
+    return link_near_duplicates(read_embeddings(spark, data_dir))
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a curriculum takes, in the order of first showing.
 
@@ -77,6 +85,21 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.drop("text")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors found, among all, for each whose id is divisible by 50."""
+    embeddings = read_embeddings(spark, data_dir)
+    return search(build_graph(embeddings), embeddings.where("vec_id % 50 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that saw no label of a held-out fifth of the corpus."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    held_out = _in_fold(0, of=5)
+    model = fit_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of a document's id puts it in this fold; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
