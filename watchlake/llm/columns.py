@@ -28,6 +28,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of a non-empty array of counts, in a logarithmic number of passes.
+
+    Appending to an accumulator instead would copy it once for every element.
+    """
+
+    def widen(totals: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(
+            totals, lambda total, i: combine(F.coalesce(F.get(totals, i - reach), F.lit(0)), total)
+        )
+
+    def scan(array: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(array))) - 1)
+        return F.aggregate(levels, array.cast("array<int>"), widen)
+
+    return let(values, scan)
+
+
 def enclose(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns as one struct `row`, beside working columns that cannot clash."""
     return rows.select(F.struct("*").alias("row"), *_named(working))

@@ -12,13 +12,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.llm import arrays
-from watchlake.llm.columns import disclose, enclose, or_empty, text_digest
+from watchlake.llm.columns import disclose, enclose, let, or_empty, running, text_digest
 from watchlake.llm.copies import distinct_texts
-from watchlake.llm.suffix_ranks import Sampling, shared_prefixes
+from watchlake.llm.suffix_ranks import Sampling, sample_suffixes, shared_prefixes
 from watchlake.sources.scratch import Workspace
 
 _CONTEXT = "text_id long, first int, windows int, rank long, lead int, flanks binary"
@@ -41,10 +41,17 @@ def remove_repeats(documents: DataFrame, text: str = "text", min_bytes: int = 20
             F.octet_length("text") >= min_bytes
         )
         texts = tables.save(distinct_texts(long_enough).withColumn("size", F.octet_length("text")))
-        suffixes = shared_prefixes(texts, sampling, tables)
+        sampled = tables.save(sample_suffixes(texts, sampling))
+        echoes = tables.save(
+            sampled.where("echoed > 0").selectExpr(
+                "text_id", "position - lead AS start", "position - lead + echoed AS end"
+            )
+        )
+        suffixes = shared_prefixes(sampled, sampling, tables)
         catalogue = tables.save(texts.drop("text"))
         contexts = tables.save(_contexts(texts, suffixes, min_bytes), texts, suffixes)
-        spans = _covered_spans(contexts, _unique_windows(contexts, tables), min_bytes)
+        covers = _covers(contexts, _unique_windows(contexts, tables), min_bytes)
+        spans = _maximal_runs(covers.unionByName(echoes))
         whole = "array(named_struct('start', 0, 'end', size))"
         removals = tables.result(
             catalogue.join(spans, "text_id", "left")
@@ -56,16 +63,19 @@ def remove_repeats(documents: DataFrame, text: str = "text", min_bytes: int = 20
         enclose(documents, digest=text_digest(text))
         .join(removals, "digest", "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
-        .withColumn("bytes", or_empty(F.col("row")[text]).cast("binary"))
     )
-    # The pieces are joined as unchecked strings, since Spark has no such function for binaries.
-    kept = F.expr(
-        """CAST(array_join(zip_with(
-               array_prepend(removed.end, 0), array_append(removed.start, length(bytes)),
-               (first, stop) -> CAST(substring(bytes, first + 1, stop - first) AS STRING)
-           ), '') AS BINARY)"""
+    encoded = or_empty(F.col("row")[text]).cast("binary")
+    return disclose(marked, "removed", kept=let(encoded, lambda data: _without(data, F.col("removed"))))
+
+
+def _without(data: Column, spans: Column) -> Column:
+    """The bytes between the spans. Spark can join only strings, which it does not check."""
+    pieces = F.zip_with(
+        F.array_prepend(spans["end"], 0),
+        F.array_append(spans["start"], F.length(data)),
+        lambda first, stop: F.substring(data, first + 1, stop - first).cast("string"),
     )
-    return disclose(marked, "removed", kept=kept)
+    return F.array_join(pieces, "").cast("binary")
 
 
 def _contexts(texts: DataFrame, suffixes: DataFrame, window: int) -> DataFrame:
@@ -121,25 +131,35 @@ def _unique_windows(contexts: DataFrame, tables: Workspace) -> DataFrame:
     return tables.save(windows.where("uses = 1").groupBy("text_id", "first").agg(bits), variants)
 
 
-def _covered_spans(contexts: DataFrame, unique: DataFrame, window: int) -> DataFrame:
-    """(text_id, spans): the maximal runs of bytes under repeated windows.
+def _covers(contexts: DataFrame, unique: DataFrame, window: int) -> DataFrame:
+    """(text_id, start, end): the bytes under the repeated windows of each suffix.
 
-    The windows of one suffix overlap, so they cover all from the first repeated one to the last.
+    Its windows overlap, so they cover everything from the first repeated one to the last.
     """
-    covers = (
+    return (
         contexts.join(unique, ["text_id", "first"], "left")
         .withColumn("repeated", F.expr("(shiftleft(1L, windows) - 1) & ~coalesce(`unique`, 0L)"))
         .where("repeated != 0")
-        .withColumn("start", F.expr("first + bit_count((repeated & -repeated) - 1)"))
-        .withColumn("end", F.expr(f"first + length(bin(repeated)) - 1 + {window}"))
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("covers"))
+        .selectExpr(
+            "text_id",
+            "first + bit_count((repeated & -repeated) - 1) AS start",
+            f"first + length(bin(repeated)) - 1 + {window} AS end",
+        )
     )
-    return covers.selectExpr(
-        "text_id",
-        """zip_with(
-               filter(covers, (cover, i) -> coalesce(get(covers, i - 1).end < cover.start, true)),
-               filter(covers, (cover, i) -> coalesce(get(covers, i + 1).start > cover.end, true)),
-               (opening, closing) -> named_struct('start', opening.start, 'end', closing.end)
-           ) AS spans""",
+
+
+def _maximal_runs(covers: DataFrame) -> DataFrame:
+    """(text_id, spans): each text's covers, joined where they touch or overlap."""
+    return (
+        covers.groupBy("text_id")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("covers"))
+        .withColumn("ends", running(F.col("covers.end"), F.greatest))
+        .selectExpr(
+            "text_id",
+            """zip_with(
+                   filter(covers.start, (start, i) -> coalesce(get(ends, i - 1) < start, true)),
+                   filter(ends, (stop, i) -> coalesce(get(covers, i + 1).start > stop, true)),
+                   (start, stop) -> named_struct('start', start, 'end', stop)
+               ) AS spans""",
+        )
     )

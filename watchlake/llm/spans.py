@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from watchlake.llm.columns import let
+from watchlake.llm.columns import let, running
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Detector:
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         return F.zip_with(
             matches,
-            _running(strides, lambda earlier, later: earlier + later),
+            running(strides, lambda earlier, later: earlier + later),
             lambda match, end: F.struct(
                 F.lit(self.kind).alias("kind"),
                 (end - F.length(match)).alias("start"),
@@ -82,7 +82,7 @@ def replace_spans(text: Column, spans: Column, substitute: Callable[[Column], Co
         rest = F.substr(text, F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    return F.when(F.size(spans) > 0, let(_running(spans["end"], F.greatest), rebuilt)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(running(spans["end"], F.greatest), rebuilt)).otherwise(text)
 
 
 def span_report(spans: Column, detectors: Sequence[Detector]) -> list[Column]:
@@ -101,22 +101,3 @@ def span_report(spans: Column, detectors: Sequence[Detector]) -> list[Column]:
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
     ]
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running totals of a non-empty array of counts, in a logarithmic number of passes.
-
-    Appending to an accumulator instead would copy it once for every element.
-    """
-
-    def widen(totals: Column, level: Column) -> Column:
-        reach = F.pow(2, level).cast("int")
-        return F.transform(
-            totals, lambda total, i: combine(F.coalesce(F.get(totals, i - reach), F.lit(0)), total)
-        )
-
-    def scan(array: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(array))) - 1)
-        return F.aggregate(levels, array.cast("array<int>"), widen)
-
-    return let(values, scan)

@@ -8,6 +8,9 @@ Equal strings thus hold members at equal offsets, and no repeat is lost.
 Ranking is doubling with discarding (Dementiev et al., 2008). Spark sorts the suffixes by their
 rank and that of the suffix 1, 2, 4, ... members on; each run of equal pairs gets a new rank. A
 suffix leaves once it is unique, and is done once its ranked prefix has reached the threshold.
+
+Periodic text would put nearly every position into the set. Members that an earlier one of the same
+text matches in all their surroundings are therefore folded into it before the first sort.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,6 +29,9 @@ from watchlake.sources.scratch import Workspace
 _GRAM = 8
 # A suffix's windows are tracked as the bits of one signed long.
 _WIDEST_GAP = 62
+# Only periodic text has more seeds within the threshold. Its prefixes are ranked less far, which
+# saves passes over a few rows; the comparison of flanks makes up for it.
+_MOST_SEEDS = 8
 _SUFFIX = "text_id long, position int, member int, lead int, reach int"
 
 
@@ -55,17 +61,26 @@ class Sampling:
         return self.window - self.gap + 1
 
 
-def shared_prefixes(texts: DataFrame, sampling: Sampling, tables: Workspace) -> DataFrame:
-    """The sampled suffixes of `texts` (text_id, text) that doubling did not find unique.
+def sample_suffixes(texts: DataFrame, sampling: Sampling) -> DataFrame:
+    """The suffixes of `texts` (text_id, text) that have to be ranked, with their hashed `seed`.
 
-    Returns a table of `tables` with `text_id`, `position`, `rank`, `length` and `lead`. Suffixes
-    of one rank share their first `length` bytes. `lead` is the number of bytes between a suffix
-    and the member before it.
+    `member` numbers them within the text, `lead` is the number of bytes since the one before, and
+    `reach` counts the seeds that end within the threshold. Where members were folded, `echoed` is
+    the length of the repeated stretch that begins `lead` bytes before the suffix; else it is 0.
     """
-    seeds = texts.select("text_id", "text").mapInArrow(
-        partial(_sample_suffixes, sampling=sampling), f"{_SUFFIX}, seed long"
+    return texts.select("text_id", "text").mapInArrow(
+        partial(_sample, sampling=sampling), f"{_SUFFIX}, echoed int, seed long"
     )
-    table, ranked = _rerank(seeds, ["seed"], tables)
+
+
+def shared_prefixes(sampled: DataFrame, sampling: Sampling, tables: Workspace) -> DataFrame:
+    """The suffixes that doubling did not find unique, in place of the saved table `sampled`.
+
+    Returns a table of `tables` with `text_id`, `position`, `lead`, `rank` and `length`. Suffixes
+    of one rank share their first `length` bytes.
+    """
+    table, ranked = _rerank(sampled.drop("echoed"), ["seed"], tables)
+    tables.release(sampled)
     ranked = ranked.withColumn("length", F.lit(sampling.seed))
     saved, done, depth = [table], [], 1
     while True:
@@ -146,38 +161,67 @@ def _without_keys(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=rows.schema)
 
 
-def _sample_suffixes(
-    batches: Iterator[pa.RecordBatch], sampling: Sampling
-) -> Iterator[pa.RecordBatch]:
-    """The members of each text. `reach` counts the seeds that end within a suffix's threshold."""
+def _sample(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in arrays.text_slices(batch["text"]):
             data, bounds = arrays.flat_bytes(batch["text"][part])
-            if len(data) < sampling.seed:
-                continue
-            grams = np.ndarray(len(data) - _GRAM + 1, "<u8", data, strides=1)
-            starts = _synchronising_set(grams, sampling.gap)
-            owner = np.searchsorted(bounds, starts, "right") - 1
-            is_inside = starts + sampling.seed <= bounds[owner + 1]
-            starts, owner = starts[is_inside], owner[is_inside]
-
-            seeds = np.zeros(len(starts), np.uint64)
-            for offset in (*range(0, sampling.gap, _GRAM), sampling.gap):
-                seeds = arrays.mix(seeds + grams[starts + offset])
-            index = np.arange(len(starts))
-            horizon = np.minimum(starts + sampling.threshold, bounds[owner + 1]) - sampling.seed
-            after_previous = np.maximum(np.concatenate(([0], starts + 1))[:-1], bounds[owner])
-            places = {
-                "position": starts - bounds[owner],
-                "member": index - np.searchsorted(starts, bounds)[owner],
-                "lead": starts - after_previous,
-                "reach": np.searchsorted(starts, horizon, "right") - index,
-            }
-            yield pa.record_batch(
-                {"text_id": batch["text_id"][part].take(owner)}
-                | {name: values.astype(np.int32) for name, values in places.items()}
-                | {"seed": seeds.view(np.int64)}
-            )
+            if len(data) >= sampling.seed:
+                yield _members(batch["text_id"][part], data, bounds, sampling)
+
+
+def _members(
+    text_ids: pa.Array, data: np.ndarray, bounds: np.ndarray, sampling: Sampling
+) -> pa.RecordBatch:
+    grams = np.ndarray(len(data) - _GRAM + 1, "<u8", data, strides=1)
+    starts = _synchronising_set(grams, sampling.gap)
+    owner = np.searchsorted(bounds, starts, "right") - 1
+    is_inside = starts + sampling.seed <= bounds[owner + 1]
+    starts, owner = starts[is_inside], owner[is_inside]
+    index, text_ends = np.arange(len(starts)), bounds[owner + 1]
+    lead = starts - np.maximum(np.concatenate(([0], starts + 1))[:-1], bounds[owner])
+    horizon = np.minimum(starts + sampling.threshold, text_ends) - sampling.seed
+    reach = np.minimum(np.searchsorted(starts, horizon, "right") - index, _MOST_SEEDS)
+    seeds = _fingerprints(grams, starts, sampling.seed)
+
+    in_text = arrays.mix(owner.view(np.uint64))
+    suspects = np.flatnonzero(_recurrences(seeds + in_text)[0] & (starts + sampling.window <= text_ends))
+    before = _fingerprints(grams, (starts - lead)[suspects], sampling.seed)
+    after = _fingerprints(grams, starts[suspects], sampling.window)
+    is_echoed, is_folded = np.zeros((2, len(starts)), bool)
+    is_echoed[suspects], is_folded[suspects] = _recurrences(
+        arrays.mix(before + lead[suspects].view(np.uint64)) + after + in_text[suspects]
+    )
+    first, count = arrays.runs(is_echoed, owner)
+    echoed = np.zeros(len(starts), np.int64)
+    echoed[first] = is_echoed[first] * (starts[first + count - 1] + sampling.window - (starts - lead)[first])
+    # A folded member is still needed as long as it is within the reach of one that is not.
+    is_needed = index < np.maximum.accumulate(np.where(is_folded, 0, index + reach))
+
+    places = {
+        "position": starts - bounds[owner],
+        "member": index - np.searchsorted(starts, bounds)[owner],
+        "lead": lead,
+        "reach": reach,
+        "echoed": echoed,
+    }
+    return pa.record_batch(
+        {"text_id": text_ids.take(owner)}
+        | {name: values.astype(np.int32) for name, values in places.items()}
+        | {"seed": seeds.view(np.int64)}
+    ).filter(is_needed | (echoed > 0))
+
+
+def _fingerprints(grams: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in (*range(0, length - _GRAM, _GRAM), length - _GRAM):
+        hashes = arrays.mix(hashes + grams[starts + offset])
+    return hashes
+
+
+def _recurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value occurs more than once, and whether it has occurred before."""
+    _, first, which, counts = np.unique_all(values)
+    return counts[which] > 1, first[which] < np.arange(len(values))
 
 
 def _synchronising_set(grams: np.ndarray, gap: int) -> np.ndarray:
