@@ -57,7 +57,9 @@ def disclose(rows: DataFrame, *names: str, **findings: Column) -> DataFrame:
     findings = {name: F.col(name) for name in names} | findings
     replaced = {name.lower() for name in findings}
     passed = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
-    return rows.select(*(F.col("row")[name].alias(name) for name in passed), *_named(findings))
+    # In two steps, or a passed column could be mistaken for a working one of the same name.
+    found = rows.select("row", *_named(findings))
+    return found.select(*(F.col("row")[name].alias(name) for name in passed), *findings)
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:
