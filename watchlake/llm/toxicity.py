@@ -1,7 +1,7 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated isotonically.
 
-Training has three steps. A lexicon is learned from the stems that toxic examples hold far more
-often than clean ones. Trees are fitted on the features of `toxicity_features`, and an isotonic
+Training has three steps. A lexicon is learned from the stems that begin far more of the words of
+toxic examples than of clean ones. Trees are fitted on the features of `toxicity_features`, and an isotonic
 regression on examples that the trees never saw turns their output into a probability.
 
 An example's own words would make any lexicon look perfect on it. Examples are therefore dealt into
@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from watchlake.llm import arrays
 from watchlake.llm.columns import disclose, enclose, or_empty
-from watchlake.llm.toxicity_features import FEATURES, Featuriser, Lexicon, stem_frequencies
+from watchlake.llm.toxicity_features import (
+    FEATURES,
+    SHORTEST_STEM,
+    Featuriser,
+    Lexicon,
+    stem_frequencies,
+)
 from watchlake.operators.ranking import top_k
 from watchlake.operators.rows import spread
 from watchlake.sources.scratch import Workspace
@@ -32,6 +38,7 @@ _FOLDS = 5
 _CALIBRATION_FOLD = 0
 # A stem must multiply the odds by e² or more, with a G statistic that chance reaches once in 10⁴.
 _MIN_WEIGHT, _MIN_EVIDENCE = 2.0, 15.0
+_MIN_TEXTS = 2
 
 
 @dataclass(frozen=True)
@@ -70,7 +77,7 @@ def fit_toxicity(
         if not np.delete(sizes, _CALIBRATION_FOLD, axis=0).sum(axis=0).all():
             return ToxicityModel({}, None, base_rate)
 
-        *without_fold, lexicon = _lexicons(examples, sizes, lexicon_size)
+        *without_fold, lexicon = _lexicons(examples, lexicon_size, tables)
         described = examples.select("lot", "fold", "label", _features(without_fold, F.col("fold")))
         return ToxicityModel(lexicon, _fit_classifier(tables.save(described), trees), base_rate)
 
@@ -108,22 +115,33 @@ def _examples(texts: DataFrame, marks: DataFrame, max_examples: int) -> DataFram
     return spread(examples, "lot")
 
 
-def _lexicons(examples: DataFrame, sizes: np.ndarray, size: int) -> list[dict[str, float]]:
+def _lexicons(examples: DataFrame, size: int, tables: Workspace) -> list[dict[str, float]]:
     """A lexicon learned without each fold in turn, and then one learned from all."""
-    counts = examples.mapInArrow(_count_stems, "stem string, fold int, label int, texts long")
 
-    def table(left_out: int) -> str:
-        all_clean, all_toxic = sizes[np.arange(_FOLDS) != left_out].sum(axis=0)
-        clean, toxic = (f"sum(if(fold != {left_out} AND label = {n}, texts, 0))" for n in (0, 1))
-        return f"""struct({left_out} AS left_out, {toxic} AS toxic, {clean} AS clean,
-                          {all_toxic} - {toxic} AS other_toxic, {all_clean} - {clean} AS other_clean)"""
+    def per_lexicon(count: str, label: int) -> str:
+        sums = (f"sum(if(fold != {n} AND label = {label}, {count}, 0))" for n in range(_FOLDS + 1))
+        return f"array({', '.join(sums)})"
 
-    tables = F.expr(f"array({', '.join(map(table, range(_FOLDS + 1)))})").alias("tables")
+    figures = {"toxic": ("words", 1), "clean": ("words", 0), "texts": ("texts", 1)}
+    counts = tables.save(
+        examples.mapInArrow(_count_stems, "stem string, words long, texts long, fold long, label long")
+        .groupBy("stem")
+        .agg(*(F.expr(per_lexicon(*counted)).alias(name) for name, counted in figures.items()))
+    )
+    stems = counts.select("stem", F.posexplode(F.arrays_zip(*figures))).selectExpr(
+        "stem", "pos AS left_out", "col.*"
+    )
+    # Every word that has a stem has exactly one of the shortest length.
+    totals = (
+        stems.where(F.length("stem") == SHORTEST_STEM)
+        .groupBy("left_out")
+        .agg(F.sum("toxic").alias("all_toxic"), F.sum("clean").alias("all_clean"))
+    )
     weight = "ln((toxic + 0.5D) * (other_clean + 0.5D) / (clean + 0.5D) / (other_toxic + 0.5D))"
     telling = (
-        counts.groupBy("stem")
-        .agg(tables)
-        .select("stem", F.inline("tables"))
+        stems.where(F.col("texts") >= _MIN_TEXTS)
+        .join(F.broadcast(totals), "left_out")
+        .selectExpr("*", "all_toxic - toxic AS other_toxic", "all_clean - clean AS other_clean")
         .withColumns({"weight": F.expr(weight), "evidence": _g_statistic()})
         .where((F.col("weight") >= _MIN_WEIGHT) & (F.col("evidence") >= _MIN_EVIDENCE))
     )
@@ -151,9 +169,11 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folds, labels = arrays.numbers(batch, "fold", "label")
         for fold, label in product(range(_FOLDS), (0, 1)):
             texts = batch["text"].filter((folds == fold) & (labels == label))
-            for stems, counts in stem_frequencies(texts):
-                fold_of, label_of = (np.full(len(stems), value, np.int32) for value in (fold, label))
-                yield pa.record_batch({"stem": stems, "fold": fold_of, "label": label_of, "texts": counts})
+            for counts in stem_frequencies(texts):
+                rows = len(counts["stem"])
+                yield pa.record_batch(
+                    counts | {"fold": np.full(rows, fold), "label": np.full(rows, label)}
+                )
 
 
 def _features(lexicons: list[Lexicon], choice: Column) -> Column:

@@ -40,7 +40,7 @@ SECOND_PERSON = (
 # Characters that are typed in place of letters to get past filters.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"}
 
-_SHORTEST_STEM, _LONGEST_STEM = 3, 8
+SHORTEST_STEM, LONGEST_STEM = 3, 8
 # A stem with this weight multiplies the odds of toxicity by about 50.
 _STRONG_WEIGHT = 4.0
 
@@ -76,14 +76,23 @@ class Words:
     def stems(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length of stem: the length, the words that have one, and its hash in each."""
         words, hashes = np.arange(len(self._starts)), np.zeros(len(self._starts), np.uint64)
-        for length in range(1, _LONGEST_STEM + 1):
+        for length in range(1, LONGEST_STEM + 1):
             is_long_enough = self._lengths[words] >= length - 1
             words = words[is_long_enough]
             latest = self._plain[self._starts[words] + (length - 1)]
             hashes = (hashes[is_long_enough] + latest) * arrays.GOLDEN
-            if length >= _SHORTEST_STEM:
+            if length >= SHORTEST_STEM:
                 yield length, words, hashes
 
+    def is_first_use(self) -> np.ndarray:
+        """Whether each word is new to its text, going by a hash of its pairs of letters."""
+        pairs = arrays.mix(self._plain[:-1].astype(np.uint64) << np.uint64(32) | self._plain[1:])
+        so_far = np.cumsum(pairs)
+        hashes = so_far[self._starts + self._lengths - 1] - so_far[self._starts - 1]
+        is_first = np.zeros(len(hashes), bool)
+        is_first[np.unique(hashes + self.owner.view(np.uint64), return_index=True)[1]] = True
+        return is_first
+
     def spell(self, words: np.ndarray, length: int) -> np.ndarray:
         """The stems of this length of some words, as strings."""
         return self._plain[self._starts[words, None] + np.arange(length)].view(f"U{length}").ravel()
@@ -102,7 +111,7 @@ class Featuriser:
 
     def __init__(self, lexicon: Lexicon) -> None:
         insults, second_person = (
-            {f"{word} "[:_LONGEST_STEM] for word in words} for words in (INSULTS, SECOND_PERSON)
+            {f"{word} "[:LONGEST_STEM] for word in words} for words in (INSULTS, SECOND_PERSON)
         )
         stems = sorted({*lexicon, *insults, *second_person}, key=_stem_hash)
         self._hashes = np.array([_stem_hash(stem) for stem in stems], np.uint64)
@@ -159,15 +168,24 @@ class Featuriser:
         return values
 
 
-def stem_frequencies(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stems with the number of texts that hold them, in parts that have to be added up."""
+def stem_frequencies(texts: pa.Array) -> Iterator[dict[str, np.ndarray]]:
+    """Each `stem` with the `texts` that hold it and their different `words` that begin with it.
+
+    The counts come in parts that have to be added up.
+    """
     for part in arrays.text_slices(texts):
         words = Words(texts[part])
+        is_counted = words.is_first_use()
         for length, having, hashes in words.stems():
-            order = np.argsort(hashes, kind="stable")
-            once_per_text = order[arrays.runs(hashes[order], words.owner[having[order]])[0]]
-            starts, counts = arrays.runs(hashes[once_per_text])
-            yield words.spell(having[once_per_text[starts]], length), counts
+            counted = np.flatnonzero(is_counted[having])
+            order = counted[np.argsort(hashes[counted], kind="stable")]
+            starts, counts = arrays.runs(hashes[order])
+            text_starts = arrays.runs(hashes[order], words.owner[having[order]])[0]
+            yield {
+                "stem": words.spell(having[order[starts]], length),
+                "words": counts,
+                "texts": np.diff(np.searchsorted(text_starts, starts), append=len(text_starts)),
+            }
 
 
 def _nearness(words: np.ndarray, marks: np.ndarray, owner: np.ndarray) -> np.ndarray:
