@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
+from watchlake.operators import overlap
 from watchlake.operators.graph import connected_components, page_rank
 from watchlake.operators.itemsets import frequent_itemsets
 from watchlake.operators.minhash import nearest_sets
-from watchlake.operators.overlap import overlapping_sets
-from watchlake.operators.ranking import values_at_ranks, with_position
+from watchlake.operators.overlap import most_similar_sets, overlapping_sets
+from watchlake.operators.ranking import top_k, values_at_ranks, with_position
 from watchlake.operators.rows import repeat_rows
 
 
@@ -50,6 +51,33 @@ def test_overlap_join_finds_exactly_the_pairs_that_share_enough(spark, min_share
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("everywhere", [1, 5])
+def test_most_similar_sets_equal_brute_force(spark, everywhere):
+    sets = _random_sets(600, 300, everywhere)
+    expected = []
+    for name, own in sets.items():
+        shares = ((other, len(own & members)) for other, members in sets.items() if other != name)
+        scored = [(other, n, n / len(own | sets[other])) for other, n in shares if n >= 3]
+        best = sorted(scored, key=lambda row: (-row[2], row[0]))[:4]
+        expected += [(name, place, *row) for place, row in enumerate(best, start=1)]
+    assert_same_rows(rows_of(most_similar_sets(_memberships(spark, sets), 4, 3)), expected)
+
+
+def test_members_of_every_set_add_only_linearly_many_candidates(spark, monkeypatch):
+    candidates = []
+
+    def counting_top_k(rows, keys, *arguments):
+        if keys == ["set_a"]:
+            candidates.append(rows.count())
+        return top_k(rows, keys, *arguments)
+
+    monkeypatch.setattr(overlap, "top_k", counting_top_k)
+    for count in (1_000, 4_000):
+        sets = {name: own | set("abcde") for name, own in _random_sets(count, count, 0).items()}
+        most_similar_sets(_memberships(spark, sets), 10, 3)
+    assert 10_000 < candidates[0] < candidates[1] < 4.5 * candidates[0]
+
+
 def test_frequent_itemsets_are_all_subsets_that_are_common_enough(spark):
     baskets = _random_sets(120, 10, everywhere=2)
     counts = Counter(
@@ -64,8 +92,7 @@ def test_frequent_itemsets_are_all_subsets_that_are_common_enough(spark):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("max_inline", [2_048, 5])
-def test_nearest_sets_are_near_and_their_figures_exact(spark, max_inline):
+def test_nearest_sets_are_near_and_their_figures_exact(spark):
     sets = _random_sets(200, 30, everywhere=1) | {f"twin{n}": {"a", "b", "c"} for n in range(100)}
     sets["loner"] = {"x", "y", "z"}
     eligible = {name: members for name, members in sets.items() if len(members) >= 3}
@@ -73,7 +100,7 @@ def test_nearest_sets_are_near_and_their_figures_exact(spark, max_inline):
     def jaccard(a, b):
         return len(eligible[a] & eligible[b]) / len(eligible[a] | eligible[b])
 
-    found = nearest_sets(_memberships(spark, sets), 3, max_inline).collect()
+    found = nearest_sets(_memberships(spark, sets), 3).collect()
     assert sorted(row.set_id for row in found) == sorted(set(eligible) - {"loner"})
     near = 0
     for name, partner, shared, similarity in found:

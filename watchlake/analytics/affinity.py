@@ -12,8 +12,7 @@ from watchlake.functions.numbers import reaches_share
 from watchlake.operators.graph import connected_components, page_rank
 from watchlake.operators.itemsets import frequent_itemsets
 from watchlake.operators.minhash import nearest_sets
-from watchlake.operators.overlap import overlapping_sets
-from watchlake.operators.ranking import top_k
+from watchlake.operators.overlap import most_similar_sets
 from watchlake.operators.rows import with_group_figures
 from watchlake.operators.sequences import with_previous
 from watchlake.sources.scratch import materialize
@@ -42,12 +41,7 @@ def title_moves(events: DataFrame) -> DataFrame:
 def related_titles(events: DataFrame, titles: int = 10, min_shared: int = 3) -> DataFrame:
     """For each title, those whose audiences are most like its own, by exact Jaccard index."""
     audiences = viewings(events).selectExpr("content_id AS set_id", "user_id AS member")
-    pairs = overlapping_sets(audiences, min_shared).selectExpr(
-        "stack(2, set_a, set_b, set_b, set_a) AS (content_id, related_id)",
-        "shared AS shared_viewers",
-        "shared / (size_a + size_b - shared) AS jaccard",
-    )
-    return top_k(pairs, ["content_id"], [F.desc("jaccard"), "related_id"], titles).select(
+    return most_similar_sets(audiences, titles, min_shared).toDF(
         "content_id", "place", "related_id", "shared_viewers", "jaccard"
     )
 

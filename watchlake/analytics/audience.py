@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from watchlake.functions.dates import WEEK_DAYS, week_start
 from watchlake.functions.events import has_user, is_play, is_viewing
 from watchlake.functions.numbers import is_finite, sum_if, uniform_hash
+from watchlake.operators.overlap import overlapping_sets
 from watchlake.operators.ranking import commonest, with_position
-from watchlake.sources.scratch import checkpoint
 
 MONTH_DAYS = 30
 
@@ -151,35 +151,13 @@ def cube(events: DataFrame) -> DataFrame:
 def device_overlap(events: DataFrame) -> DataFrame:
     """The users that each two device types have in common.
 
-    Users with the same combination of devices are counted together first, so pairs are formed per
-    combination rather than per user. A combination is never longer than the root of twice the
-    result's size, since each of its pairs is a row of the result.
+    Device is free text, so one account may have very many; its pairs are formed in tiles.
     """
-    combinations = checkpoint(
-        events.where(has_user())
-        .select("user_id", "device")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("device")).alias("devices"))
-        .groupBy("devices")
-        .agg(F.count("*").alias("users"))
-    )
-    members = combinations.selectExpr("*", "posexplode(devices) AS (index, device_a)")
-    audiences = members.groupBy("device_a").agg(F.sum("users").alias("users_a"))
+    usage = events.where(has_user()).selectExpr("device AS set_id", "user_id AS member").distinct()
     return (
-        members.withColumn("device_b", F.expr("explode(slice(devices, index + 2, size(devices)))"))
-        .groupBy("device_a", "device_b")
-        .agg(F.sum("users").alias("shared_users"))
-        .join(audiences, "device_a")
-        .join(audiences.toDF("device_b", "users_b"), "device_b")
-        .selectExpr(
-            "device_a",
-            "device_b",
-            "users_a",
-            "users_b",
-            "shared_users",
-            "shared_users / (users_a + users_b - shared_users) AS jaccard",
-        )
+        overlapping_sets(usage, min_shared=1)
+        .toDF("device_a", "device_b", "users_a", "users_b", "shared_users")
+        .withColumn("jaccard", F.expr("shared_users / (users_a + users_b - shared_users)"))
     )
 
 

@@ -12,29 +12,33 @@ from watchlake.functions.dates import WEEK_DAYS
 from watchlake.functions.events import has_user
 from watchlake.sources.scratch import materialize
 
-# Features look back no further than this, so they mean the same on every snapshot date.
-_LOOK_BACK_DAYS = 42
-_TRAINING_SNAPSHOTS = 3
+# Every past day counts, each half as much as the day this long after it. The features thereby
+# mean nearly the same on every snapshot date.
+_HALF_LIFE_DAYS = 21
 
 _FEATURES = {
     "absence": "log1p(days_away)",
-    "tenure": "log1p(days_known)",
+    "tenure": f"pow(0.5D, days_known / {_HALF_LIFE_DAYS})",
     "last_week": "log1p(days_in_week)",
     "last_fortnight": "log1p(days_in_fortnight)",
     "frequency": "log1p(active_days)",
     "volume": "log1p(events)",
-    "missed_visits": "log1p(days_away * active_days / (days_known - days_away + 7))",
+    "missed_visits": "log1p(days_away * all_days / (days_known - days_away + 7))",
 }
 
 
-def predict_churn(events: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
+def predict_churn(
+    events: DataFrame, cutoff: date, horizon_days: int = 14, training_snapshots: int = 3
+) -> DataFrame:
     """For each user seen by `cutoff`, the probability of no event in the days after, and the truth.
 
-    A logistic regression is fitted to earlier snapshots, whose outcomes were known by the cutoff.
+    A logistic regression is fitted to `training_snapshots` earlier dates, a week apart, whose
+    outcomes were known by the cutoff. That bounds the labelled rows to so many for each user; the
+    features of each cover the user's whole history.
     """
     earlier = [
         cutoff - timedelta(days=horizon_days + WEEK_DAYS * weeks)
-        for weeks in range(_TRAINING_SNAPSHOTS)
+        for weeks in range(training_snapshots)
     ]
     snapshots = materialize(_snapshots(events, [cutoff, *earlier], horizon_days))
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(snapshots)
@@ -53,7 +57,7 @@ def predict_churn(events: DataFrame, cutoff: date, horizon_days: int = 14) -> Da
 
 def _snapshots(events: DataFrame, dates: Sequence[date], horizon_days: int) -> DataFrame:
     """For each date `as_of` and user seen by then: the features up to it, the outcome after it."""
-    recent = f"age BETWEEN 0 AND {_LOOK_BACK_DAYS - 1}"
+    weight = f"if(age >= 0, pow(0.5D, age / {_HALF_LIFE_DAYS}), 0)"
     return (
         events.where(has_user() & (F.col("activity_date") <= max(dates) + timedelta(horizon_days)))
         .groupBy("user_id", "activity_date")
@@ -62,12 +66,13 @@ def _snapshots(events: DataFrame, dates: Sequence[date], horizon_days: int) -> D
         .withColumn("age", F.datediff("as_of", "activity_date"))
         .groupBy("user_id", "as_of")
         .agg(
-            F.expr(f"least(min(if(age >= 0, age, NULL)), {_LOOK_BACK_DAYS}) AS days_away"),
-            F.expr(f"least(max(age), {_LOOK_BACK_DAYS}) AS days_known"),
+            F.expr("min(if(age >= 0, age, NULL)) AS days_away"),
+            F.expr("max(age) AS days_known"),
             F.expr("count_if(age BETWEEN 0 AND 6) AS days_in_week"),
             F.expr("count_if(age BETWEEN 0 AND 13) AS days_in_fortnight"),
-            F.expr(f"count_if({recent}) AS active_days"),
-            F.expr(f"sum(if({recent}, events, 0)) AS events"),
+            F.expr("count_if(age >= 0) AS all_days"),
+            F.expr(f"sum({weight}) AS active_days"),
+            F.expr(f"sum({weight} * events) AS events"),
             F.expr(f"count_if(age BETWEEN -{horizon_days} AND -1) = 0 AS churned"),
         )
         .where("days_known >= 0")

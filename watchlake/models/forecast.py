@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from watchlake.sources.scratch import checkpoint
 
-_PATTERN_WEEKS = 8
-_LEVEL_WEEKS = 4
+# The weight of the cutoff date in a median. Weights are whole numbers, and never less than 1.
+_FULL_WEIGHT = 2**32
 
 
-def forecast_users(events: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
+def forecast_users(
+    events: DataFrame,
+    cutoff: date,
+    horizon_days: int = 14,
+    pattern_half_life: int = 42,
+    level_half_life: int = 10,
+) -> DataFrame:
     """Forecast and actual users, per region seen by `cutoff`, for each of the days after it.
 
     All regions share the pattern, since a small one has too few users to show its own. Pattern
-    and level are medians, which an outage or a spike does not move.
+    and level are medians, which an outage or a spike does not move. Both cover the whole history,
+    in which a day's weight halves with every half-life, in days, of its age.
     """
     last_day = cutoff + timedelta(horizon_days)
     daily = checkpoint(
@@ -25,26 +32,21 @@ def forecast_users(events: DataFrame, cutoff: date, horizon_days: int = 14) -> D
     )
     past = daily.where(F.col("activity_date") <= cutoff)
     pattern = (
-        past.where(F.col("activity_date") > cutoff - timedelta(weeks=_PATTERN_WEEKS))
-        .groupBy("activity_date")
+        past.groupBy("activity_date")
         .agg(F.sum("users").alias("users"))
         .groupBy(F.dayofweek("activity_date").alias("weekday"))
-        .agg(F.median("users").alias("usual"))
+        .agg(_recent_median(F.col("users"), cutoff, pattern_half_life).alias("usual"))
     )
-    level_start = cutoff - timedelta(weeks=_LEVEL_WEEKS) + timedelta(1)
     days = (
         past.groupBy("region")
-        .agg(F.greatest(F.min("activity_date"), F.lit(level_start)).alias("first_day"))
+        .agg(F.min("activity_date").alias("first_day"))
         .withColumn("activity_date", F.explode(F.sequence("first_day", F.lit(last_day))))
         .join(daily, ["region", "activity_date"], "left")
         .join(pattern, F.dayofweek("activity_date") == F.col("weekday"), "left")
         .withColumns({"users": F.zeroifnull("users"), "usual": _usual_or_average(pattern)})
     )
-    levels = (
-        days.where(F.col("activity_date") <= cutoff)
-        .groupBy("region")
-        .agg(F.median(F.try_divide("users", "usual")).alias("level"))
-    )
+    level = _recent_median(F.try_divide("users", "usual"), cutoff, level_half_life)
+    levels = days.where(F.col("activity_date") <= cutoff).groupBy("region").agg(level.alias("level"))
     return (
         days.where(F.col("activity_date") > cutoff)
         .join(levels, "region")
@@ -57,6 +59,12 @@ def forecast_users(events: DataFrame, cutoff: date, horizon_days: int = 14) -> D
     )
 
 
+def _recent_median(value: Column, cutoff: date, half_life: int) -> Column:
+    age = F.datediff(F.lit(cutoff), "activity_date")
+    weight = F.floor(F.pow(0.5, age / half_life) * _FULL_WEIGHT) + 1
+    return F.percentile(value, 0.5, weight)
+
+
 def _usual_or_average(pattern: DataFrame) -> Column:
     """A weekday that the history does not cover is taken to be an average one."""
     return F.coalesce("usual", pattern.agg(F.avg("usual")).scalar())

@@ -1,95 +1,64 @@
-"""Recommending titles that lie close to a user's own in the graph of consecutive plays.
+"""Recommending titles by matrix factorisation of who played what.
 
-Every step is linear in the plays: no user is scored against the whole catalogue, and no user's
-titles are paired with each other.
+The model is ALS for implicit feedback (Hu, Koren and Volinsky, 2008). It learns from every
+viewing, in time that is linear in their number, and no user's titles are paired with each other.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.analytics.affinity import title_moves, viewings
+from watchlake.analytics.affinity import viewings
 from watchlake.operators.ranking import top_k, with_position
-from watchlake.operators.rows import repeat_rows, spread, union_all
-from watchlake.sources.scratch import checkpoint, materialize
+from watchlake.operators.rows import join_null_safe, union_all
+from watchlake.session import task_count
+from watchlake.sources.parquet_table import partition_values
+from watchlake.sources.scratch import materialize
 
-# The size of the model: how many related titles each title keeps.
-_NEIGHBOURS = 20
-# Moves added to every title's total, so that a few chance moves do not look like a habit.
-_SHRINKAGE = 5
-# One step finds the next episode, two steps find the genre; the second predicts more plays.
-_TWO_STEP_WEIGHT = 0.75
-# Scores are added up as whole numbers of this unit, so the order of summation decides no tie.
-_SCORE_UNIT = 1e-12
-# The score of the most viewed title. Popularity only fills up short lists and settles near ties.
-_POPULARITY_WEIGHT = 1e-4
+# Users are served in classes whose lists of best titles differ in length by this factor.
+_LIST_GROWTH = 8
 
 
-def recommend(events: DataFrame, cutoff: date, titles: int = 10) -> DataFrame:
-    """For each user with a play by `cutoff`, the best titles that they had not played by then."""
-    training = events.where(F.col("activity_date") <= cutoff)
-    seen = materialize(viewings(training))
-    related = materialize(_related_titles(training))
-    by_taste = (
-        spread(seen, "user_id", "content_id")
-        .join(related, F.col("content_id") == F.col("source"))
-        .selectExpr("user_id", "target AS content_id", "points")
-    )
-    unseen = (
-        union_all([by_taste, _popular_titles(seen, titles), seen])
-        .groupBy("user_id", "content_id")
-        .agg(F.sum("points").alias("points"), F.bool_or(F.isnull("points")).alias("is_seen"))
-        .where("NOT is_seen")
-    )
-    return top_k(unseen, ["user_id"], [F.desc("points"), "content_id"], titles).select(
-        "user_id", "place", "content_id", (F.col("points") * _SCORE_UNIT).alias("score")
-    )
+def recommend(
+    events: DataFrame, cutoff: date, titles: int = 10, rank: int = 10, iterations: int = 8
+) -> DataFrame:
+    """For each user with a play by `cutoff`, the best titles that they had not played by then.
 
-
-def _related_titles(events: DataFrame) -> DataFrame:
-    """(source, target, points): the chance that a short walk along moves leads to the target."""
-    links = materialize(
-        title_moves(events)
-        .where("source IS NOT NULL")
-        .selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    totals = links.groupBy("source").agg((F.sum("weight") + _SHRINKAGE).alias("total"))
-    steps = checkpoint(
-        _strongest(links, "weight")
-        .join(totals, "source")
-        .selectExpr("source", "target", "weight / total AS chance")
+    `rank` is the number of latent tastes that describe a user or a title.
+    """
+    seen = materialize(viewings(events.where(F.col("activity_date") <= cutoff)))
+    if seen.isEmpty():
+        return seen.selectExpr("user_id", "0 AS place", "content_id", "0D AS score")
+    users, items = _numbered(seen, "user_id", "user"), _numbered(seen, "content_id", "item")
+    ratings = materialize(
+        seen.join(users, "user_id").join(items, "content_id").selectExpr("user", "item", "1 AS rating")
     )
-    one_step = steps.select("source", "target", _points(F.col("chance") * (1 - _TWO_STEP_WEIGHT)))
-    two_steps = (
-        steps.toDF("source", "via", "first")
-        .join(steps.toDF("via", "target", "second"), "via")
-        .where("source != target")
-        .select("source", "target", _points(F.expr("first * second") * _TWO_STEP_WEIGHT))
+    learner = ALS(rank=rank, maxIter=iterations, regParam=0.05, implicitPrefs=True, seed=0)
+    model = learner.setNumBlocks(task_count(events.sparkSession)).fit(ratings)
+    unseen = join_null_safe(_best_items(model, users, titles), ratings, ["user", "item"], "left_anti")
+    return (
+        materialize(top_k(unseen, ["user"], [F.desc("score"), "item"], titles))
+        .join(users, "user")
+        .join(items, "item")
+        .select("user_id", "place", "content_id", "score")
     )
-    walks = one_step.unionByName(two_steps).groupBy("source", "target")
-    return _strongest(walks.agg(F.sum("points").alias("points")), "points")
-
-
-def _strongest(links: DataFrame, strength: str) -> DataFrame:
-    return top_k(links, ["source"], [F.desc(strength), "target"], _NEIGHBOURS).drop("place")
 
 
-def _points(score: Column) -> Column:
-    return F.floor(score / _SCORE_UNIT).alias("points")
+def _numbered(seen: DataFrame, column: str, number: str) -> DataFrame:
+    """Each value of a column with its `viewings` and, in order, the integer that ALS knows it by."""
+    values = seen.groupBy(column).agg(F.count("*").alias("viewings"))
+    positions = with_position(values, [column])
+    return materialize(positions.selectExpr(column, "viewings", f"int(position) AS {number}"))
 
 
-def _popular_titles(seen: DataFrame, titles: int) -> DataFrame:
-    """For each user, enough of the most viewed titles that `titles` unseen ones are among them."""
-    audiences = seen.groupBy("content_id").agg(F.count("*").alias("viewers"))
-    chart = with_position(audiences, [F.desc("viewers"), "content_id"]).selectExpr(
-        "content_id", "position + 1 AS chart_place"
-    )
-    histories = seen.groupBy("user_id").agg(F.count("*").alias("played"))
-    return (
-        repeat_rows(histories, F.col("played") + titles, "chart_place")
-        .join(chart, "chart_place")
-        .select("user_id", "content_id", _points(_POPULARITY_WEIGHT / F.col("chart_place")))
+def _best_items(model: ALSModel, users: DataFrame, titles: int) -> DataFrame:
+    """(user, item, score): enough of each user's best items that `titles` unseen are among them."""
+    steps = F.ceil(F.log(float(_LIST_GROWTH), F.col("viewings") + titles + 0.5))
+    sized = users.withColumn("length", F.pow(_LIST_GROWTH, steps).cast("int"))
+    lists = union_all(
+        model.recommendForUserSubset(sized.where(f"length = {length}"), int(length))
+        for length in partition_values(sized, "length")
     )
+    return lists.select("user", F.inline("recommendations")).selectExpr("user", "item", "double(rating) AS score")

@@ -2,24 +2,21 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.rows import with_group_figures
-from watchlake.session import task_count
-from watchlake.sources.scratch import checkpoint, materialize
+from watchlake.operators.ranking import top_k, with_position
+from watchlake.operators.rows import spread, with_group_figures
+from watchlake.sources.scratch import materialize
 
 # Order number i sorts by the MinHash values i + offset. All differences between the offsets are
 # distinct, so no two orders have more than one value in common.
 _HASH_OFFSETS = (0, 1, 3, 7, 12)
-_SORT_KEY = ("order_no", *(f"key_{offset}" for offset in _HASH_OFFSETS), "size", "set_id")
-_MIN_ORDERS = 32
-_NEIGHBOURS = 4
-# Sets on either side of the cut between two stretches are not compared in that order.
-_MIN_STRETCH = 10_000
 
 
-def nearest_sets(memberships: DataFrame, min_size: int = 1, max_inline: int = 2_048) -> DataFrame:
+def nearest_sets(
+    memberships: DataFrame, min_size: int = 1, threshold: float = 0.3, recall: float = 0.95
+) -> DataFrame:
     """(set_id, partner, shared, jaccard): a very similar set for each, from (set_id, member).
 
     The sets are sorted in several MinHash orders, in which similar sets tend to be adjacent, and
@@ -27,92 +24,61 @@ def nearest_sets(memberships: DataFrame, min_size: int = 1, max_inline: int = 2_
     with hash buckets, a million near-identical sets cost no more than any other million. Only the
     choice of partner is approximate; the figures for a pair are exact.
 
-    Memberships must be distinct. Sets of up to `max_inline` members travel with their members.
-    Larger ones are never gathered in one row; their overlaps are counted by a join.
+    The effort follows from the goal. There are enough orders for two sets of similarity
+    `threshold` to agree in the first two values of one with probability `recall`. Sets that agree
+    in one value more are fewer by about that similarity, so a set looks at 1 / `threshold` others
+    on either side. Memberships must be distinct; no set's members are gathered in one row.
     """
+    orders = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**2)))
     sized = with_group_figures(memberships, ["set_id"], F.count("*").alias("size"))
     eligible = materialize(sized.where(F.col("size") >= min_size))
-    orders = max(_MIN_ORDERS, 2 * math.ceil(math.log2(eligible.count() + 1)))
-    signed = materialize(_signatures(eligible, orders, max_inline))
-
-    pairs = _neighbours(_sorted_stretches(signed, orders))
-    uncounted = F.when(F.isnull("shared"), F.col("partner"))
-    contenders = checkpoint(_best_partners(pairs, uncounted))
-    counted = _count_shared(contenders.where("shared IS NULL"), eligible)
-    return _best_partners(contenders.where("shared > 0").unionByName(counted)).select(
-        "set_id", "partner", "shared", _jaccard().alias("jaccard")
+    pairs = _neighbours(_in_orders(eligible, orders), math.ceil(1 / threshold))
+    both_ways = _count_shared(pairs, eligible).selectExpr(
+        "stack(2, smaller, larger, larger, smaller) AS (set_id, partner)",
+        "shared",
+        "shared / (sizes - shared) AS jaccard",
     )
+    return top_k(both_ways, ["set_id"], [F.desc("jaccard"), "partner"], 1).drop("place")
 
 
-def _signatures(eligible: DataFrame, orders: int, max_inline: int) -> DataFrame:
-    """One row per set, with its MinHash values and, if it is small, its members' 64-bit hashes."""
-    minimums = ", ".join(f"min(hash({seed}, code))" for seed in range(orders))
-    return (
+def _in_orders(eligible: DataFrame, orders: int) -> DataFrame:
+    """Every set once per order, numbered through all orders, so no neighbour is lost at a cut."""
+    minimums = ", ".join(f"min(hash({seed}, code))" for seed in range(orders + _HASH_OFFSETS[-1]))
+    keys = {f"key_{offset}": F.expr(f"signature[order_no + {offset}]") for offset in _HASH_OFFSETS}
+    placed = (
         eligible.withColumn("code", F.xxhash64("member"))
         .groupBy("set_id", "size")
-        .agg(
-            F.expr(f"array({minimums}) AS signature"),
-            F.expr(f"collect_list(if(size <= {max_inline}, code, NULL)) AS codes"),
-        )
-        .withColumn("codes", F.expr("if(size(codes) = size, codes, NULL)"))
-    )
-
-
-def _sorted_stretches(signed: DataFrame, orders: int) -> DataFrame:
-    """Every set once per order, in evenly sized stretches of the sorted list, one for each task."""
-    keys = [
-        f"signature[(order_no + {offset}) % {orders}] AS key_{offset}" for offset in _HASH_OFFSETS
-    ]
-    placed = signed.selectExpr("*", f"explode(sequence(0, {orders - 1})) AS order_no")
-    stretches = min(task_count(signed.sparkSession), 1 + signed.count() * orders // _MIN_STRETCH)
-    return (
-        placed.selectExpr("* EXCEPT (signature)", *keys)
-        .repartitionByRange(stretches, *_SORT_KEY)
-        .withColumn("stretch", F.spark_partition_id())
-        .repartitionById(stretches, "stretch")
+        .agg(F.expr(f"array({minimums}) AS signature"))
+        .withColumn("order_no", F.expr(f"explode(sequence(0, {orders - 1}))"))
+        .withColumns(keys)
+        .drop("signature")
     )
+    numbered = with_position(placed, ["order_no", *keys, "size", "set_id"])
+    return numbered.select("position", F.struct("size", "set_id").alias("this"))
 
 
-def _neighbours(stretches: DataFrame) -> DataFrame:
-    """Adjacent sets, in both directions. `shared` is null where one of the two is not inline."""
-    in_stretch = Window.partitionBy("stretch").orderBy(*_SORT_KEY)
-    this = F.struct("set_id", "size", "codes")
-    before = F.array(*(F.lag(this, step + 1).over(in_stretch) for step in range(_NEIGHBOURS)))
-    both_ways = """stack(2, set_id, size, other.set_id, other.size,
-                            other.set_id, other.size, set_id, size)"""
-    return (
-        stretches.select("set_id", "size", "codes", before.alias("before"))
-        .withColumn("other", F.explode("before"))
-        .where("other.set_id != set_id")
-        .withColumn("shared", F.expr("bigint(array_size(array_intersect(codes, other.codes)))"))
-        .selectExpr(f"{both_ways} AS (set_id, size, partner, partner_size)", "shared")
+def _neighbours(ordered: DataFrame, reach: int) -> DataFrame:
+    """(smaller, larger, sizes): the distinct pairs of sets at most `reach` positions apart."""
+    others = ordered.selectExpr(
+        f"explode(sequence(position + 1, position + {reach})) AS position", "this AS other"
     )
-
-
-def _best_partners(pairs: DataFrame, *kept_apart: Column) -> DataFrame:
-    """The most similar partner of each set, or of each set and value of `kept_apart`."""
-    best = F.max(F.struct(_jaccard(), "partner", "partner_size", "shared")).alias("best")
-    return (
-        pairs.groupBy("set_id", "size", *kept_apart)
-        .agg(best)
-        .select("set_id", "size", "best.partner", "best.partner_size", "best.shared")
+    pairs = (
+        ordered.join(others, "position")
+        .where("this != other")
+        .selectExpr(
+            "least(this, other).set_id AS smaller",
+            "greatest(this, other).set_id AS larger",
+            "this.size + other.size AS sizes",
+        )
     )
+    return spread(pairs, "smaller", "larger").distinct()
 
 
 def _count_shared(pairs: DataFrame, eligible: DataFrame) -> DataFrame:
     """Look the members of each pair's smaller set up in the larger one."""
-    sides = pairs.selectExpr(
-        "* EXCEPT (shared)",
-        "if(size <= partner_size, set_id, partner) AS smaller",
-        "if(size <= partner_size, partner, set_id) AS larger",
-    )
     return (
-        sides.join(eligible.selectExpr("set_id AS smaller", "member"), "smaller")
+        pairs.join(eligible.selectExpr("set_id AS smaller", "member"), "smaller")
         .join(eligible.selectExpr("set_id AS larger", "member"), ["larger", "member"], "left_semi")
-        .groupBy("set_id", "size", "partner", "partner_size")
+        .groupBy("smaller", "larger", "sizes")
         .agg(F.count("*").alias("shared"))
     )
-
-
-def _jaccard() -> Column:
-    return F.expr("shared / (size + partner_size - shared)")

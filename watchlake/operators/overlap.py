@@ -1,4 +1,4 @@
-"""An exact overlap join: which sets share at least so many members, and how many."""
+"""Exact overlap joins: which sets share at least so many members, and which share the most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,37 @@ from watchlake.operators.rows import spread, with_group_figures
 from watchlake.sources.scratch import materialize
 
 _SETS_PER_TILE = 256
+# The heavy members of a set are the bits of one long.
+_MASK_BITS = 62
+
+
+def most_similar_sets(memberships: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """(set_a, place, set_b, shared, jaccard): each set's `k` best of those that share enough.
+
+    A few *heavy* members may be in nearly all sets and would pair them all. Sets are therefore
+    paired through their other members only, and grouped by the heavy ones they have. Among the
+    sets of one group that share nothing else with a set, the smallest are the most similar, so
+    only those are added. The result is exact; ties go to the lesser `set_b`.
+    """
+    memberships = materialize(memberships)
+    heavy = _heavy_members(memberships, k)
+    sets = materialize(_sizes_and_masks(memberships, heavy))
+    light = memberships.where(~F.col("member").isin(heavy))
+    pairs = overlapping_sets(light, max(1, min_shared - len(heavy))).selectExpr(
+        "stack(2, set_a, set_b, set_b, set_a) AS (set_a, set_b)", "shared"
+    )
+    if len(heavy) >= min_shared:
+        pairs = pairs.unionByName(_smallest_of_groups(sets, k, min_shared))
+        pairs = pairs.groupBy("set_a", "set_b").agg(F.max("shared").alias("shared"))
+    for side in "ab":
+        pairs = pairs.join(sets.toDF(f"set_{side}", f"size_{side}", f"mask_{side}"), f"set_{side}")
+    scored = (
+        pairs.withColumn("shared", F.expr("shared + bit_count(mask_a & mask_b)"))
+        .where(F.col("shared") >= min_shared)
+        .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
+    )
+    best = top_k(scored, ["set_a"], [F.desc("jaccard"), "set_b"], k)
+    return best.select("set_a", "place", "set_b", "shared", "jaccard")
 
 
 def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
@@ -19,6 +50,12 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     the least busy one. Deferred members are then only looked up for the pairs that have met.
     """
     weighted = materialize(with_group_figures(memberships, ["member"], F.count("*").alias("load")))
+    if min_shared == 1:
+        sizes = weighted.groupBy("set_id").count()
+        pairs = _count_meetings(weighted).withColumnRenamed("met", "shared")
+        for side in "ab":
+            pairs = pairs.join(sizes.toDF(f"set_{side}", f"size_{side}"), f"set_{side}")
+        return pairs.select("set_a", "set_b", "size_a", "size_b", "shared")
     sets = materialize(_sizes_and_deferred_members(weighted, min_shared - 1))
     prefixes = (
         weighted.join(sets, "set_id")
@@ -32,6 +69,59 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     return _add_deferred_members(pairs, weighted).where(F.col("shared") >= min_shared)
 
 
+def _heavy_members(memberships: DataFrame, k: int) -> list:
+    """As many of the busiest members as leaves the fewest candidate pairs."""
+    loads = memberships.groupBy("member").agg(F.count("*").alias("load"))
+    busiest = loads.orderBy(F.desc("load"), "member").take(_MASK_BITS)
+    members = [row.member for row in busiest]
+    choices = (
+        _sizes_and_masks(memberships, members)
+        .withColumn("heavy", F.expr(f"explode(sequence(0, {len(members)}))"))
+        .groupBy("heavy")
+        .agg(F.count("*"), F.expr("count(DISTINCT mask & (shiftleft(1L, heavy) - 1))"))
+        .collect()
+    )
+    costs = [
+        (sets * groups * (k + 1) + sum(row.load**2 for row in busiest[heavy:]), heavy)
+        for heavy, sets, groups in choices
+    ]
+    return members[: min(costs, default=(0, 0))[1]]
+
+
+def _sizes_and_masks(memberships: DataFrame, heavy: list) -> DataFrame:
+    """(set_id, size, mask), with one bit of the mask for each heavy member."""
+    place = F.array_position(F.lit(heavy), F.col("member")) if heavy else F.lit(0)
+    return (
+        memberships.withColumn("place", place.cast("int"))
+        .groupBy("set_id")
+        .agg(F.count("*").alias("size"), F.expr("bit_or(shiftleft(1L, place)) DIV 2 AS mask"))
+    )
+
+
+def _smallest_of_groups(sets: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Each set with the `k` smallest others of every group that shares enough heavy members."""
+    bits = (
+        sets.selectExpr("mask AS set_id")
+        .distinct()
+        .withColumn("member", F.expr(f"explode(sequence(0, {_MASK_BITS - 1}))"))
+        .where("getbit(set_id, member) = 1")
+    )
+    itself = sets.where(F.bit_count("mask") >= min_shared).selectExpr("mask", "mask AS other")
+    groups = overlapping_sets(bits, min_shared).selectExpr(
+        "stack(2, set_a, set_b, set_b, set_a) AS (mask, other)"
+    )
+    smallest = top_k(sets, ["mask"], ["size", "set_id"], k + 1)
+    partners = groups.unionByName(itself.distinct()).join(
+        smallest.selectExpr("mask AS other", "set_id AS set_b"), "other"
+    )
+    return (
+        spread(sets, "set_id")
+        .join(materialize(partners), "mask")
+        .where("set_id != set_b")
+        .selectExpr("set_id AS set_a", "set_b", "0L AS shared")
+    )
+
+
 def _sizes_and_deferred_members(weighted: DataFrame, defer: int) -> DataFrame:
     """(set_id, size, deferred) for the sets that have more members than they defer."""
     busiest = top_k(weighted, ["set_id"], [F.desc("load"), "member"], defer)

@@ -10,6 +10,7 @@ from watchlake.session import task_count
 
 BROADCAST_ROWS = 500_000
 
+_FEW_COPIES = 8
 _MIN_BLOCK_ROWS = 1_024
 
 
@@ -38,7 +39,7 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A saved table of narrow rows, marked for broadcast only if it has at most `max_rows`."""
+    """Narrow rows that are cheap to count, marked for broadcast only if at most `max_rows`."""
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
@@ -58,18 +59,21 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 def repeat_rows(rows: DataFrame, times: Column, position: str = "position") -> DataFrame:
     """Each row `times` times over, numbered from 1 in the column `position`.
 
-    The copies are made in blocks that are dealt out to tasks first, so one row with a huge count
-    needs neither a huge array nor a single long task.
+    A few copies are made on the spot. More are made in blocks that are dealt out to tasks first,
+    so one row with a huge count needs neither a huge array nor a single long task.
     """
+    counted = rows.withColumn("_times", times.cast("long"))
+    few = counted.where(F.col("_times").between(1, _FEW_COPIES)).withColumn(
+        position, F.expr("explode(sequence(1L, _times))")
+    )
     blocks = (
-        rows.withColumn("_times", times.cast("long"))
-        .where("_times > 0")
+        counted.where(F.col("_times") > _FEW_COPIES)
         .withColumn("_length", F.expr(f"greatest({_MIN_BLOCK_ROWS}, ceil(sqrt(_times)))"))
         .withColumn("_start", F.expr("explode(sequence(1L, _times, _length))"))
     )
     positions = F.expr("explode(sequence(_start, least(_start + _length - 1, _times)))")
     copies = spread(blocks, *rows.columns, "_start").withColumn(position, positions)
-    return copies.drop("_times", "_length", "_start")
+    return few.unionByName(copies.drop("_length", "_start")).drop("_times")
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
