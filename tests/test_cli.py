@@ -1,5 +1,7 @@
 """A lake's life, run from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.made_up import drop_file
@@ -59,6 +61,16 @@ def test_a_named_query_is_shown_or_saved(run, spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "hours")).count() == 24
 
 
+def test_files_are_checked_and_read_by_their_headers(run, lake):
+    drop_file(lake.landing, "good.csv", "u1,play,2025-03-01 10:00:00,tv,EU,1,c1")
+    Path(lake.landing, "short.csv").write_text("user_id,region\nu2,EU\n")
+    with pytest.raises(SystemExit, match="lack columns"):
+        run("headers", lake.root)
+    printed = run("refresh", lake.root, "--only", "bronze", "--by-header")
+    assert "short.csv" in printed and "1 rows" in printed
+    assert printed.splitlines()[-1].startswith("total")
+
+
 def test_the_warehouse_alone_needs_a_warehouse(run, lake):
     with pytest.raises(SystemExit, match="no warehouse"):
         run("refresh", lake.root, "--only", "warehouse")

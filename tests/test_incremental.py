@@ -16,6 +16,8 @@ from watchlake.operators.metrics import (
     WATCH_TIME_PER_CONTENT,
     stack,
 )
+from watchlake.plans import all_time, incremental
+from watchlake.plans.batch_index import index_batches, records_touching
 from watchlake.plans.bronze import ingest_new_files
 from watchlake.plans.content_totals import ContentTotals
 from watchlake.plans.drills import incremental_load_restart
@@ -23,6 +25,7 @@ from watchlake.plans.faults import FailingTable, PlannedFailure, with_failing_si
 from watchlake.plans.gold import build_gold, build_metric, upsert_metric
 from watchlake.plans.incremental import load_increment, pending_increment
 from watchlake.plans.marks import INITIAL_MARK
+from watchlake.plans.queries import incremental_load
 from watchlake.plans.refresh import refresh
 from watchlake.plans.rollback import withdraw_batch
 from watchlake.plans.silver import build_silver, clean_dates, merge_into_silver, touched_dates
@@ -80,6 +83,39 @@ def test_increments_of_any_split_add_up_to_a_rebuild(lake):
     assert rows_of(lake.increments.read()) == rows_of(lake.bronze.read())
 
 
+def test_an_increment_opens_no_date_that_it_does_not_touch(lake, monkeypatch):
+    monkeypatch.setattr(all_time, "_USER_PARTS", 1)
+    _archive(lake, OLD)
+    load_increment(lake)
+    [untouched] = data_files(f"{lake.silver.path}/activity_date=2025-03-01")
+    content = untouched.read_bytes()
+    untouched.write_text("spoilt on purpose for the test")
+    _archive(lake, NEW)
+    load_increment(lake)
+
+    untouched.write_bytes(content)
+    _assert_equals_rebuild(lake)
+    assert sum(part.startswith("users-") for part in lake.tallies.partitions()) == 1
+
+
+def test_the_incremental_query_rebuilds_nothing(spark, tmp_path, monkeypatch):
+    marks = [{"last_ingestion_ts": FIRST, "updated_at": FIRST}]
+    data_dir = write_data_folder(tmp_path, activity_bronze=OLD + NEW, load_checkpoints=marks)
+    monkeypatch.delattr(incremental, "build_silver")
+    assert incremental_load(spark, data_dir).count() == len(NEW)
+
+
+def test_a_date_is_looked_for_only_in_the_batches_that_touch_it(lake, capsys):
+    _archive(lake, OLD)
+    index_batches(lake)
+    _archive(lake, NEW)
+    index_batches(lake)
+    records = records_touching(lake, ["2025-03-04"])
+    records.explain("formatted")
+    assert f"EqualTo(_ingestion_ts,{SECOND})" in capsys.readouterr().out
+    assert records.count() == len(NEW)
+
+
 def test_a_run_without_new_rows_writes_nothing(lake):
     _archive(lake, OLD)
     load_increment(lake)

@@ -71,6 +71,10 @@ def test_watch_times(spark):
         "NaN": None,
         "1,5": None,
         "3 sec": None,
+        "5d": None,
+        "10f": None,
+        "-3d": None,
+        "0x1p3": None,
         "": None,
         None: None,
     }

@@ -14,6 +14,8 @@ from watchlake.plans.bronze import ingest_bronze
 from watchlake.plans.drills import full_refresh_warehouse_outage
 from watchlake.plans.faults import PlannedFailure, with_failing_silver
 from watchlake.plans.refresh import refresh, resume
+from watchlake.plans.rollback import withdraw_batch
+from watchlake.plans.run_log import RunLog
 from watchlake.plans.silver import CleaningReport, build_silver
 from watchlake.quality.layers import SchemaMismatch, check_constraints, reconcile
 from watchlake.quality.records import count_cleaning
@@ -122,6 +124,52 @@ def test_a_failed_layer_stops_the_run_and_is_where_it_resumes(lake):
     assert resume(lake, None) == []
 
 
+def test_java_literals_are_no_watch_times_and_their_rows_stay(lake):
+    lines = [f"u1,play,2025-01-15 14:30:00,tv,EU,{text},c1" for text in ("5d", "10f", "-3d", "0x1p3")]
+    drop_file(lake.landing, "activity.csv", *lines)
+    ingest_bronze(lake)
+    assert build_silver(lake) == CleaningReport(4, 0, 0, 0, 4, 0, 0, 4)
+    assert rows_of(lake.events().select("watch_time")) == [(0.0,)] * 4
+
+
+def test_a_failed_ingestion_keeps_the_old_archive(lake):
+    ingest_bronze(lake)
+    Path(lake.landing, "broken.csv.gz").write_text("spoilt on purpose for the test")
+    with pytest.raises(Exception, match="broken.csv.gz"):
+        ingest_bronze(lake)
+    assert build_silver(lake).bronze_rows == len(LINES)
+
+
+def test_silver_refuses_an_archive_that_was_never_finished(lake):
+    Path(lake.landing, "broken.csv.gz").write_text("spoilt on purpose for the test")
+    with pytest.raises(Exception, match="broken.csv.gz"):
+        ingest_bronze(lake)
+    with pytest.raises(FileNotFoundError, match="no finished archive"):
+        build_silver(lake)
+
+
+def test_a_run_that_was_killed_without_a_log_row_is_resumed(lake, monkeypatch):
+    recording = RunLog.recording
+
+    def die_at_silver(log, layer):
+        if layer == "silver":
+            raise SystemExit
+        return recording(log, layer)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(RunLog, "recording", die_at_silver)
+        refresh(lake, None)
+    assert _outcomes(lake.run_log.read().collect()) == [("bronze", "success", 16)]
+    assert _outcomes(resume(lake, None)) == [("silver", "success", 9), ("gold", "success", 24)]
+
+
+def test_a_withdrawn_batch_stays_out_after_a_full_refresh(lake):
+    refresh(lake, None, ingestion_ts="2025-06-01T02:00:00")
+    withdraw_batch(lake, "2025-06-01T02:00:00")
+    drop_file(lake.landing, "corrected.csv", LINES[0])
+    assert [run.rows_processed for run in refresh(lake, None)] == [17, 1, 4]
+
+
 @pytest.mark.parametrize("layer", ["silver", "gold"])
 def test_a_layer_is_not_built_from_a_missing_one(lake, layer):
     with pytest.raises(FileNotFoundError):

@@ -55,7 +55,14 @@ QUERIES = {"group_sizes": _group_sizes} | {
         "play_search_attribution",
         "peak_concurrent_plays",
         "content_watch_percentiles",
+        "device_audience_overlap",
+        "content_coviewing",
+        "content_recommendations",
+        "watch_time_imputation",
         "stream_daily_active_users",
+        "stream_user_latest_state",
+        "stream_user_sessions",
+        "stream_play_reactions",
     )
 }
 
@@ -91,23 +98,29 @@ def _run_queries(folder: Path, log_folder: Path) -> None:
 
 @pytest.fixture(scope="module")
 def most_shuffled_rows_in_a_task(tmp_path_factory):
-    """By query, the greatest number of rows that one task read from a shuffle."""
+    """By query, the greatest number of rows that one task read from a shuffle, and made of them."""
     log_folder = tmp_path_factory.mktemp("events")
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
         process.submit(_run_queries, tmp_path_factory.mktemp("skewed"), log_folder).result()
 
     [log] = log_folder.glob("local-*")
-    query_of_stage, most = {}, Counter()
+    query_of_stage, most_read, most_made = {}, Counter(), Counter()
     for event in map(json.loads, log.read_text().splitlines()):
         if event["Event"] == "SparkListenerJobStart":
             query_of_stage |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("query"))
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             query = query_of_stage[event["Stage ID"]]
-            rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            most[query] = max(most[query], rows)
-    return most
+            metrics = event["Task Metrics"]
+            if read := metrics["Shuffle Read Metrics"]["Total Records Read"]:
+                made = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                made += metrics["Output Metrics"]["Records Written"]
+                most_read[query] = max(most_read[query], read)
+                most_made[query] = max(most_made[query], made)
+    return most_read, most_made
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_dominant_key_is_shared_between_tasks(most_shuffled_rows_in_a_task, name):
-    assert 0 < most_shuffled_rows_in_a_task[name] < THIRD / 2
+    most_read, most_made = most_shuffled_rows_in_a_task
+    assert 0 < most_read[name] < THIRD / 2
+    assert most_made[name] < THIRD / 2

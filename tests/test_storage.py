@@ -12,17 +12,18 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, data_files, rows_of
-from tests.made_up import event, events_frame
-from watchlake.plans.bronze import as_batch
+from tests.made_up import drop_file, event, events_frame
+from watchlake.plans.bronze import as_batch, ingest_export
 from watchlake.plans.compaction import compact
 from watchlake.plans.faults import PlannedFailure
 from watchlake.plans.queries import silver_compaction
 from watchlake.schemas import EVENTS, RAW, RAW_FIELDS
+from watchlake.session import SHUFFLE_PARTITIONS, task_count, temporary_settings
 from watchlake.sources import csv_files
 from watchlake.sources.inputs import read_events, read_landing_lines
 from watchlake.sources.parquet_table import ParquetTable, from_records
 from watchlake.sources.regional_store import read_slice, write_by_date_and_region
-from watchlake.sources.scratch import materialize, shared_folder
+from watchlake.sources.scratch import Workspace, materialize, shared_folder
 from watchlake.sql_files import load_sql
 
 MONDAY, TUESDAY = "2025-03-03", "2025-03-04"
@@ -73,6 +74,16 @@ def test_a_stopped_compaction_hides_no_row_and_the_next_write_ends_it(spark, tab
     table.append(extra)
     table.recover()
     assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path)) == after
+    assert data_files(f"{table.path}.journal") == set()
+
+
+def test_a_journal_keeps_nothing_of_failed_or_finished_rewrites(table):
+    with pytest.raises(Exception, match="on purpose"):
+        table.rewrite(table.read().where("assert_true(hour < 0, 'on purpose') IS NULL"))
+    for label in ("first", "second"):
+        table.rewrite(table.read(), label=label)
+    assert table.has_applied("second")
+    assert [path.name for path in Path(f"{table.path}.journal").glob("[!.]*")] == ["LAST_LABEL"]
 
 
 def test_a_stopped_rewrite_does_not_come_back_after_an_overwrite(spark, table, monkeypatch):
@@ -124,7 +135,9 @@ def test_exported_records_come_back_identical(spark, tmp_path_factory, rows):
 def test_files_cut_into_pieces_give_the_same_records(spark, awkward_dir, tmp_path):
     path = str(tmp_path / "landing")
     csv_files.restore_files(read_landing_lines(spark, awkward_dir), path, max_lines=20)
-    assert len(csv_files.restored_pieces(spark, path)) > 20
+    assert len(list(Path(path).glob("*/piece=*"))) > 20
+    paths = csv_files.list_drops(spark, path)
+    assert paths.count() == len(csv_files.restored_files(spark, path)) < 20
 
     batch = as_batch(csv_files.read_drops(spark, path), "2025-05-17T02:00:00")
     name = csv_files.restored_file_name("_source_file").alias("_source_file")
@@ -132,6 +145,38 @@ def test_files_cut_into_pieces_give_the_same_records(spark, awkward_dir, tmp_pat
     assert_matches_sql(records, load_sql("plans", "bronze_ingest"), awkward_dir)
 
 
+def test_a_line_of_any_width_gives_its_first_seven_fields(spark, tmp_path):
+    drop_file(tmp_path, "wide.csv", "a," * 30_000, '"b,""c""",,' + '"d",' * 30_000)
+    records = csv_files.read_drops(spark, str(tmp_path)).select(*RAW_FIELDS)
+    assert rows_of(records) == [("a",) * 7, ('b,"c"', None, *"ddddd")]
+
+
+def test_an_export_with_line_breaks_can_be_archived_again(spark, lake, tmp_path):
+    records = from_records(spark, [dict.fromkeys(RAW_FIELDS, "two\nlines")], RAW)
+    csv_files.export_records(records, str(tmp_path / "export"))
+    ingest_export(lake, str(tmp_path / "export"))
+    assert rows_of(lake.bronze.read().select(*RAW_FIELDS)) == rows_of(records)
+
+
+def test_a_workspace_keeps_only_its_result(spark):
+    def is_stored(files):
+        return Path(files[0].removeprefix("file:")).exists()
+
+    with Workspace(spark) as tables:
+        first = tables.save(spark.range(3))
+        second = tables.save(first.where("id > 0"), first)
+        result = tables.result(second.where("id > 1"))
+        files = [table.inputFiles() for table in (first, second, result)]
+        assert list(map(is_stored, files)) == [False, True, True]
+    assert list(map(is_stored, files)) == [False, False, True]
+
+
+def test_cores_are_the_least_number_of_tasks_and_not_the_most(spark):
+    for setting, tasks in (("20000", 20_000), ("1", spark.sparkContext.defaultParallelism)):
+        with temporary_settings(spark, {SHUFFLE_PARTITIONS: setting}):
+            assert task_count(spark) == tasks
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)

@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, data_files, rows_of
 from tests.made_up import event, events_frame
+from watchlake.schemas import EVENTS
 from watchlake.sources.inputs import read_archive, read_events
 from watchlake.sql_files import load_sql
 from watchlake.streaming.aggregates import ContentLeaderboard, RegionWindows, UserLatestState
@@ -81,6 +82,19 @@ def test_a_late_event_joins_two_sessions_across_the_end_of_a_week(spark, tmp_pat
     assert far_away and far_away <= data_files(tmp_path)
 
 
+def test_a_batch_writes_only_its_own_users_until_the_table_is_compacted(spark, tmp_path):
+    job, feed = UserLatestState(spark, str(tmp_path / "job")), str(tmp_path / "feed")
+    job.batches_per_compaction = 3
+    stored_rows = []
+    for users in (["u1", "u2", "u3"], ["u1"], ["u1"]):
+        batch = events_frame(spark, [event(user, "2025-01-05") for user in users])
+        batch.write.mode("append").parquet(feed)
+        job.catch_up(spark.readStream.schema(EVENTS).parquet(feed), 1)
+        stored_rows.append(spark.read.parquet(f"{job.folder}/table").count())
+    assert stored_rows == [3, 4, 3]
+    assert rows_of(job.read().select("user_id", "events")) == [("u1", 3), ("u2", 1), ("u3", 1)]
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
     replay(read_events(spark, awkward_dir), ContentLeaderboard(spark, str(tmp_path)), 1, 1)

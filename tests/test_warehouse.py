@@ -105,9 +105,36 @@ def test_the_run_log_can_be_read_from_the_warehouse(spark, lake):
 def test_the_session_can_name_the_database(spark, database):
     named = {"url": database.settings.url, "jdbc_class": database.settings.jdbc_class}
     with temporary_settings(spark, {SETTING_PREFIX + key: value for key, value in named.items()}):
-        session_warehouse(spark).replace(GOLD_TABLES[DAU], _dau(spark, 1))
+        with session_warehouse(spark) as warehouse:
+            warehouse.replace(GOLD_TABLES[DAU], _dau(spark, 1))
     assert rows_of(database.read(GOLD_TABLES[DAU])) == [(DAY, 1, 9)]
-    assert isinstance(session_warehouse(spark), EmbeddedWarehouse)
+
+
+def test_queries_use_the_database_that_the_environment_names(spark, monkeypatch):
+    # The host is made up for the test, and nothing connects to it.
+    monkeypatch.setenv("PG_HOST", "db.test")
+    with session_warehouse(spark) as warehouse:
+        assert warehouse.settings.url.startswith("jdbc:postgresql://db.test")
+
+
+def test_a_stand_in_is_announced_and_dropped(spark, monkeypatch, caplog):
+    monkeypatch.delenv("PG_HOST", raising=False)
+    with session_warehouse(spark) as warehouse:
+        warehouse.replace(GOLD_TABLES[DAU], _dau(spark, 1))
+    assert "no warehouse is configured" in caplog.text
+    reopened = EmbeddedWarehouse(spark, warehouse.settings.url.replace("create=true", "create=false"))
+    with pytest.raises(Exception, match="not found"):
+        reopened.read(GOLD_TABLES[DAU])
+
+
+def test_a_large_table_is_read_by_several_tasks(spark, database):
+    days = spark.range(10_001).selectExpr(
+        "date_from_unix_date(int(id)) AS activity_date", "id AS unique_users", "id AS total_events"
+    )
+    database.replace(GOLD_TABLES[DAU], days)
+    stored = database.read(GOLD_TABLES[DAU])
+    assert stored.selectExpr("spark_partition_id()").distinct().count() == 2
+    assert rows_of(stored) == rows_of(days)
 
 
 def test_the_environment_can_name_a_postgresql_database():

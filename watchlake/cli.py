@@ -2,21 +2,28 @@
 
 import inspect
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchlake.catalogue import named_queries
-from watchlake.plans.bronze import ingest_new_files
+from watchlake.plans.bronze import ingest_bronze, ingest_export, ingest_new_files
 from watchlake.plans.compaction import MAX_FILE_ROWS, MIN_FILE_ROWS, compact
+from watchlake.plans.erasure import dormant_accounts, erase_accounts
 from watchlake.plans.incremental import load_increment
+from watchlake.plans.intake import check_headers, ingest_by_header
 from watchlake.plans.refresh import LAYERS, layers_from, refresh, resume
+from watchlake.plans.repair import replay_quarantine
 from watchlake.plans.rollback import withdraw_batch
 from watchlake.plans.run_log import SUCCESS, LayerRun
+from watchlake.quality.batches import gate_batches
 from watchlake.quality.layers import check_constraints, reconcile
 from watchlake.quality.records import rejected_rows
+from watchlake.schemas import CSV_HEADER
 from watchlake.session import build_session
 from watchlake.sources.csv_files import stream_drops
 from watchlake.sources.lake import Lake
@@ -43,17 +50,30 @@ def _generate(args: Namespace) -> None:
     Feed(rows=args.rows, seed=args.seed, last_day=args.last_day).write(lake.spark, lake.landing)
 
 
+def _headers(args: Namespace) -> None:
+    """Show the dropped files with an unusual header, and fail if any lacks a column."""
+    layouts = check_headers(build_session(), _lake(args).landing)
+    unusual = layouts.where(F.array_join("columns", ",") != CSV_HEADER).cache()
+    unusual.show(truncate=False)
+    if not unusual.where("size(missing) > 0").isEmpty():
+        raise SystemExit("some files lack columns")
+
+
 def _refresh(args: Namespace) -> None:
     """Rebuild all layers, or some, and load the warehouse if one is configured."""
     lake = _lake(args)
     warehouse = configured_warehouse(lake.spark)
     if args.only == "warehouse" and warehouse is None:
         raise SystemExit("no warehouse is configured")
+    started = time.monotonic()
+    ingest = _ingest_by_header if args.by_header else ingest_bronze
     if args.resume:
-        runs = resume(lake, warehouse)
+        runs = resume(lake, warehouse, ingest)
     else:
-        runs = refresh(lake, warehouse, [args.only] if args.only else layers_from(args.start))
+        layers = [args.only] if args.only else layers_from(args.start)
+        runs = refresh(lake, warehouse, layers, ingest=ingest)
     _print_runs(runs)
+    print(f"{'total':<19} {time.monotonic() - started:7.1f} s")
     if any(run.layer == "warehouse" and run.status == SUCCESS for run in runs):
         publish_run_log(lake, warehouse)
     elif [run.layer for run in runs] == ["warehouse"]:
@@ -65,6 +85,8 @@ def _increment(args: Namespace) -> None:
     lake = _lake(args)
     if args.ingest:
         ingest_new_files(lake)
+    if args.export:
+        ingest_export(lake, args.export)
     _print_runs([load_increment(lake)])
 
 
@@ -89,6 +111,20 @@ def _quarantine(args: Namespace) -> None:
     """Store the archive rows that cleaning drops, with the reason for each."""
     lake = _lake(args)
     print(f"{lake.quarantine.overwrite(rejected_rows(lake.records()))} rows in quarantine")
+    if args.replay:
+        print(f"{replay_quarantine(lake)} events recovered")
+
+
+def _erase(args: Namespace) -> None:
+    """Erase dormant accounts from every layer."""
+    lake = _lake(args)
+    lake.bronze.recover()
+    print(erase_accounts(lake, dormant_accounts(lake.bronze.read(), args.dormant_since)))
+
+
+def _gate(args: Namespace) -> None:
+    """Show the archived batches whose shares of faults exceed the limits."""
+    _deliver(gate_batches(_lake(args).records()).where("NOT passed"), args)
 
 
 def _check(args: Namespace) -> None:
@@ -122,6 +158,10 @@ def _describe(args: Namespace) -> None:
     print(texts[args.name] if args.name else listing)
 
 
+def _ingest_by_header(lake: Lake, ingestion_ts: str) -> int:
+    return ingest_by_header(lake, ingestion_ts).rows
+
+
 def _lake(args: Namespace) -> Lake:
     places = {name: getattr(args, name) for name in ("landing", "bronze", "silver", "gold")}
     return Lake.at(build_session(), args.lake, **places)
@@ -162,13 +202,17 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--seed", type=int, default=Feed.seed)
     generate.add_argument("--last-day", type=date.fromisoformat, help="by default yesterday")
 
-    layers = add("refresh", _refresh, on_lake).add_mutually_exclusive_group()
+    add("headers", _headers, on_lake)
+    rebuild = add("refresh", _refresh, on_lake)
+    rebuild.add_argument("--by-header", action="store_true", help="match CSV columns by name")
+    layers = rebuild.add_mutually_exclusive_group()
     layers.add_argument("--only", choices=LAYERS, help="run this layer alone")
     layers.add_argument("--start", choices=LAYERS, default=LAYERS[0], help="begin at this layer")
     layers.add_argument("--resume", action="store_true", help="begin at the layer that failed")
 
     increment = add("increment", _increment, on_lake)
     increment.add_argument("--ingest", action="store_true", help="archive new CSV files first")
+    increment.add_argument("--export", metavar="PATH", help="archive exported CSV files first")
 
     add("follow", _follow, on_lake).add_argument("--every", help="keep running, as in '5 minutes'")
     add("rollback", _rollback, on_lake).add_argument("ingestion_ts", help="the batch's time")
@@ -177,7 +221,10 @@ def _parser() -> ArgumentParser:
     compaction.add_argument("--min-rows", type=int, default=MIN_FILE_ROWS)
     compaction.add_argument("--max-rows", type=int, default=MAX_FILE_ROWS)
 
-    add("quarantine", _quarantine, on_lake)
+    quarantine = add("quarantine", _quarantine, on_lake)
+    quarantine.add_argument("--replay", action="store_true", help="then repair the timestamps")
+    add("erase", _erase, on_lake).add_argument("dormant_since", help="an ingestion date or time")
+    add("gate", _gate, on_lake, with_result)
     add("check", _check, on_lake)
     add("sql", _sql, on_lake, with_result).add_argument("statement")
 

@@ -20,6 +20,9 @@ TIMESTAMP_FORMATS = {
 DATE_TEXT_LENGTH = len("yyyy-MM-dd ")
 UNKNOWN = "unknown"
 
+# A decimal number or an infinity. A cast alone would also read Java literals such as `5d`.
+_NUMBER = r"\A\s*[+-]?((\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|Infinity)\s*\z"
+
 
 def parse_timestamp(column: str) -> Column:
     """The wall-clock time (`timestamp_ntz`) of text in one of the accepted formats.
@@ -51,8 +54,8 @@ def parse_leading_date(column: str) -> Column:
 
 
 def parse_seconds(column: str) -> Column:
-    """The number in the text as a double. NaN counts as no number; infinities are kept."""
-    return F.expr(f"nanvl(try_cast(`{column}` AS double), NULL)")
+    """The decimal number or signed `Infinity` in the text, as a double. NaN is no number."""
+    return F.expr(f"if(`{column}` RLIKE r'{_NUMBER}', try_cast(`{column}` AS double), NULL)")
 
 
 def is_missing(column: str) -> Column:

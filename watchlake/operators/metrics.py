@@ -56,14 +56,15 @@ class Metric:
         """Whether each row depends on the events of one date only."""
         return "activity_date" in self.key
 
+    def select(self, events: DataFrame) -> DataFrame:
+        """The events that the dataset counts."""
+        return self.selects(events) if self.selects else events
+
     def compute(self, events: DataFrame) -> DataFrame:
         """The dataset's rows for the given events."""
-        if self.selects:
-            events = self.selects(events)
         measures = [name for name in self.schema.names if name not in self.key]
-        return events.groupBy(*self.key).agg(
-            *(F.expr(f"{MEASURES[name]} AS {name}") for name in measures)
-        )
+        groups = self.select(events).groupBy(*self.key)
+        return groups.agg(*(F.expr(f"{MEASURES[name]} AS {name}") for name in measures))
 
 
 DAU = Metric(

@@ -1,20 +1,45 @@
 """Bronze: the archive of raw records, exactly as they were delivered."""
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.dates import utc_now
-from watchlake.sources.csv_files import list_drops, read_drops
+from watchlake.sources.csv_files import list_drops, read_drops, read_export
 from watchlake.sources.lake import Lake
+from watchlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A backfill is archived in several writes, so that no plan has to list all of its files.
+_FILES_PER_WRITE = 10_000
+
 
 def ingest_bronze(lake: Lake, ingestion_ts: str | None = None) -> int:
     """Replace the archive by all files in the drop folder and return the rows written."""
-    written = lake.bronze.overwrite(as_batch(read_drops(lake.spark, lake.landing), ingestion_ts))
+    return replace_archive(lake, read_drops(lake.spark, lake.landing), ingestion_ts)
+
+
+def replace_archive(lake: Lake, records: DataFrame, ingestion_ts: str | None = None) -> int:
+    """Make records with their `_source_file` the whole archive, and return how many there are.
+
+    They are staged first, so a failure leaves the old archive as it was. The files of a withdrawn
+    batch keep that batch's time and so stay withdrawn; a corrected delivery needs a new name.
+    """
+    batch = as_batch(records, ingestion_ts)
+    if lake.withdrawn.is_complete():
+        files = lake.withdrawn.read().groupBy("_source_file").agg(F.min("_ingestion_ts").alias("_former_ts"))
+        batch = batch.join(files, "_source_file", "left").withColumn(
+            "_ingestion_ts", F.coalesce("_former_ts", "_ingestion_ts")
+        )
+    lake.bronze.recover()
+    if lake.batch_dates.exists():
+        lake.batch_dates.overwrite(lake.batch_dates.read().limit(0))
+    # Without an archive there is nothing to protect, and the second write is saved.
+    write = lake.bronze.rewrite if lake.bronze.exists() else lake.bronze.overwrite
+    written = write(batch)
     log.info("bronze: %d rows written", written)
     return written
 
@@ -26,13 +51,20 @@ def ingest_new_files(lake: Lake, ingestion_ts: str | None = None) -> int:
     """
     archived = lake.bronze.read().select("_source_file").distinct()
     waiting = list_drops(lake.spark, lake.landing).join(archived, "_source_file", "left_anti")
-    is_new = F.col("_source_file").isin([path for (path,) in waiting.collect()])
-    records = read_drops(lake.spark, lake.landing).where(is_new)
-    written = lake.bronze.append(as_batch(records, ingestion_ts))
+    paths = (path for (path,) in materialize(waiting).toLocalIterator())
+    batch, written = as_batch(read_drops(lake.spark, lake.landing), ingestion_ts), 0
+    while some := list(islice(paths, _FILES_PER_WRITE)):
+        written += lake.bronze.append(batch.where(F.col("_source_file").isin(some)))
     log.info("bronze: %d rows added", written)
     return written
 
 
+def ingest_export(lake: Lake, path: str, ingestion_ts: str | None = None) -> int:
+    """Add the files of `export_records`, whose values may hold line breaks, as one batch."""
+    records = read_export(lake.spark, path, with_lineage=True)
+    return lake.bronze.append(as_batch(records, ingestion_ts))
+
+
 def as_batch(records: DataFrame, ingestion_ts: str | None = None) -> DataFrame:
     """Stamp records with the time of their batch, by default now, as ISO-8601 text."""
     return records.withColumn("_ingestion_ts", F.lit(ingestion_ts or utc_now().isoformat()))

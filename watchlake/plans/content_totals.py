@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from watchlake.functions.events import has_user, is_play
 from watchlake.operators.cleaning import clean, without_known
 from watchlake.operators.metrics import WATCH_TIME_PER_CONTENT
-from watchlake.operators.rows import join_null_safe, union_all
+from watchlake.operators.rows import broadcast_if_small, join_null_safe, union_all
 from watchlake.plans.silver import touched_dates
 from watchlake.schemas import SILVER, schema_of
 from watchlake.sources.ledger import Ledger
@@ -48,9 +48,13 @@ class ContentTotals:
         return self._totals.latest() or 0
 
     def _add_viewers(self, plays: DataFrame, version: int) -> DataFrame:
-        """Store and return the (title, user) pairs that these plays are the first of."""
+        """Store and return the (title, user) pairs that these plays are the first of.
+
+        The stored pairs are only scanned, not shuffled, unless the new are too many to broadcast.
+        """
         pairs = plays.where(has_user()).select(*_VIEWERS.names).distinct()
-        known = self._viewers.read(before=version)
+        stored = self._viewers.read(before=version)
+        known = join_null_safe(stored, broadcast_if_small(pairs), _VIEWERS.names, "left_semi")
         entry = self._viewers.entry(version)
         entry.overwrite(join_null_safe(pairs, known, _VIEWERS.names, "left_anti"))
         return entry.read()

@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from watchlake.operators.cleaning import clean
 from watchlake.operators.metrics import DAU
 from watchlake.plans.faults import PlannedFailure, with_failing_silver
-from watchlake.plans.gold import build_gold
 from watchlake.plans.incremental import load_increment, pending_increment
-from watchlake.plans.marks import split_at_mark
 from watchlake.plans.refresh import refresh, resume
 from watchlake.plans.run_log import FAILED
-from watchlake.plans.scratch_lakes import lake_with_archive, lake_with_drops
+from watchlake.plans.scratch_lakes import lake_at_mark, lake_with_drops
 from watchlake.schemas import schema_of
 from watchlake.sources.inputs import read_run_log
 from watchlake.sources.parquet_table import from_records
@@ -40,12 +37,8 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per run: what it found above the mark, and what is stored after it.
     """
-    lake = lake_with_archive(spark, data_dir)
+    lake = lake_at_mark(spark, data_dir)
     waiting = pending_increment(lake)
-    old, _ = split_at_mark(lake.records(), waiting.mark)
-    lake.silver.overwrite(clean(old))
-    build_gold(lake)
-
     report = []
     for run_no, target in enumerate([with_failing_silver(lake), lake, lake], start=1):
         new_rows = waiting.rows
@@ -74,10 +67,10 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the run log, with the attempt that each row belongs to.
     """
     lake = lake_with_drops(spark, data_dir)
-    warehouse = session_warehouse(spark)
-    with suppress(PlannedFailure):
-        refresh(with_failing_silver(lake), warehouse)
-    resumed = [run.run_id for run in resume(lake, warehouse)]
+    with session_warehouse(spark) as warehouse:
+        with suppress(PlannedFailure):
+            refresh(with_failing_silver(lake), warehouse)
+        resumed = [run.run_id for run in resume(lake, warehouse)]
     attempt = F.when(F.col("run_id").isin(resumed), 2).otherwise(1).alias("attempt")
     return lake.run_log.read().select(attempt, "layer", "status", "rows_processed")
 

@@ -1,11 +1,19 @@
 """Gold: the four stored metric datasets."""
 
 import logging
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from watchlake.operators.metrics import METRICS, Metric
 from watchlake.operators.rows import upsert
+from watchlake.plans.all_time import (
+    ALL_TIME_METRICS,
+    build_tallies,
+    metric_from_tallies,
+    update_tallies,
+)
 from watchlake.session import map_concurrently
 from watchlake.sources.lake import Lake
 from watchlake.sources.parquet_table import in_partitions
@@ -14,12 +22,18 @@ log = logging.getLogger(__name__)
 
 
 def build_gold(lake: Lake, events: DataFrame | None = None) -> dict[str, int]:
-    """Overwrite all datasets from the given events, or from Silver; return their row counts."""
+    """Overwrite all datasets from the given events, or from Silver; return their row counts.
+
+    A build from Silver also stores the tallies that later increments start from.
+    """
     if events is None and not lake.silver.is_complete():
         raise FileNotFoundError(f"there is no complete Silver at {lake.silver.path}")
     source = lake.events() if events is None else events
-    written = map_concurrently(lake.spark, lambda one: build_metric(lake, one, source), METRICS)
-    return {metric.name: rows for metric, rows in zip(METRICS, written, strict=True)}
+    steps = [partial(build_metric, lake, metric, source) for metric in METRICS]
+    if events is None:
+        steps.append(partial(build_tallies, lake.tallies, source))
+    written = map_concurrently(lake.spark, call, steps)
+    return {metric.name: rows for metric, rows in zip(METRICS, written, strict=False)}
 
 
 def build_metric(lake: Lake, metric: Metric, events: DataFrame) -> int:
@@ -32,22 +46,34 @@ def build_metric(lake: Lake, metric: Metric, events: DataFrame) -> int:
 def update_gold(lake: Lake, dates: list[str]) -> None:
     """Bring Gold in line after some dates of Silver have changed or vanished.
 
-    The daily datasets recompute those dates only. All-time distinct users cannot be corrected
-    from some dates alone, so the other two are recomputed from the few columns they need.
+    No other date of Silver is opened, unless a dataset is missing and has to be built. The daily
+    datasets recompute those dates, and the all-time ones are read off the updated tallies.
     """
-    events = lake.events()
-    changed = in_partitions("activity_date", dates)
+    events = lake.silver.read_partitions(dates)
 
-    def update(metric: Metric) -> None:
+    def update_daily(metric: Metric) -> None:
         table = lake.gold[metric]
         table.recover()
-        if not table.is_complete() or (dates and not metric.is_daily):
-            build_metric(lake, metric, events)
+        if not table.is_complete():
+            build_metric(lake, metric, lake.events())
         elif dates:
-            kept = table.read().where(~changed)
-            table.rewrite(kept.unionByName(metric.compute(events.where(changed))))
+            kept = table.read().where(~in_partitions("activity_date", dates))
+            table.rewrite(kept.unionByName(metric.compute(events)))
 
-    map_concurrently(lake.spark, update, METRICS)
+    def update_all_time() -> None:
+        lake.tallies.recover()
+        if not lake.tallies.is_complete():
+            build_tallies(lake.tallies, lake.events())
+        elif dates:
+            update_tallies(lake.tallies, events, dates)
+        map_concurrently(
+            lake.spark,
+            lambda metric: lake.gold[metric].overwrite(metric_from_tallies(lake.tallies, metric)),
+            ALL_TIME_METRICS,
+        )
+
+    daily = [partial(update_daily, metric) for metric in METRICS if metric.is_daily]
+    map_concurrently(lake.spark, call, [update_all_time, *daily])
 
 
 def upsert_metric(lake: Lake, metric: Metric, events: DataFrame) -> int:

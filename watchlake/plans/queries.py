@@ -21,19 +21,24 @@ from watchlake.operators.metrics import (
 from watchlake.plans.bronze import ingest_bronze
 from watchlake.plans.compaction import MAX_FILE_ROWS, MIN_FILE_ROWS, compact
 from watchlake.plans.content_totals import ContentTotals, growth
-from watchlake.plans.gold import build_metric, upsert_metric
+from watchlake.plans.erasure import dormant_accounts, erase_accounts
+from watchlake.plans.gold import build_gold, build_metric, upsert_metric
 from watchlake.plans.incremental import load_increment
 from watchlake.plans.marks import latest_batch
 from watchlake.plans.refresh import refresh
+from watchlake.plans.region_history import RegionHistory
+from watchlake.plans.repair import replay_quarantine
 from watchlake.plans.rollback import withdraw_batch
 from watchlake.plans.scratch_lakes import (
     built_lake,
-    lake_with_archive,
+    lake_at_mark,
     lake_with_drops,
     lake_with_metrics,
     old_and_new_records,
 )
-from watchlake.plans.silver import build_silver, clean_dates, merge_into_silver, touched_dates
+from watchlake.plans.silver import append_to_silver, build_silver, merge_into_silver
+from watchlake.plans.star_schema import StarSchema
+from watchlake.quality.records import rejected_rows
 from watchlake.schemas import EVENTS, RAW_FIELDS
 from watchlake.sources.csv_files import export_records, read_export, restored_file_name
 from watchlake.sources.deliveries import DELIVERY, number_deliveries
@@ -41,7 +46,7 @@ from watchlake.sources.inputs import archive_path, read_archive, read_events
 from watchlake.sources.lake import Lake
 from watchlake.sources.parquet_table import ParquetTable
 from watchlake.sources.regional_store import read_slice, write_by_date_and_region
-from watchlake.sources.scratch import checkpoint, scratch_folder
+from watchlake.sources.scratch import checkpoint, materialize, scratch_folder
 from watchlake.warehouse.connect import session_warehouse
 from watchlake.warehouse.definitions import GOLD_TABLES
 from watchlake.warehouse.load import load_warehouse
@@ -54,7 +59,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Bronze and Silver, so that the layers can be checked against each other at a glance.
     """
     lake = lake_with_drops(spark, data_dir)
-    refresh(lake, session_warehouse(spark))
+    with session_warehouse(spark) as warehouse:
+        refresh(lake, warehouse)
     return lake.overview()
 
 
@@ -140,26 +146,28 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load replaces rows instead of adding to them.
     """
     lake = lake_with_metrics(spark, data_dir)
-    warehouse = session_warehouse(spark)
-    load_warehouse(lake, warehouse)
-    load_warehouse(lake, warehouse)
-    return stack({metric: warehouse.read(table) for metric, table in GOLD_TABLES.items()})
+    with session_warehouse(spark) as warehouse:
+        load_warehouse(lake, warehouse)
+        load_warehouse(lake, warehouse)
+        loaded = {metric: warehouse.read(table) for metric, table in GOLD_TABLES.items()}
+        return materialize(stack(loaded))
 
 
 def warehouse_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history's metrics and return the rows the warehouse refused, with the reason."""
     lake = lake_with_metrics(spark, data_dir)
-    load_warehouse(lake, session_warehouse(spark))
+    with session_warehouse(spark) as warehouse:
+        load_warehouse(lake, warehouse)
     return stack({metric: table.read() for metric, table in lake.set_aside.items()}, "violation")
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental load twice, as a scheduler would, and return the rows it picked up.
 
-    The first run takes the archive rows stamped after the saved mark, updates Silver and Gold and
-    moves the mark. The second finds nothing to do.
+    The layers start as they were at the saved mark. The first run takes the archive rows stamped
+    after it, updates the dates they touch and moves the mark. The second finds nothing to do.
     """
-    lake = lake_with_archive(spark, data_dir)
+    lake = lake_at_mark(spark, data_dir)
     load_increment(lake)
     load_increment(lake)
     return lake.increments.read()
@@ -193,16 +201,17 @@ def silver_touched_dates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the regional metrics of the old rows to cover the new; tell how each key changed.
 
-    Late events revise old days, so the dates that new rows touch are recomputed in full.
-    `change_type` is inserted, updated or unchanged.
+    Late events revise old days, so the dates that new rows touch are recomputed from their
+    Silver folders. `change_type` is inserted, updated or unchanged.
     """
     old, new = old_and_new_records(spark, data_dir)
     lake = Lake.in_scratch(spark)
     target = lake.gold[REGION_ENGAGEMENT]
     key = list(REGION_ENGAGEMENT.key)
-    build_metric(lake, REGION_ENGAGEMENT, cleaning.clean(old))
+    lake.silver.overwrite(cleaning.clean(old))
+    build_metric(lake, REGION_ENGAGEMENT, lake.events())
     before = checkpoint(target.read().selectExpr(*key, "total_events AS events_before"))
-    revised = clean_dates(read_archive(spark, data_dir), touched_dates(new))
+    revised = lake.silver.read_partitions(append_to_silver(lake.silver, new))
     upsert_metric(lake, REGION_ENGAGEMENT, revised)
     change = (
         F.when(F.isnull("events_before"), "inserted")
@@ -249,6 +258,74 @@ def batch_rollback(spark: SparkSession, data_dir: str, batch: str | None = None)
     )
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the timestamps in a built lake's quarantine; report each date's change.
+
+    Padding, a final `Z` and fractions of a second are removed. A record that is still unreadable,
+    has a negative watch time or now repeats a kept one adds nothing and stays in the quarantine.
+    """
+    lake = built_lake(spark, data_dir)
+    lake.quarantine.overwrite(rejected_rows(lake.records()))
+    before = checkpoint(lake.silver.read().groupBy("activity_date").count())
+    replay_quarantine(lake)
+    sums = (F.count("*").alias("rows_after"), F.sum("watch_time").alias("watch_time_after"))
+    return (
+        lake.events()
+        .groupBy("activity_date")
+        .agg(*sums)
+        .join(lake.gold[DAU].read(), "activity_date")
+        .join(before, "activity_date", "left")
+        .selectExpr(
+            "activity_date",
+            "coalesce(count, 0) AS rows_before",
+            "rows_after",
+            "unique_users AS users_after",
+            "watch_time_after",
+        )
+    )
+
+
+def user_erasure(spark: SparkSession, data_dir: str, since: str = "2025-04-02") -> DataFrame:
+    """Erase the accounts that no batch has mentioned `since`, and return the lake's overview.
+
+    Ids that differ only in ASCII case or surrounding spaces are one account. Afterwards every
+    layer is what it would be had these accounts never existed.
+    """
+    lake = Lake.in_scratch(spark)
+    lake.bronze.overwrite(read_archive(spark, data_dir))
+    build_silver(lake)
+    build_gold(lake)
+    erase_accounts(lake, dormant_accounts(lake.bronze.read(), since))
+    return lake.overview()
+
+
+def user_region_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's regions with their dates of validity, built at the mark and then updated.
+
+    Late events may split, move or merge versions; the result equals a build from all rows.
+    """
+    lake = Lake.in_scratch(spark)
+    history = RegionHistory(lake.silver, f"{lake.root}/region_history")
+    for records in old_and_new_records(spark, data_dir):
+        history.take_in(records)
+    return history.read()
+
+
+def star_schema_load(
+    spark: SparkSession, data_dir: str, first_run_until: date = date(2025, 1, 17)
+) -> DataFrame:
+    """Load the history into a star schema in two runs; return the facts with their members.
+
+    Users, titles, devices and regions keep their keys, and those new in the second run get greater
+    ones.
+    """
+    events = read_events(spark, data_dir)
+    star = StarSchema(spark, scratch_folder(spark, "star"))
+    star.load(events.where(F.col("activity_date") <= first_run_until))
+    star.load(events.where(F.col("activity_date") > first_run_until))
+    return star.read()
+
+
 def silver_compaction(
     spark: SparkSession,
     data_dir: str,
@@ -288,8 +365,8 @@ def silver_date_region_slice(
 def raw_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive's raw records as CSV files and return them as read back.
 
-    Every character survives, so the files can be handed on or ingested again. Only empty text comes
-    back as null.
+    Every character survives, so the files can be handed on, or archived again by `ingest_export`.
+    Only empty text comes back as null.
     """
     path = f"{scratch_folder(spark, 'export')}/csv"
     export_records(read_archive(spark, data_dir), path)

@@ -4,12 +4,15 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import functions as F
 
+from watchlake.functions.dates import utc_now
 from watchlake.plans.bronze import ingest_bronze
 from watchlake.plans.gold import build_gold
 from watchlake.plans.marks import latest_batch, save_mark
-from watchlake.plans.run_log import FAILED, LayerRun, RunLog
+from watchlake.plans.run_log import SUCCESS, LayerRun, RunLog
 from watchlake.plans.silver import build_silver
+from watchlake.sources.files import Files
 from watchlake.sources.lake import Lake
+from watchlake.sources.parquet_table import partition_values
 from watchlake.warehouse.definitions import Warehouse
 from watchlake.warehouse.load import load_warehouse
 
@@ -21,29 +24,34 @@ def refresh(
     warehouse: Warehouse | None,
     layers: Collection[str] = LAYERS,
     ingestion_ts: str | None = None,
+    ingest: Callable[[Lake, str], int] = ingest_bronze,
 ) -> list[LayerRun]:
     """Rebuild the named layers in order, each from the stored layer before it, and log each.
 
     A failure stops the run and reaches the caller, except in the warehouse: dashboards can read
     the Gold files meanwhile, so that failure is only logged. Without a warehouse the run ends at
     Gold. Rebuilding both Silver and Gold leaves nothing for an incremental load to do, so it also
-    moves the high-water mark.
+    moves the high-water mark. `ingest` is the job that fills Bronze.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers: {sorted(unknown)}")
+    ingestion_ts = ingestion_ts or utc_now().isoformat()
     builders: dict[str, Callable[[], int]] = {
-        "bronze": lambda: ingest_bronze(lake, ingestion_ts),
+        "bronze": lambda: ingest(lake, ingestion_ts),
         "silver": lambda: build_silver(lake).silver_rows,
         "gold": lambda: sum(build_gold(lake).values()),
     }
     run_log = RunLog(lake.run_log)
+    planned = [layer for layer in layers if layer != "warehouse" or warehouse is not None]
+    Files(lake.spark).write_text(_plan_path(lake), " ".join([str(run_log.first_id), *planned]))
     for layer, build in builders.items():
         if layer in layers:
             with run_log.recording(layer) as run:
                 run.rows_processed = build()
-    if "silver" in layers and "gold" in layers and (batch := latest_batch(lake.bronze.read())):
-        save_mark(lake.marks, batch)
-    if "warehouse" in layers and warehouse is not None:
+    if "silver" in layers and "gold" in layers:
+        if batch := ingestion_ts if "bronze" in layers else latest_batch(lake.bronze.read()):
+            save_mark(lake.marks, batch)
+    if "warehouse" in planned:
         with run_log.recording("warehouse", fatal=False) as run:
             run.rows_processed = sum(load_warehouse(lake, warehouse).values())
     return run_log.runs
@@ -54,10 +62,25 @@ def layers_from(first: str) -> tuple[str, ...]:
     return LAYERS[LAYERS.index(first) :]
 
 
-def resume(lake: Lake, warehouse: Warehouse | None) -> list[LayerRun]:
-    """Continue the last refresh at the layer that failed; do nothing if none did."""
-    history = lake.run_log.read().where(F.col("layer").isin(*LAYERS))
-    last = history.orderBy(F.desc("run_id")).first()
-    if last is None or last.status != FAILED:
+def resume(
+    lake: Lake, warehouse: Warehouse | None, ingest: Callable[[Lake, str], int] = ingest_bronze
+) -> list[LayerRun]:
+    """Continue the last refresh at the first layer it still owes; do nothing if there is none.
+
+    A refresh notes its layers before it starts, so one that was killed before it could log a
+    failure is resumed too.
+    """
+    plan = Files(lake.spark).read_text(_plan_path(lake)).split()
+    if not plan:
         return []
-    return refresh(lake, warehouse, layers_from(last.layer))
+    first_id, *planned = plan
+    runs = lake.run_log.read().where(F.col("run_id") >= int(first_id))
+    owed = set(planned) - set(partition_values(runs.where(F.col("status") == SUCCESS), "layer"))
+    if not owed:
+        return []
+    return refresh(lake, warehouse, layers_from(min(owed, key=LAYERS.index)), ingest=ingest)
+
+
+def _plan_path(lake: Lake) -> str:
+    """The file with the first `run_id` of the last refresh and the layers it set out to build."""
+    return f"{lake.root}/refresh_plan"

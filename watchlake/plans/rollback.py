@@ -5,8 +5,10 @@ import logging
 from pyspark.sql import functions as F
 
 from watchlake.functions.dates import utc_now
+from watchlake.plans.batch_index import dates_of_batch, index_batches, records_touching
 from watchlake.plans.gold import update_gold
-from watchlake.plans.silver import clean_dates, touched_dates
+from watchlake.plans.silver import clean_dates
+from watchlake.schemas import LINEAGE_FIELDS
 from watchlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -15,15 +17,18 @@ log = logging.getLogger(__name__)
 def withdraw_batch(lake: Lake, ingestion_ts: str) -> list[str]:
     """Make Silver and Gold what they would be without one batch; return the dates rewritten.
 
-    The batch's dates are cleaned afresh from the other batches, so an event stays if another
-    batch delivered it too. Bronze keeps the batch. It is listed as withdrawn, which keeps later
-    builds and withdrawals from bringing it back.
+    The batch's dates are cleaned afresh from the other batches that touch them, so an event stays
+    if another batch delivered it too. Bronze keeps the batch. It is listed as withdrawn with its
+    files, which keeps later builds, full refreshes and withdrawals from bringing it back.
     """
-    lake.withdrawn.append_record(_ingestion_ts=ingestion_ts, withdrawn_at=utc_now().isoformat())
-    dates = touched_dates(lake.bronze.read().where(F.col("_ingestion_ts") == ingestion_ts))
+    batch = lake.bronze.read().where(F.col("_ingestion_ts") == ingestion_ts)
+    files = batch.select(*LINEAGE_FIELDS).distinct()
+    lake.withdrawn.append(files.withColumn("withdrawn_at", F.lit(utc_now().isoformat())))
+    index_batches(lake)
+    dates = dates_of_batch(lake, ingestion_ts)
     if dates:
         lake.silver.recover()
-        lake.silver.rewrite(clean_dates(lake.records(), dates), dates)
+        lake.silver.rewrite(clean_dates(records_touching(lake, dates), dates), dates)
         update_gold(lake, dates)
     log.info("batch %s withdrawn from %d dates", ingestion_ts, len(dates))
     return dates

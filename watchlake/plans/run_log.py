@@ -37,13 +37,13 @@ class RunLog:
 
     def __init__(self, table: ParquetTable) -> None:
         self._table = table
-        self._first_id = (table.read().agg(F.max("run_id")).first()[0] or 0) + 1
+        self.first_id = (table.read().agg(F.max("run_id")).first()[0] or 0) + 1
         self.runs: list[LayerRun] = []
 
     @contextmanager
     def recording(self, layer: str, *, fatal: bool = True) -> Iterator[LayerRun]:
         """Time the block and log its outcome. An error is logged and, if `fatal`, passed on."""
-        run = LayerRun(self._first_id + len(self.runs), utc_now(), layer, status=FAILED)
+        run = LayerRun(self.first_id + len(self.runs), utc_now(), layer, status=FAILED)
         self.runs.append(run)
         started = time.monotonic()
         try:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchlake.operators.cleaning import clean
 from watchlake.plans.gold import build_gold
 from watchlake.plans.marks import high_water_mark, split_at_mark
 from watchlake.plans.silver import build_silver
@@ -17,10 +18,13 @@ def lake_with_drops(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def lake_with_archive(spark: SparkSession, data_dir: str) -> Lake:
-    """A lake with the data folder's archive as Bronze, a copy of its marks, and nothing else."""
+def lake_at_mark(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake over the data folder's archive, with Silver and Gold built up to its saved mark."""
     lake = Lake.in_scratch(spark, bronze=inputs.archive_path(data_dir))
     lake.marks.overwrite(inputs.read_load_marks(spark, data_dir))
+    old, _ = old_and_new_records(spark, data_dir)
+    lake.silver.overwrite(clean(old))
+    build_gold(lake)
     return lake
 
 

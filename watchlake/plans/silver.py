@@ -36,8 +36,8 @@ class CleaningReport:
 
 def build_silver(lake: Lake) -> CleaningReport:
     """Overwrite Silver with the cleaned archive. The counts ride along with the one write."""
-    if not lake.bronze.exists():
-        raise FileNotFoundError(f"there is no archive at {lake.bronze.path}")
+    if lake.bronze.is_unfinished():
+        raise FileNotFoundError(f"there is no finished archive at {lake.bronze.path}")
     records = read_values(distinct_records(lake.records()))
     counters = cleaning_counters()
     observed = Observation()

@@ -10,6 +10,7 @@ SELECT *,
            WHEN regexp_full_match(timestamp, '\d\d-\d\d-\d{4} \d\d:\d\d:\d\d')
                THEN try_strptime(timestamp, '%m-%d-%Y %H:%M:%S')
        END AS event_ts,
-       nullif(try_cast(watch_time AS DOUBLE), 'NaN'::DOUBLE) AS seconds,
+       if(regexp_full_match(watch_time, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)\s*'),
+          try_cast(watch_time AS DOUBLE), NULL) AS seconds,
        event_ts IS NOT NULL AND coalesce(seconds, 0) >= 0 AS kept
 FROM source

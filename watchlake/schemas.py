@@ -1,6 +1,7 @@
 """Declared schemas of the stored tables, so that no reader depends on schema inference."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -67,4 +68,21 @@ RUN_LOG = schema_of(
 
 LOAD_MARKS = schema_of(last_ingestion_ts=StringType(), updated_at=StringType())
 
-WITHDRAWN_BATCHES = schema_of(_ingestion_ts=StringType(), withdrawn_at=StringType())
+WITHDRAWN_BATCHES = schema_of(
+    _ingestion_ts=StringType(), _source_file=StringType(), withdrawn_at=StringType()
+)
+
+HELD_FILES = schema_of(_source_file=StringType(), missing=ArrayType(StringType()))
+
+# A null date stands for the records of the batch that cleaning rejects.
+BATCH_DATES = schema_of(_ingestion_ts=StringType(), activity_date=DateType(), records=LongType())
+
+TALLIES = schema_of(
+    dataset=StringType(),
+    label=StringType(),
+    user_id=StringType(),
+    activity_date=DateType(),
+    amount=LongType(),
+    watch_time=DoubleType(),
+    part=StringType(),
+)

@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchlake.schemas import CSV_HEADER, RAW, RAW_FIELDS
-from watchlake.session import task_count
 from watchlake.sources.files import Files
 
-# Dropped files hold one record per line, which lets Spark split a large file between tasks.
-DROP_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
+# Dropped files hold one record per line, which lets Spark split a large file between tasks. The
+# reader only cuts lines and skips headers and blank lines; it would fail on a line of too many
+# fields, so it is given a separator that no line can hold.
+_LINE_OPTIONS = {"header": True, "sep": "\r", "quote": "", "recursiveFileLookup": True}
+_LINE = "line string"
+_FIELD = r'("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
+
+# A file may be delivered as a folder of pieces. Lineage names the folder.
+_PIECE = r"/piece=-?\d+/[^/]+\z"
 
 # Exported values may hold anything. Naming the line end keeps carriage returns inside values.
 EXPORT_OPTIONS = {
@@ -25,23 +31,45 @@ EXPORT_OPTIONS = {
 }
 
 MAX_LINES_PER_FILE = 2_000_000
-_MIN_LINES_PER_PIECE = 20_000
+LINES_PER_PIECE = 100_000
 
 
 def read_drops(spark: SparkSession, path: str) -> DataFrame:
-    """The raw records of a CSV file, folder or glob, as text, with their `_source_file`."""
-    return _with_source_file(spark.read.schema(RAW).options(**DROP_OPTIONS).csv(path))
+    """The raw records of a CSV file, folder or glob, as text, with their `_source_file`.
+
+    Fields are taken by position. Empty and missing ones are null, and further ones are dropped.
+    """
+    return _by_position(read_lines(spark, path))
+
+
+def read_lines(spark: SparkSession, path: str, *, skip_headers: bool = True) -> DataFrame:
+    """(line, _source_file, in_first_block) for the lines of CSV files that are not blank."""
+    reader = spark.read.schema(_LINE).options(**_LINE_OPTIONS).option("header", skip_headers)
+    in_first_block = F.expr("_metadata.file_block_start = 0 AS in_first_block")
+    return reader.csv(path).select("line", _source_file(), in_first_block)
 
 
 def list_drops(spark: SparkSession, path: str) -> DataFrame:
     """The `_source_file` of each file that `read_drops` would read, without opening any."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return _with_source_file(files).select("_source_file")
+    return files.select(_source_file()).distinct()
 
 
 def stream_drops(spark: SparkSession, path: str) -> DataFrame:
     """`read_drops` as a stream that delivers each file once."""
-    return _with_source_file(spark.readStream.schema(RAW).options(**DROP_OPTIONS).csv(path))
+    lines = spark.readStream.schema(_LINE).options(**_LINE_OPTIONS).csv(path)
+    return _by_position(lines.select("line", _source_file()))
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of a line of any width. Quotes around a field protect its commas and go."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), unquoted)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def export_records(records: DataFrame, path: str) -> None:
@@ -50,52 +78,51 @@ def export_records(records: DataFrame, path: str) -> None:
     writer.option("maxRecordsPerFile", MAX_LINES_PER_FILE).csv(path)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, *, with_lineage: bool = False) -> DataFrame:
     """Read back what `export_records` wrote. CSV cannot tell empty text from null."""
-    return spark.read.schema(RAW).options(**EXPORT_OPTIONS).csv(path)
+    records = spark.read.schema(RAW).options(**EXPORT_OPTIONS).csv(path)
+    return records.select("*", _source_file()) if with_lineage else records
 
 
-def restore_files(lines: DataFrame, path: str, max_lines: int | None = None) -> None:
+def restore_files(lines: DataFrame, path: str, max_lines: int = LINES_PER_PIECE) -> None:
     """Turn a table of (file_name, line_no, line_text) back into CSV files in a new folder.
 
-    One task writes one file, so a file of more than `max_lines`, by default one task's fair share,
-    is cut into pieces that each start with a header. A piece lies in the subfolder
-    `piece=<number>_<URL-encoded file name>`.
+    So that a large file is written by many tasks, each becomes a folder `file=_<encoded name>`
+    of pieces with at most `max_lines`, which all start with its header. Readers report the folder
+    as the one `_source_file`.
     """
-    if max_lines is None:
-        fair_share = lines.count() // task_count(lines.sparkSession)
-        max_lines = min(max(fair_share, _MIN_LINES_PER_PIECE), MAX_LINES_PER_FILE)
-    numbered = lines.withColumn("number", F.floor(F.col("line_no") / max_lines))
-    piece = F.concat_ws("_", "number", F.url_encode("file_name")).alias("piece")
+    numbered = lines.withColumn("piece", F.floor(F.col("line_no") / max_lines))
     (
         numbered.unionByName(_missing_headers(numbered), allowMissingColumns=True)
-        .select(piece, "line_no", "line_text")
-        .repartition("piece")
-        .sortWithinPartitions("piece", F.asc_nulls_first("line_no"))
+        .select(F.concat(F.lit("_"), F.url_encode("file_name")).alias("file"), "piece", "line_no", "line_text")
+        .repartition("file", "piece")
+        .sortWithinPartitions("file", "piece", F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.partitionBy("piece")
+        .write.partitionBy("file", "piece")
         .text(path)
     )
 
 
 def restored_file_name(source_file: str) -> Column:
-    """The original file name, given a column with the full path of a restored piece."""
-    encoded = F.regexp_extract(source_file, r"/piece=-?\d+_([^/]*)/[^/]+\z", 1)
+    """The original file name, given a column with the full path of a restored file."""
+    encoded = F.regexp_extract(source_file, r"/file=_([^/]*)\z", 1)
     # The folder name and then the URI each escaped the percent signs of the encoded name.
     return F.url_decode(F.replace(encoded, F.lit("%2525"), F.lit("%")))
 
 
-def restored_pieces(spark: SparkSession, path: str) -> list[str]:
+def restored_files(spark: SparkSession, path: str) -> list[str]:
     """The subfolders that `restore_files` wrote, in the order of the original file names."""
+    return sorted(Files(spark).subfolders(path), key=lambda name: unquote_plus(unquote(name)))
 
-    def file_name(subfolder: str) -> str:
-        return unquote_plus(unquote(subfolder.split("_", 1)[1]))
 
-    return sorted(Files(spark).subfolders(path), key=file_name)
+def _source_file() -> Column:
+    return F.regexp_replace("_metadata.file_path", _PIECE, "").alias("_source_file")
 
 
-def _with_source_file(records: DataFrame) -> DataFrame:
-    return records.withColumn("_source_file", F.col("_metadata.file_path"))
+def _by_position(lines: DataFrame) -> DataFrame:
+    fields = (f"nullif(get(fields, {n}), '') AS `{name}`" for n, name in enumerate(RAW_FIELDS))
+    split = lines.withColumn("fields", split_fields(F.col("line")))
+    return split.selectExpr(*fields, "_source_file")
 
 
 def _missing_headers(numbered: DataFrame) -> DataFrame:
@@ -103,12 +130,11 @@ def _missing_headers(numbered: DataFrame) -> DataFrame:
 
     That is every piece but a file's first, and a first piece whose header line is blank.
     """
-    openings = numbered.groupBy("file_name", "number").agg(
-        F.min_by(F.trim("line_text") == "", "line_no").alias("opens_blank")
-    )
-    continues_file = F.col("number") > F.min("number").over(Window.partitionBy("file_name"))
+    in_file = Window.partitionBy("file_name").orderBy("piece")
     return (
-        openings.withColumn("needs_header", continues_file | F.col("opens_blank"))
-        .where("needs_header")
-        .select("file_name", "number", F.lit(CSV_HEADER).alias("line_text"))
+        numbered.groupBy("file_name", "piece")
+        .agg(F.min_by("line_text", "line_no").alias("opening"))
+        .select("*", F.first("opening").over(in_file).alias("header"), F.rank().over(in_file).alias("place"))
+        .where("place > 1 OR trim(header) = ''")
+        .selectExpr("file_name", "piece", f"if(trim(header) = '', '{CSV_HEADER}', header) AS line_text")
     )

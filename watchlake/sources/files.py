@@ -34,23 +34,29 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
-        """The content of a small UTF-8 file."""
+        """The content of a small UTF-8 file; empty if it is missing."""
         file_system, location = self.resolve(path)
+        if not file_system.exists(location):
+            return ""
         stream = file_system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str = "") -> None:
-        """Create a small file that appears under its name only once it is complete."""
-        draft = f"{path}.draft"
-        file_system, location = self.resolve(draft)
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file, or give it new content."""
+        file_system, location = self.resolve(path)
         stream = file_system.create(location)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, path: str, text: str = "") -> None:
+        """Create a small file that appears under its name only once it is complete."""
+        draft = f"{path}.draft"
+        self.write_text(draft, text)
         self.move(draft, path)
 
     def resolve(self, path: str) -> tuple:

@@ -1,8 +1,7 @@
 """Staged copies of a table's next rows, from which an interrupted rewrite can be finished."""
 
 import json
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,9 @@ from pyspark.sql.types import StructType
 from watchlake.sources.files import Files
 from watchlake.sources.scratch import OwnFolder
 
+# The staged copies that this process has made and not yet put in place, by path.
+_OWN_COPIES: dict[str, OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -23,28 +25,35 @@ class Rewrite:
 
 
 class Journal:
-    """A folder beside a table. A rewrite is pending while its subfolder holds the file PENDING."""
+    """A folder beside a table. A rewrite is pending while its subfolder holds the file PENDING.
+
+    A run removes only the copies that it staged itself. One that a killed run left behind is marked
+    CLOSED when it has been put in place, and can then be deleted by hand.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._files = Files(spark)
         self._path = path
 
-    @contextmanager
     def stage(
         self, rows: DataFrame, partitions: Collection[str] | None, label: str | None
-    ) -> Iterator[Rewrite]:
-        """Store a rewrite for the length of the block. If the block fails, it stays pending."""
+    ) -> Rewrite:
+        """Store a rewrite, which is pending until it is closed."""
         folder = OwnFolder(self._spark, self._path, "rewrite")
-        rows.write.parquet(f"{folder.path}/rows")
+        try:
+            rows.write.parquet(f"{folder.path}/rows")
+        except BaseException:
+            folder.remove()
+            raise
+        _OWN_COPIES[folder.path] = folder
         intent = {
             "schema": rows.schema.jsonValue(),
             "partitions": None if partitions is None else sorted(partitions),
             "label": label,
         }
         self._files.create_text(f"{folder.path}/PENDING", json.dumps(intent))
-        yield self._load(folder.path)
-        folder.remove()
+        return self._load(folder.path)
 
     def pending(self) -> Rewrite | None:
         """The rewrite that was staged completely but is not in place yet, if there is one."""
@@ -55,13 +64,15 @@ class Journal:
 
     def close(self, rewrite: Rewrite) -> None:
         """Record that a rewrite needs no more attention."""
-        if rewrite.label and not self.has_closed(rewrite.label):
-            self._files.create_text(f"{self._path}/labels/{rewrite.label}")
+        if rewrite.label:
+            self._files.write_text(f"{self._path}/LAST_LABEL", rewrite.label)
         self._files.move(f"{rewrite.folder}/PENDING", f"{rewrite.folder}/CLOSED")
+        if own := _OWN_COPIES.pop(rewrite.folder, None):
+            own.remove()
 
     def has_closed(self, label: str) -> bool:
-        """Whether a rewrite with this label has been closed."""
-        return self._files.exists(f"{self._path}/labels/{label}")
+        """Whether this is the label of the last labelled rewrite that was closed."""
+        return self._files.read_text(f"{self._path}/LAST_LABEL") == label
 
     def _load(self, folder: str) -> Rewrite:
         intent = json.loads(self._files.read_text(f"{folder}/PENDING"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from watchlake import schemas
 from watchlake.operators.metrics import METRICS, Metric, stack
 from watchlake.operators.rows import union_all
-from watchlake.sources.parquet_table import ParquetTable
+from watchlake.sources.parquet_table import ParquetTable, partition_values
 from watchlake.sources.scratch import scratch_folder
 
 
@@ -25,11 +25,14 @@ class Lake:
     bronze: ParquetTable
     silver: ParquetTable
     gold: Mapping[Metric, ParquetTable]
+    tallies: ParquetTable
     set_aside: Mapping[Metric, ParquetTable]
+    held_files: ParquetTable
     quarantine: ParquetTable
     increments: ParquetTable
     marks: ParquetTable
     withdrawn: ParquetTable
+    batch_dates: ParquetTable
     run_log: ParquetTable
 
     @classmethod
@@ -55,6 +58,7 @@ class Lake:
                 metric: ParquetTable(spark, f"{gold}/{metric.name}", metric.schema)
                 for metric in METRICS
             },
+            tallies=ParquetTable(spark, f"{root}/tallies", schemas.TALLIES, "part"),
             set_aside={
                 metric: ParquetTable(
                     spark,
@@ -63,10 +67,12 @@ class Lake:
                 )
                 for metric in METRICS
             },
+            held_files=ParquetTable(spark, f"{root}/held_files", schemas.HELD_FILES),
             quarantine=ParquetTable(spark, f"{root}/quarantine", schemas.QUARANTINE, "reason"),
             increments=ParquetTable(spark, f"{root}/increments", schemas.BRONZE),
             marks=ParquetTable(spark, f"{root}/marks", schemas.LOAD_MARKS),
             withdrawn=ParquetTable(spark, f"{root}/withdrawn", schemas.WITHDRAWN_BATCHES),
+            batch_dates=ParquetTable(spark, f"{root}/batch_dates", schemas.BATCH_DATES),
             run_log=ParquetTable(spark, f"{root}/run_log", schemas.RUN_LOG),
         )
 
@@ -80,7 +86,8 @@ class Lake:
         archive = self.bronze.read()
         if not self.withdrawn.is_complete():
             return archive
-        return archive.join(self.withdrawn.read(), "_ingestion_ts", "left_anti")
+        batches = partition_values(self.withdrawn.read(), "_ingestion_ts")
+        return archive.where(~archive["_ingestion_ts"].isin(batches))
 
     def events(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The clean events in Silver. With `first` or `last`, other dates' files are not read."""

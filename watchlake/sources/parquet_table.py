@@ -41,7 +41,7 @@ def read_folders(
     if not folders:
         return from_records(spark, [], schema)
     rows = spark.read.schema(schema).option("basePath", base).parquet(*folders)
-    return rows.selectExpr(*schema.names)
+    return _in_order(rows, schema)
 
 
 @dataclass(frozen=True)
@@ -66,12 +66,21 @@ class ParquetTable:
         """Whether the table exists and its last overwrite ran to the end."""
         return self._files.exists(f"{self.path}/_SUCCESS")
 
+    def is_unfinished(self) -> bool:
+        """Whether the table is missing, or an overwrite emptied it and did not run to the end.
+
+        Files that another tool supplied count as finished even without a marker of success.
+        """
+        if self.is_complete() or self._journal.pending():
+            return False
+        return self._files.exists(f"{self.path}/_temporary") or not self.read().inputFiles()
+
     def read(self) -> DataFrame:
         """All rows, including those of a rewrite that is not in place yet."""
         pending = self._journal.pending()
         if pending is None:
             return self._read_in_place()
-        staged = pending.rows.selectExpr(*self.schema.names)
+        staged = _in_order(pending.rows, self.schema)
         if pending.partitions is None:
             return staged
         others = self._read_in_place().where(~in_partitions(self.partition_by, pending.partitions))
@@ -82,6 +91,12 @@ class ParquetTable:
         self.recover()
         return read_folders(self.spark, self.path, self.partition_folders(values), self.schema)
 
+    def partitions(self) -> list[str]:
+        """The values of the partitions that have a folder."""
+        prefix = f"{self.partition_by}="
+        names = self._files.subfolders(self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def partition_folders(self, values: Collection[str]) -> list[str]:
         """The folders of those of the given partitions that exist."""
         paths = (f"{self.path}/{self.partition_by}={value}" for value in values)
@@ -116,8 +131,7 @@ class ParquetTable:
         """
         if self._journal.pending():
             raise RuntimeError(f"an interrupted rewrite of {self.path} has to be recovered first")
-        with self._journal.stage(rows, partitions, label) as rewrite:
-            return self._put_in_place(rewrite)
+        return self._put_in_place(self._journal.stage(rows, partitions, label))
 
     def recover(self) -> None:
         """Finish a rewrite that was staged completely but stopped before it was in place."""
@@ -125,7 +139,7 @@ class ParquetTable:
             self._put_in_place(rewrite)
 
     def has_applied(self, label: str) -> bool:
-        """Whether the rewrite with this label is in place."""
+        """Whether the last labelled rewrite that is in place had this label."""
         return self._journal.has_closed(label)
 
     @cached_property
@@ -141,7 +155,7 @@ class ParquetTable:
             return from_records(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema)
         rows = reader.parquet(self.path, recursiveFileLookup=self.partition_by is None)
-        return rows.selectExpr(*self.schema.names)
+        return _in_order(rows, self.schema)
 
     def _write(self, rows: DataFrame, mode: str, partition_mode: str = "static") -> int:
         if FILE_NUMBER in rows.columns:
@@ -151,7 +165,7 @@ class ParquetTable:
             rows = rows.hint("rebalance", self.partition_by)
         # Counted in the writing stage, where Spark counts a retried task only once.
         written = Observation()
-        rows = rows.selectExpr(*self.schema.names).observe(written, F.expr("count(*) AS rows"))
+        rows = _in_order(rows, self.schema).observe(written, F.expr("count(*) AS rows"))
         options = {
             "compression": "snappy",
             "maxRecordsPerFile": self.max_rows_per_file,
@@ -189,3 +203,7 @@ class ParquetTable:
             )
         finally:
             self.spark.catalog.dropTempView(view)
+
+
+def _in_order(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from watchlake.functions.events import has_user, is_play
 from watchlake.functions.numbers import sum_if
+from watchlake.operators.ranking import top_k
 from watchlake.operators.rows import upsert
 from watchlake.schemas import schema_of
 from watchlake.sources.parquet_table import ParquetTable, partition_values
@@ -30,7 +31,8 @@ from watchlake.streaming.job import StreamJob
 class RunningAggregate(StreamJob):
     """A streaming aggregation whose changed rows are upserted into a table after each batch.
 
-    A changed row carries the key's whole value, so repeating a batch does no harm.
+    A changed row carries the key's whole value, so repeating a batch does no harm. By default a
+    batch rewrites the partitions that it touches.
     """
 
     uses_state_store = True
@@ -55,10 +57,6 @@ class RunningAggregate(StreamJob):
 
     def _upsert(self, changes: DataFrame, _batch_id: int) -> None:
         table = self._table
-        if self.partition_by is None:
-            table.recover()
-            table.rewrite(upsert(table.read(), changes, self.key))
-            return
         # Cached because a second action on the batch would update the state a second time.
         changes.persist()
         try:
@@ -105,8 +103,13 @@ class RegionWindows(RunningAggregate):
 
 
 class UserLatestState(RunningAggregate):
-    """Each user's event count, first time, and the time, action and place of their last event."""
+    """Each user's event count, first time, and the time, action and place of their last event.
 
+    A batch appends the rows of its changed users only. The event count grows with each change, so
+    readers take a user's row with the most events. Older rows are dropped now and then.
+    """
+
+    batches_per_compaction = 64
     schema = schema_of(
         user_id=StringType(),
         events=LongType(),
@@ -118,6 +121,15 @@ class UserLatestState(RunningAggregate):
     )
     key = ("user_id",)
 
+    def read(self) -> DataFrame:
+        """The latest row of each user."""
+        return top_k(self._table.read(), self.key, [F.desc("events")], 1).drop("place")
+
+    def _upsert(self, changes: DataFrame, batch_id: int) -> None:
+        self._table.append(changes)
+        if (batch_id + 1) % self.batches_per_compaction == 0:
+            self._table.rewrite(self.read())
+
     def _aggregate(self, events: DataFrame) -> DataFrame:
         latest = """max(struct(event_ts AS last_ts, event_type AS last_event_type,
                                device AS last_device, region AS last_region)) AS latest"""
@@ -161,4 +173,5 @@ class ContentLeaderboard(StreamJob):
         order = [F.desc("total_watch_time"), F.asc_nulls_last("content_id")]
         leaders = totals.orderBy(*order).limit(self._titles)
         place = F.row_number().over(Window.orderBy(*order))
-        self._board.overwrite(leaders.withColumn("place", place))
+        self._board.recover()
+        self._board.rewrite(leaders.withColumn("place", place))

@@ -6,7 +6,7 @@ has stored in the end.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.sources.csv_files import restore_files, restored_pieces, stream_drops
+from watchlake.sources.csv_files import restore_files, restored_files, stream_drops
 from watchlake.sources.deliveries import deliver, split_evenly
 from watchlake.sources.inputs import read_archive, read_events, read_landing_lines
 from watchlake.sources.lake import Lake
@@ -30,7 +30,7 @@ def incremental_file_refresh(spark: SparkSession, data_dir: str, drops: int = 3)
     held = f"{scratch_folder(spark, 'undelivered')}/files"
     restore_files(read_landing_lines(spark, data_dir), held)
     job = FileRefresh(lake)
-    for drop in [*split_evenly(restored_pieces(spark, held), drops), []]:
+    for drop in [*split_evenly(restored_files(spark, held), drops), []]:
         deliver(spark, held, drop, lake.landing)
         job.catch_up(stream_drops(spark, lake.landing))
     return job.read()

@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
 from watchlake.functions.dates import to_epoch_seconds, week_start, weeks_within
 from watchlake.functions.events import VISIT_GAP_SECONDS, has_title, has_user, is_play, is_reaction
+from watchlake.operators.rows import repeat_rows, spread
 from watchlake.schemas import schema_of
 from watchlake.sources.ledger import Ledger
 from watchlake.sources.parquet_table import ParquetTable, partition_values
@@ -27,29 +28,40 @@ _PAIRS = schema_of(
     reaction=StringType(),
     reaction_ts=TimestampNTZType(),
 )
+_SLOTS_PER_WAIT = 6
 
 
 def match_reactions(with_plays: DataFrame, with_reactions: DataFrame, max_wait: int) -> DataFrame:
     """Pair the plays among some events with the reactions among others, up to `max_wait` later.
 
-    A range join as an equi-join: a reaction looks in its own slot of time and in the one before.
+    A range join as an equi-join: the wait is tiled into slots, and a reaction looks in those that
+    it reaches back to. Equal events are joined as one row and multiplied out afterwards, so a key
+    holds at most one row per second and type however busy an account is.
     """
-    slot = F.floor(to_epoch_seconds("event_ts") / (max_wait + 1))
-    plays = with_plays.where(is_play()).select(
-        "user_id", "content_id", slot.alias("slot"), F.col("event_ts").alias("play_ts")
+
+    def folded(events: DataFrame, copies: str) -> DataFrame:
+        alike = events.groupBy("user_id", "content_id", "event_type", "event_ts")
+        return alike.agg(F.count("*").alias(copies)).withColumn("second", to_epoch_seconds("event_ts"))
+
+    width = max_wait // _SLOTS_PER_WAIT + 1
+    plays = folded(with_plays.where(is_play()), "plays").selectExpr(
+        "user_id", "content_id", f"floor(second / {width}) AS slot", "event_ts AS play_ts", "plays"
     )
-    reactions = with_reactions.where(is_reaction()).select(
+    reactions = folded(with_reactions.where(is_reaction()), "reactions").selectExpr(
         "user_id",
         "content_id",
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
-        F.col("event_type").alias("reaction"),
-        F.col("event_ts").alias("reaction_ts"),
+        f"explode(sequence(floor((second - {max_wait}) / {width}), floor(second / {width}))) AS slot",
+        "event_type AS reaction",
+        "event_ts AS reaction_ts",
+        "reactions",
     )
-    return (
-        plays.join(reactions, ["user_id", "content_id", "slot"])
+    key = ["user_id", "content_id", "slot"]
+    pairs = (
+        spread(plays, *key)
+        .join(spread(reactions, *key), key)
         .where(f"reaction_ts BETWEEN play_ts AND play_ts + INTERVAL {max_wait} SECONDS")
-        .drop("slot")
     )
+    return repeat_rows(pairs, F.expr("plays * reactions")).select(*_PAIRS.names)
 
 
 class PlayReactions(StreamJob):

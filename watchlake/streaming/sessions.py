@@ -8,9 +8,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 from watchlake.analytics.behaviour import timelines
 from watchlake.functions.dates import to_epoch_seconds, week_start, weeks_within
 from watchlake.functions.events import VISIT_GAP_SECONDS
+from watchlake.operators.rows import broadcast_if_small
 from watchlake.operators.sequences import gapless_slot, with_session_no
 from watchlake.schemas import schema_of
 from watchlake.sources.parquet_table import ParquetTable, partition_values
+from watchlake.sources.scratch import Workspace
 from watchlake.streaming.job import StreamJob
 
 _SESSIONS = schema_of(
@@ -21,14 +23,14 @@ _SESSIONS = schema_of(
     total_watch_time=DoubleType(),
     week=StringType(),
 )
-_SEVERAL_WEEKS = "several"
 
 
 class UserSessions(StreamJob):
     """Merges each batch into the stored sessions that lie near its events.
 
-    A session is filed under its week, or with the few that cross a week's end, so a batch rewrites
-    the weeks it touches and that one folder. The table is the only state.
+    A session is filed under its week, or under its first and last week if it crosses a week's end.
+    A batch rewrites the folders near its events, and forms sessions anew only for its own users.
+    The table is the only state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = VISIT_GAP_SECONDS) -> None:
@@ -47,10 +49,19 @@ class UserSessions(StreamJob):
         if self._table.has_applied(label):
             return
         nearby = partition_values(events, F.explode(weeks_within("event_ts", self._max_gap)))
-        weeks = [*nearby, _SEVERAL_WEEKS]
-        stored = self._table.read_partitions(weeks).drop("week")
-        merged = self._join_up(stored.unionByName(self._fragments(events)))
-        self._table.rewrite(merged.withColumn("week", _filing_week()), weeks, label)
+        folders = [
+            folder
+            for folder in self._table.partitions()
+            if any(min(folder.split("_")) <= week <= max(folder.split("_")) for week in nearby)
+        ]
+        stored = self._table.read_partitions(folders)
+        with Workspace(self.spark) as tables:
+            fragments = tables.save(self._fragments(events))
+            users = broadcast_if_small(fragments.select("user_id").distinct())
+            affected = stored.join(users, "user_id", "left_semi").drop("week")
+            merged = self._join_up(affected.unionByName(fragments)).withColumn("week", _filing_week())
+            others = stored.join(users, "user_id", "left_anti")
+            self._table.rewrite(merged.unionByName(others), folders, label)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.merge_batch)
@@ -91,4 +102,4 @@ class UserSessions(StreamJob):
 
 def _filing_week() -> Column:
     first, last = (week_start(F.to_date(name)) for name in ("session_start", "session_end"))
-    return F.when(first == last, first.cast("string")).otherwise(_SEVERAL_WEEKS)
+    return F.concat_ws("_", first, F.nullif(last, first))

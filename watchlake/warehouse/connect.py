@@ -1,8 +1,10 @@
 """Choosing the warehouse from the caller's settings."""
 
+import logging
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,8 @@ from watchlake.warehouse.definitions import Warehouse
 from watchlake.warehouse.embedded import URL_PREFIX, EmbeddedWarehouse
 from watchlake.warehouse.jdbc import JdbcSettings, JdbcWarehouse
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.watchlake.warehouse."
 
 
@@ -49,11 +53,22 @@ def configured_warehouse(spark: SparkSession) -> Warehouse | None:
     return open_warehouse(spark, settings) if settings else None
 
 
-def session_warehouse(spark: SparkSession) -> Warehouse:
-    """The database the session names, or else a new one that lasts as long as the application."""
-    if settings := settings_from_session(spark):
-        return open_warehouse(spark, settings)
-    if runs_in_one_process(spark):
-        return EmbeddedWarehouse(spark)
-    database = f"watchlake_{uuid.uuid4().hex}"
-    return CatalogWarehouse(spark, database, scratch_folder(spark, "warehouse"))
+@contextmanager
+def session_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """The configured database, or else, with a warning, a stand-in for the length of the block."""
+    if configured := configured_warehouse(spark):
+        yield configured
+    elif runs_in_one_process(spark):
+        log.warning("no warehouse is configured; loading a throw-away database in memory")
+        private = EmbeddedWarehouse(spark)
+        try:
+            yield private
+        finally:
+            private.drop_if_own()
+    else:
+        log.warning("no warehouse is configured; loading throw-away tables that enforce no keys")
+        database = f"watchlake_{uuid.uuid4().hex}"
+        try:
+            yield CatalogWarehouse(spark, database, scratch_folder(spark, "warehouse"))
+        finally:
+            spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

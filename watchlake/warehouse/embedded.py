@@ -8,9 +8,10 @@ import sys
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
@@ -38,6 +39,7 @@ class EmbeddedWarehouse(JdbcWarehouse):
         """Use the database at a Derby URL, or else a new one in memory."""
         settings = JdbcSettings(url or memory_url(), "org.apache.derby.jdbc.EmbeddedDriver")
         super().__init__(spark, settings)
+        self._is_own = url is None
         self._catalog_lock = threading.Lock()
         # Without this, Derby writes a log file into the working directory.
         spark._jvm.System.getProperties().putIfAbsent(
@@ -53,6 +55,14 @@ class EmbeddedWarehouse(JdbcWarehouse):
         originals = {stand_in: value for value, stand_in in _STAND_INS.items()}
         return super().read(table).replace(originals, subset=_doubles(table))
 
+    def drop_if_own(self) -> None:
+        """Free the database's memory, if this object created it."""
+        if self._is_own:
+            jvm, url = self._spark._jvm, self.settings.url.replace("create=", "drop=")
+            # Derby reports a successful drop by an exception.
+            with suppress(Py4JJavaError):
+                getattr(jvm, self.settings.jdbc_class)().connect(url, jvm.java.util.Properties())
+
     def _text_type(self, limit: int | None) -> str:
         """Derby counts UTF-16 units, of which a code point may take two."""
         return f"VARCHAR({2 * limit})" if limit else "CLOB"

@@ -1,5 +1,6 @@
 """A warehouse in a SQL database such as PostgreSQL, reached over JDBC."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -7,7 +8,7 @@ from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import DateType, LongType, StringType, StructField
 
 from watchlake.warehouse.definitions import TEXT_LIMITS, TableDefinition
 
@@ -22,7 +23,7 @@ _ROWS_PER_TRIP = 10_000
 
 @dataclass(frozen=True)
 class JdbcSettings:
-    """How to reach the database, and how many tasks may write to one table at once."""
+    """How to reach the database, and how many tasks may use one table at once."""
 
     url: str
     jdbc_class: str = "org.postgresql.Driver"
@@ -73,8 +74,9 @@ class JdbcWarehouse:
                 statement.execute(f"DROP TABLE {staging}")
 
     def read(self, table: TableDefinition) -> DataFrame:
-        """The table's rows. Filters and column choices are pushed into the database."""
-        stored = self._spark.read.format("jdbc").options(**self._options(table.name)).load()
+        """The table's rows, read in ranges side by side. Filters are pushed into the database."""
+        options = self._options(table.name) | self._ranges(table)
+        stored = self._spark.read.format("jdbc").options(**options).load()
         return stored.toDF(*map(str.lower, stored.columns)).select(*table.schema.names)
 
     def create_statement(self, table: TableDefinition) -> str:
@@ -110,6 +112,22 @@ class JdbcWarehouse:
             **self.settings.credentials(),
         }
 
+    def _ranges(self, table: TableDefinition) -> dict[str, object]:
+        """Options that split a read by the table's first date or integer, a trip or more a task."""
+        column = next(c.name for c in table.schema if isinstance(c.dataType, DateType | LongType))
+        extremes = f"SELECT MIN({column}), MAX({column}), COUNT({column}) FROM {table.name}"
+        with self._transaction() as statement, closing(statement.executeQuery(extremes)) as found:
+            found.next()
+            least, greatest, rows = found.getString(1), found.getString(2), found.getLong(3)
+        if not rows:
+            return {}
+        return {
+            "partitionColumn": column,
+            "lowerBound": least,
+            "upperBound": greatest,
+            "numPartitions": min(self.settings.max_connections, math.ceil(rows / _ROWS_PER_TRIP)),
+        }
+
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         """A JDBC statement whose work is committed if the block ends normally."""
