@@ -1,7 +1,6 @@
 """The mix meets each source's target, and shows its documents when its schedule asks for them."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.made_up import by_id, corpus
@@ -56,5 +55,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_a_schedule_without_weight_is_refused(spark):
+    recipe = _recipe(spark, "('a', 1, array(0D, 0D))")
     with pytest.raises(ValueError, match="not all 0"):
-        plan_curriculum(_sized(spark, ["w"], source=["a"]), _recipe(spark, "('a', 1, array(0D, 0D))"))
+        plan_curriculum(_sized(spark, ["w"], source=["a"]), recipe)

@@ -49,7 +49,8 @@ def test_one_row_of_each_class_stays_even_if_rows_repeat_or_lack_a_key(spark):
     text, other = prose(1, 100), prose(2, 100)
     texts = [text, text, text + " more", text, other, other, "", None]
     kept = by_id(drop_near_copies(corpus(spark, texts, doc_id=[5, 5, 7, None, None, None, 8, 9])))
-    assert [(row.doc_id, row.text) for row in kept] == [(5, text), (8, ""), (9, None), (None, other)]
+    expected = [(5, text), (8, ""), (9, None), (None, other)]
+    assert [(row.doc_id, row.text) for row in kept] == expected
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -8,7 +8,11 @@ import pytest
 from tests.llm.made_up import by_id, corpus, prose
 from watchlake.llm.language import identify_languages, is_recognised, learn_profiles
 
-ALPHABETS = {"latin": "aaeeiourstnlé", "other": "aaoouukkpstnm", "wide": "".join(map(chr, range(0x4E00, 0x5600)))}
+ALPHABETS = {
+    "latin": "aaeeiourstnlé",
+    "other": "aaoouukkpstnm",
+    "wide": "".join(map(chr, range(0x4E00, 0x5600))),
+}
 
 
 def _profile(text, size):
@@ -31,7 +35,8 @@ def training():
 
 @pytest.fixture(scope="module")
 def profiles(spark, training):
-    names, texts = zip(*training, (None, "no label"), ("latin", None), ("digits", "12"), strict=True)
+    useless = [(None, "no label"), ("latin", None), ("digits", "12")]
+    names, texts = zip(*training, *useless, strict=True)
     return learn_profiles(corpus(spark, texts, lang=names))
 
 
@@ -52,7 +57,8 @@ def test_each_text_gets_the_language_at_the_least_distance(spark, profiles, many
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_not_recognised(spark, profiles):
-    judged = identify_languages(corpus(spark, [None, "", "12 ?", "ωμέγα"], score=[""] * 4), profiles)
+    documents = corpus(spark, [None, "", "12 ?", "ωμέγα"], score=[""] * 4)
+    judged = identify_languages(documents, profiles)
     verdicts = [(row.lang_pred, row.score) for row in by_id(judged)]
     assert verdicts == [("und", 0.0)] * 3 + [("latin", 0.0)]
     assert judged.where(is_recognised()).isEmpty()

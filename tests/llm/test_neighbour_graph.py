@@ -19,10 +19,12 @@ def test_recall_against_brute_force_for_indexed_and_new_queries(spark, many_seam
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = (units @ units.T - 2 * np.eye(len(units)))[:, :1_000]
     assert len(found) == 5 * 60
-    assert [row.score for row in found] == pytest.approx([cosines[r.query_id, r.vec_id] for r in found], abs=1e-12)
+    exact = [cosines[row.query_id, row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, abs=1e-12)
+    nearest = np.argsort(-cosines)[:, :5]
     for are_new in (False, True):
         asked = [row for row in found if (row.query_id >= 1_000) == are_new]
-        assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in asked]) >= 0.9
+        assert np.mean([row.vec_id in nearest[row.query_id] for row in asked]) >= 0.9
 
 
 def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark):
@@ -33,7 +35,9 @@ def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark):
     assert_same_rows(rows_of(found), expected + [(60, key + 1, key, 0.0) for key in range(3)])
 
 
-@pytest.mark.parametrize(("vectors", "expected"), [([], []), ([[1.0], [-1.0]], [(0, 1, 1, -1.0), (1, 1, 0, -1.0)])])
+@pytest.mark.parametrize(
+    ("vectors", "expected"), [([], []), ([[1.0], [-1.0]], [(0, 1, 1, -1.0), (1, 1, 0, -1.0)])]
+)
 def test_a_table_with_too_few_rows_gives_all_candidates(spark, vectors, expected):
     rows = embeddings(spark, vectors)
     assert rows_of(search(build_graph(rows), rows)) == expected

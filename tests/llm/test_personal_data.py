@@ -48,7 +48,8 @@ def no_terms(spark):
 
 def test_identifiers_are_those_of_the_plain_patterns(spark, no_terms):
     draw = random.Random(1)
-    parts = [*"@.+-_ (é\U0001f600\n0", "a@b.c", "255.", "256", "1.2.3.4", "+1 555", "4111 1111 1111 1111"]
+    parts = [*"@.+-_ (é\U0001f600\n0", "a@b.c", "255.", "256", "1.2.3.4", "+1 555"]
+    parts.append("4111 1111 1111 1111")
     texts = [
         *(None, "", "a@b.c_d@e.f", "0000000000255.1.1.1", "99999999999.1.1.1.1", "1 " * 50_000),
         "a@b" + ".c" * 50_000,

@@ -49,7 +49,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
 def test_the_decisions_of_every_stage_take_effect(spark):
     # The password is made up for the test.
     texts = [prose(n, 60, "aeinrst") for n in range(30)]
-    texts += [texts[0], texts[1] + " art", None, "", "12 34", "ωμέγα", texts[2][::-1] + " password=hunter2"]
+    texts += [texts[0], texts[1] + " art", None, "", "12 34", "ωμέγα"]
+    texts.append(texts[2][::-1] + " password=hunter2")
     docs = corpus(spark, texts, lang=["xx"] * 37, source=["b"] * 25 + ["a"] * 12, score=["x"] * 37)
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     results, columns = [], docs.dtypes

@@ -13,7 +13,9 @@ from watchlake.llm.suffix_ranks import Sampling, sample_suffixes
 
 def _brute_force(texts, window):
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[i : i + window] for data in encoded for i in range(len(data) - window + 1))
+    counts = Counter(
+        data[start : start + window] for data in encoded for start in range(len(data) - window + 1)
+    )
     for data in encoded:
         covered = np.zeros(len(data), bool)
         for start in range(len(data) - window + 1):

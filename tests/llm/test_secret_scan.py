@@ -44,7 +44,7 @@ def _plain_spans(text):
 
 def test_credentials_are_those_of_the_plain_patterns(spark):
     draw = random.Random(2)
-    parts = [*"=:\"' é\U0001f600", "Token=", "API_key", "ſecret", "AKIA", "B7B7B7B7", "0123456789ab"]
+    parts = [*"=:\"' é\U0001f600", "Token=", "API_key", "ſecret", "AKIA", "B7" * 4, "0123456789ab"]
     texts = [None, "", "token=abcde", "AKIA" + "Q" * 15, "AKIA" + "Q" * 16, "f" * 100_000]
     texts += ["".join(draw.choices(parts, k=14)) for _ in range(600)]
     rows = by_id(scan_secrets(corpus(spark, texts)))
@@ -56,7 +56,8 @@ def test_credentials_are_those_of_the_plain_patterns(spark):
 def test_random_tokens_are_redacted_and_ordinary_ones_stay(spark):
     draw = random.Random(3)
     alphabets = (ascii_letters + digits + "+/", ascii_uppercase + "234567", digits + "ABCDEF")
-    tokens = ["".join(draw.choices(a, k=k)) for a in alphabets for k in (24, 40, 90) for _ in range(20)]
+    lengths = (24, 40, 90) * 20
+    tokens = ["".join(draw.choices(signs, k=length)) for signs in alphabets for length in lengths]
     texts = [ORDINARY, ORDINARY, *(f"é {token}." for token in tokens)]
     rows = by_id(scan_secrets(corpus(spark, texts, doc_id=[0, 0, *[None] * len(tokens)])))
     assert [row.redacted for row in rows[:2]] == [ORDINARY] * 2
@@ -77,8 +78,9 @@ def test_the_statistics_follow_their_definitions(spark):
     centred, pairs = symbols - 7.5, len(token) - 1
     found = spark.range(1).select(statistics(F.lit(token), F.lit(alphabet))).first()[0]
     assert found.uniformity == pytest.approx(((np.bincount(symbols, minlength=16) - 1) ** 2).sum())
-    assert found.runs == pytest.approx((np.diff(centred > 0).sum() - pairs / 2) / (pairs / 4) ** 0.5)
-    assert found.serial == pytest.approx(centred[1:] @ centred[:-1] / np.var(range(16)) / pairs**0.5)
+    changes, products = np.diff(centred > 0).sum(), centred[1:] @ centred[:-1]
+    assert found.runs == pytest.approx((changes - pairs / 2) / (pairs / 4) ** 0.5)
+    assert found.serial == pytest.approx(products / np.var(range(16)) / pairs**0.5)
 
 
 def test_an_empty_table_gives_no_rows(spark):

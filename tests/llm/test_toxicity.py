@@ -1,4 +1,4 @@
-"""Toxicity features measure what they are named for, and the model learns words it was not given."""
+"""Toxicity features measure what they are named for, and the model learns new words."""
 
 import math
 
@@ -62,5 +62,6 @@ def test_unknown_insults_are_learned_and_odd_rows_scored(spark):
 def test_without_both_classes_every_text_gets_the_base_rate(spark):
     documents, empty = corpus(spark, ["a", "b", None]), corpus(spark, [])
     model = fit_toxicity(documents, _labels(spark, [0, 1], [0, 0]))
-    assert [(row.score, row.predicted) for row in by_id(score_toxicity(documents, model))] == [(0.125, 0)] * 3
+    rows = by_id(score_toxicity(documents, model))
+    assert [(row.score, row.predicted) for row in rows] == [(0.125, 0)] * 3
     assert score_toxicity(empty, fit_toxicity(empty, _labels(spark, [], []))).collect() == []

@@ -52,7 +52,8 @@ def plan_curriculum(
     sizes = stretches.groupBy("source").agg(F.sum("tokens").alias("source_size"))
     demands = _demands(sizes, recipe, budget_share, max_passes)
 
-    earlier = F.sum("tokens").over(Window.partitionBy("source").orderBy("stretch")) - F.col("tokens")
+    in_source = Window.partitionBy("source").orderBy("stretch")
+    earlier = F.sum("tokens").over(in_source) - F.col("tokens")
     starts = join_null_safe(stretches.withColumn("earlier", earlier), demands, ["source"])
     # Rows are joined and summed under one key that is never null, so they are shuffled once.
     place = F.struct("source", "stretch")
@@ -99,7 +100,8 @@ def _demands(sizes: DataFrame, recipe: DataFrame, share: float, max_passes: int)
         sources.withColumn("target", F.least("limit", F.col("weight") * level))
         .withColumn("scale", F.try_divide("target", area))
         .withColumn("rates", F.transform("schedule", lambda weight: weight * F.col("scale")))
-        .select("source", "source_size", "target", "rates", _integral(F.col("rates")).alias("due_by"))
+        .withColumn("due_by", _integral(F.col("rates")))
+        .select("source", "source_size", "target", "rates", "due_by")
     )
 
 
@@ -123,7 +125,8 @@ def _tokens_per_weight(sources: DataFrame, share: float) -> float:
     while True:
         is_full = F.col("limit") <= F.col("weight") * level
         spare = F.sum("source_size") * share - F.sum(F.when(is_full, F.col("limit")).otherwise(0))
-        raised = sources.agg(F.try_divide(spare, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(spare, open_weight)).first()[0]
         if raised is None or raised <= level:
             return level
         level = raised

@@ -66,7 +66,8 @@ def drop_near_copies(
     classes = _text_classes(documents, text, key, similarity, block_bytes)
     # Key and text together, so that a large group of copies is spread over all tasks.
     keepers = classes.where("is_keeper").selectExpr("struct(class_id AS key, digest) AS identity")
-    rows = enclose(documents, identity=F.struct(F.col(key).alias("key"), text_digest(text).alias("digest")))
+    identity = F.struct(F.col(key).alias("key"), text_digest(text).alias("digest"))
+    rows = enclose(documents, identity=identity)
     has_words = F.col("row")[text].rlike(WORD).eqNullSafe(True)
     marked = rows.join(keepers.withColumn("stays", F.lit(True)), "identity", "left")
     return disclose(top_k(marked.where(F.col("stays") | ~has_words), ["identity"], ["identity"], 1))
@@ -105,7 +106,8 @@ def _text_classes(
 def _shared_buckets(texts: DataFrame, similarity: Similarity, tables: Workspace) -> DataFrame:
     """(bucket, text_id, leader) for the band keys of two or more texts; the least is the leader."""
     keys = partial(_band_keys, similarity=similarity)
-    bands = tables.save(texts.select("text_id", "text").mapInArrow(keys, "bucket long, text_id long"))
+    keyed = texts.select("text_id", "text").mapInArrow(keys, "bucket long, text_id long")
+    bands = tables.save(keyed)
     shared = (
         bands.groupBy("bucket")
         .agg(F.min("text_id").alias("leader"), F.count("*").alias("texts"))

@@ -109,7 +109,8 @@ class _Judge:
         scores = np.zeros((len(self._names) + 2, len(texts)))
         for row, (known, known_places) in enumerate(self._tables):
             found = np.searchsorted(known, vocabulary)[entry]
-            moves = np.where(known[found] == grams, abs(known_places[found] - places), self._penalty)
+            moves = abs(known_places[found] - places)
+            moves[known[found] != grams] = self._penalty
             scores[row] = (worst - np.bincount(owner, moves, len(texts))) / np.maximum(worst, 1)
         winner = np.where(worst > 0, scores.argmax(axis=0), len(self._names))
         second, best = np.sort(scores, axis=0)[-2:]

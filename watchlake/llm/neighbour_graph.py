@@ -62,7 +62,8 @@ def build_graph(
         members = tables.result(_usable(embeddings, vector, key))
         count, dimensions = members.selectExpr("count(DISTINCT node)", "max(size(vector))").first()
         graph = tables.save(_empty_lists(members, dimensions))
-        lots = f"transform(sequence(1, {degree}), lot -> pmod(xxhash64(node, lot), {count // degree + 1}))"
+        first_hubs = count // degree + 1
+        lots = f"transform(sequence(1, {degree}), lot -> pmod(xxhash64(node, lot), {first_hubs}))"
         hubs, changed = F.array_distinct(F.expr(lots)), count * degree
         while changed > min_change * count * degree:
             visits = graph.select("node", "code", _floor(degree), F.explode(hubs).alias("hub"))
@@ -116,7 +117,7 @@ def search(
 
 
 def _usable(embeddings: DataFrame, vector: str, key: str) -> DataFrame:
-    rows = embeddings.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = embeddings.select(key, F.col(vector).cast("array<double>")).toDF("id", "vector")
     return vectors.with_direction(rows.dropna()).withColumn("node", F.xxhash64("vector")).distinct()
 
 
@@ -158,7 +159,9 @@ def _merge(
     return _save_lists(merged, tables, current)
 
 
-def _save_lists(rows: DataFrame, tables: Workspace, *superseded: DataFrame) -> tuple[DataFrame, int]:
+def _save_lists(
+    rows: DataFrame, tables: Workspace, *superseded: DataFrame
+) -> tuple[DataFrame, int]:
     """The saved list rows, and how many fresh neighbours they have."""
     seen = Observation()
     table = tables.save(rows.observe(seen, F.sum(F.size("fresh")).alias("fresh")), *superseded)
@@ -167,11 +170,10 @@ def _save_lists(rows: DataFrame, tables: Workspace, *superseded: DataFrame) -> t
 
 def _links(graph: DataFrame, degree: int, tables: Workspace) -> DataFrame:
     """Every node's links in both directions and to itself, with the codes at their far ends."""
-    edges = (
-        graph.select("node", F.explode(F.array_append("neighbours", F.col("node"))).alias("other"))
-        .selectExpr("stack(2, node, other, other, node) AS (hub, node)")
-    )
-    coded = _split_crowds(edges, 2 * degree, tables).distinct().join(graph.select("node", "code"), "node")
+    listed = graph.selectExpr("node", "explode(array_append(neighbours, node)) AS other")
+    edges = listed.selectExpr("stack(2, node, other, other, node) AS (hub, node)")
+    distinct = _split_crowds(edges, 2 * degree, tables).distinct()
+    coded = distinct.join(graph.select("node", "code"), "node")
     return (
         spread(coded, "meeting")
         .groupBy("meeting", "hub")

@@ -21,7 +21,7 @@ from watchlake.sources.scratch import materialize
 
 # What a sequence of each permitted length costs, in tokens: a fixed overhead, the tokens
 # themselves, and attention, which grows with the square of the length.
-DEFAULT_COSTS = {length: 64 + length + length**2 / 65_536 for length in (512, 1024, 2048, 4096, 8192)}
+DEFAULT_COSTS = {size: 64 + size + size**2 / 65_536 for size in (512, 1024, 2048, 4096, 8192)}
 
 _PLACEMENT = ("sequence_id", "offset", "capacity", "filled")
 
@@ -81,7 +81,8 @@ def best_fit(lengths: list[int], costs: Mapping[int, float]) -> tuple[list[int],
         if tightest < len(by_room):
             room, chosen = by_room.pop(tightest)
         else:
-            _, room = min((costs[size] / min(size, waiting), size) for size in costs if size >= length)
+            fitting = (size for size in sorted(costs) if size >= length)
+            room = min(fitting, key=lambda size: costs[size] / min(size, waiting))
             chosen = len(filled)
             filled.append(0)
         bins.append(chosen)

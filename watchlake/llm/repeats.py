@@ -65,7 +65,8 @@ def remove_repeats(documents: DataFrame, text: str = "text", min_bytes: int = 20
         .withColumn("removed", F.coalesce("removed", F.array()))
     )
     encoded = or_empty(F.col("row")[text]).cast("binary")
-    return disclose(marked, "removed", kept=let(encoded, lambda data: _without(data, F.col("removed"))))
+    kept = let(encoded, lambda data: _without(data, F.col("removed")))
+    return disclose(marked, "removed", kept=kept)
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -117,9 +118,8 @@ def _unique_windows(contexts: DataFrame, tables: Workspace) -> DataFrame:
     aggregations, so a passage that most documents share is folded before it is shuffled.
     """
     owner = [F.min(name).alias(name) for name in ("text_id", "first")]
-    variants = tables.save(
-        contexts.groupBy("rank", "lead", "windows", "flanks").agg(F.count("*").alias("uses"), *owner)
-    )
+    alike = contexts.groupBy("rank", "lead", "windows", "flanks")
+    variants = tables.save(alike.agg(F.count("*").alias("uses"), *owner))
     windows = (
         variants.join(variants.where("uses = 1").select("rank").distinct(), "rank", "left_semi")
         .withColumn("shift", F.expr("explode(sequence(0, windows - 1))"))

@@ -7,8 +7,7 @@ encoding and class of lengths: where most tokens are ordinary, it asks for more.
 Everything here is built-in Spark functions, and no text is shuffled.
 """
 
-from collections.abc import Mapping
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +31,9 @@ _ASSIGNMENT = (
 )
 
 CREDENTIALS = (
-    Detector("assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= 6),
+    Detector(
+        "assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= 6
+    ),
     Detector("access", "AKIA[A-Z0-9]{16,}+", needs="AKIA"),
     Detector("hex", "[0-9a-f]{24,}+"),
 )
@@ -44,7 +45,10 @@ _SCORE_RANGE = 10
 
 
 def discovery_limits(
-    documents: DataFrame, text: str = "text", false_discovery_rate: float = 0.05, max_deviate: float = 3.5
+    documents: DataFrame,
+    text: str = "text",
+    false_discovery_rate: float = 0.05,
+    max_deviate: float = 3.5,
 ) -> dict[str, int]:
     """For each stratum of tokens that has discoveries, the highest score level that is one.
 
@@ -52,7 +56,7 @@ def discovery_limits(
     the corpus sways nothing. A token that departs from randomness by more than `max_deviate` in
     any single test counts as tested and can never be a discovery.
     """
-    tokens = documents.select(F.explode(F.regexp_extract_all(text, F.lit(_TOKEN), 0)).alias("token"))
+    tokens = documents.select(F.explode(F.regexp_extract_all(text, F.lit(_TOKEN), 0))).toDF("token")
     histogram = (
         tokens.distinct()
         .select(F.inline(F.array(_grade(F.col("token"), max_deviate))))
@@ -64,13 +68,17 @@ def discovery_limits(
     for stratum, cells in groupby(sorted(histogram), key=lambda cell: cell.stratum):
         _, levels, counts = zip(*cells, strict=True)
         for level, found in zip(levels, accumulate(counts), strict=True):
-            if NormalDist().cdf(level / _STEPS_PER_UNIT) * sum(counts) <= false_discovery_rate * found:
+            by_chance = NormalDist().cdf(level / _STEPS_PER_UNIT) * sum(counts)
+            if by_chance <= false_discovery_rate * found:
                 limits[stratum] = level
     return limits
 
 
 def scan_secrets(
-    documents: DataFrame, text: str = "text", false_discovery_rate: float = 0.05, max_deviate: float = 3.5
+    documents: DataFrame,
+    text: str = "text",
+    false_discovery_rate: float = 0.05,
+    max_deviate: float = 3.5,
 ) -> DataFrame:
     """Add `spans` and `redacted`, the text with each secret replaced.
 
@@ -79,7 +87,7 @@ def scan_secrets(
     get equal results. Texts and tokens of any length are read whole.
     """
     limits = discovery_limits(documents, text, false_discovery_rate, max_deviate)
-    table = F.create_map(*(F.lit(x) for limit in limits.items() for x in limit)).cast("map<string,int>")
+    table = F.create_map(*map(F.lit, chain(*limits.items()))).cast("map<string,int>")
 
     def is_discovery(token: Column) -> Column:
         return let(

@@ -97,7 +97,8 @@ def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = arrays.flat_bytes(pa.array([f"{t.lower()} " for t in arrays.python_texts(texts)]))
+    lowered = [f"{text.lower()} " for text in arrays.python_texts(texts)]
+    data, bounds = arrays.flat_bytes(pa.array(lowered))
     is_ink = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     edges = np.flatnonzero(np.diff(is_ink, prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]

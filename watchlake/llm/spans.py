@@ -49,7 +49,9 @@ class Detector:
 
 def in_text_order(found: Sequence[Column]) -> Column:
     """Several arrays of spans as one, by start and then in the order of the arrays."""
-    keyed = F.transform(F.concat(*found), lambda span, i: F.struct(span["start"], i, span.alias("span")))
+    keyed = F.transform(
+        F.concat(*found), lambda span, i: F.struct(span["start"], i, span.alias("span"))
+    )
     return F.sort_array(keyed)["span"]
 
 
@@ -58,7 +60,8 @@ def with_uncovered(spans: Column, further: Column) -> Column:
 
     def extended(known: Column) -> Column:
         def is_new(span: Column) -> Column:
-            return ~F.exists(known, lambda s: (s["start"] <= span["start"]) & (span["end"] <= s["end"]))
+            start, end = span["start"], span["end"]
+            return ~F.exists(known, lambda other: (other["start"] <= start) & (end <= other["end"]))
 
         return in_text_order([known, F.filter(further, is_new)])
 
@@ -82,7 +85,8 @@ def replace_spans(text: Column, spans: Column, substitute: Callable[[Column], Co
         rest = F.substr(text, F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    return F.when(F.size(spans) > 0, let(running(spans["end"], F.greatest), rebuilt)).otherwise(text)
+    replaced = let(running(spans["end"], F.greatest), rebuilt)
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
 
 
 def span_report(spans: Column, detectors: Sequence[Detector]) -> list[Column]:

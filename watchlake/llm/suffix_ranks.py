@@ -183,17 +183,20 @@ def _members(
     reach = np.minimum(np.searchsorted(starts, horizon, "right") - index, _MOST_SEEDS)
     seeds = _fingerprints(grams, starts, sampling.seed)
 
-    in_text = arrays.mix(owner.view(np.uint64))
-    suspects = np.flatnonzero(_recurrences(seeds + in_text)[0] & (starts + sampling.window <= text_ends))
-    before = _fingerprints(grams, (starts - lead)[suspects], sampling.seed)
+    # Only members whose seed recurs in their text need to have their surroundings compared.
+    in_text, first_windows = arrays.mix(owner.view(np.uint64)), starts - lead
+    has_room = starts + sampling.window <= text_ends
+    suspects = np.flatnonzero(_recurrences(seeds + in_text)[0] & has_room)
+    before = _fingerprints(grams, first_windows[suspects], sampling.seed)
     after = _fingerprints(grams, starts[suspects], sampling.window)
     is_echoed, is_folded = np.zeros((2, len(starts)), bool)
     is_echoed[suspects], is_folded[suspects] = _recurrences(
         arrays.mix(before + lead[suspects].view(np.uint64)) + after + in_text[suspects]
     )
     first, count = arrays.runs(is_echoed, owner)
+    stretches = starts[first + count - 1] + sampling.window - first_windows[first]
     echoed = np.zeros(len(starts), np.int64)
-    echoed[first] = is_echoed[first] * (starts[first + count - 1] + sampling.window - (starts - lead)[first])
+    echoed[first] = is_echoed[first] * stretches
     # A folded member is still needed as long as it is within the reach of one that is not.
     is_needed = index < np.maximum.accumulate(np.where(is_folded, 0, index + reach))
 

@@ -1,8 +1,8 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated isotonically.
 
 Training has three steps. A lexicon is learned from the stems that begin far more of the words of
-toxic examples than of clean ones. Trees are fitted on the features of `toxicity_features`, and an isotonic
-regression on examples that the trees never saw turns their output into a probability.
+toxic examples than of clean ones. Trees are fitted on the features of `toxicity_features`, and an
+isotonic regression on examples that the trees never saw turns their output into a probability.
 
 An example's own words would make any lexicon look perfect on it. Examples are therefore dealt into
 folds, and each is described with a lexicon learned from the other folds.
@@ -39,6 +39,7 @@ _CALIBRATION_FOLD = 0
 # A stem must multiply the odds by e² or more, with a G statistic that chance reaches once in 10⁴.
 _MIN_WEIGHT, _MIN_EVIDENCE = 2.0, 15.0
 _MIN_TEXTS = 2
+_STEM_COUNT = "stem string, words long, texts long, fold long, label long"
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     if model.classifier is None:
         scored = rows.withColumn("score", F.lit(model.base_rate))
     else:
-        scored = model.classifier.transform(rows.select("row", _features([model.lexicon], F.lit(0))))
+        described = rows.select("row", _features([model.lexicon], F.lit(0)))
+        scored = model.classifier.transform(described)
     return disclose(scored, "score", predicted=(F.col("score") >= 0.5).cast("int"))
 
 
@@ -124,7 +126,7 @@ def _lexicons(examples: DataFrame, size: int, tables: Workspace) -> list[dict[st
 
     figures = {"toxic": ("words", 1), "clean": ("words", 0), "texts": ("texts", 1)}
     counts = tables.save(
-        examples.mapInArrow(_count_stems, "stem string, words long, texts long, fold long, label long")
+        examples.mapInArrow(_count_stems, _STEM_COUNT)
         .groupBy("stem")
         .agg(*(F.expr(per_lexicon(*counted)).alias(name) for name, counted in figures.items()))
     )
@@ -152,7 +154,7 @@ def _lexicons(examples: DataFrame, size: int, tables: Workspace) -> list[dict[st
 
 
 def _g_statistic() -> Column:
-    """The likelihood ratio of a table of examples by class, with and without a stem."""
+    """The likelihood ratio of a table of words by class, with and without a stem."""
 
     def entropy_term(*cells: str) -> Column:
         count = sum(map(F.col, cells))
@@ -199,9 +201,10 @@ def _fit_classifier(described: DataFrame, trees: int) -> PipelineModel:
         maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=128, minInstancesPerNode=3, seed=0
     ).fit(described.where(~is_calibration))
     # One sure example of each class anchors the curve where real ones are scarce.
-    anchors = described.sparkSession.range(0, 2, 1, 1).select(
-        F.col("id").alias("label"), array_to_vector(F.expr("array(1D - id, double(id))")).alias("probability")
-    )
+    certainty = array_to_vector(F.expr("array(1D - label, double(label))"))
+    anchors = described.sparkSession.range(2).toDF("label").withColumn("probability", certainty)
     observed = boosted.transform(described.where(is_calibration)).select("label", "probability")
-    calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
+    calibration = IsotonicRegression(
+        featuresCol="probability", featureIndex=1, predictionCol="score"
+    )
     return PipelineModel([boosted, calibration.fit(observed.unionByName(anchors))])

@@ -38,7 +38,9 @@ SECOND_PERSON = (
     "votre", "tú", "usted", "ustedes", "eres",
 )
 # Characters that are typed in place of letters to get past filters.
-STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"}
+STAND_INS = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a",
+}
 
 SHORTEST_STEM, LONGEST_STEM = 3, 8
 # A stem with this weight multiplies the odds of toxicity by about 50.
@@ -62,7 +64,7 @@ class Words:
         is_disguise |= is_stand_in & np.roll(is_disguise, -1) & np.roll(is_letter, 1)
         edges = np.flatnonzero(np.diff(is_letter | is_disguise)) + 1
         self._starts, self._lengths = edges[::2], edges[1::2] - edges[::2]
-        self._plain = self._lookup(lambda sign: ord(STAND_INS.get(sign, sign.lower()[0])), np.uint32)
+        self._plain = self._lookup(_plain_code_point, np.uint32)
         self._plain[edges[1::2]] = ord(" ")
 
         self.counts = np.diff(np.searchsorted(self._starts, self._bounds))
@@ -197,6 +199,10 @@ def _nearness(words: np.ndarray, marks: np.ndarray, owner: np.ndarray) -> np.nda
     return ((owner[nearest] == owner[words]) / np.maximum(abs(nearest - words), 1)).max(axis=0)
 
 
+def _plain_code_point(sign: str) -> int:
+    return ord(STAND_INS.get(sign, sign.lower()[0]))
+
+
 def _stem_hash(stem: str) -> int:
     value = 0
     for character in stem:
