@@ -125,7 +125,8 @@ def test_a_failed_layer_stops_the_run_and_is_where_it_resumes(lake):
 
 
 def test_java_literals_are_no_watch_times_and_their_rows_stay(lake):
-    lines = [f"u1,play,2025-01-15 14:30:00,tv,EU,{text},c1" for text in ("5d", "10f", "-3d", "0x1p3")]
+    literals = ("5d", "10f", "-3d", "0x1p3")
+    lines = [f"u1,play,2025-01-15 14:30:00,tv,EU,{literal},c1" for literal in literals]
     drop_file(lake.landing, "activity.csv", *lines)
     ingest_bronze(lake)
     assert build_silver(lake) == CleaningReport(4, 0, 0, 0, 4, 0, 0, 4)

@@ -122,7 +122,7 @@ def test_a_stand_in_is_announced_and_dropped(spark, monkeypatch, caplog):
     with session_warehouse(spark) as warehouse:
         warehouse.replace(GOLD_TABLES[DAU], _dau(spark, 1))
     assert "no warehouse is configured" in caplog.text
-    reopened = EmbeddedWarehouse(spark, warehouse.settings.url.replace("create=true", "create=false"))
+    reopened = EmbeddedWarehouse(spark, warehouse.settings.url.removesuffix(";create=true"))
     with pytest.raises(Exception, match="not found"):
         reopened.read(GOLD_TABLES[DAU])
 

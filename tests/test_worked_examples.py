@@ -94,7 +94,11 @@ def test_a_transition_spans_half_an_hour_and_not_a_second_more(run):
     steps = [(0, "play"), (0, "play"), (0, "like"), (1_800, "stop"), (3_601, "play")]
     assert_same_rows(
         run(analytics.event_transitions, [event("a", at(second), kind) for second, kind in steps]),
-        [("like", "play", 1, 1.0, 0.0), ("play", "play", 1, 0.5, 0.0), ("play", "stop", 1, 0.5, 1_800.0)],
+        [
+            ("like", "play", 1, 1.0, 0.0),
+            ("play", "play", 1, 0.5, 0.0),
+            ("play", "stop", 1, 0.5, 1_800.0),
+        ],
     )
 
 
@@ -147,11 +151,10 @@ def test_half_and_twice_the_baseline_are_still_normal(run):
 
 def test_a_batch_that_reaches_its_limits_exactly_passes(run):
     def batch(stamp, users):
-        return [
-            record(f"u{n}", "never" if n == 50 else "2025-03-01 10:00:00", stamp, device="" if n < 3 else "tv")
-            for n in users
-        ]
+        rows = [record(f"u{number}", "2025-03-01 10:00:00", stamp) for number in users]
+        return [row | faults.get(row["user_id"], {}) for row in rows]
 
+    faults = dict.fromkeys(("u0", "u1", "u2"), {"device": ""}) | {"u50": {"timestamp": "never"}}
     archive = batch(FIRST, range(100)) + batch(SECOND, range(96, 196))
     assert run(quality.batch_quality_gate, archive=archive) == [
         (FIRST, 100, 0, 3, 0, 0, 1, 0, True),

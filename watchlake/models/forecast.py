@@ -46,7 +46,8 @@ def forecast_users(
         .withColumns({"users": F.zeroifnull("users"), "usual": _usual_or_average(pattern)})
     )
     level = _recent_median(F.try_divide("users", "usual"), cutoff, level_half_life)
-    levels = days.where(F.col("activity_date") <= cutoff).groupBy("region").agg(level.alias("level"))
+    past_days = days.where(F.col("activity_date") <= cutoff)
+    levels = past_days.groupBy("region").agg(level.alias("level"))
     return (
         days.where(F.col("activity_date") > cutoff)
         .join(levels, "region")

@@ -41,7 +41,7 @@ def content_recommendations(
 ) -> DataFrame:
     """Ten titles for each viewer that they have not played yet.
 
-    They are learned from the plays up to `cutoff`; popular titles fill up a short list.
+    They are learned from all plays up to `cutoff`.
     """
     return recommend(read_events(spark, data_dir), cutoff)
 

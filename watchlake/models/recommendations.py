@@ -32,12 +32,12 @@ def recommend(
     if seen.isEmpty():
         return seen.selectExpr("user_id", "0 AS place", "content_id", "0D AS score")
     users, items = _numbered(seen, "user_id", "user"), _numbered(seen, "content_id", "item")
-    ratings = materialize(
-        seen.join(users, "user_id").join(items, "content_id").selectExpr("user", "item", "1 AS rating")
-    )
+    numbered = seen.join(users, "user_id").join(items, "content_id")
+    ratings = materialize(numbered.selectExpr("user", "item", "1 AS rating"))
     learner = ALS(rank=rank, maxIter=iterations, regParam=0.05, implicitPrefs=True, seed=0)
     model = learner.setNumBlocks(task_count(events.sparkSession)).fit(ratings)
-    unseen = join_null_safe(_best_items(model, users, titles), ratings, ["user", "item"], "left_anti")
+    candidates = _best_items(model, users, titles)
+    unseen = join_null_safe(candidates, ratings, ["user", "item"], "left_anti")
     return (
         materialize(top_k(unseen, ["user"], [F.desc("score"), "item"], titles))
         .join(users, "user")
@@ -47,7 +47,7 @@ def recommend(
 
 
 def _numbered(seen: DataFrame, column: str, number: str) -> DataFrame:
-    """Each value of a column with its `viewings` and, in order, the integer that ALS knows it by."""
+    """Each value of a column with its `viewings` and the integer that ALS knows it by."""
     values = seen.groupBy(column).agg(F.count("*").alias("viewings"))
     positions = with_position(values, [column])
     return materialize(positions.selectExpr(column, "viewings", f"int(position) AS {number}"))
@@ -61,4 +61,5 @@ def _best_items(model: ALSModel, users: DataFrame, titles: int) -> DataFrame:
         model.recommendForUserSubset(sized.where(f"length = {length}"), int(length))
         for length in partition_values(sized, "length")
     )
-    return lists.select("user", F.inline("recommendations")).selectExpr("user", "item", "double(rating) AS score")
+    entries = lists.select("user", F.inline("recommendations"))
+    return entries.selectExpr("user", "item", "double(rating) AS score")

@@ -15,7 +15,8 @@ def index_batches(lake: Lake) -> None:
     index, archive = lake.batch_dates, lake.bronze.read()
     index.recover()
     indexed = index.read().groupBy("_ingestion_ts").agg(F.sum("records"))
-    outdated = partition_values(archive.groupBy("_ingestion_ts").count().subtract(indexed), "_ingestion_ts")
+    archived = archive.groupBy("_ingestion_ts").count()
+    outdated = partition_values(archived.subtract(indexed), "_ingestion_ts")
     if outdated:
         is_outdated = F.col("_ingestion_ts").isin(outdated)
         entries = (
@@ -35,4 +36,5 @@ def dates_of_batch(lake: Lake, ingestion_ts: str) -> list[str]:
 def records_touching(lake: Lake, dates: Sequence[str]) -> DataFrame:
     """The records of the indexed batches with events on these dates; Parquet skips the others."""
     entries = lake.batch_dates.read().where(in_partitions("activity_date", dates))
-    return lake.records().where(F.col("_ingestion_ts").isin(partition_values(entries, "_ingestion_ts")))
+    batches = partition_values(entries, "_ingestion_ts")
+    return lake.records().where(F.col("_ingestion_ts").isin(batches))

@@ -30,7 +30,8 @@ def replace_archive(lake: Lake, records: DataFrame, ingestion_ts: str | None = N
     """
     batch = as_batch(records, ingestion_ts)
     if lake.withdrawn.is_complete():
-        files = lake.withdrawn.read().groupBy("_source_file").agg(F.min("_ingestion_ts").alias("_former_ts"))
+        former = F.min("_ingestion_ts").alias("_former_ts")
+        files = lake.withdrawn.read().groupBy("_source_file").agg(former)
         batch = batch.join(files, "_source_file", "left").withColumn(
             "_ingestion_ts", F.coalesce("_former_ts", "_ingestion_ts")
         )

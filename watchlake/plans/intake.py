@@ -73,7 +73,8 @@ def ingest_by_header(lake: Lake, ingestion_ts: str | None = None) -> Intake:
         f"nullif(get(fields, int(array_position(columns, '{name}')) - 1), '') AS `{name}`"
         for name in (*RAW_FIELDS, *extras)
     )
-    records = lines.withColumn("fields", split_fields(F.col("line"))).selectExpr(*values, "_source_file")
+    split = lines.withColumn("fields", split_fields(F.col("line")))
+    records = split.selectExpr(*values, "_source_file")
     schema = StructType([*BRONZE, *(StructField(name, StringType()) for name in extras)])
     bronze = replace(lake.bronze, schema=schema)
     rows = replace_archive(replace(lake, bronze=bronze), records, ingestion_ts)

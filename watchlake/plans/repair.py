@@ -38,12 +38,14 @@ def replay_quarantine(lake: Lake) -> int:
         "timestamp", repaired_timestamp("timestamp")
     )
     dates = touched_dates(repaired)
-    events = top_k(to_events(read_values(repaired)), EVENT_IDENTITY, [*LINEAGE_FIELDS, "original"], 1)
+    readable = to_events(read_values(repaired))
+    events = top_k(readable, EVENT_IDENTITY, [*LINEAGE_FIELDS, "original"], 1)
     with Workspace(lake.spark) as tables:
         recovered = tables.save(without_known(events, lake.silver.read_partitions(dates)))
         added = lake.silver.append(recovered)
         update_gold(lake, dates)
         if added:
-            lake.quarantine.rewrite(unreadable.exceptAll(recovered.select("original.*")), [BAD_TIMESTAMP])
+            left = unreadable.exceptAll(recovered.select("original.*"))
+            lake.quarantine.rewrite(left, [BAD_TIMESTAMP])
     log.info("quarantine: %d events recovered on %d dates", added, len(dates))
     return added

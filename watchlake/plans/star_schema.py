@@ -74,5 +74,6 @@ class StarSchema:
     def _add_members(self, member: str, cells: DataFrame) -> None:
         dimension, key = self.dimensions[member], DIMENSIONS[member]
         greatest = dimension.read().agg(F.max(key)).first()[0] or 0
-        new = with_position(cells.select(member).subtract(dimension.read().select(member)), [member])
+        unknown = cells.select(member).subtract(dimension.read().select(member))
+        new = with_position(unknown, [member])
         dimension.append(new.withColumn(key, F.col("position") + greatest + 1))

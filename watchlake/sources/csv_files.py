@@ -94,7 +94,7 @@ def restore_files(lines: DataFrame, path: str, max_lines: int = LINES_PER_PIECE)
     numbered = lines.withColumn("piece", F.floor(F.col("line_no") / max_lines))
     (
         numbered.unionByName(_missing_headers(numbered), allowMissingColumns=True)
-        .select(F.concat(F.lit("_"), F.url_encode("file_name")).alias("file"), "piece", "line_no", "line_text")
+        .selectExpr("'_' || url_encode(file_name) AS file", "piece", "line_no", "line_text")
         .repartition("file", "piece")
         .sortWithinPartitions("file", "piece", F.asc_nulls_first("line_no"))
         .drop("line_no")
@@ -134,7 +134,9 @@ def _missing_headers(numbered: DataFrame) -> DataFrame:
     return (
         numbered.groupBy("file_name", "piece")
         .agg(F.min_by("line_text", "line_no").alias("opening"))
-        .select("*", F.first("opening").over(in_file).alias("header"), F.rank().over(in_file).alias("place"))
+        .withColumn("header", F.first("opening").over(in_file))
+        .withColumn("place", F.rank().over(in_file))
         .where("place > 1 OR trim(header) = ''")
-        .selectExpr("file_name", "piece", f"if(trim(header) = '', '{CSV_HEADER}', header) AS line_text")
+        .withColumn("line_text", F.expr(f"if(trim(header) = '', '{CSV_HEADER}', header)"))
+        .select("file_name", "piece", "line_text")
     )

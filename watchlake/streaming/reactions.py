@@ -41,16 +41,18 @@ def match_reactions(with_plays: DataFrame, with_reactions: DataFrame, max_wait:
 
     def folded(events: DataFrame, copies: str) -> DataFrame:
         alike = events.groupBy("user_id", "content_id", "event_type", "event_ts")
-        return alike.agg(F.count("*").alias(copies)).withColumn("second", to_epoch_seconds("event_ts"))
+        counted = alike.agg(F.count("*").alias(copies))
+        return counted.withColumn("second", to_epoch_seconds("event_ts"))
 
     width = max_wait // _SLOTS_PER_WAIT + 1
+    reached = f"sequence(floor((second - {max_wait}) / {width}), floor(second / {width}))"
     plays = folded(with_plays.where(is_play()), "plays").selectExpr(
         "user_id", "content_id", f"floor(second / {width}) AS slot", "event_ts AS play_ts", "plays"
     )
     reactions = folded(with_reactions.where(is_reaction()), "reactions").selectExpr(
         "user_id",
         "content_id",
-        f"explode(sequence(floor((second - {max_wait}) / {width}), floor(second / {width}))) AS slot",
+        f"explode({reached}) AS slot",
         "event_type AS reaction",
         "event_ts AS reaction_ts",
         "reactions",

@@ -59,7 +59,8 @@ class UserSessions(StreamJob):
             fragments = tables.save(self._fragments(events))
             users = broadcast_if_small(fragments.select("user_id").distinct())
             affected = stored.join(users, "user_id", "left_semi").drop("week")
-            merged = self._join_up(affected.unionByName(fragments)).withColumn("week", _filing_week())
+            joined = self._join_up(affected.unionByName(fragments))
+            merged = joined.withColumn("week", _filing_week())
             others = stored.join(users, "user_id", "left_anti")
             self._table.rewrite(merged.unionByName(others), folders, label)
 
