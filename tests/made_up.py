@@ -20,6 +20,8 @@ _SCHEMAS = {
     "activity_history": schemas.EVENTS,
     "run_log": schemas.RUN_LOG,
     "load_checkpoints": schemas.LOAD_MARKS,
+    "trial_activity": schemas.EVENTS,
+    "account_reviews": schemas.ACCOUNT_REVIEWS,
 }
 
 USERS = [None, "", "u1", "u1 ", "U1", "u2", "u3", "u4", "u5", "ｚ", "\U0001f600"]
@@ -119,7 +121,7 @@ def write_data_folder(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All five tables, drawn from so few values that ties and repeats are everywhere."""
+    """The five main tables, drawn from so few values that ties and repeats are everywhere."""
     draw = random.Random(seed)
     return {
         "activity_history": _history(draw),

@@ -201,3 +201,14 @@ def test_bursting_accounts_are_flagged_and_kept_out_of_the_daily_users(spark, la
     days = history[~history.user_id.isin(flagged)].groupby("activity_date").user_id
     expected = days.agg(["nunique", "size"]).itertuples(name=None)
     assert_same_rows(rows_of(queries.dau_without_flagged_accounts(spark, large_dir)), expected)
+
+
+def test_verdicts_agree_with_reviews_that_were_held_out(spark, large_dir):
+    found = _to_pandas(queries.trial_account_verdicts(spark, large_dir))
+    accounts = pd.read_parquet(f"{large_dir}/trial_activity.parquet").user_id.dropna()
+    assert sorted(found.user_id) == sorted(set(accounts))
+    assert np.allclose(found.filter(like="p_").sum(axis=1), 1)
+    judged = found[found.held_out].dropna(subset="review")
+    is_right = judged.verdict == judged.review
+    assert is_right.mean() >= 0.8
+    assert is_right.groupby(judged.review).mean().min() >= 0.6

@@ -9,9 +9,10 @@ from watchlake.models.churn import predict_churn
 from watchlake.models.forecast import forecast_users
 from watchlake.models.imputation import impute_watch_time
 from watchlake.models.recommendations import recommend
+from watchlake.models.reviews import classify_accounts
 from watchlake.models.segments import segment_users
 from watchlake.operators.metrics import DAU
-from watchlake.sources.inputs import read_events
+from watchlake.sources.inputs import read_events, read_reviews, read_trial_events
 
 # The last date to learn from, unless the caller names another.
 DEFAULT_CUTOFF = date(2025, 1, 17)
@@ -79,3 +80,11 @@ def dau_without_flagged_accounts(spark: SparkSession, data_dir: str) -> DataFram
     """Daily users and events once scripted and shared accounts are left out."""
     events = read_events(spark, data_dir)
     return DAU.compute(without_flagged_accounts(events, score_accounts(events)))
+
+
+def trial_account_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each trial account is genuine, a script or shared, learned from staff reviews.
+
+    The reviews of a held-out fifth of the accounts are only shown beside the verdict.
+    """
+    return classify_accounts(read_trial_events(spark, data_dir), read_reviews(spark, data_dir))

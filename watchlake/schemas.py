@@ -66,6 +66,10 @@ RUN_LOG = schema_of(
     notes=StringType(),
 )
 
+ACCOUNT_REVIEWS = schema_of(
+    review_id=LongType(), user_id=StringType(), verdict=StringType(), review_date=DateType()
+)
+
 LOAD_MARKS = schema_of(last_ingestion_ts=StringType(), updated_at=StringType())
 
 WITHDRAWN_BATCHES = schema_of(

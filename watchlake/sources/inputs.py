@@ -20,6 +20,16 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.EVENTS).parquet(f"{data_dir}/activity_history.parquet")
 
 
+def read_trial_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean, typed events of free-trial accounts."""
+    return spark.read.schema(schemas.EVENTS).parquet(f"{data_dir}/trial_activity.parquet")
+
+
+def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What support staff thought of some accounts."""
+    return spark.read.schema(schemas.ACCOUNT_REVIEWS).parquet(f"{data_dir}/account_reviews.parquet")
+
+
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropped CSV files, one row per line."""
     return spark.read.schema(schemas.LANDING_LINES).parquet(f"{data_dir}/landing_lines.parquet")

@@ -119,10 +119,11 @@ class JdbcWarehouse:
         with self._transaction() as statement, closing(statement.executeQuery(extremes)) as found:
             found.next()
             least, greatest, rows = found.getString(1), found.getString(2), found.getLong(3)
+            stored_name = _as_stored(statement, column)
         if not rows:
             return {}
         return {
-            "partitionColumn": column,
+            "partitionColumn": stored_name,
             "lowerBound": least,
             "upperBound": greatest,
             "numPartitions": min(self.settings.max_connections, math.ceil(rows / _ROWS_PER_TRIP)),
