@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.events import is_play, is_timed_play
+from watchlake.operators.rows import join_null_safe
 from watchlake.sources.scratch import materialize
 
 # The factors in the order they are fitted, each with the number of imaginary average plays that
@@ -18,22 +19,31 @@ def impute_watch_time(events: DataFrame, cutoff: date) -> DataFrame:
 
     Watch time is modelled as a typical time multiplied by one factor each for the device, the
     title and the user. An unknown one has no effect. Each factor is the mean of the log residuals
-    that the ones before it leave, so fitting is one aggregation per factor.
+    that the ones before it leave, so fitting is one aggregation per factor. It works on
+    plays folded by all three, so a shared account is one row per title and device.
     """
     plays = events.where(is_play())
     is_training = is_timed_play() & (F.col("activity_date") <= cutoff)
-    training = plays.where(is_training).withColumn("actual", F.log("watch_time"))
-    typical, shortest, longest = training.selectExpr(
-        *(f"coalesce({statistic}(actual), 0)" for statistic in ("avg", "min", "max"))
+    actual = F.when(is_training, F.log("watch_time"))
+    cells = materialize(
+        plays.groupBy(*_FACTORS).agg(
+            F.count(actual).alias("plays"),
+            F.sum(actual).alias("total"),
+            F.min(actual).alias("shortest"),
+            F.max(actual).alias("longest"),
+        )
+    )
+    statistics = ("try_divide(sum(total), sum(plays))", "min(shortest)", "max(longest)")
+    typical, shortest, longest = cells.selectExpr(
+        *(f"coalesce({statistic}, 0)" for statistic in statistics)
     ).first()
 
-    training = training.withColumn("fitted", F.lit(typical))
-    targets = plays.where(~is_training).withColumn("fitted", F.lit(typical))
+    cells = cells.withColumn("fitted", F.lit(typical))
     for factor, prior_plays in _FACTORS.items():
-        effect = F.expr(f"sum(actual - fitted) / (count(*) + {prior_plays}) AS effect")
-        effects = materialize(training.groupBy(factor).agg(effect))
-        training, targets = (_apply(rows, effects, factor) for rows in (training, targets))
+        effect = F.expr(f"sum(total - plays * fitted) / (sum(plays) + {prior_plays}) AS effect")
+        cells = _apply(cells, materialize(cells.groupBy(factor).agg(effect)), factor)
 
+    targets = join_null_safe(plays.where(~is_training), cells, list(_FACTORS))
     estimate = F.exp(F.greatest(F.lit(shortest), F.least("fitted", F.lit(longest))))
     return targets.select(
         "user_id",
@@ -45,6 +55,6 @@ def impute_watch_time(events: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _apply(plays: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
+def _apply(cells: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     fitted = F.expr("fitted + coalesce(effect, 0)")
-    return plays.join(effects, factor, "left").withColumn("fitted", fitted).drop("effect")
+    return cells.join(effects, factor, "left").withColumn("fitted", fitted).drop("effect")
