@@ -1,7 +1,11 @@
 """Working space in the cluster's shared folder, and lineage cuts that survive a lost executor."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +15,10 @@ from watchlake.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Per session, the saves under way and what restores its settings after the last of them.
+_SAVES: Counter[SparkSession] = Counter()
+_RESTORERS: dict[SparkSession, ExitStack] = {}
+_SAVES_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,7 +94,7 @@ class Workspace:
         """Like `materialize`; then free the step's shuffle files and the superseded tables."""
         folder = OwnFolder(self._spark, shared_folder(self._spark), "table")
         folder.remove_at_exit()
-        with temporary_settings(self._spark, _FREE_SHUFFLE_FILES):
+        with _freeing_shuffle_files(self._spark):
             rows.write.mode("append").parquet(folder.path)
         table = self._spark.read.schema(rows.schema).parquet(folder.path)
         self._folders[table] = folder
@@ -113,3 +121,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends. Threads may overlap in this."""
+    with _SAVES_LOCK:
+        if not _SAVES[spark]:
+            _RESTORERS[spark] = ExitStack()
+            _RESTORERS[spark].enter_context(temporary_settings(spark, _FREE_SHUFFLE_FILES))
+        _SAVES[spark] += 1
+    try:
+        yield
+    finally:
+        with _SAVES_LOCK:
+            _SAVES[spark] -= 1
+            if not _SAVES[spark]:
+                del _SAVES[spark]
+                _RESTORERS.pop(spark).close()

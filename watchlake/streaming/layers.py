@@ -32,6 +32,7 @@ class FileRefresh(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         bronze = self._lake.bronze
+        bronze.recover()
         if bronze.is_complete():
             # Batch ingestion, which writes to the top of Bronze, has taken some files already.
             ingested = self.spark.read.schema(BRONZE).parquet(f"{bronze.path}/*.parquet")
