@@ -26,6 +26,7 @@ _ENTRY_POINTS = 8
 # A meeting of more than this many times the degree is split.
 _CROWD = 3
 _BROADCAST_BYTES = 1 << 24
+_LISTS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -61,19 +62,19 @@ def build_graph(
     with Workspace(embeddings.sparkSession) as tables:
         members = tables.result(_usable(embeddings, vector, key))
         count, dimensions = members.selectExpr("count(DISTINCT node)", "max(size(vector))").first()
-        graph = tables.save(_empty_lists(members, dimensions))
+        graph = tables.save(_empty_lists(members, dimensions, count))
         first_hubs = count // degree + 1
         lots = f"transform(sequence(1, {degree}), lot -> pmod(xxhash64(node, lot), {first_hubs}))"
         hubs, changed = F.array_distinct(F.expr(lots)), count * degree
         while changed > min_change * count * degree:
             visits = graph.select("node", "code", _floor(degree), F.explode(hubs).alias("hub"))
-            meetings = _split_crowds(visits, degree, tables).drop("hub")
+            meetings = _split_crowds(visits, degree, count, tables).drop("hub")
             introduce = partial(lists.introduce, offers=offers)
-            offered = _grouped(meetings, "meeting").mapInArrow(introduce, lists.OFFER)
-            graph, changed = _merge(graph, offered, degree, tables)
+            offered = _grouped(meetings, "meeting", count).mapInArrow(introduce, lists.OFFER)
+            graph, changed = _merge(graph, offered, degree, count, tables)
             hubs = F.array_append("neighbours", F.col("node"))
         entry_points = graph.select("node").orderBy("node").take(_ENTRY_POINTS)
-        links = tables.result(_links(graph, degree, tables))
+        links = tables.result(_links(graph, degree, count, tables))
     return NeighbourGraph(members, links, dimensions or 1, tuple(row.node for row in entry_points))
 
 
@@ -96,24 +97,25 @@ def search(
     """
     with Workspace(queries.sparkSession) as tables:
         usable = _usable(queries, vector, key).where(F.size("vector") <= graph.dimensions)
-        asked = tables.save(usable)
+        count = queries.count()
+        asked = tables.save(_sized_for(usable, count))
         indexed = graph.members.select("node", F.array("node").alias("own")).distinct()
         starts = F.coalesce("own", F.lit(list(graph.entry_points)).cast("array<long>"))
-        searches, pending = _save_lists(
-            _empty_lists(asked, graph.dimensions)
+        started = (
+            _empty_lists(asked, graph.dimensions, count)
             .join(indexed, "node", "left")
             .withColumn("fresh", starts)
-            .drop("own"),
-            tables,
+            .drop("own")
         )
+        searches, pending = _save_lists(_sized_for(started, count), tables)
         while pending:
             steps = searches.select("node", "code", _floor(beam), F.explode("fresh").alias("hub"))
             # A small frontier goes to the links; a large one is shuffled with them.
             if pending * (graph.dimensions + 48) <= _BROADCAST_BYTES:
                 steps = F.broadcast(steps)
             offered = graph.links.join(steps, "hub").mapInArrow(lists.expand, lists.OFFER)
-            searches, pending = _merge(searches, offered, beam, tables)
-        return tables.result(_rank_exactly(asked, searches, graph.members, k))
+            searches, pending = _merge(searches, offered, beam, count, tables)
+        return tables.result(_sized_for(_rank_exactly(asked, searches, graph.members, k), count))
 
 
 def _usable(embeddings: DataFrame, vector: str, key: str) -> DataFrame:
@@ -121,12 +123,12 @@ def _usable(embeddings: DataFrame, vector: str, key: str) -> DataFrame:
     return vectors.with_direction(rows.dropna()).withColumn("node", F.xxhash64("vector")).distinct()
 
 
-def _empty_lists(members: DataFrame, dimensions: int) -> DataFrame:
+def _empty_lists(members: DataFrame, dimensions: int, count: int) -> DataFrame:
     @F.arrow_udf("binary")
     def encode(values: pa.Array) -> pa.Array:
         return arrays.binary_rows(vectors.quantise(vectors.padded(values, dimensions))[0])
 
-    return members.dropDuplicates(["node"]).select(
+    return _sized_for(members.dropDuplicates(["node"]), count).select(
         "node",
         encode("vector").alias("code"),
         F.array().cast("array<long>").alias("neighbours"),
@@ -139,23 +141,30 @@ def _floor(size: int) -> Column:
     return F.coalesce(F.get("scores", size - 1), F.lit(lists.NO_SCORE).cast("float")).alias("floor")
 
 
-def _grouped(rows: DataFrame, key: str) -> DataFrame:
-    return spread(rows, key).sortWithinPartitions(key)
+def _grouped(rows: DataFrame, key: str, count: int) -> DataFrame:
+    return _sized_for(spread(rows, key).sortWithinPartitions(key), count)
 
 
-def _split_crowds(visits: DataFrame, degree: int, tables: Workspace) -> DataFrame:
+def _sized_for(rows: DataFrame, count: int) -> DataFrame:
+    """No more tasks and files than `count` lists are worth, or every pass would pay for them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, count // _LISTS_PER_TASK))
+
+
+def _split_crowds(visits: DataFrame, degree: int, count: int, tables: Workspace) -> DataFrame:
     """Add the `meeting` of each visit (node, hub): one per hub, or several for a crowded one."""
     parts = F.ceil(F.count("*") / (_CROWD * degree)).alias("parts")
-    crowded = tables.save(visits.groupBy("hub").agg(parts).where("parts > 1"))
+    crowded = tables.save(_sized_for(visits.groupBy("hub").agg(parts).where("parts > 1"), count))
     meeting = F.expr("xxhash64(hub, pmod(xxhash64(node, hub), coalesce(parts, 1)))")
     return visits.join(crowded, "hub", "left").withColumn("meeting", meeting).drop("parts")
 
 
 def _merge(
-    current: DataFrame, offered: DataFrame, size: int, tables: Workspace
+    current: DataFrame, offered: DataFrame, size: int, count: int, tables: Workspace
 ) -> tuple[DataFrame, int]:
     rows = current.drop("fresh").unionByName(offered, allowMissingColumns=True)
-    merged = _grouped(rows, "node").mapInArrow(partial(lists.merge, size=size), lists.LIST_ROW)
+    merge = partial(lists.merge, size=size)
+    merged = _grouped(rows, "node", count).mapInArrow(merge, lists.LIST_ROW)
     return _save_lists(merged, tables, current)
 
 
@@ -168,11 +177,11 @@ def _save_lists(
     return table, seen.get["fresh"] or 0
 
 
-def _links(graph: DataFrame, degree: int, tables: Workspace) -> DataFrame:
+def _links(graph: DataFrame, degree: int, count: int, tables: Workspace) -> DataFrame:
     """Every node's links in both directions and to itself, with the codes at their far ends."""
     listed = graph.selectExpr("node", "explode(array_append(neighbours, node)) AS other")
     edges = listed.selectExpr("stack(2, node, other, other, node) AS (hub, node)")
-    distinct = _split_crowds(edges, 2 * degree, tables).distinct()
+    distinct = _split_crowds(edges, 2 * degree, count, tables).distinct()
     coded = distinct.join(graph.select("node", "code"), "node")
     return (
         spread(coded, "meeting")
