@@ -6,7 +6,8 @@ the threshold are recomputed in double precision, so the links are exactly those
 
 Tiles that can hold no link are never formed. Each vector lives in the cell of its nearest pivot,
 and is a guest of a later cell only if it lies within linking distance of the plane between the
-two pivots. A cell of any size is cut into blocks, so no label or cluster lands in one task.
+two pivots. A label uses one pivot for each block of its vectors, so a small label is one cell and
+has no guests. A cell of any size is cut into blocks, so no label or cluster lands in one task.
 """
 
 import math
@@ -60,9 +61,12 @@ def link_near_duplicates(
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
             .withColumn("item", F.monotonically_increasing_id())
         )
-        pivots = _pivots(items, block_rows)
+        cells = F.ceil(F.count("*") / block_rows).alias("cells")
+        labels = tables.save(items.groupBy("label").agg(cells, F.expr("max(size(vector)) AS size")))
+        pivots = _pivots(items, labels)
         place = partial(_place, pivots=pivots, threshold=threshold)
-        places = tables.save(items.mapInArrow(place, "item long, cell long, is_guest boolean"))
+        unplaced = join_null_safe(items, labels, ["label"]).select("item", "vector", "cells")
+        places = tables.save(unplaced.mapInArrow(place, "item long, cell long, is_guest boolean"))
         tile = ["label", "cell", "low", "high"]
         members = _tiles(places.join(items.select("item", "label"), "item"), block_rows).join(
             items.select("item", "vector", "copies"), "item"
@@ -94,10 +98,10 @@ class Quantised:
         return products * np.outer(self._steps[rows], self._steps[columns]) + margins
 
 
-def _pivots(items: DataFrame, block_rows: int) -> np.ndarray:
-    """About one unit vector per block of items, chosen by hash."""
-    count, dimensions = items.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    wanted = max(1, min(math.ceil(count / block_rows), _PIVOT_VALUES // dimensions))
+def _pivots(items: DataFrame, labels: DataFrame) -> np.ndarray:
+    """A unit vector for each cell of the largest label, chosen by hash."""
+    cells, dimensions = labels.selectExpr("nvl(max(cells), 1)", "nvl(max(size), 1)").first()
+    wanted = max(1, min(cells, _PIVOT_VALUES // dimensions))
     chosen = items.select("vector").orderBy(F.xxhash64("vector")).take(wanted)
     lists = pa.array([row.vector for row in chosen], pa.list_(pa.float64()))
     return _units(vectors.padded(lists, dimensions))
@@ -106,16 +110,18 @@ def _pivots(items: DataFrame, block_rows: int) -> np.ndarray:
 def _place(
     batches: Iterator[pa.RecordBatch], pivots: np.ndarray, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """Each item's own cell, and the later cells that may hold a partner of it."""
+    """Each item's own cell, and the later `cells` of its label that may hold a partner of it."""
+    numbers = np.arange(len(pivots))
     radius = math.sqrt(max(2 - 2 * threshold, 0) + _SLACK)
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             items = batch.slice(start, _ROWS_AT_ONCE)
             nearness = _units(vectors.padded(items["vector"], pivots.shape[1])) @ pivots.T
+            nearness[numbers >= items["cells"].to_numpy()[:, None]] = -np.inf
             home = nearness.argmax(axis=1)
             spacing = np.sqrt(2 - 2 * (pivots[home] @ pivots.T) + _SLACK)
             is_near = nearness.max(axis=1, keepdims=True) - nearness <= radius * spacing + _SLACK
-            row, cell = np.nonzero(is_near & (np.arange(len(pivots)) >= home[:, None]))
+            row, cell = np.nonzero(is_near & (numbers >= home[:, None]))
             yield pa.record_batch(
                 {"item": items["item"].take(row), "cell": cell, "is_guest": cell != home[row]}
             )
