@@ -9,6 +9,7 @@ Everything here is built-in Spark functions, and no text is shuffled.
 
 from itertools import accumulate, chain, groupby
 from statistics import NormalDist
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,12 @@ from watchlake.llm.spans import (
 
 REDACTED = "[REDACTED]"
 
+# These patterns are tried at every character of the corpus. The look-ahead spares most characters
+# the five keywords, and Java looks listed characters up in one table but tests ranges in turn.
+_TOKEN = f"[{ascii_letters}{digits}+/_-]{{20,}}"
+_HEX = "[0123456789abcdef]{24,}"
 _ASSIGNMENT = (
-    r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
+    r"""(?i)(?=[psta][aeop])(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
     r"([A-Za-z0-9+/_.=-]++)"
 )
 
@@ -35,10 +40,9 @@ CREDENTIALS = (
         "assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= 6
     ),
     Detector("access", "AKIA[A-Z0-9]{16,}+", needs="AKIA"),
-    Detector("hex", "[0-9a-f]{24,}+"),
+    Detector("hex", _HEX),
 )
 
-_TOKEN = "[A-Za-z0-9+/_-]{20,}+"
 # Scores are counted on a grid, which bounds what is collected whatever the corpus.
 _STEPS_PER_UNIT = 20
 _SCORE_RANGE = 10
