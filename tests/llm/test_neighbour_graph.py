@@ -1,7 +1,10 @@
 """The graph search finds nearly all true neighbours, and scores those it finds exactly."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up import UNUSABLE_VECTORS, embeddings
@@ -27,6 +30,29 @@ def test_recall_against_brute_force_for_indexed_and_new_queries(spark, many_seam
         assert np.mean([row.vec_id in nearest[row.query_id] for row in asked]) >= 0.9
 
 
+def _recall(found, vectors, indexed, queries):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-(units @ units.T - 2 * np.eye(len(units)))[:, :indexed])[:, :5]
+    return sum(row.vec_id in nearest[row.query_id] for row in found) / (5 * queries)
+
+
+def test_a_beam_too_narrow_for_the_table_is_widened(spark):
+    vectors = np.random.default_rng(5).normal(size=(3_000, 24))
+    rows = embeddings(spark, vectors)
+    found = search(build_graph(rows, degree=10, offers=5), rows.where("vec_id % 5 = 0"), beam=6)
+    # A recall of exactly 1 would mean that brute force had answered.
+    assert 0.9 <= _recall(found.collect(), vectors, 3_000, 600) < 1
+
+
+def test_neighbours_that_the_graph_does_not_connect_are_found(spark, many_seams):
+    vectors = np.random.default_rng(6).normal(size=(1_210, 4))
+    rows = embeddings(spark, vectors)
+    graph = build_graph(rows.where("vec_id < 1200"))
+    cut = graph.links.withColumn("links", F.expr("filter(links, link -> link.node = hub)"))
+    found = search(replace(graph, links=cut.where("size(links) > 0")), rows.where("vec_id >= 1190"))
+    assert _recall(found.collect(), vectors, 1_200, 20) == 1
+
+
 def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark):
     vectors = [[1.0, 0.0]] * 51 + [[2.0], [0.0, 1.0], [0.0, 1.0], *UNUSABLE_VECTORS]
     rows = embeddings(spark, vectors, vec_id=[1, *range(1, 51), 0, 60, None, *range(70, 76)])

@@ -7,14 +7,21 @@ links in both directions for as long as they improve its best few.
 
 The graph has one node per distinct vector, so a large group of copies is a single node. It is
 navigated on int8 codes; results are scored on the original vectors in double precision.
+
+A search of a given width finds less as the table grows, so every search measures its own recall
+against brute force on a sample of its queries, and widens until that is high enough.
 """
 
+import math
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
+from statistics import fmean, pstdev
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchlake.llm import arrays, vectors
 from watchlake.llm import neighbour_lists as lists
@@ -27,6 +34,12 @@ _ENTRY_POINTS = 8
 _CROWD = 3
 _BROADCAST_BYTES = 1 << 24
 _LISTS_PER_TASK = 10_000
+_PROBE_QUERIES = 500
+# The recall of the probe must clear the goal by this many standard errors.
+_MARGIN = 3
+# Cosines that differ by less are a tie.
+_ROUNDING = 1e-12
+_BLOCK_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -34,13 +47,16 @@ class NeighbourGraph:
     """An index as two saved tables.
 
     `members` has (id, vector, norm, node) for every indexed row. `links` has a `hub` node and a
-    bounded array of its neighbours with their codes; a hub with many has several rows.
+    bounded array of its neighbours with their codes; a hub with many has several rows. There are
+    `nodes` nodes, each of which chose up to `degree` neighbours.
     """
 
     members: DataFrame
     links: DataFrame
     dimensions: int
     entry_points: tuple[int, ...]
+    nodes: int
+    degree: int
 
 
 def build_graph(
@@ -75,7 +91,8 @@ def build_graph(
             hubs = F.array_append("neighbours", F.col("node"))
         entry_points = graph.select("node").orderBy("node").take(_ENTRY_POINTS)
         links = tables.result(_links(graph, degree, count, tables))
-    return NeighbourGraph(members, links, dimensions or 1, tuple(row.node for row in entry_points))
+    starts = tuple(row.node for row in entry_points)
+    return NeighbourGraph(members, links, dimensions or 1, starts, count, degree)
 
 
 def search(
@@ -85,12 +102,17 @@ def search(
     key: str = "vec_id",
     k: int = 5,
     beam: int = 128,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the `k` nearest found for each query, ties to the least id.
 
     A search keeps its `beam` best nodes and ends when it has followed the links of them all. It
     starts at the query's own node if the vector is indexed, else at the graph's entry points.
 
+    The beam is doubled until the recall of a sample of the queries is safely above `min_recall`.
+    If a wider search would score as many links as there are nodes, all queries are answered by
+    brute force instead, which also reaches what the graph does not connect.
+
     Rows of one key are one item: it is not a result of its own query, and is listed once, with its
     best score. Queries that could not be indexed, or are longer than all indexed vectors, get no
     rows. Other columns are ignored.
@@ -108,14 +130,86 @@ def search(
             .drop("own")
         )
         searches, pending = _save_lists(_sized_for(started, count), tables)
-        while pending:
-            steps = searches.select("node", "code", _floor(beam), F.explode("fresh").alias("hub"))
-            # A small frontier goes to the links; a large one is shuffled with them.
-            if pending * (graph.dimensions + 48) <= _BROADCAST_BYTES:
-                steps = F.broadcast(steps)
-            offered = graph.links.join(steps, "hub").mapInArrow(lists.expand, lists.OFFER)
-            searches, pending = _merge(searches, offered, beam, count, tables)
-        return tables.result(_sized_for(_rank_exactly(asked, searches, graph.members, k), count))
+        bars = tables.save(_probe(asked, graph, k))
+        while True:
+            while pending:
+                offered = _follow_links(searches, graph, beam, pending)
+                searches, pending = _merge(searches, offered, beam, count, tables)
+            found = tables.save(_sized_for(_rank_exactly(asked, searches, graph.members, k), count))
+            if _least_recall(found, bars) >= min_recall:
+                return tables.result(found)
+            beam *= 2
+            # Links run both ways, so a node has up to twice its degree on average.
+            if beam * 2 * graph.degree >= graph.nodes:
+                break
+            # What the narrower beam turned down has to be offered again.
+            reopened = searches.withColumn("fresh", F.col("neighbours"))
+            searches, pending = _save_lists(reopened, tables, searches, found)
+        nearest = (
+            _brute_force(asked, graph, k)
+            .groupBy("node")
+            .agg(F.collect_set("reached").alias("neighbours"))
+        )
+        return tables.result(_sized_for(_rank_exactly(asked, nearest, graph.members, k), count))
+
+
+def _follow_links(searches: DataFrame, graph: NeighbourGraph, beam: int, pending: int) -> DataFrame:
+    """The offers that the links of the `pending` fresh neighbours make to their searches."""
+    steps = searches.select("node", "code", _floor(beam), F.explode("fresh").alias("hub"))
+    # A small frontier goes to the links; a large one is shuffled with them.
+    if pending * (graph.dimensions + 48) <= _BROADCAST_BYTES:
+        steps = F.broadcast(steps)
+    return graph.links.join(steps, "hub").mapInArrow(lists.expand, lists.OFFER)
+
+
+def _probe(asked: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:
+    """(query_id, due, bar) for a sample of queries: how many true results, and the least score."""
+    sample = asked.select("id").distinct().orderBy(F.xxhash64("id")).take(_PROBE_QUERIES)
+    return (
+        _brute_force(asked.where(F.col("id").isin([row.id for row in sample])), graph, k)
+        .groupBy("query_id")
+        .agg(F.count("*").alias("due"), F.min("score").alias("bar"))
+        .transform(_sized_for, len(sample))
+    )
+
+
+def _least_recall(found: DataFrame, bars: DataFrame) -> float:
+    """A lower confidence limit for the recall of all queries, from those of the probe."""
+    probed = bars.collect()
+    if not probed:
+        return 1.0
+    true = found.join(F.broadcast(bars), "query_id").where(f"score >= bar - {_ROUNDING}")
+    hits = Counter(row.query_id for row in true.select("query_id").collect())
+    shares = [hits[row.query_id] / row.due for row in probed]
+    return fmean(shares) - _MARGIN * pstdev(shares) / math.sqrt(len(shares))
+
+
+def _brute_force(asked: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:
+    """(query_id, vec_id, score, node, reached): each query's true `k` nearest, and both nodes."""
+    count = asked.count()
+    askers = _blocks(asked, count, "asked")
+    if count * (8 * graph.dimensions + 48) <= _BROADCAST_BYTES:
+        askers = F.broadcast(askers)
+    own = asked.selectExpr("id AS query_id", "node").schema
+    other = graph.members.selectExpr("id AS vec_id", "node AS reached", "norm AS score").schema
+    compare = partial(lists.compare_blocks, dimensions=graph.dimensions, k=k)
+    scored = (
+        _blocks(graph.members, graph.members.count(), "members")
+        .crossJoin(askers)
+        .mapInArrow(compare, StructType([*own, *other]).toNullable())
+        .groupBy("query_id", "vec_id")
+        .agg(F.max(F.struct("score", "node", "reached")).alias("best"))
+        .select("query_id", "vec_id", "best.*")
+    )
+    return top_k(scored, ["query_id"], [F.desc("score"), "vec_id"], k).drop("place")
+
+
+def _blocks(rows: DataFrame, count: int, name: str) -> DataFrame:
+    """So many rows dealt into arrays of about `_BLOCK_ROWS`, each in the order of its ids."""
+    block = F.pmod(F.xxhash64("id", "node"), F.lit(count // _BLOCK_ROWS + 1))
+    listed = F.sort_array(F.collect_list(F.struct("id", "node", "norm", "vector")))
+    dealt = spread(rows.withColumn("block", block), "block")
+    return _sized_for(dealt.groupBy("block").agg(listed.alias(name)).drop("block"), count)
 
 
 def _usable(embeddings: DataFrame, vector: str, key: str) -> DataFrame:

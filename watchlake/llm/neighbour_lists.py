@@ -78,6 +78,36 @@ def merge(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         )
 
 
+def compare_blocks(
+    batches: Iterator[pa.RecordBatch], dimensions: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """For each of a row's `asked`, the `k` best other ids among its `members`, by exact cosine."""
+    for batch in batches:
+        for asked, members in zip(batch["asked"], batch["members"], strict=True):
+            own, others = asked.values, members.values
+            own_ids, ids = (b.field("id").to_numpy(zero_copy_only=False) for b in (own, others))
+            scores = _units(own, dimensions) @ _units(others, dimensions).T
+            scores[own_ids[:, None] == ids] = NO_SCORE
+            for _ in range(k):
+                best = scores.argmax(axis=1)
+                row = np.flatnonzero(scores[np.arange(len(best)), best] > NO_SCORE)
+                yield pa.record_batch(
+                    {
+                        "query_id": own.field("id").take(row),
+                        "node": own.field("node").take(row),
+                        "vec_id": others.field("id").take(best[row]),
+                        "reached": others.field("node").take(best[row]),
+                        "score": scores[row, best[row]],
+                    }
+                )
+                scores[ids[best, None] == ids] = NO_SCORE
+
+
+def _units(block: pa.StructArray, dimensions: int) -> np.ndarray:
+    norms = block.field("norm").to_numpy()
+    return vectors.padded(block.field("vector"), dimensions) / norms[:, None]
+
+
 def _decode(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     matrix = vectors.widened(arrays.matrix(codes, np.int8))
     return matrix, np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
