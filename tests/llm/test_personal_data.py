@@ -92,3 +92,17 @@ def test_terms_that_give_an_entity_away_go_wherever_they_occur(spark, capsys):
     assert [row.sanitised for row in rows[7:]] == texts[7:]
     sanitised.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_a_term_counts_however_far_it_stands_from_the_entity(spark):
+    body = prose("letter", 300)
+    texts = [
+        *(f"Zorblat {body} {n} one@mail.example two@mail.example" for n in range(3)),
+        *(f"Quuxley {body} {n} three@mail.example" for n in range(8)),
+        *(f"{body} {n} Quuxley three@mail.example" for n in range(2)),
+        *(f"{body} {n % 8} one two three mail example" for n in range(100)),
+    ]
+    documents = corpus(spark, texts)
+    terms = revealing_terms(documents)
+    assert sorted(terms.collect()) == [("quuxley", 1.0, "[REMOVED]"), ("zorblat", 1.0, "[REMOVED]")]
+    assert by_id(sanitise(documents, terms))[0].sanitised == f"[REMOVED] {body} 0 [EMAIL] [EMAIL]"

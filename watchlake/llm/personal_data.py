@@ -22,7 +22,7 @@ from watchlake.llm.spans import (
     with_uncovered,
     without_matches,
 )
-from watchlake.operators.rows import broadcast_if_small, join_null_safe
+from watchlake.operators.rows import BROADCAST_ROWS, broadcast_if_small, join_null_safe
 from watchlake.sources.scratch import Workspace, materialize
 
 REMOVED = "[REMOVED]"
@@ -79,40 +79,59 @@ def revealing_terms(
     text: str = "text",
     max_disclosure: float = 0.95,
     min_texts: int = 2,
-    context: int = 80,
 ) -> DataFrame:
     """(term, disclosure, substitute) for each lower-cased term that exceeds `max_disclosure`.
 
-    A term and an entity co-occur in a document if they are within `context` characters. That
-    counts as evidence once it is seen in `min_texts` different texts: a single text cannot tell a
-    name from any other rare word. Repeated rows weigh in the probabilities but are one text.
+    A term and an entity co-occur if one document holds both, however far apart. That counts as
+    evidence once it is seen in `min_texts` different texts: a single text cannot tell a name from
+    any other rare word. Repeated rows weigh in the probabilities but are one text.
 
-    Every count is an aggregation with a map-side step, so common words and entities are folded
-    before they are shuffled.
+    A term is paired with an entity only if both recur and their own counts allow it to exceed
+    `max_disclosure`, which loses no result. Every count is an aggregation with a map-side step, so
+    common words and entities are folded before they are shuffled.
     """
-    texts = documents.select(or_empty(text).alias("text"))
+    texts = documents.select(or_empty(text).alias("text"), text_digest(text).alias("digest"))
+    total = texts.count()
+
+    def disclosure(both: Column) -> Column:
+        information = F.log(F.lit(total) / F.col("with_entity"))
+        return F.try_divide(information + F.log(both / F.col("with_form")), information)
+
     with Workspace(documents.sparkSession) as tables:
-        mentions = tables.save(_mentions(texts, context))
-        together = tables.save(
-            mentions.select("entity", "copies", F.explode("forms").alias("form"))
-            .groupBy("entity", "form")
-            .agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+        mentions = tables.save(_mentions(texts))
+        mentions = tables.save(_recurring(mentions, min_texts, total), mentions)
+        # A form too common to disclose a text's commonest entity discloses none of the others.
+        holders = tables.save(
+            mentions.groupBy("digest", "copies").agg(F.max("with_entity").alias("with_entity"))
+        )
+        held = tables.save(
+            texts.join(broadcast_if_small(holders), "digest")
+            .dropDuplicates(["digest"])
+            .select(*holders.columns, _forms(F.col("text")).alias("forms"))
+        ).select(*holders.columns, F.explode("forms").alias("form"))
+        wanted = tables.save(
+            held.groupBy("form")
+            .agg(F.sum("copies").alias("with_any"), F.count("*").alias("texts"))
             .where(F.col("texts") >= min_texts)
+            .drop("texts")
         )
-        wanted = tables.save(together.select(F.xxhash64("form").alias("key")).distinct())
-        forms = (
+        forms = tables.save(
             texts.select(F.explode(_forms(F.col("text"))).alias("form"))
-            .join(broadcast_if_small(wanted), F.xxhash64("form") == F.col("key"), "left_semi")
-            .groupBy("form")
+            .join(broadcast_if_small(wanted), "form")
+            .groupBy("form", "with_any")
             .agg(F.count("*").alias("with_form"))
         )
-        entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-        information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-        mutual = information + F.log(F.col("both") / F.col("with_form"))
         risky = tables.save(
-            join_null_safe(join_null_safe(together, entities, ["entity"]), forms, ["form"])
+            held.join(broadcast_if_small(forms), "form")
+            .where(disclosure(F.col("with_entity")) > max_disclosure)
+            .drop("copies", "with_entity")
+            .join(broadcast_if_small(mentions), "digest")
+            .where(disclosure(F.least("with_entity", "with_any")) > max_disclosure)
+            .groupBy("entity", "with_entity", "form", "with_form")
+            .agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+            .where(F.col("texts") >= min_texts)
             .groupBy("form")
-            .agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+            .agg(F.max(disclosure(F.col("both"))).alias("disclosure"))
             .where(F.col("disclosure") > max_disclosure)
         )
         return tables.result(_with_substitutes(risky))
@@ -133,6 +152,9 @@ def sanitise(documents: DataFrame, terms: DataFrame, text: str = "text") -> Data
         .groupBy("digest")
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "substitute"))).alias("substitutes"))
     )
+    # A few substitutes go to the texts; only many are worth shuffling the texts for.
+    if (substitutes.agg(F.sum(F.size("substitutes"))).first()[0] or 0) <= BROADCAST_ROWS:
+        substitutes = F.broadcast(substitutes)
 
     def substitute(term: Column) -> Column:
         return F.try_element_at("substitutes", F.lower(term))
@@ -173,34 +195,43 @@ def _forms(text: Column) -> Column:
     return let(_terms(text), lambda terms: F.array_union(terms, F.transform(terms, _generalised)))
 
 
-def _mentions(texts: DataFrame, context: int) -> DataFrame:
-    """(entity, forms, copies) for each entity of each distinct text, with the forms around it."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """(digest, entity, copies) for each entity of each distinct text."""
 
-    def mention(padded: Column, span: Column) -> Column:
-        # One character more on either side shows whether the outermost terms are whole.
-        first = F.greatest(span["start"] - context + 1, F.lit(1))
-        around = F.substring(padded, first, span["end"] + context + 3 - first)
-        whole = F.regexp_replace(around, rf"\A{_TERM}|(?<!{_IN_TERM}){_TERM}\z", "")
+    def entity(span: Column) -> Column:
         is_number = span["kind"].isin("card", "phone")
         value = F.when(is_number, _digits(span["match"])).otherwise(F.lower(span["match"]))
-        entity = F.concat_ws(":", span["kind"], value)
-        return F.struct(span["start"].alias("start"), entity.alias("entity"), whole.alias("around"))
+        return F.concat_ws(":", span["kind"], value)
 
-    mentions = let(
-        F.concat(F.lit(" "), "text", F.lit(" ")),
-        lambda padded: F.transform(_identifiers(F.col("text")), lambda span: mention(padded, span)),
-    )
+    entities = F.array_distinct(F.transform(_identifiers(F.col("text")), entity))
     return (
-        texts.withColumn("digest", text_digest("text"))
-        .select("digest", F.inline(mentions))
-        .groupBy("digest", "entity", "start", "around")
+        texts.select("digest", F.explode(entities).alias("entity"))
+        .groupBy("digest", "entity")
         .agg(F.count("*").alias("copies"))
-        .groupBy("digest", "entity", "copies")
-        .agg(F.array_distinct(F.flatten(F.collect_list(_forms(F.col("around"))))).alias("forms"))
-        .drop("digest")
     )
 
 
+def _recurring(mentions: DataFrame, min_texts: int, total: int) -> DataFrame:
+    """The mentions of entities in `min_texts` texts or more, with their documents `with_entity`.
+
+    An entity in all `total` documents has no information to disclose. Entities in exactly the same
+    texts, as in two versions of a mailing list, are disclosed alike, so one stands for them all.
+    """
+    same_texts = [F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)]
+    entities = (
+        mentions.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("texts"),
+            F.struct(*same_texts).alias("fingerprint"),
+        )
+        .where((F.col("texts") >= min_texts) & (F.col("with_entity") < total))
+        .groupBy("fingerprint", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return join_null_safe(mentions, entities.drop("fingerprint"), ["entity"])
+
+
 def _with_substitutes(risky: DataFrame) -> DataFrame:
     terms = risky.where(~F.col("form").endswith("*")).withColumnRenamed("form", "term")
     general = _generalised(F.col("term"))
