@@ -77,7 +77,7 @@ IDENTIFIERS = (
 def revealing_terms(
     documents: DataFrame,
     text: str = "text",
-    max_disclosure: float = 0.95,
+    max_disclosure: float = 0.9,
     min_texts: int = 2,
 ) -> DataFrame:
     """(term, disclosure, substitute) for each lower-cased term that exceeds `max_disclosure`.
