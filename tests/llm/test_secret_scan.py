@@ -5,7 +5,7 @@ All credentials here are made up for the tests.
 
 import random
 import re
-from string import ascii_letters, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pytest
@@ -72,6 +72,29 @@ def test_many_ordinary_tokens_raise_the_bar_only_for_their_own_length(spark):
     assert discovery_limits(corpus(spark, secrets + names)).keys() == {"base62/7"}
 
 
+def test_keys_of_16_to_19_characters_are_found_without_a_keyword(spark):
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(ascii_letters + digits, k=n)) for n in (16, 17, 18, 19) * 25]
+    names = "responsibilities getElementsByName /usr/local/share max_retry_attempts"
+    rows = by_id(scan_secrets(corpus(spark, [names, *keys])))
+    assert rows[0].redacted == names
+    found = [len(row.text) for row in rows if row.redacted == "[REDACTED]"]
+    assert set(found) == {16, 17, 18, 19}
+    assert len(found) >= 0.6 * len(keys)
+
+
+def test_words_and_short_names_do_not_raise_the_bar_for_longer_keys(spark):
+    draw = random.Random(6)
+    keys = ["".join(draw.choices(ascii_letters + digits, k=n)) for n in (20, 24) * 15]
+    words = ["".join(draw.choices(ascii_lowercase, k=22)) for _ in range(1_000)]
+    names = [f"ordinaryName{number:05d}" for number in range(1_000)]
+    ordinary = [*words, *map(str.upper, words), *map(str.title, words), *names]
+    alone = [row.redacted for row in by_id(scan_secrets(corpus(spark, keys)))]
+    assert alone.count("[REDACTED]") >= 0.8 * len(keys)
+    rows = by_id(scan_secrets(corpus(spark, keys + ordinary)))
+    assert [row.redacted for row in rows] == alone + ordinary
+
+
 def test_the_statistics_follow_their_definitions(spark):
     token, alphabet = "00ff3a9c1be2774d", digits + "abcdef"
     symbols = np.array([alphabet.index(sign) for sign in token])

@@ -28,7 +28,7 @@ REDACTED = "[REDACTED]"
 
 # These patterns are tried at every character of the corpus. The look-ahead spares most characters
 # the five keywords, and Java looks listed characters up in one table but tests ranges in turn.
-_TOKEN = f"[{ascii_letters}{digits}+/_-]{{20,}}"
+_TOKEN = f"[{ascii_letters}{digits}+/_-]{{16,}}"
 _HEX = "[0123456789abcdef]{24,}"
 _ASSIGNMENT = (
     r"""(?i)(?=[psta][aeop])(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
@@ -43,6 +43,11 @@ CREDENTIALS = (
     Detector("hex", _HEX),
 )
 
+# Plain words, and tokens shorter than this, are mostly ordinary and far more numerous than the
+# rest. They get strata of their own, or they would raise the bar for keys that are easy to tell.
+_WORD = "^(?:[A-Z]?[a-z]+|[A-Z]+)$"
+_LONG_TOKEN = 20
+
 # Scores are counted on a grid, which bounds what is collected whatever the corpus.
 _STEPS_PER_UNIT = 20
 _SCORE_RANGE = 10
@@ -56,7 +61,7 @@ def discovery_limits(
 ) -> dict[str, int]:
     """For each stratum of tokens that has discoveries, the highest score level that is one.
 
-    Every distinct token of 20 or more characters is tested once, so one that is copied all over
+    Every distinct token of 16 or more characters is tested once, so one that is copied all over
     the corpus sways nothing. A token that departs from randomness by more than `max_deviate` in
     any single test counts as tested and can never be a discovery.
     """
@@ -108,13 +113,16 @@ def scan_secrets(
 
 
 def _grade(token: Column, max_deviate: float) -> Column:
-    """A token's `stratum`, by encoding and doublings of length, and its score as a `level`."""
+    """A token's `stratum`, by kind and doublings of length, and its score as a `level`."""
+    doublings = F.length(F.bin(F.length(token))).cast("string")
+    lengths = F.when(F.length(token) < _LONG_TOKEN, "short").otherwise(doublings)
 
     def grade(tested: Column) -> Column:
         score = F.when(tested["worst"] <= max_deviate, tested["score"])
         bounded = F.greatest(F.least(score, F.lit(_SCORE_RANGE)), F.lit(-_SCORE_RANGE))
+        kind = F.when(token.rlike(_WORD) & (tested["encoding"] == "base62"), "word")
         return F.struct(
-            F.concat_ws("/", tested["encoding"], F.length(F.bin(F.length(token)))).alias("stratum"),
+            F.concat_ws("/", kind.otherwise(tested["encoding"]), lengths).alias("stratum"),
             F.ceil(bounded * _STEPS_PER_UNIT).alias("level"),
         )
 
