@@ -8,7 +8,7 @@ an empty table passes through every stage as an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlake.llm.columns import disclose, enclose, word_count
+from watchlake.llm.columns import disclose, enclose, with_row_order, word_count
 from watchlake.llm.curriculum import plan_curriculum, training_order
 from watchlake.llm.inputs import read_documents
 from watchlake.llm.jaccard_join import drop_near_copies
@@ -48,8 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each showing of a document, with its place in a sequence."""
-    return pack_sequences(docs.select("doc_id", word_count("text").alias("size")))
+    """One row for each piece of each showing of a document, with its place in a sequence.
+
+    Sequence ids follow the order of the documents, so reading by id follows the curriculum.
+    """
+    sized = with_row_order(docs, "turn").select("doc_id", "turn", word_count("text").alias("size"))
+    return pack_sequences(sized, order="turn")
 
 
 STAGES = [

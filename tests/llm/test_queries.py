@@ -71,6 +71,33 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     assert_same_rows(rows_of(pieces), [(row.doc_id, len(row.text.split())) for row in mixed])
 
 
+def test_packed_sequences_follow_the_order_in_which_documents_were_written(spark):
+    text = "repeat('word ', int(1 + id * 37 % 1100)) AS text"
+    # This makes later files larger, and Spark reads those first.
+    filler = "transform(sequence(0, id DIV 50), n -> xxhash64(id, n)) AS filler"
+    docs = materialize(spark.range(0, 3_000, 1, 6).selectExpr("2999 - id AS doc_id", text, filler))
+    pieces = corpus_pipeline.pack_documents(spark, docs, "").toArrow().to_pandas()
+    assert sorted(pieces.doc_id) == list(range(3_000))
+    turns = 2_999 - pieces.sort_values(["sequence_id", "offset"]).doc_id
+    assert max(abs(turn - place) for place, turn in enumerate(turns)) < 300
+    sequences = pieces.groupby("sequence_id")
+    assert (sequences.length.sum() == sequences.filled.first()).all()
+    assert 0.97 < pieces.length.sum() / sequences.capacity.first().sum() <= 1
+
+
+@pytest.mark.parametrize("hand_over", [materialize, lambda docs: docs])
+def test_the_schedules_of_the_mix_reach_the_packed_sequences(spark, hand_over):
+    docs = materialize(
+        spark.range(3_000).selectExpr(
+            "id AS doc_id", "string(id % 3) AS source", "repeat('word ', 500) AS text"
+        )
+    )
+    mixed = hand_over(corpus_pipeline.mix_sources(spark, docs, ""))
+    pieces = corpus_pipeline.pack_documents(spark, mixed, "").toArrow().to_pandas()
+    is_saved_for_the_end = (pieces.sort_values("sequence_id").doc_id % 3 == 2).to_numpy()
+    assert is_saved_for_the_end[-600:].mean() > 4 * is_saved_for_the_end[:600].mean()
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, sample_dir, tmp_path):
     documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
     documents.where("false").write.parquet(str(tmp_path / "documents.parquet"))

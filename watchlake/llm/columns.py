@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,21 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def with_row_order(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that sorts the rows as they come, or as they were written if read from files.
+
+    Spark reads a folder's largest files first, so only their names and offsets tell the order.
+    """
+    file = F.substring_index(F.input_file_name(), "/", -1)
+    stored = (F.length(file), file, F.input_file_block_start())
+    arrival = F.monotonically_increasing_id()
+    try:
+        return rows.withColumn(name, F.struct(*stored, arrival))
+    except AnalysisException:
+        # Rows computed from several tables have no file of their own.
+        return rows.withColumn(name, arrival)
+
+
 def enclose(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns as one struct `row`, beside working columns that cannot clash."""
     return rows.select(F.struct("*").alias("row"), *_named(working))

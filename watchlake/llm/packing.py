@@ -12,10 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from watchlake.llm import arrays
+from watchlake.operators.ranking import with_position
 from watchlake.operators.rows import repeat_rows, spread
 from watchlake.sources.scratch import materialize
 
@@ -23,8 +25,14 @@ from watchlake.sources.scratch import materialize
 # themselves, and attention, which grows with the square of the length.
 DEFAULT_COSTS = {size: 64 + size + size**2 / 65_536 for size in (512, 1024, 2048, 4096, 8192)}
 
+_PIECE = ("doc_id", "copy", "start", "length")
 _PLACEMENT = ("sequence_id", "offset", "capacity", "filled")
 
+# An order is kept to a hundredth of its length, as long as that leaves each shard so many of the
+# longest sequences to fill that the one it cannot fill hardly matters.
+_ORDER_STEPS = 100
+_SHARD_SEQUENCES = 16
+
 
 def pack_sequences(
     documents: DataFrame,
@@ -32,6 +40,7 @@ def pack_sequences(
     key: str = "doc_id",
     costs: Mapping[int, float] = DEFAULT_COSTS,
     shard_pieces: int = 50_000,
+    order: str | None = None,
 ) -> DataFrame:
     """Place every token of every document in a sequence whose length is a key of `costs`.
 
@@ -44,27 +53,29 @@ def pack_sequences(
 
     Pieces are hashed into shards of about `shard_pieces`, each a fair sample of the lengths and
     packed on its own. Only keys and lengths are shuffled.
+
+    If `order` names a column, the shards are consecutive ranges of it instead, and `copy` counts
+    along it. Sequence ids then rise, with gaps, from shard to shard and within one by their
+    earliest piece, so a document moves only within its shard.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")
     longest = max(costs)
-    sized = documents.select(
-        F.col(key).alias("doc_id"), F.greatest(F.col(size).cast("long"), F.lit(0)).alias("size")
-    )
-    folded = materialize(sized.groupBy("doc_id", "size").agg(F.count("*").alias("copies")))
-    piece_count = folded.agg(F.sum(F.col("copies") * F.ceil(F.col("size") / longest))).first()[0]
-    shards = max(1, math.ceil((piece_count or 0) / shard_pieces))
-
-    pieces = (
-        repeat_rows(folded, F.col("copies"), "copy")
-        .withColumn("start", F.expr(f"explode(sequence(0L, greatest(size - 1, 0L), {longest}))"))
-        .selectExpr("doc_id", "copy", "start", f"least(size - start, {longest}) AS length")
-    )
-    sharded = pieces.where("length > 0").withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(shards)))
-    schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
-    pack = partial(_pack_shard, costs=dict(costs), shards=shards)
-    placed = spread(sharded, "shard").groupBy("shard").applyInArrow(lambda rows: pack(rows), schema)
-    return placed.unionByName(pieces.where("length = 0"), allowMissingColumns=True)
+    sized = F.col(key).alias("doc_id"), F.greatest(F.col(size).cast("long"), F.lit(0)).alias("size")
+    if order is None:
+        pieces, shards = _hashed_pieces(documents.select(*sized), longest, shard_pieces)
+        strides = (shards, 1)
+    else:
+        ordered = documents.select(*sized, F.col(order).alias("order"))
+        pieces, piece_count = _ranged_pieces(ordered, longest, shard_pieces)
+        strides = (1, piece_count)
+
+    unplaced = pieces.where("length = 0").select(*_PIECE)
+    schema = StructType([*unplaced.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
+    pack = partial(_pack_shard, costs=dict(costs), strides=strides)
+    sharded = spread(pieces.where("length > 0"), "shard").groupBy("shard")
+    placed = sharded.applyInArrow(lambda rows: pack(rows), schema)
+    return placed.unionByName(unplaced, allowMissingColumns=True)
 
 
 def best_fit(lengths: list[int], costs: Mapping[int, float]) -> tuple[list[int], list[int]]:
@@ -99,13 +110,46 @@ def downsized(filled: int, costs: Mapping[int, float]) -> int:
     return min((costs[size], size) for size in costs if size >= filled)[1]
 
 
-def _pack_shard(pieces: pa.Table, costs: Mapping[int, float], shards: int) -> pa.Table:
+def _hashed_pieces(sized: DataFrame, longest: int, shard_pieces: int) -> tuple[DataFrame, int]:
+    """The pieces, each with a `shard` by its hash, and the number of shards."""
+    folded = materialize(sized.groupBy("doc_id", "size").agg(F.count("*").alias("copies")))
+    piece_count = folded.agg(F.sum(F.col("copies") * F.ceil(F.col("size") / longest))).first()[0]
+    shards = max(1, math.ceil((piece_count or 0) / shard_pieces))
+    pieces = _cut(repeat_rows(folded, F.col("copies"), "copy"), longest).select(*_PIECE)
+    return pieces.withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(shards))), shards
+
+
+def _ranged_pieces(sized: DataFrame, longest: int, shard_pieces: int) -> tuple[DataFrame, int]:
+    """The pieces, each with its row's `position` in the order and a `shard`, and their number."""
+    numbered = with_position(sized, ["order", "doc_id", "size"]).drop("order")
+    totals = numbered.agg(F.sum(F.ceil(F.col("size") / longest)), F.sum("size")).first()
+    piece_count, tokens = (total or 0 for total in totals)
+    steps = min(_ORDER_STEPS, tokens // (_SHARD_SEQUENCES * longest))
+    shards = max(1, steps, math.ceil(piece_count / shard_pieces))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "size").orderBy("position"))
+    shard = F.expr(f"position * {shards} DIV total_rows")
+    pieces = _cut(numbered.withColumns({"copy": copy.cast("long"), "shard": shard}), longest)
+    return pieces.select(*_PIECE, "position", "shard"), piece_count
+
+
+def _cut(copies: DataFrame, longest: int) -> DataFrame:
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0L), {longest}))")
+    length = F.expr(f"least(size - start, {longest})")
+    return copies.withColumn("start", starts).withColumn("length", length)
+
+
+def _pack_shard(pieces: pa.Table, costs: Mapping[int, float], strides: tuple[int, int]) -> pa.Table:
+    """Place a shard's pieces. Ids advance by `strides` from bin to bin and from shard to shard."""
     shard = pieces["shard"][0].as_py()
     ties = [(name, "ascending") for name in ("doc_id", "copy", "start")]
     pieces = pieces.drop_columns("shard").sort_by([("length", "descending"), *ties])
     lengths = pieces["length"].to_pylist()
     bins, offsets = map(np.array, best_fit(lengths, costs))
+    if "position" in pieces.column_names:
+        in_order = bins[np.lexsort(arrays.numbers(pieces, "start", "position"))]
+        earliest = np.unique(in_order, return_index=True)[1]
+        bins = earliest.argsort().argsort()[bins]
     filled = np.bincount(bins, lengths).astype(np.int64)
     capacities = np.array([downsized(tokens, costs) for tokens in filled.tolist()])
-    placement = (bins * shards + shard, offsets, capacities[bins], filled[bins])
-    return pa.table([*pieces.columns, *placement], [*pieces.column_names, *_PLACEMENT])
+    placement = (bins * strides[0] + shard * strides[1], offsets, capacities[bins], filled[bins])
+    return pa.table([*pieces.select(_PIECE).columns, *placement], [*_PIECE, *_PLACEMENT])
