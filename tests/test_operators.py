@@ -110,6 +110,16 @@ def test_nearest_sets_are_near_and_their_figures_exact(spark):
     assert near >= 0.97 * len(found)
 
 
+def test_nearest_sets_keep_their_recall_where_many_share_a_prefix(spark):
+    draw = random.Random(7)
+    sets = {number: draw.sample(range(100), 16) for number in range(2_500)}
+    holds = np.array([np.isin(range(100), members) for members in sets.values()], float)
+    shared = holds @ holds.T - 16 * np.eye(len(sets))
+    best = (shared / (32 - shared)).max(axis=1)
+    found = {row.set_id: row.jaccard for row in nearest_sets(_memberships(spark, sets)).collect()}
+    assert np.mean([found[name] == best[name] for name in sets if best[name] >= 0.3]) >= 0.95
+
+
 def test_page_rank_is_the_solution_of_its_linear_system(spark):
     draw = random.Random(3)
     size = 30

@@ -1,13 +1,14 @@
-"""An approximate nearest-neighbour search over sets, at a cost nearly linear in their number."""
+"""An approximate nearest-neighbour search over sets, with as much effort as its recall needs."""
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.ranking import top_k, with_position
-from watchlake.operators.rows import spread, with_group_figures
-from watchlake.sources.scratch import materialize
+from watchlake.operators.rows import spread, union_all, with_group_figures
+from watchlake.sources.scratch import Workspace
 
 # Order number i sorts by the MinHash values i + offset. All differences between the offsets are
 # distinct, so no two orders have more than one value in common.
@@ -24,26 +25,36 @@ def nearest_sets(
     with hash buckets, a million near-identical sets cost no more than any other million. Only the
     choice of partner is approximate; the figures for a pair are exact.
 
-    The effort follows from the goal. There are enough orders for two sets of similarity
-    `threshold` to agree in the first two values of one with probability `recall`. Sets that agree
-    in one value more are fewer by about that similarity, so a set looks at 1 / `threshold` others
-    on either side. Memberships must be distinct; no set's members are gathered in one row.
+    The effort follows from the goal. A set looks at 1 / `threshold` others on either side, so it
+    is sure to meet only those that share a prefix whose whole run lies within that reach. The more
+    sets there are, the longer that prefix must be. Its length is measured, and orders are added
+    until a better partner than the one found, of similarity `threshold` or more, would have been
+    met with probability `recall`, on average over the sets.
+
+    Memberships must be distinct; no set's members are gathered in one row.
     """
+    # One pass is enough where prefixes of two values lie within reach.
     orders = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**2)))
+    reach = math.ceil(1 / threshold)
     sized = with_group_figures(memberships, ["set_id"], F.count("*").alias("size"))
-    eligible = materialize(sized.where(F.col("size") >= min_size))
-    pairs = _neighbours(_in_orders(eligible, orders), math.ceil(1 / threshold))
-    both_ways = _count_shared(pairs, eligible).selectExpr(
-        "stack(2, smaller, larger, larger, smaller) AS (set_id, partner)",
-        "shared",
-        "shared / (sizes - shared) AS jaccard",
-    )
-    return top_k(both_ways, ["set_id"], [F.desc("jaccard"), "partner"], 1).drop("place")
+    with Workspace(memberships.sparkSession) as tables:
+        eligible = tables.save(sized.where(F.col("size") >= min_size))
+        earlier, depths = [], []
+        for first in count(0, orders):
+            ordered = _in_orders(eligible, first, orders)
+            met = union_all([_similarities(_neighbours(ordered, reach), eligible), *earlier])
+            ranked = top_k(met, ["set_id"], [F.desc("jaccard"), "partner"], 1)
+            best = tables.save(ranked.drop("place"), *earlier)
+            depths.append(tables.save(_depths(ordered, reach)))
+            if _chance_of_a_miss(union_all(depths), best, threshold) <= 1 - recall:
+                return tables.result(best)
+            earlier = [best]
 
 
-def _in_orders(eligible: DataFrame, orders: int) -> DataFrame:
+def _in_orders(eligible: DataFrame, first: int, orders: int) -> DataFrame:
     """Every set once per order, numbered through all orders, so no neighbour is lost at a cut."""
-    minimums = ", ".join(f"min(hash({seed}, code))" for seed in range(orders + _HASH_OFFSETS[-1]))
+    seeds = range(first, first + orders + _HASH_OFFSETS[-1])
+    minimums = ", ".join(f"min(hash({seed}, code))" for seed in seeds)
     keys = {f"key_{offset}": F.expr(f"signature[order_no + {offset}]") for offset in _HASH_OFFSETS}
     placed = (
         eligible.withColumn("code", F.xxhash64("member"))
@@ -53,8 +64,53 @@ def _in_orders(eligible: DataFrame, orders: int) -> DataFrame:
         .withColumns(keys)
         .drop("signature")
     )
-    numbered = with_position(placed, ["order_no", *keys, "size", "set_id"])
-    return numbered.select("position", F.struct("size", "set_id").alias("this"))
+    return with_position(placed, ["order_no", *keys, "size", "set_id"]).select(
+        "position",
+        F.struct("size", "set_id").alias("this"),
+        F.array("order_no", *keys).alias("keys"),
+    )
+
+
+def _depths(ordered: DataFrame, reach: int) -> DataFrame:
+    """(set_id, depth, orders): in how many orders the shortest prefix within reach is that long.
+
+    That is one value more than the set shares with the nearest ones out of reach. Where they share
+    all values, it is an estimate.
+    """
+    beyond = ordered.selectExpr(f"position + {reach + 1} AS position", "this AS far", "keys AS its")
+    agreements = "array_append(zip_with(keys, its, (own, other) -> own = other), false)"
+    return (
+        ordered.join(beyond, "position")
+        .selectExpr(
+            "stack(2, this.set_id, keys[0], far.set_id, its[0]) AS (set_id, order_no)",
+            f"greatest(array_position({agreements}, false) - 1, 1) AS depth",
+        )
+        .groupBy("set_id", "order_no")
+        .agg(F.max("depth").alias("depth"))
+        .groupBy("set_id", "depth")
+        .agg(F.count("*").alias("orders"))
+    )
+
+
+def _chance_of_a_miss(depths: DataFrame, best: DataFrame, threshold: float) -> float:
+    """The mean chance that a partner as similar as a set's best, or `threshold`, was never met."""
+    meets = F.pow(F.greatest("jaccard", F.lit(threshold)), F.col("depth"))
+    misses = (
+        depths.where(F.col("set_id").isNotNull())
+        .join(best, "set_id", "left")
+        .groupBy("set_id")
+        .agg(F.product(F.pow(1 - meets, F.col("orders"))).alias("miss"))
+    )
+    return misses.agg(F.avg("miss")).first()[0] or 0.0
+
+
+def _similarities(pairs: DataFrame, eligible: DataFrame) -> DataFrame:
+    """(set_id, partner, shared, jaccard), both ways, for the pairs that share a member."""
+    return _count_shared(pairs, eligible).selectExpr(
+        "stack(2, smaller, larger, larger, smaller) AS (set_id, partner)",
+        "shared",
+        "shared / (sizes - shared) AS jaccard",
+    )
 
 
 def _neighbours(ordered: DataFrame, reach: int) -> DataFrame:
