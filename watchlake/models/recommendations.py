@@ -6,20 +6,16 @@ viewing, in time that is linear in their number, and no user's titles are paired
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.analytics.affinity import viewings
-from watchlake.operators.ranking import top_k, with_position
-from watchlake.operators.rows import join_null_safe, union_all
+from watchlake.operators.inner_products import best_items
+from watchlake.operators.ranking import with_position
 from watchlake.session import task_count
-from watchlake.sources.parquet_table import partition_values
 from watchlake.sources.scratch import materialize
 
-# Users are served in classes whose lists of best titles differ in length by this factor.
-_LIST_GROWTH = 8
-
 
 def recommend(
     events: DataFrame, cutoff: date, titles: int = 10, rank: int = 10, iterations: int = 8
@@ -36,10 +32,8 @@ def recommend(
     ratings = materialize(numbered.selectExpr("user", "item", "1 AS rating"))
     learner = ALS(rank=rank, maxIter=iterations, regParam=0.05, implicitPrefs=True, seed=0)
     model = learner.setNumBlocks(task_count(events.sparkSession)).fit(ratings)
-    candidates = _best_items(model, users, titles)
-    unseen = join_null_safe(candidates, ratings, ["user", "item"], "left_anti")
     return (
-        materialize(top_k(unseen, ["user"], [F.desc("score"), "item"], titles))
+        best_items(model.userFactors, model.itemFactors, ratings, titles)
         .join(users, "user")
         .join(items, "item")
         .select("user_id", "place", "content_id", "score")
@@ -47,19 +41,6 @@ def recommend(
 
 
 def _numbered(seen: DataFrame, column: str, number: str) -> DataFrame:
-    """Each value of a column with its `viewings` and the integer that ALS knows it by."""
-    values = seen.groupBy(column).agg(F.count("*").alias("viewings"))
-    positions = with_position(values, [column])
-    return materialize(positions.selectExpr(column, "viewings", f"int(position) AS {number}"))
-
-
-def _best_items(model: ALSModel, users: DataFrame, titles: int) -> DataFrame:
-    """(user, item, score): enough of each user's best items that `titles` unseen are among them."""
-    steps = F.ceil(F.log(float(_LIST_GROWTH), F.col("viewings") + titles + 0.5))
-    sized = users.withColumn("length", F.pow(_LIST_GROWTH, steps).cast("int"))
-    lists = union_all(
-        model.recommendForUserSubset(sized.where(f"length = {length}"), int(length))
-        for length in partition_values(sized, "length")
-    )
-    entries = lists.select("user", F.inline("recommendations"))
-    return entries.selectExpr("user", "item", "double(rating) AS score")
+    """Each value of a column with the integer that ALS knows it by."""
+    positions = with_position(seen.select(column).distinct(), [column])
+    return materialize(positions.selectExpr(column, f"int(position) AS {number}"))
