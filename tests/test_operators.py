@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
-from watchlake.operators import overlap
+from watchlake.operators import minhash, overlap
 from watchlake.operators.graph import connected_components, page_rank
 from watchlake.operators.itemsets import frequent_itemsets
 from watchlake.operators.minhash import nearest_sets
@@ -120,6 +120,36 @@ def test_nearest_sets_keep_their_recall_where_many_share_a_prefix(spark):
     assert np.mean([found[name] == best[name] for name in sets if best[name] >= 0.3]) >= 0.95
 
 
+def test_nearest_sets_look_up_one_pair_per_set_even_in_crowded_cells(spark, monkeypatch):
+    sets = {f"twin{n}": range(-5, 0) for n in range(300)}
+    sets |= {f"pair{n}": range(n // 2 * 10, n // 2 * 10 + 8 + n % 2) for n in range(100)}
+    sets |= {"large": range(3_000), "larger": range(4_000)}
+    looked_up, count_shared = [], minhash._count_shared
+
+    def counting(pairs, eligible):
+        looked_up.append(pairs.count())
+        return count_shared(pairs, eligible)
+
+    monkeypatch.setattr(minhash, "_count_shared", counting)
+    monkeypatch.setattr(minhash, "_CELL_SETS", 50)
+    found = {row.set_id: row[2:] for row in nearest_sets(_memberships(spark, sets)).collect()}
+    expected = {"twin": (5, 1.0), "pair": (8, 8 / 9), "larg": (3_000, 0.75)}
+    assert found == {name: expected[name[:4]] for name in sets}
+    assert sum(looked_up) <= len(sets)
+
+
+def test_nearest_sets_add_orders_until_the_measured_recall_is_reached(spark, monkeypatch):
+    sets = {n: range(n // 2 * 10, n // 2 * 10 + 8 + n % 2) for n in range(40)}
+    neighbours = minhash._best_neighbours
+
+    def half_at_a_time(signed, count, first, orders):
+        return neighbours(signed, count, first, orders).where((F.col("set_id") < 20) == (first > 0))
+
+    monkeypatch.setattr(minhash, "_best_neighbours", half_at_a_time)
+    found = {row.set_id: row.partner for row in nearest_sets(_memberships(spark, sets)).collect()}
+    assert found == {n: n ^ 1 for n in sets}
+
+
 def test_page_rank_is_the_solution_of_its_linear_system(spark):
     draw = random.Random(3)
     size = 30

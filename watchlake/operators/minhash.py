@@ -1,18 +1,39 @@
 """An approximate nearest-neighbour search over sets, with as much effort as its recall needs."""
 
 import math
+import sys
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.ranking import top_k, with_position
-from watchlake.operators.rows import spread, union_all, with_group_figures
+from watchlake.operators.ranking import top_k
+from watchlake.operators.rows import union_all, with_group_figures
+from watchlake.session import task_count
 from watchlake.sources.scratch import Workspace
 
+# Tasks get this module's helpers with their code, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Order number i sorts by the MinHash values i + offset. All differences between the offsets are
 # distinct, so no two orders have more than one value in common.
 _HASH_OFFSETS = (0, 1, 3, 7, 12)
+_KEYS = tuple(f"key_{offset}" for offset in _HASH_OFFSETS)
+
+# While partners are chosen, a larger set is represented by its members of least hash.
+_SKETCH_MEMBERS = 1_000
+# An order is cut into cells of about this many sets; one that gets four times as many is split.
+_CELL_SETS = 8_192
+_CELLS_PER_TASK = 16
+# The rows and columns of one matrix of memberships.
+_BLOCK_SETS = 256
+_BLOCK_MEMBERS = 2_048
+_PROBES = 1_000
 
 
 def nearest_sets(
@@ -25,116 +46,176 @@ def nearest_sets(
     with hash buckets, a million near-identical sets cost no more than any other million. Only the
     choice of partner is approximate; the figures for a pair are exact.
 
-    The effort follows from the goal. A set looks at 1 / `threshold` others on either side, so it
-    is sure to meet only those that share a prefix whose whole run lies within that reach. The more
-    sets there are, the longer that prefix must be. Its length is measured, and orders are added
-    until a better partner than the one found, of similarity `threshold` or more, would have been
-    met with probability `recall`, on average over the sets.
+    Neighbours are compared in the task that sorts them, so a set is shuffled once per order however
+    many it meets. Their number grows with the root of the number of sets. Recall is measured: some
+    *probes* are compared with all sets, and orders are added until a share `recall` of those with a
+    partner of similarity `threshold` or more have found their best.
 
-    Memberships must be distinct; no set's members are gathered in one row.
+    Memberships must be distinct; no row holds more than a bounded sketch of a set.
     """
     # One pass is enough where prefixes of two values lie within reach.
     orders = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**2)))
-    reach = math.ceil(1 / threshold)
     sized = with_group_figures(memberships, ["set_id"], F.count("*").alias("size"))
     with Workspace(memberships.sparkSession) as tables:
         eligible = tables.save(sized.where(F.col("size") >= min_size))
-        earlier, depths = [], []
+        coded = eligible.dropna().withColumn("code", F.xxhash64("member"))
+        sketches = tables.save(_sketches(coded))
+        sets = sketches.count()
+        goals = tables.save(_best_of_probes(sketches).where(F.col("goal") >= threshold))
+        earlier = []
         for first in count(0, orders):
-            ordered = _in_orders(eligible, first, orders)
-            met = union_all([_similarities(_neighbours(ordered, reach), eligible), *earlier])
-            ranked = top_k(met, ["set_id"], [F.desc("jaccard"), "partner"], 1)
-            best = tables.save(ranked.drop("place"), *earlier)
-            depths.append(tables.save(_depths(ordered, reach)))
-            if _chance_of_a_miss(union_all(depths), best, threshold) <= 1 - recall:
-                return tables.result(best)
+            signed = tables.save(sketches.join(_signatures(coded, first, orders), "set_id"))
+            met = union_all([_best_neighbours(signed, sets, first, orders), *earlier])
+            best = tables.save(_best_partners(met), signed, *earlier)
+            if _share_reached(goals, best) >= recall:
+                return tables.result(_best_partners(_similarities(best, sketches, eligible)))
             earlier = [best]
 
 
-def _in_orders(eligible: DataFrame, first: int, orders: int) -> DataFrame:
-    """Every set once per order, numbered through all orders, so no neighbour is lost at a cut."""
+def _sketches(coded: DataFrame) -> DataFrame:
+    """(set_id, size, codes): the hashes of each set's members, or the least of them."""
+    least = top_k(coded, ["set_id"], ["code"], _SKETCH_MEMBERS)
+    return least.groupBy("set_id", "size").agg(F.collect_list("code").alias("codes"))
+
+
+def _signatures(coded: DataFrame, first: int, orders: int) -> DataFrame:
+    """(set_id, signature): the MinHash values that the orders from number `first` on sort by."""
     seeds = range(first, first + orders + _HASH_OFFSETS[-1])
     minimums = ", ".join(f"min(hash({seed}, code))" for seed in seeds)
-    keys = {f"key_{offset}": F.expr(f"signature[order_no + {offset}]") for offset in _HASH_OFFSETS}
-    placed = (
-        eligible.withColumn("code", F.xxhash64("member"))
-        .groupBy("set_id", "size")
-        .agg(F.expr(f"array({minimums}) AS signature"))
-        .withColumn("order_no", F.expr(f"explode(sequence(0, {orders - 1}))"))
-        .withColumns(keys)
-        .drop("signature")
-    )
-    return with_position(placed, ["order_no", *keys, "size", "set_id"]).select(
-        "position",
-        F.struct("size", "set_id").alias("this"),
-        F.array("order_no", *keys).alias("keys"),
-    )
+    return coded.groupBy("set_id").agg(F.expr(f"array({minimums}) AS signature"))
 
 
-def _depths(ordered: DataFrame, reach: int) -> DataFrame:
-    """(set_id, depth, orders): in how many orders the shortest prefix within reach is that long.
+def _best_neighbours(signed: DataFrame, sets: int, first: int, orders: int) -> DataFrame:
+    """(set_id, partner, jaccard): each set's most similar neighbour in every order.
 
-    That is one value more than the set shares with the nearest ones out of reach. Where they share
-    all values, it is an estimate.
+    Sets that agree in an order's first two values share a cell, unless they are too many for one.
     """
-    beyond = ordered.selectExpr(f"position + {reach + 1} AS position", "this AS far", "keys AS its")
-    agreements = "array_append(zip_with(keys, its, (own, other) -> own = other), false)"
+    cells = sets // _CELL_SETS + 1
+    reach = min(math.isqrt(sets) // 2, _CELL_SETS)
+    keys = (f"signature[order_no + {offset}] AS key_{offset}" for offset in _HASH_OFFSETS)
+    placed = (
+        signed.withColumn("order_no", F.expr(f"explode(sequence(0, {orders - 1}))"))
+        .selectExpr("set_id", "size", "codes", "order_no", *keys)
+        .withColumn("cell", F.pmod(F.hash(*_KEYS[:2]), F.lit(cells)))
+    )
+    loads = placed.groupBy("order_no", "cell").agg(F.count("*").alias("load"))
+    part = f"int(pmod(hash(order_no + {first}, set_id), ceil(load / {4 * _CELL_SETS})))"
+    tasks = max(task_count(signed.sparkSession), orders * cells // _CELLS_PER_TASK)
+    id_type = signed.schema["set_id"].dataType.simpleString()
     return (
-        ordered.join(beyond, "position")
-        .selectExpr(
-            "stack(2, this.set_id, keys[0], far.set_id, its[0]) AS (set_id, order_no)",
-            f"greatest(array_position({agreements}, false) - 1, 1) AS depth",
+        placed.join(F.broadcast(loads), ["order_no", "cell"])
+        .withColumn("part", F.expr(part))
+        .drop("load")
+        .repartition(tasks, "order_no", "cell", "part")
+        .groupBy("order_no", "cell", "part")
+        .applyInArrow(
+            lambda cell: _best_in_cell(cell, reach),
+            f"set_id {id_type}, partner {id_type}, jaccard float",
         )
-        .groupBy("set_id", "order_no")
-        .agg(F.max("depth").alias("depth"))
-        .groupBy("set_id", "depth")
-        .agg(F.count("*").alias("orders"))
-    )
-
-
-def _chance_of_a_miss(depths: DataFrame, best: DataFrame, threshold: float) -> float:
-    """The mean chance that a partner as similar as a set's best, or `threshold`, was never met."""
-    meets = F.pow(F.greatest("jaccard", F.lit(threshold)), F.col("depth"))
-    misses = (
-        depths.where(F.col("set_id").isNotNull())
-        .join(best, "set_id", "left")
-        .groupBy("set_id")
-        .agg(F.product(F.pow(1 - meets, F.col("orders"))).alias("miss"))
     )
-    return misses.agg(F.avg("miss")).first()[0] or 0.0
 
 
-def _similarities(pairs: DataFrame, eligible: DataFrame) -> DataFrame:
-    """(set_id, partner, shared, jaccard), both ways, for the pairs that share a member."""
-    return _count_shared(pairs, eligible).selectExpr(
-        "stack(2, smaller, larger, larger, smaller) AS (set_id, partner)",
-        "shared",
-        "shared / (sizes - shared) AS jaccard",
-    )
-
-
-def _neighbours(ordered: DataFrame, reach: int) -> DataFrame:
-    """(smaller, larger, sizes): the distinct pairs of sets at most `reach` positions apart."""
-    others = ordered.selectExpr(
-        f"explode(sequence(position + 1, position + {reach})) AS position", "this AS other"
-    )
+def _best_in_cell(cell: pa.Table, reach: int) -> pa.Table:
+    """Each set's best among at least `reach` others on either side, ties going to the least."""
+    cell = cell.sort_by("set_id").combine_chunks()
+    order = np.lexsort([cell[name].to_numpy() for name in ("size", *reversed(_KEYS))])
+    sketches = cell.select(["size", "codes"])
+    partners, best = np.zeros(len(cell), int), np.zeros(len(cell), np.float32)
+    for start in range(0, len(cell), _BLOCK_SETS):
+        own, near = (np.sort(order[start : start + _BLOCK_SETS + more]) for more in (0, reach))
+        matrix = _jaccards(sketches.take(own), sketches.take(near), min_holders=2)
+        matrix[np.arange(len(own)), np.searchsorted(near, own)] = 0
+        for these, those, axis in ((own, near, 1), (near, own, 0)):
+            found, top = those[matrix.argmax(axis)], matrix.max(axis)
+            wins = (top > best[these]) | ((top == best[these]) & (found < partners[these]))
+            partners[these[wins]], best[these[wins]] = found[wins], top[wins]
+    ids = cell["set_id"]
+    pairs = pa.table({"set_id": ids, "partner": ids.take(partners), "jaccard": best})
+    return pairs.filter(pa.array(best > 0))
+
+
+def _jaccards(left: pa.Table, right: pa.Table, min_holders: int = 1) -> np.ndarray:
+    """The similarity of each left set to each right one; an estimate where a sketch is partial.
+
+    Only members that `min_holders` of the right sets have count as shared.
+    """
+    lists = [side["codes"].combine_chunks() for side in (left, right)]
+    codes = [side.flatten().to_numpy() for side in lists]
+    owners = [np.repeat(np.arange(len(side)), side.value_lengths().to_numpy()) for side in lists]
+    members, holders = np.unique(codes[1], return_counts=True)
+    common = pa.array(members[holders >= min_holders])
+    common = common.filter(pc.is_in(common, pa.array(codes[0])))
+    columns = [pc.index_in(side, common).fill_null(-1).to_numpy() for side in codes]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(common), _BLOCK_MEMBERS):
+        width = min(_BLOCK_MEMBERS, len(common) - start)
+        holds = [np.zeros((len(side), width), np.float32) for side in lists]
+        for matrix, row, column in zip(holds, owners, columns, strict=True):
+            inside = (start <= column) & (column < start + width)
+            matrix[row[inside], column[inside] - start] = 1
+        shared += holds[0] @ holds[1].T
+    own, other = (side["size"].to_numpy().astype(np.float32) for side in (left, right))
+    if max(own.max(), other.max()) > _SKETCH_MEMBERS:
+        scale = np.maximum(np.maximum.outer(own, other) / _SKETCH_MEMBERS, 1)
+        shared = np.minimum(shared * scale, np.minimum.outer(own, other))
+    return shared / (np.add.outer(own, other) - shared)
+
+
+def _best_of_probes(sketches: DataFrame) -> DataFrame:
+    """(set_id, goal): for some sets chosen by hash, the greatest similarity to any other set."""
+    probes = sketches.orderBy(F.xxhash64("set_id"), "set_id").limit(_PROBES).toArrow()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, goals = probes["set_id"].combine_chunks(), np.zeros(len(probes), np.float32)
+        for batch in batches:
+            for start in range(0, len(batch), _PROBES):
+                others = pa.Table.from_batches([batch.slice(start, _PROBES)])
+                matrix = _jaccards(others, probes)
+                itself = pc.index_in(others["set_id"], ids).fill_null(-1).to_numpy()
+                matrix[itself >= 0, itself[itself >= 0]] = 0
+                goals = np.maximum(goals, matrix.max(axis=0))
+        yield pa.record_batch({"set_id": ids, "goal": goals})
+
+    id_type = sketches.schema["set_id"].dataType.simpleString()
+    compared = sketches.mapInArrow(compare, f"set_id {id_type}, goal float")
+    return compared.groupBy("set_id").agg(F.max("goal").alias("goal"))
+
+
+def _share_reached(goals: DataFrame, best: DataFrame) -> float:
+    """The share of the probes whose partner is as good as their best possible one."""
+    reached = "coalesce(avg(int(coalesce(jaccard, 0) >= goal)), 1)"
+    return goals.join(best, "set_id", "left").selectExpr(reached).first()[0]
+
+
+def _best_partners(pairs: DataFrame) -> DataFrame:
+    return top_k(pairs, ["set_id"], [F.desc("jaccard"), "partner"], 1).drop("place")
+
+
+def _similarities(chosen: DataFrame, sketches: DataFrame, eligible: DataFrame) -> DataFrame:
+    """(set_id, partner, shared, jaccard), both ways, for the chosen pairs that share a member."""
     pairs = (
-        ordered.join(others, "position")
-        .where("this != other")
+        chosen.join(sketches.selectExpr("set_id", "struct(size, set_id) AS this"), "set_id")
+        .join(sketches.selectExpr("set_id AS partner", "struct(size, set_id) AS other"), "partner")
         .selectExpr(
             "least(this, other).set_id AS smaller",
             "greatest(this, other).set_id AS larger",
             "this.size + other.size AS sizes",
         )
     )
-    return spread(pairs, "smaller", "larger").distinct()
+    return _count_shared(pairs.distinct(), eligible).selectExpr(
+        "stack(2, smaller, larger, larger, smaller) AS (set_id, partner)",
+        "shared",
+        "shared / (sizes - shared) AS jaccard",
+    )
 
 
 def _count_shared(pairs: DataFrame, eligible: DataFrame) -> DataFrame:
     """Look the members of each pair's smaller set up in the larger one."""
+    # Stored memberships look small enough to broadcast, but take far more room in memory.
+    members = eligible.hint("merge")
     return (
-        pairs.join(eligible.selectExpr("set_id AS smaller", "member"), "smaller")
-        .join(eligible.selectExpr("set_id AS larger", "member"), ["larger", "member"], "left_semi")
+        pairs.join(members.selectExpr("set_id AS smaller", "member"), "smaller")
+        .join(members.selectExpr("set_id AS larger", "member"), ["larger", "member"], "left_semi")
         .groupBy("smaller", "larger", "sizes")
         .agg(F.count("*").alias("shared"))
     )
