@@ -4,10 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.comparison import assert_same_rows, connect, data_files, rows_of
 from tests.made_up import archive_frame, drop_file, event, events_frame, record
-from watchlake.operators.metrics import DAU, DEVICE_DISTRIBUTION
+from watchlake.operators.metrics import DAU, DEVICE_DISTRIBUTION, METRICS, stack
+from watchlake.plans import repair
 from watchlake.plans.erasure import ErasureReport, dormant_accounts, erase_accounts
 from watchlake.plans.incremental import load_increment
 from watchlake.plans.intake import ingest_by_header
@@ -60,6 +62,28 @@ def test_repaired_records_count_once_and_the_rest_stay_in_quarantine(lake):
     assert left == {*hopeless, f"{NOON}Z", f"{NOON}.5", f"{NOON} "}
 
 
+@pytest.mark.parametrize(("repaired_days", "user_parts"), [("1", 2), ("125", 1)])
+def test_a_repair_compares_few_stored_events_and_keeps_gold_exact(
+    lake, monkeypatch, repaired_days, user_parts
+):
+    sound = [record(user, f"2025-03-0{day} 12:00:00", EARLY) for user in "ab" for day in "1234"]
+    dressed = [record("c", f"2025-03-0{day} 12:00:00Z", EARLY) for day in repaired_days]
+    only_once = record("d", "2025-03-04 12:00:00", EARLY, content_id=None)
+    _build(lake, [*sound, *dressed, only_once, record("a", f"{NOON}Z", EARLY)])
+    compared, without_known = [], repair.without_known
+
+    def counting(events, known):
+        compared.append(known.count())
+        return without_known(events, known)
+
+    monkeypatch.setattr(repair, "without_known", counting)
+    assert replay_quarantine(lake) == len(dressed)
+    assert compared == [1]
+    assert sum(part.startswith("users-") for part in lake.tallies.partitions()) == user_parts
+    rebuilt = stack({metric: metric.compute(lake.events()) for metric in METRICS})
+    assert_same_rows(rows_of(stack(lake.metrics())), rows_of(rebuilt))
+
+
 def test_an_erased_account_is_in_no_file_of_the_lake(lake):
     _build(
         lake,

@@ -37,11 +37,21 @@ _USER_PARTS = 32
 
 def build_tallies(tallies: ParquetTable, events: DataFrame) -> None:
     """Overwrite the tallies with those of all events."""
-    daily = _daily(events)
-    days = daily.where(has_user()).withColumn("amount", F.lit(1))
-    pairs = _summed(days, *_PAIR)
-    users = _summed(pairs.withColumn("amount", F.lit(1)), *_LABEL)
-    tallies.overwrite(_in_parts(days, pairs, union_all([_totals(daily), users])))
+    _overwrite(tallies, _days(events), _labelled(events))
+
+
+def rebuild_tallies(tallies: ParquetTable, events: DataFrame, dates: Sequence[str]) -> None:
+    """`update_tallies` for most of the dates, where adding up afresh is cheaper than comparing.
+
+    The other dates keep their stored rows. A stop leaves the tallies incomplete, to be built anew.
+    """
+    dated_parts = set(tallies.partitions()) - set(_user_parts(tallies))
+    others = tallies.read_partitions(dated_parts).where(~in_partitions("activity_date", dates))
+    is_total = F.col("part") == _TOTALS
+    with Workspace(tallies.spark) as tables:
+        kept = tables.save(others.where(F.col("activity_date").isNotNull()))
+        days = union_all([_days(events), kept.where(~is_total)])
+        _overwrite(tallies, days, union_all([_labelled(events), kept.where(is_total)]))
 
 
 def update_tallies(tallies: ParquetTable, events: DataFrame, dates: Sequence[str]) -> None:
@@ -52,13 +62,13 @@ def update_tallies(tallies: ParquetTable, events: DataFrame, dates: Sequence[str
     user_parts = _user_parts(tallies)
     stored_pairs = tallies.read_partitions(user_parts)
     with Workspace(tallies.spark) as tables:
-        daily = _daily(events)
-        days = daily.where(has_user()).withColumn("amount", F.lit(1))
+        days = _days(events)
         undone = stored_days.where(is_changed).withColumn("amount", F.lit(-1))
         changes = tables.save(_summed(union_all([days, undone]), *_PAIR))
 
         kept = tallies.read_partitions([_TOTALS]).where(~is_changed)
-        totals = _totals(union_all([kept, daily, _users_gained(stored_pairs, changes)]))
+        gained = _users_gained(stored_pairs, changes)
+        totals = _totals(union_all([kept, _labelled(events), gained]))
         rows = _in_parts(union_all([stored_days.where(~is_changed), days]), changes, totals)
         tallies.rewrite(rows, [*weeks, _TOTALS])
     if len(user_parts) >= _USER_PARTS:
@@ -103,19 +113,27 @@ def _new_user_part() -> Column:
     return F.lit(_USERS + uuid.uuid4().hex)
 
 
-def _daily(events: DataFrame) -> DataFrame:
-    """Events, as `amount`, and watch time per dataset, label, user and date."""
-    labelled = union_all(
+def _overwrite(tallies: ParquetTable, days: DataFrame, amounts: DataFrame) -> None:
+    pairs = _summed(days, *_PAIR)
+    users = _summed(pairs.withColumn("amount", F.lit(1)), *_LABEL)
+    tallies.overwrite(_in_parts(days, pairs, union_all([_totals(amounts), users])))
+
+
+def _labelled(events: DataFrame) -> DataFrame:
+    """Each event once per dataset that counts it, with its label and an `amount` of 1."""
+    return union_all(
         metric.select(events).selectExpr(
             f"'{metric.name}' AS dataset",
             f"{metric.key[0]} AS label",
-            *("user_id", "activity_date", "watch_time"),
+            *("user_id", "activity_date", "watch_time", "1L AS amount"),
         )
         for metric in ALL_TIME_METRICS
     )
-    return labelled.groupBy(*_PAIR, "activity_date").agg(
-        F.count("*").alias("amount"), F.sum("watch_time").alias("watch_time")
-    )
+
+
+def _days(events: DataFrame) -> DataFrame:
+    """An `amount` of 1 for each dataset, label, user and date with an event."""
+    return _labelled(events).where(has_user()).drop("watch_time").distinct()
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:

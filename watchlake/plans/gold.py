@@ -12,6 +12,7 @@ from watchlake.plans.all_time import (
     ALL_TIME_METRICS,
     build_tallies,
     metric_from_tallies,
+    rebuild_tallies,
     update_tallies,
 )
 from watchlake.session import map_concurrently
@@ -65,7 +66,10 @@ def update_gold(lake: Lake, dates: list[str]) -> None:
         if not lake.tallies.is_complete():
             build_tallies(lake.tallies, lake.events())
         elif dates:
-            update_tallies(lake.tallies, events, dates)
+            stored = set(lake.silver.partitions())
+            is_most = len(stored.intersection(dates)) > len(stored) / 2
+            update = rebuild_tallies if is_most else update_tallies
+            update(lake.tallies, events, dates)
         map_concurrently(
             lake.spark,
             lambda metric: lake.gold[metric].overwrite(metric_from_tallies(lake.tallies, metric)),

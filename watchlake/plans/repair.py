@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.cleaning import (
@@ -13,6 +13,7 @@ from watchlake.operators.cleaning import (
     without_known,
 )
 from watchlake.operators.ranking import top_k
+from watchlake.operators.rows import broadcast_if_small
 from watchlake.plans.gold import update_gold
 from watchlake.plans.silver import touched_dates
 from watchlake.schemas import LINEAGE_FIELDS
@@ -39,9 +40,10 @@ def replay_quarantine(lake: Lake) -> int:
     )
     dates = touched_dates(repaired)
     readable = to_events(read_values(repaired))
-    events = top_k(readable, EVENT_IDENTITY, [*LINEAGE_FIELDS, "original"], 1)
     with Workspace(lake.spark) as tables:
-        recovered = tables.save(without_known(events, lake.silver.read_partitions(dates)))
+        events = tables.save(top_k(readable, EVENT_IDENTITY, [*LINEAGE_FIELDS, "original"], 1))
+        known = _possible_copies(lake.silver.read_partitions(dates), events)
+        recovered = tables.save(without_known(events, known), events)
         added = lake.silver.append(recovered)
         update_gold(lake, dates)
         if added:
@@ -49,3 +51,10 @@ def replay_quarantine(lake: Lake) -> int:
             lake.quarantine.rewrite(left, [BAD_TIMESTAMP])
     log.info("quarantine: %d events recovered on %d dates", added, len(dates))
     return added
+
+
+def _possible_copies(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored rows that hash like one of `events`. If those are few, Silver is not shuffled."""
+    digest = F.xxhash64("event_ts", "user_id", "content_id")
+    wanted = broadcast_if_small(events.select(digest.alias("digest")).distinct())
+    return stored.join(wanted, digest == F.col("digest"), "left_semi")

@@ -15,6 +15,7 @@ from watchlake.operators.cleaning import (
 from watchlake.operators.ranking import commonest
 from watchlake.operators.rows import repeat_rows, union_all
 from watchlake.schemas import BRONZE, LINEAGE_FIELDS, RAW_FIELDS
+from watchlake.sources.scratch import materialize
 
 
 def count_cleaning(archive: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def rejected_rows(archive: DataFrame) -> DataFrame:
     """
     by_arrival = Window.partitionBy(*RECORD_SORT_KEY).orderBy(*LINEAGE_FIELDS)
     deliveries = (
-        archive.groupBy(*BRONZE.names)
+        _faulty_or_repeated(archive)
+        .groupBy(*BRONZE.names)
         .agg(F.count("*").alias("copies"))
         .withColumn("firsts", (F.row_number().over(by_arrival) == 1).cast("long"))
     )
@@ -77,3 +79,17 @@ def profile_columns(archive: DataFrame) -> DataFrame:
             F.expr("max(if(value IS NULL, NULL, copies)) AS top_rows"),
         )
     )
+
+
+def _faulty_or_repeated(archive: DataFrame) -> DataFrame:
+    """All copies of the records that may have a rejected row, which are few.
+
+    Repeats are looked for by a hash of the record. A collision only lets a sound record through.
+    """
+    hashed = archive.withColumn("digest", F.xxhash64(*RAW_FIELDS))
+    repeated = materialize(hashed.groupBy("digest").count().where("count > 1"))
+    return (
+        read_values(hashed.join(repeated, "digest", "left"))
+        .where(F.col("count").isNotNull() | fault().isNotNull())
+        .select(*BRONZE.names)
+    )
