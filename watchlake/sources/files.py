@@ -15,6 +15,12 @@ class Files:
         file_system, location = self.resolve(path)
         return file_system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or under a path or glob; 0 if there are none."""
+        file_system, location = self.resolve(path)
+        matches = file_system.globStatus(location) or []
+        return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def subfolders(self, path: str) -> list[str]:
         """Sorted names of the folders directly under `path`; none if `path` is missing."""
         file_system, location = self.resolve(path)

@@ -3,11 +3,14 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchlake.session import task_count
 from watchlake.sources.deliveries import DELIVERY, deliver, number_deliveries, split_evenly
 from watchlake.sources.files import Files
+from watchlake.sources.parquet_table import partition_values
 from watchlake.sources.scratch import scratch_folder
+from watchlake.sources.task_sizes import fit_tasks_to
 from watchlake.streaming.job import StreamJob
 
 # A batch gets a file for each task, as far as that does not make the files tiny.
@@ -25,8 +28,9 @@ def replay(table: DataFrame, job: StreamJob, batches: int = 3, runs: int = 2) ->
     folder = scratch_folder(spark, "replay")
     held, feed = f"{folder}/held", f"{folder}/feed"
     rows, tasks = table.count(), task_count(spark)
-    writer = number_deliveries(table, batches).write.partitionBy(DELIVERY)
-    writer.option("maxRecordsPerFile", max(rows // (batches * tasks), _MIN_FILE_ROWS)).parquet(held)
+    file_rows = max(rows // (batches * tasks), _MIN_FILE_ROWS)
+    _hold_deliveries(number_deliveries(table, batches), held, file_rows)
+    fit_tasks_to(spark, held)
     state_partitions = min(tasks, 2 + rows // _ROWS_PER_STATE_PARTITION)
 
     for deliveries in filter(None, split_evenly(Files(spark).subfolders(held), runs)):
@@ -35,3 +39,10 @@ def replay(table: DataFrame, job: StreamJob, batches: int = 3, runs: int = 2) ->
         deliver(spark, held, deliveries, feed)
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
         job.catch_up(reader.parquet(feed, recursiveFileLookup=True), state_partitions)
+
+
+def _hold_deliveries(numbered: DataFrame, held: str, file_rows: int) -> None:
+    """Write a subfolder per delivery. One partitioned write would sort every task's rows first."""
+    for number in partition_values(numbered, DELIVERY):
+        due = numbered.where(F.col(DELIVERY) == int(number)).drop(DELIVERY)
+        due.write.option("maxRecordsPerFile", file_rows).parquet(f"{held}/{DELIVERY}={number}")
