@@ -10,6 +10,7 @@ from watchlake.session import SHUFFLE_PARTITIONS, temporary_settings
 from watchlake.sources.task_sizes import INITIAL_PARTITIONS, SCAN_BYTES, SHUFFLE_BYTES, fit_tasks_to
 from watchlake.streaming import replay
 from watchlake.streaming.layers import SilverCleaner
+from watchlake.streaming.routing import LateEventRouter
 
 ROWS = 600
 NOON, BATCH = "2025-03-01 12:00:00", "2025-03-02T02:00:00"
@@ -65,3 +66,18 @@ def test_a_large_batch_of_a_replay_is_cleaned_by_several_tasks(spark, lake, bulk
     replay.replay(spark.read.parquet(f"{bulky_dir}/activity_bronze.parquet"), job, batches=1)
     assert min(tasks) >= 3
     assert job.read().count() == ROWS
+
+
+def test_a_replay_feeds_files_of_bounded_size(spark, bulky_dir, tmp_path, monkeypatch):
+    job = LateEventRouter(spark, str(tmp_path))
+    files, deliver = [], replay.deliver
+
+    def counting(session, held, *rest):
+        files.extend(session.read.parquet(held).inputFiles())
+        deliver(session, held, *rest)
+
+    monkeypatch.setattr(replay, "deliver", counting)
+    monkeypatch.setattr(replay, "_MAX_FILE_ROWS", ROWS // 6)
+    replay.replay(spark.read.parquet(f"{bulky_dir}/activity_bronze.parquet"), job, batches=1)
+    assert len(files) == 6
+    assert [(row.route, row.row_count) for row in job.summary().collect()] == [("on_time", ROWS)]

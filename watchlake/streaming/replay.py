@@ -15,6 +15,8 @@ from watchlake.streaming.job import StreamJob
 
 # A batch gets a file for each task, as far as that does not make the files tiny.
 _MIN_FILE_ROWS = 30_000
+# Tasks cannot share a row group, so a larger file would be held whole by one of them.
+_MAX_FILE_ROWS = 250_000
 # Every state partition commits files in every batch, so a small table should get few.
 _ROWS_PER_STATE_PARTITION = 100_000
 
@@ -28,7 +30,7 @@ def replay(table: DataFrame, job: StreamJob, batches: int = 3, runs: int = 2) ->
     folder = scratch_folder(spark, "replay")
     held, feed = f"{folder}/held", f"{folder}/feed"
     rows, tasks = table.count(), task_count(spark)
-    file_rows = max(rows // (batches * tasks), _MIN_FILE_ROWS)
+    file_rows = min(max(rows // (batches * tasks), _MIN_FILE_ROWS), _MAX_FILE_ROWS)
     _hold_deliveries(number_deliveries(table, batches), held, file_rows)
     fit_tasks_to(spark, held)
     state_partitions = min(tasks, 2 + rows // _ROWS_PER_STATE_PARTITION)
