@@ -5,11 +5,12 @@ from base64 import b64encode
 
 import pytest
 
-from tests.made_up import record, write_data_folder
+from tests.made_up import drop_file, record, write_data_folder
 from watchlake.session import SHUFFLE_PARTITIONS, temporary_settings
+from watchlake.sources.csv_files import stream_drops
 from watchlake.sources.task_sizes import INITIAL_PARTITIONS, SCAN_BYTES, SHUFFLE_BYTES, fit_tasks_to
 from watchlake.streaming import replay
-from watchlake.streaming.layers import SilverCleaner
+from watchlake.streaming.layers import FileRefresh, SilverCleaner
 from watchlake.streaming.routing import LateEventRouter
 
 ROWS = 600
@@ -54,6 +55,13 @@ def test_settings_change_only_for_a_large_table_and_towards_smaller_tasks(spark,
     assert int(spark.conf.get(INITIAL_PARTITIONS)) == 5
 
 
+def test_a_large_drop_is_cleaned_by_several_tasks(spark, lake, titles):
+    drop_file(lake.landing, "large.csv", *(f"u1,play,{NOON},tv,EU,1,{title}" for title in titles))
+    FileRefresh(lake).catch_up(stream_drops(spark, lake.landing))
+    assert lake.bronze.read().rdd.getNumPartitions() >= 3
+    assert lake.events().count() == ROWS
+
+
 def test_a_large_batch_of_a_replay_is_cleaned_by_several_tasks(spark, lake, bulky_dir, monkeypatch):
     job = SilverCleaner(lake)
     tasks, append = [], job._append

@@ -11,6 +11,7 @@ from watchlake.plans.silver import append_to_silver
 from watchlake.schemas import BRONZE
 from watchlake.sources.lake import Lake
 from watchlake.sources.scratch import materialize
+from watchlake.sources.task_sizes import fit_tasks_to
 from watchlake.streaming.job import StreamJob
 
 
@@ -44,6 +45,7 @@ class FileRefresh(StreamJob):
         lake = self._lake
         archived = replace(lake.bronze, path=f"{lake.bronze.path}/drop-{batch_id:08d}")
         archived.overwrite(as_batch(records))
+        fit_tasks_to(self.spark, archived.path)
         update_layers(lake, archived.read(), rewrite_dates=True)
 
 
