@@ -6,6 +6,7 @@ from base64 import b64encode
 import pytest
 
 from tests.made_up import drop_file, record, write_data_folder
+from watchlake.catalogue import named_queries
 from watchlake.session import SHUFFLE_PARTITIONS, temporary_settings
 from watchlake.sources.csv_files import stream_drops
 from watchlake.sources.task_sizes import INITIAL_PARTITIONS, SCAN_BYTES, SHUFFLE_BYTES, fit_tasks_to
@@ -89,3 +90,21 @@ def test_a_replay_feeds_files_of_bounded_size(spark, bulky_dir, tmp_path, monkey
     replay.replay(spark.read.parquet(f"{bulky_dir}/activity_bronze.parquet"), job, batches=1)
     assert len(files) == 6
     assert [(row.route, row.row_count) for row in job.summary().collect()] == [("on_time", ROWS)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rejected_rows_quarantine",
+    ],
+)
+def test_a_large_archive_is_folded_by_several_tasks(spark, bulky_dir, name):
+    context, group = spark.sparkContext, f"task sizes of {name}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        named_queries()[name](spark, bulky_dir).write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    scan = min(tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds)
+    assert tracker.getStageInfo(scan).numTasks >= 3

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake import schemas
+from watchlake.sources.task_sizes import fit_tasks_to
 
 
 def archive_path(data_dir: str) -> str:
@@ -11,7 +12,11 @@ def archive_path(data_dir: str) -> str:
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records as delivered, with their batch time and source file."""
+    """Raw records as delivered, with their batch time and source file.
+
+    A large archive lowers the session's task sizes; see `fit_tasks_to`.
+    """
+    fit_tasks_to(spark, archive_path(data_dir))
     return spark.read.schema(schemas.BRONZE).parquet(archive_path(data_dir))
 
 

@@ -13,6 +13,7 @@ from watchlake.operators.metrics import METRICS, Metric, stack
 from watchlake.operators.rows import union_all
 from watchlake.sources.parquet_table import ParquetTable, partition_values
 from watchlake.sources.scratch import scratch_folder
+from watchlake.sources.task_sizes import fit_tasks_to
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,7 @@ class Lake:
 
     def records(self) -> DataFrame:
         """The raw records in Bronze that count: all but those of withdrawn batches."""
+        fit_tasks_to(self.spark, self.bronze.path)
         archive = self.bronze.read()
         if not self.withdrawn.is_complete():
             return archive
