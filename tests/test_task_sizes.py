@@ -96,6 +96,7 @@ def test_a_replay_feeds_files_of_bounded_size(spark, bulky_dir, tmp_path, monkey
     "name",
     [
         "rejected_rows_quarantine",
+        "batch_quality_gate",
     ],
 )
 def test_a_large_archive_is_folded_by_several_tasks(spark, bulky_dir, name):
