@@ -101,6 +101,15 @@ def test_an_erased_account_is_in_no_file_of_the_lake(lake):
         assert "gone" not in str(pq.ParquetFile(path).read().to_pylist()).lower(), path
 
 
+def test_erasure_ignores_ascii_case_only_and_sorts_no_archive_rows(spark, capsys):
+    batches = {" Ab": EARLY, "aB ": LATE, "Cd": EARLY, "Éa": EARLY, "éA": LATE, "éa": EARLY}
+    archive = archive_frame(spark, [record(user, NOON, batch) for user, batch in batches.items()])
+    dormant = dormant_accounts(archive, "2025-04-02")
+    assert {row.account for row in dormant.collect()} == {"cd", "Éa"}
+    dormant.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_keys_stay_when_members_are_added_and_a_load_is_repeated(spark, tmp_path):
     star = StarSchema(spark, str(tmp_path))
     star.load(events_frame(spark, [event("m", "2025-01-01")]))

@@ -79,6 +79,8 @@ def fold_user_parts(tallies: ParquetTable) -> None:
     """Replace the user parts by their sum, which no longer names users without events."""
     tallies.recover()
     parts = _user_parts(tallies)
+    if len(parts) < 2:
+        return
     stored = tallies.read_partitions(parts)
     pairs = _summed(stored, *_PAIR, "activity_date", "watch_time")
     tallies.rewrite(pairs.withColumn("part", _new_user_part()), parts)

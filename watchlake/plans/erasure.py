@@ -12,7 +12,7 @@ from watchlake.plans.all_time import fold_user_parts
 from watchlake.plans.gold import update_gold
 from watchlake.plans.silver import touched_dates
 from watchlake.sources.lake import Lake
-from watchlake.sources.parquet_table import ParquetTable, partition_values
+from watchlake.sources.parquet_table import ParquetTable
 from watchlake.sources.scratch import Workspace
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,11 @@ class ErasureReport:
 
 def account() -> Column:
     """The account behind a `user_id`, whatever its ASCII case and surrounding spaces."""
-    return F.translate(F.trim("user_id"), ascii_uppercase, ascii_lowercase)
+    name = F.trim("user_id")
+    # `lower` is much the faster, but would also change letters outside ASCII.
+    is_ascii = F.length(name) == F.octet_length(name)
+    by_letter = F.translate(name, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(name)).otherwise(by_letter)
 
 
 def dormant_accounts(archive: DataFrame, since: str) -> DataFrame:
@@ -37,8 +41,8 @@ def dormant_accounts(archive: DataFrame, since: str) -> DataFrame:
     return (
         archive.where(has_user())
         .groupBy(account().alias("account"))
-        .agg(F.max("_ingestion_ts").alias("last_batch"))
-        .where(F.col("last_batch") < since)
+        .agg(F.bool_and(F.col("_ingestion_ts") < since).alias("is_dormant"))
+        .where("is_dormant")
         .select("account")
     )
 
@@ -68,13 +72,15 @@ def _erase(table: ParquetTable, accounts: DataFrame) -> tuple[int, list[str]]:
     """Rewrite what holds rows of the accounts. Returns their number and their partitions."""
     table.recover()
     doomed = _joined(table.read(), accounts, "left_semi")
-    rows = doomed.count()
+    partition = F.col(table.partition_by) if table.partition_by else F.lit(None)
+    counts = dict(doomed.groupBy(partition.cast("string")).count().collect())
+    rows = sum(counts.values())
     if not rows:
         return 0, []
     if table.partition_by is None:
         table.rewrite(_joined(table.read(), accounts, "left_anti"))
         return rows, []
-    partitions = partition_values(doomed, table.partition_by)
+    partitions = sorted(value for value in counts if value is not None)
     table.rewrite(_joined(table.read_partitions(partitions), accounts, "left_anti"), partitions)
     return rows, partitions
 
