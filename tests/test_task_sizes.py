@@ -98,6 +98,7 @@ def test_a_replay_feeds_files_of_bounded_size(spark, bulky_dir, tmp_path, monkey
         "rejected_rows_quarantine",
         "batch_quality_gate",
         "late_arrival_report",
+        "silver_clean",
     ],
 )
 def test_a_large_archive_is_folded_by_several_tasks(spark, bulky_dir, name):
