@@ -101,6 +101,7 @@ def test_a_replay_feeds_files_of_bounded_size(spark, bulky_dir, tmp_path, monkey
         "silver_clean",
         "source_file_lineage",
         "dau_restatements",
+        "gold_constraint_check",
     ],
 )
 def test_a_large_archive_is_folded_by_several_tasks(spark, bulky_dir, name):
