@@ -2,19 +2,27 @@
 
 import random
 from base64 import b64encode
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.made_up import drop_file, record, write_data_folder
+from tests.comparison import assert_matches_sql
+from tests.made_up import awkward_tables, drop_file, record, write_data_folder
 from watchlake.catalogue import named_queries
+from watchlake.schemas import RAW_FIELDS
 from watchlake.session import SHUFFLE_PARTITIONS, temporary_settings
+from watchlake.sources import task_sizes
 from watchlake.sources.csv_files import stream_drops
+from watchlake.sources.inputs import read_archive, read_archive_in_small_tasks
 from watchlake.sources.task_sizes import INITIAL_PARTITIONS, SCAN_BYTES, SHUFFLE_BYTES, fit_tasks_to
+from watchlake.sql_files import load_sql
 from watchlake.streaming import replay
 from watchlake.streaming.layers import FileRefresh, SilverCleaner
 from watchlake.streaming.routing import LateEventRouter
 
 ROWS = 600
+TASK_ROWS = 400
 NOON, BATCH = "2025-03-01 12:00:00", "2025-03-02T02:00:00"
 
 ONE_TASK = {
@@ -45,6 +53,36 @@ def bulky_dir(tmp_path_factory, titles):
     return write_data_folder(tmp_path_factory.mktemp("bulky"), activity_bronze=records)
 
 
+@pytest.fixture(scope="module")
+def row_group_dir(tmp_path_factory, titles):
+    """An archive of one large row group, with nulls and with repeats across batches and files."""
+    tables = awkward_tables()
+    tables["activity_bronze"] += [record(title, NOON, BATCH) for title in titles]
+    return write_data_folder(tmp_path_factory.mktemp("row_group"), **tables)
+
+
+@pytest.fixture
+def few_rows_per_task(monkeypatch):
+    monkeypatch.setattr(task_sizes, "_MAX_TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr(task_sizes, "_COPY_FILE_ROWS", TASK_ROWS // 2)
+
+
+@pytest.fixture
+def folded_task_rows(spark, monkeypatch):
+    """The number of rows in each task that is given raw records to group by all their fields."""
+    frame = type(spark.range(0))
+    sizes, group_by = [], frame.groupBy
+
+    def counting(rows, *keys):
+        if {key for key in keys if isinstance(key, str)} == set(RAW_FIELDS):
+            tasks = group_by(rows, F.spark_partition_id()).count()
+            sizes.extend(size for _, size in tasks.collect())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", counting)
+    return sizes
+
+
 def test_settings_change_only_for_a_large_table_and_towards_smaller_tasks(spark, bulky_dir):
     for name in ("run_log.parquet", "missing"):
         fit_tasks_to(spark, f"{bulky_dir}/{name}")
@@ -114,3 +152,32 @@ def test_a_large_archive_is_folded_by_several_tasks(spark, bulky_dir, name):
     tracker = context.statusTracker()
     scan = min(tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds)
     assert tracker.getStageInfo(scan).numTasks >= 3
+
+
+def test_an_archive_of_small_row_groups_is_read_in_place(spark, row_group_dir):
+    stored = read_archive(spark, row_group_dir)
+    assert read_archive_in_small_tasks(spark, row_group_dir).inputFiles() == stored.inputFiles()
+
+
+@pytest.mark.usefixtures("few_rows_per_task")
+def test_splitting_a_large_row_group_keeps_every_row(spark, row_group_dir):
+    stored = read_archive(spark, row_group_dir)
+    split = read_archive_in_small_tasks(spark, row_group_dir)
+    assert len(split.inputFiles()) > len(stored.inputFiles())
+    assert split.schema == stored.schema
+    assert Counter(split.collect()) == Counter(stored.collect())
+
+
+@pytest.mark.usefixtures("few_rows_per_task")
+@pytest.mark.parametrize(
+    ("name", "package", "statement"),
+    [
+        ("batch_quality_gate", "quality", "batch_quality_gate"),
+    ],
+)
+def test_a_large_row_group_is_folded_in_small_tasks(
+    spark, row_group_dir, folded_task_rows, name, package, statement
+):
+    result = named_queries()[name](spark, row_group_dir)
+    assert max(folded_task_rows) <= TASK_ROWS
+    assert_matches_sql(result, load_sql(package, statement), row_group_dir)

@@ -124,7 +124,7 @@ def _erase(args: Namespace) -> None:
 
 def _gate(args: Namespace) -> None:
     """Show the archived batches whose shares of faults exceed the limits."""
-    _deliver(gate_batches(_lake(args).records()).where("NOT passed"), args)
+    _deliver(gate_batches(_lake(args).records_in_small_tasks()).where("NOT passed"), args)
 
 
 def _check(args: Namespace) -> None:

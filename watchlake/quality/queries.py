@@ -7,7 +7,7 @@ from watchlake.operators.metrics import METRIC_INPUTS
 from watchlake.plans.gold import build_gold
 from watchlake.plans.scratch_lakes import built_lake
 from watchlake.quality import batches, csv_structure, layers, records
-from watchlake.sources.inputs import read_archive, read_landing_lines
+from watchlake.sources.inputs import read_archive, read_archive_in_small_tasks, read_landing_lines
 from watchlake.sources.lake import Lake
 from watchlake.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     A row counts as a duplicate if the same batch or an earlier one already has its record. A batch
     that fails is a candidate for a rollback.
     """
-    return batches.gate_batches(read_archive(spark, data_dir))
+    return batches.gate_batches(read_archive_in_small_tasks(spark, data_dir))
 
 
 def timestamp_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake import schemas
-from watchlake.sources.task_sizes import fit_tasks_to
+from watchlake.sources.task_sizes import fit_tasks_to, in_small_tasks
 
 
 def archive_path(data_dir: str) -> str:
@@ -20,6 +20,11 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.BRONZE).parquet(archive_path(data_dir))
 
 
+def read_archive_in_small_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_archive` for jobs that hold a task's records in memory, as folding copies does."""
+    return in_small_tasks(read_archive(spark, data_dir), archive_path(data_dir))
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of clean, typed events."""
     return spark.read.schema(schemas.EVENTS).parquet(f"{data_dir}/activity_history.parquet")

@@ -13,7 +13,7 @@ from watchlake.operators.metrics import METRICS, Metric, stack
 from watchlake.operators.rows import union_all
 from watchlake.sources.parquet_table import ParquetTable, partition_values
 from watchlake.sources.scratch import scratch_folder
-from watchlake.sources.task_sizes import fit_tasks_to
+from watchlake.sources.task_sizes import fit_tasks_to, in_small_tasks
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,10 @@ class Lake:
         batches = partition_values(self.withdrawn.read(), "_ingestion_ts")
         return archive.where(~archive["_ingestion_ts"].isin(batches))
 
+    def records_in_small_tasks(self) -> DataFrame:
+        """`records` for jobs that hold a task's records in memory, as folding copies does."""
+        return in_small_tasks(self.records(), self.bronze.path)
+
     def events(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The clean events in Silver. With `first` or `last`, other dates' files are not read."""
         events = self.silver.read().drop("_spelling")

@@ -61,7 +61,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, max_rows_per_file: int | None = None) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
     Use it for a result with several readers: it is computed once, each reader prunes columns,
@@ -69,7 +69,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
+    layout = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
+    rows.write.options(**layout).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,10 +7,12 @@ hundreds. Spark sizes tasks by stored bytes, so its defaults would give one task
 import math
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchlake.session import SHUFFLE_PARTITIONS
 from watchlake.sources.files import Files
+from watchlake.sources.scratch import materialize
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -19,6 +21,9 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _TASK_BYTES = {SCAN_BYTES: 8 * 2**20, SHUFFLE_BYTES: 16 * 2**20}
 # A record takes about this many times more space in a shuffle than in Parquet.
 _SHUFFLE_GROWTH = 4
+# A task sorts this many records in about 600 MB.
+_MAX_TASK_ROWS = 2_000_000
+_COPY_FILE_ROWS = 250_000
 
 
 def fit_tasks_to(spark: SparkSession, path: str) -> None:
@@ -38,6 +43,26 @@ def fit_tasks_to(spark: SparkSession, path: str) -> None:
         spark.conf.set(INITIAL_PARTITIONS, partitions)
 
 
+def in_small_tasks(rows: DataFrame, path: str) -> DataFrame:
+    """The same rows, read from the table at `path`, with a bounded number of them in each task.
+
+    Tasks cannot share a Parquet row group, whatever `fit_tasks_to` asks for, and one of the usual
+    128 MB holds ten million records. If a task would get too many, the rows are copied to small
+    scratch files. Unlike a repartition, which buffers a task's rows, the copy streams them.
+    """
+    if Files(rows.sparkSession).size(path) <= _TASK_BYTES[SCAN_BYTES]:
+        return rows
+    if _most_rows_in_a_task(rows) <= _MAX_TASK_ROWS:
+        return rows
+    return materialize(rows, _COPY_FILE_ROWS)
+
+
+def _most_rows_in_a_task(rows: DataFrame) -> int:
+    """The size of a scan's largest task. Only columns that a filter needs are decoded."""
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return tasks.agg(F.zeroifnull(F.max("count"))).first()[0]
+
+
 def _as_bytes(setting: str) -> int:
     """The value of a size setting such as `128MB`."""
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
