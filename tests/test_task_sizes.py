@@ -173,6 +173,7 @@ def test_splitting_a_large_row_group_keeps_every_row(spark, row_group_dir):
     ("name", "package", "statement"),
     [
         ("batch_quality_gate", "quality", "batch_quality_gate"),
+        ("late_arrival_report", "quality", "late_arrival_report"),
     ],
 )
 def test_a_large_row_group_is_folded_in_small_tasks(

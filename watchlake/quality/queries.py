@@ -89,7 +89,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `cumulative_share` tells after how many days a date's metrics are complete enough to trust.
     """
-    return batches.arrival_lags(read_archive(spark, data_dir))
+    return batches.arrival_lags(read_archive_in_small_tasks(spark, data_dir))
 
 
 def dau_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
