@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql
 from tests.made_up import awkward_tables, drop_file, record, write_data_folder
 from watchlake.catalogue import named_queries
+from watchlake.plans.incremental import load_increment
+from watchlake.plans.rollback import withdraw_batch
+from watchlake.plans.scratch_lakes import lake_at_mark
 from watchlake.schemas import RAW_FIELDS
 from watchlake.session import SHUFFLE_PARTITIONS, temporary_settings
 from watchlake.sources import task_sizes
@@ -174,6 +177,13 @@ def test_splitting_a_large_row_group_keeps_every_row(spark, row_group_dir):
     [
         ("batch_quality_gate", "quality", "batch_quality_gate"),
         ("late_arrival_report", "quality", "late_arrival_report"),
+        ("silver_clean", "plans", "silver_build"),
+        ("silver_build", "plans", "silver_build"),
+        ("dedup_exact", "plans", "dedup_exact"),
+        ("silver_touched_dates_merge", "plans", "silver_touched_dates_merge"),
+        ("quality_counters", "quality", "quality_counters"),
+        ("surviving_duplicates", "quality", "surviving_duplicates"),
+        ("layer_reconciliation", "quality", "layer_reconciliation"),
     ],
 )
 def test_a_large_row_group_is_folded_in_small_tasks(
@@ -182,3 +192,17 @@ def test_a_large_row_group_is_folded_in_small_tasks(
     result = named_queries()[name](spark, row_group_dir)
     assert max(folded_task_rows) <= TASK_ROWS
     assert_matches_sql(result, load_sql(package, statement), row_group_dir)
+
+
+@pytest.mark.usefixtures("few_rows_per_task")
+def test_an_increment_and_a_rollback_split_a_large_row_group(
+    spark, tmp_path, titles, folded_task_rows
+):
+    later = "2025-03-03T02:00:00"
+    records = [*(record(title, NOON, BATCH) for title in titles), record("u1", NOON, later)]
+    lake = lake_at_mark(spark, write_data_folder(tmp_path, activity_bronze=records))
+    load_increment(lake)
+    assert lake.events().count() == ROWS + 1
+    withdraw_batch(lake, later)
+    assert lake.events().count() == ROWS
+    assert max(folded_task_rows) <= TASK_ROWS

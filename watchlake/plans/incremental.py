@@ -13,6 +13,7 @@ from watchlake.plans.marks import high_water_mark, save_mark, split_at_mark
 from watchlake.plans.run_log import SKIPPED, LayerRun, RunLog
 from watchlake.plans.silver import append_to_silver, build_silver, merge_into_silver
 from watchlake.sources.lake import Lake
+from watchlake.sources.task_sizes import in_small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -76,4 +77,4 @@ def _append_once(lake: Lake, increment: Increment) -> DataFrame:
     path = f"{lake.increments.path}/after-{quote(increment.mark, safe='')}"
     part = replace(lake.increments, path=path)
     part.overwrite(new.where(F.col("_ingestion_ts") <= increment.newest))
-    return part.read()
+    return in_small_tasks(part.read(), path)

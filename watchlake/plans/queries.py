@@ -42,7 +42,12 @@ from watchlake.quality.records import rejected_rows
 from watchlake.schemas import EVENTS, RAW_FIELDS
 from watchlake.sources.csv_files import export_records, read_export, restored_file_name
 from watchlake.sources.deliveries import DELIVERY, number_deliveries
-from watchlake.sources.inputs import archive_path, read_archive, read_events
+from watchlake.sources.inputs import (
+    archive_path,
+    read_archive,
+    read_archive_in_small_tasks,
+    read_events,
+)
 from watchlake.sources.lake import Lake
 from watchlake.sources.parquet_table import ParquetTable
 from watchlake.sources.regional_store import read_slice, write_by_date_and_region
@@ -79,7 +84,7 @@ def bronze_ingest(
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first step of cleaning alone: each distinct raw record, with its number of copies."""
-    return cleaning.distinct_records(read_archive(spark, data_dir))
+    return cleaning.distinct_records(read_archive_in_small_tasks(spark, data_dir))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def fill_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's clean events, computed on the fly without storing them."""
-    return cleaning.clean(read_archive(spark, data_dir)).select(*EVENTS.names)
+    return cleaning.clean(read_archive_in_small_tasks(spark, data_dir)).select(*EVENTS.names)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from watchlake.plans.gold import update_gold
 from watchlake.plans.silver import clean_dates
 from watchlake.schemas import LINEAGE_FIELDS
 from watchlake.sources.lake import Lake
+from watchlake.sources.task_sizes import in_small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,8 @@ def withdraw_batch(lake: Lake, ingestion_ts: str) -> list[str]:
     dates = dates_of_batch(lake, ingestion_ts)
     if dates:
         lake.silver.recover()
-        lake.silver.rewrite(clean_dates(records_touching(lake, dates), dates), dates)
+        records = in_small_tasks(records_touching(lake, dates), lake.bronze.path)
+        lake.silver.rewrite(clean_dates(records, dates), dates)
         update_gold(lake, dates)
     log.info("batch %s withdrawn from %d dates", ingestion_ts, len(dates))
     return dates

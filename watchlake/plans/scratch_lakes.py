@@ -46,4 +46,4 @@ def built_lake(spark: SparkSession, data_dir: str) -> Lake:
 def old_and_new_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The data folder's archive, split at its saved high-water mark."""
     mark = high_water_mark(inputs.read_load_marks(spark, data_dir))
-    return split_at_mark(inputs.read_archive(spark, data_dir), mark)
+    return split_at_mark(inputs.read_archive_in_small_tasks(spark, data_dir), mark)

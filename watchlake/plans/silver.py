@@ -38,7 +38,7 @@ def build_silver(lake: Lake) -> CleaningReport:
     """Overwrite Silver with the cleaned archive. The counts ride along with the one write."""
     if lake.bronze.is_unfinished():
         raise FileNotFoundError(f"there is no finished archive at {lake.bronze.path}")
-    records = read_values(distinct_records(lake.records()))
+    records = read_values(distinct_records(lake.records_in_small_tasks()))
     counters = cleaning_counters()
     observed = Observation()
     written = lake.silver.overwrite(to_events(records.observe(observed, *counters)))

@@ -20,7 +20,7 @@ def reconcile(lake: Lake) -> DataFrame:
 
     Records with an unreadable timestamp share a null date.
     """
-    bronze = read_values(distinct_records(lake.records())).select(
+    bronze = read_values(distinct_records(lake.records_in_small_tasks())).select(
         F.to_date("event_ts").alias("activity_date"),
         F.col("copies").alias("bronze_rows"),
         (F.col("copies") - 1).alias("duplicate_rows"),

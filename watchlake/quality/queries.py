@@ -27,7 +27,7 @@ def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     One row. Each archive row is counted once: as a duplicate, as unreadable, as negative or as
     kept. The `filled_` counts are among the kept ones.
     """
-    return records.count_cleaning(read_archive(spark, data_dir))
+    return records.count_cleaning(read_archive_in_small_tasks(spark, data_dir))
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def surviving_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     Cleaning compares raw text, so one event sent in two time formats stays two rows. `copies` is
     the number of its spellings.
     """
-    return records.respelt_events(read_archive(spark, data_dir))
+    return records.respelt_events(read_archive_in_small_tasks(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
