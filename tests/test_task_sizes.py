@@ -184,6 +184,7 @@ def test_splitting_a_large_row_group_keeps_every_row(spark, row_group_dir):
         ("quality_counters", "quality", "quality_counters"),
         ("surviving_duplicates", "quality", "surviving_duplicates"),
         ("layer_reconciliation", "quality", "layer_reconciliation"),
+        ("source_file_lineage", "quality", "source_file_lineage"),
     ],
 )
 def test_a_large_row_group_is_folded_in_small_tasks(

@@ -81,7 +81,7 @@ def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A record is credited to the earliest batch that has it, and there to the first file by name.
     """
-    return batches.trace_files(read_archive(spark, data_dir))
+    return batches.trace_files(read_archive_in_small_tasks(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
