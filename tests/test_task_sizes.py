@@ -185,6 +185,7 @@ def test_splitting_a_large_row_group_keeps_every_row(spark, row_group_dir):
         ("surviving_duplicates", "quality", "surviving_duplicates"),
         ("layer_reconciliation", "quality", "layer_reconciliation"),
         ("source_file_lineage", "quality", "source_file_lineage"),
+        ("dau_restatements", "quality", "dau_restatements"),
     ],
 )
 def test_a_large_row_group_is_folded_in_small_tasks(

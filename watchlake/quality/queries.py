@@ -98,7 +98,7 @@ def dau_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per date and batch that added to it. It explains why a figure differs from the one
     reported last week.
     """
-    return batches.restatements(read_archive(spark, data_dir))
+    return batches.restatements(read_archive_in_small_tasks(spark, data_dir))
 
 
 def gold_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
