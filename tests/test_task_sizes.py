@@ -186,6 +186,7 @@ def test_splitting_a_large_row_group_keeps_every_row(spark, row_group_dir):
         ("layer_reconciliation", "quality", "layer_reconciliation"),
         ("source_file_lineage", "quality", "source_file_lineage"),
         ("dau_restatements", "quality", "dau_restatements"),
+        ("gold_constraint_check", "quality", "gold_constraint_check"),
     ],
 )
 def test_a_large_row_group_is_folded_in_small_tasks(

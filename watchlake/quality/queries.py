@@ -107,7 +107,8 @@ def gold_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per dataset. One that is not `loadable` has rows that a load would set aside or fail on.
     """
     lake = Lake.in_scratch(spark)
-    build_gold(lake, materialize(clean(read_archive(spark, data_dir)).select(*METRIC_INPUTS)))
+    events = clean(read_archive_in_small_tasks(spark, data_dir))
+    build_gold(lake, materialize(events.select(*METRIC_INPUTS)))
     return layers.check_constraints(lake)
 
 
